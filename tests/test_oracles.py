@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from spark_insights.plans import content, trips
+from spark_insights.plans import content, listings, trips
 from tests.conftest import assert_same_rows, data_root
 from tests.oracle import duckdb_rows
 
@@ -26,6 +26,17 @@ CASES = {
     "missing_tag_audit": (content.missing_tag_audit_job, content.MISSING_TAG_AUDIT_SQL),
     "tags_per_item": (content.tags_per_item_job, content.TAGS_PER_ITEM_SQL),
     "most_variable_segment": (content.most_variable_segment_job, content.MOST_VARIABLE_SEGMENT_SQL),
+    "flat_trim_bounds": (listings.flat_trim_bounds_job, listings.FLAT_TRIM_BOUNDS_SQL),
+    "clean_flats": (listings.clean_flats_job, listings.CLEAN_FLATS_SQL),
+    "liquidity_segments": (listings.liquidity_segments_job, listings.LIQUIDITY_SEGMENTS_SQL),
+    "listing_seasonality": (listings.listing_seasonality_job, listings.LISTING_SEASONALITY_SQL),
+    "top_localities": (listings.top_localities_job, listings.TOP_LOCALITIES_SQL),
+    "listing_date_range": (listings.listing_date_range_job, listings.LISTING_DATE_RANGE_SQL),
+    "settlement_structure": (listings.settlement_structure_job, listings.SETTLEMENT_STRUCTURE_SQL),
+    "exposure_stats": (listings.exposure_stats_job, listings.EXPOSURE_STATS_SQL),
+    "region_split": (listings.region_split_job, listings.REGION_SPLIT_SQL),
+    "price_per_area_stats": (listings.price_per_area_stats_job, listings.PRICE_PER_AREA_STATS_SQL),
+    "listing_outlier_profile": (listings.listing_outlier_profile_job, listings.LISTING_OUTLIER_PROFILE_SQL),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
