@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from spark_insights.plans import content, listings, trips
+from spark_insights.plans import content, experiments, listings, trips
 from tests.conftest import assert_same_rows, data_root
 from tests.oracle import duckdb_rows
 
@@ -37,6 +37,22 @@ CASES = {
     "region_split": (listings.region_split_job, listings.REGION_SPLIT_SQL),
     "price_per_area_stats": (listings.price_per_area_stats_job, listings.PRICE_PER_AREA_STATS_SQL),
     "listing_outlier_profile": (listings.listing_outlier_profile_job, listings.LISTING_OUTLIER_PROFILE_SQL),
+    "sessions_per_user": (experiments.sessions_per_user_job, experiments.SESSIONS_PER_USER_SQL),
+    "most_active_user_sessions": (experiments.most_active_user_sessions_job, experiments.MOST_ACTIVE_USER_SESSIONS_SQL),
+    "daily_registration": (experiments.daily_registration_job, experiments.DAILY_REGISTRATION_SQL),
+    "page_depth_distribution": (experiments.page_depth_distribution_job, experiments.PAGE_DEPTH_DISTRIBUTION_SQL),
+    "daily_success_rate": (experiments.daily_success_rate_job, experiments.DAILY_SUCCESS_RATE_SQL),
+    "required_sample_size": (experiments.required_sample_size_job, experiments.REQUIRED_SAMPLE_SIZE_SQL),
+    "sample_size_by_segment": (experiments.sample_size_by_segment_job, experiments.SAMPLE_SIZE_BY_SEGMENT_SQL),
+    "experiment_duration": (experiments.experiment_duration_job, experiments.EXPERIMENT_DURATION_SQL),
+    "split_balance": (experiments.split_balance_job, experiments.SPLIT_BALANCE_SQL),
+    "arm_overlap": (experiments.arm_overlap_job, experiments.ARM_OVERLAP_SQL),
+    "exclude_overlap": (experiments.exclude_overlap_job, experiments.EXCLUDE_OVERLAP_SQL),
+    "device_balance": (experiments.device_balance_job, experiments.DEVICE_BALANCE_SQL),
+    "region_balance": (experiments.region_balance_job, experiments.REGION_BALANCE_SQL),
+    "daily_sessions_by_arm": (experiments.daily_sessions_by_arm_job, experiments.DAILY_SESSIONS_BY_ARM_SQL),
+    "conversion_lift": (experiments.conversion_lift_job, experiments.CONVERSION_LIFT_SQL),
+    "proportion_precheck": (experiments.proportion_precheck_job, experiments.PROPORTION_PRECHECK_SQL),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
