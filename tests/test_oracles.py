@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from spark_insights.plans import content, experiments, listings, trips
+from spark_insights.plans import content, experiments, listings, shop, trips
 from tests.conftest import assert_same_rows, data_root
 from tests.oracle import duckdb_rows
 
@@ -53,6 +53,23 @@ CASES = {
     "daily_sessions_by_arm": (experiments.daily_sessions_by_arm_job, experiments.DAILY_SESSIONS_BY_ARM_SQL),
     "conversion_lift": (experiments.conversion_lift_job, experiments.CONVERSION_LIFT_SQL),
     "proportion_precheck": (experiments.proportion_precheck_job, experiments.PROPORTION_PRECHECK_SQL),
+    "shop_table_profile": (shop.shop_table_profile_job, shop.SHOP_TABLE_PROFILE_SQL),
+    "shop_duplicate_report": (shop.shop_duplicate_report_job, shop.SHOP_DUPLICATE_REPORT_SQL),
+    "shop_null_report": (shop.shop_null_report_job, shop.SHOP_NULL_REPORT_SQL),
+    "clean_shop_orders": (shop.clean_shop_orders_job, shop.CLEAN_SHOP_ORDERS_SQL),
+    "clean_shop_products": (shop.clean_shop_products_job, shop.CLEAN_SHOP_PRODUCTS_SQL),
+    "clean_shop_reviews": (shop.clean_shop_reviews_job, shop.CLEAN_SHOP_REVIEWS_SQL),
+    "price_stock_describe": (shop.price_stock_describe_job, shop.PRICE_STOCK_DESCRIBE_SQL),
+    "price_stock_correlation": (shop.price_stock_correlation_job, shop.PRICE_STOCK_CORRELATION_SQL),
+    "price_histogram": (shop.price_histogram_job, shop.PRICE_HISTOGRAM_SQL),
+    "price_kernel_density": (shop.price_kernel_density_job, shop.PRICE_KERNEL_DENSITY_SQL),
+    "price_stock_box_stats": (shop.price_stock_box_stats_job, shop.PRICE_STOCK_BOX_STATS_SQL),
+    "export_orders_window": (shop.export_orders_window_job, shop.EXPORT_ORDERS_WINDOW_SQL),
+    "order_kpis": (shop.order_kpis_job, shop.ORDER_KPIS_SQL),
+    "monthly_order_trend": (shop.monthly_order_trend_job, shop.MONTHLY_ORDER_TREND_SQL),
+    "status_distribution": (shop.status_distribution_job, shop.STATUS_DISTRIBUTION_SQL),
+    "monthly_status_matrix": (shop.monthly_status_matrix_job, shop.MONTHLY_STATUS_MATRIX_SQL),
+    "order_detail": (shop.order_detail_job, shop.ORDER_DETAIL_SQL),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
