@@ -92,13 +92,22 @@ def sink_csv(df: DataFrame, path: str, **options) -> None:
     writer.csv(path)
 
 
-def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace catalog table ``table`` with ``df`` and return the table as stored."""
-    writer = df.write.mode("overwrite").format("parquet")
+def replace_table(
+    df: DataFrame, table: str, location: str | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Replace catalog table ``table`` with ``df`` and return the table as stored.
+
+    The table is stored as Parquet at ``location`` (by default a folder named
+    after the table below :func:`output_dir`), so a later session or another
+    process replaces the same data instead of failing on a leftover folder.
+    """
+    spark = df.sparkSession
+    path = location or output_dir(spark, "tables", table)
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    return spark.table(table)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -61,4 +61,7 @@ def refresh_until_caught_up(spark: SparkSession, landing_dir: str, checkpoint_di
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    # Micro-batches replace the table from the query's own session; drop this
+    # session's cached file listing of it before reading.
+    spark.catalog.refreshTable(mart_table)
     return spark.table(mart_table)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from spark_insights.plans import content, experiments, listings, shop, trips
+from spark_insights.plans import content, experiments, listings, shop, trips, wholesale
 from tests.conftest import assert_same_rows, data_root
 from tests.oracle import duckdb_rows
 
@@ -70,6 +70,14 @@ CASES = {
     "status_distribution": (shop.status_distribution_job, shop.STATUS_DISTRIBUTION_SQL),
     "monthly_status_matrix": (shop.monthly_status_matrix_job, shop.MONTHLY_STATUS_MATRIX_SQL),
     "order_detail": (shop.order_detail_job, shop.ORDER_DETAIL_SQL),
+    "wholesale_metrics": (wholesale.wholesale_metrics_job, wholesale.WHOLESALE_METRICS_SQL),
+    "wholesale_slice_metrics": (wholesale.wholesale_slice_metrics_job, wholesale.WHOLESALE_SLICE_METRICS_SQL),
+    "wholesale_trend": (wholesale.wholesale_trend_job, wholesale.WHOLESALE_TREND_SQL),
+    "wholesale_by_region": (wholesale.wholesale_by_region_job, wholesale.WHOLESALE_BY_REGION_SQL),
+    "period_comparison": (wholesale.period_comparison_job, wholesale.PERIOD_COMPARISON_SQL),
+    "product_ranking": (wholesale.product_ranking_job, wholesale.PRODUCT_RANKING_SQL),
+    "supplier_channel_deltas": (wholesale.supplier_channel_deltas_job, wholesale.SUPPLIER_CHANNEL_DELTAS_SQL),
+    "growth_drivers": (wholesale.growth_drivers_job, wholesale.GROWTH_DRIVERS_SQL),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
