@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (one counting job)."""
+    return df.count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
@@ -19,7 +24,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     join falls back to a shuffle join, which adaptive execution may still turn
     into a broadcast from runtime statistics.
     """
-    if df.count() <= max_rows:
+    if fits_broadcast(df, max_rows):
         return F.broadcast(df)
     return df
 

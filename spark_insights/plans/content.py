@@ -34,7 +34,7 @@ from spark_insights.functions.columns import (
     is_weekend,
     round_half_even,
 )
-from spark_insights.operators.joins import bounded_broadcast
+from spark_insights.operators.joins import bounded_broadcast, fits_broadcast
 from spark_insights.sources.io import replace_table
 from spark_insights.sources.tables import read_table
 
@@ -201,15 +201,21 @@ def user_preference_labels(
     """
     is_text = F.col("main_content_type") == TEXT_TYPE
     is_audio = F.col("main_content_type") == AUDIO_TYPE
-    per_edition = (
-        log.where(mobile_platform())
-        .groupBy("puid", "usage_platform_ru", "main_content_id")
-        .agg(exact_sum("hours").alias("h"))
+    mobile = log.where(mobile_platform()).select(
+        "puid", "usage_platform_ru", "main_content_id", F.col("hours").cast("decimal(38,12)").alias("h")
     )
-    cat = _catalogue(books, None, "main_content_type")
+    cat = books.select("main_content_id", "main_content_type")
+    if fits_broadcast(cat):
+        # The catalogue goes to every task: rows join where they are read.
+        joined = mobile.join(F.broadcast(cat), "main_content_id")
+    else:
+        # Collapse repeated user-edition rows before the shuffle join, so a
+        # best-selling edition arrives as one row per user and platform.
+        per_edition = mobile.groupBy("puid", "usage_platform_ru", "main_content_id").agg(F.sum("h").alias("h"))
+        joined = per_edition.join(cat, "main_content_id")
     zero = F.lit(0).cast("decimal(38,12)")
     per_platform = (
-        per_edition.join(cat, "main_content_id")
+        joined
         .groupBy("puid", "usage_platform_ru")
         .agg(
             F.sum("h").alias("platform_hours"),

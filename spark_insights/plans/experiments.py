@@ -366,7 +366,8 @@ def student_t_test(
     return out.withColumn("p_value", p).withColumn("significant", F.col("p_value") <= F.lit(alpha))
 
 
-def _arm_counts(sessions: DataFrame, at: int, by: Sequence[str] = ()) -> DataFrame:
+def arm_counts(sessions: DataFrame, at: int = SUCCESS_PAGES, by: Sequence[str] = ()) -> DataFrame:
+    """Trials and successes per arm over the experiment, and the number of test days, in one aggregate."""
     arm = F.col("test_group")
     ok = success(at)
     return experiment(sessions).groupBy(*by).agg(
@@ -374,29 +375,49 @@ def _arm_counts(sessions: DataFrame, at: int, by: Sequence[str] = ()) -> DataFra
         F.count_if((arm == ARM_A) & ok).cast("bigint").alias("successes_a"),
         F.count_if(arm == ARM_B).cast("bigint").alias("trials_b"),
         F.count_if((arm == ARM_B) & ok).cast("bigint").alias("successes_b"),
+        F.count_distinct("session_date").cast("bigint").alias("test_days"),
     )
 
 
-def conversion_lift(sessions: DataFrame, at: int = SUCCESS_PAGES) -> DataFrame:
-    """Success share per arm over the experiment and the lift B - A in percentage points (2 places)."""
-    c = _arm_counts(sessions, at)
-    share_a = safe_ratio("successes_a", "trials_a")
-    share_b = safe_ratio("successes_b", "trials_b")
-    return c.select(share_a.alias("share_a"), share_b.alias("share_b")).withColumn(
-        "lift_pp", round_half_even(F.lit(100.0) * (F.col("share_b") - F.col("share_a")), 2)
-    )
+def _share(arm: str) -> Column:
+    return safe_ratio(f"successes_{arm}", f"trials_{arm}")
 
 
-def proportion_precheck(sessions: DataFrame, at: int = SUCCESS_PAGES, minimum: int = 10) -> DataFrame:
-    """Trials and successes per arm, and whether successes and failures of both arms exceed ``minimum``."""
-    c = _arm_counts(sessions, at)
+def _lift_pp() -> Column:
+    """B - A success share in percentage points, 2 places, over :func:`arm_counts` columns."""
+    return round_half_even(F.lit(100.0) * (_share("b") - _share("a")), 2)
+
+
+def _precheck_ok(minimum: int) -> Column:
     cells = F.least(
         F.col("successes_a"),
         F.col("trials_a") - F.col("successes_a"),
         F.col("successes_b"),
         F.col("trials_b") - F.col("successes_b"),
     )
-    return c.select("trials_a", "successes_a", "trials_b", "successes_b", (cells > minimum).alias("precheck_ok"))
+    return cells > minimum
+
+
+def _z_stat() -> Column:
+    pooled = safe_ratio(F.col("successes_a") + F.col("successes_b"), F.col("trials_a") + F.col("trials_b"))
+    inv = F.try_divide(F.lit(1.0), F.col("trials_a").cast("double")) + F.try_divide(
+        F.lit(1.0), F.col("trials_b").cast("double")
+    )
+    return F.try_divide(_share("a") - _share("b"), F.sqrt(pooled * (F.lit(1.0) - pooled) * inv))
+
+
+def conversion_lift(sessions: DataFrame, at: int = SUCCESS_PAGES) -> DataFrame:
+    """Success share per arm over the experiment and the lift B - A in percentage points (2 places)."""
+    return arm_counts(sessions, at).select(
+        _share("a").alias("share_a"), _share("b").alias("share_b"), _lift_pp().alias("lift_pp")
+    )
+
+
+def proportion_precheck(sessions: DataFrame, at: int = SUCCESS_PAGES, minimum: int = 10) -> DataFrame:
+    """Trials and successes per arm, and whether successes and failures of both arms exceed ``minimum``."""
+    return arm_counts(sessions, at).select(
+        "trials_a", "successes_a", "trials_b", "successes_b", _precheck_ok(minimum).alias("precheck_ok")
+    )
 
 
 def proportion_z_test(sessions: DataFrame, at: int = SUCCESS_PAGES, alpha: float = ALPHA) -> DataFrame:
@@ -404,15 +425,9 @@ def proportion_z_test(sessions: DataFrame, at: int = SUCCESS_PAGES, alpha: float
 
     ``p_value = Phi(z)``; runs whether or not the precheck passes.
     """
-    c = _arm_counts(sessions, at)
-    p_a = safe_ratio("successes_a", "trials_a")
-    p_b = safe_ratio("successes_b", "trials_b")
-    pooled = safe_ratio(F.col("successes_a") + F.col("successes_b"), F.col("trials_a") + F.col("trials_b"))
-    inv = F.try_divide(F.lit(1.0), F.col("trials_a").cast("double")) + F.try_divide(
-        F.lit(1.0), F.col("trials_b").cast("double")
+    out = arm_counts(sessions, at).select(
+        _share("a").alias("p_a"), _share("b").alias("p_b"), _z_stat().alias("z_stat")
     )
-    z = F.try_divide(p_a - p_b, F.sqrt(pooled * (F.lit(1.0) - pooled) * inv))
-    out = c.select(p_a.alias("p_a"), p_b.alias("p_b"), z.alias("z_stat"))
     return out.withColumn("p_value", normal_cdf(F.col("z_stat"))).withColumn(
         "significant", F.col("p_value") <= F.lit(alpha)
     )
@@ -423,19 +438,25 @@ def experiment_report(
 ) -> DataFrame:
     """One-row verdict: split, overlap, duration, lift, both tests and the decision.
 
-    Every part is a one-row aggregate, combined by cross joins of single rows.
-    The decision follows the z-test: ``'B wins'`` when its p-value is at most
-    ``alpha``, ``'no difference'`` above, NULL without a p-value.
+    Every part is a one-row aggregate, combined by cross joins of single
+    rows. Test days, lift, z-test and precheck are projections of the same
+    one-row arm counts. The decision follows the z-test: ``'B wins'`` when
+    its p-value is at most ``alpha``, ``'no difference'`` above, NULL without
+    a p-value.
     """
     test = experiment(sessions)
     split = split_balance(sessions, day).select("users_a", "users_b", "gap_pct")
     overlap = _overlap_users(test).agg(F.count(F.lit(1)).cast("bigint").alias("overlap_users"))
-    days = test.agg(F.count_distinct("session_date").cast("bigint").alias("test_days"))
-    lift = conversion_lift(sessions, at).select("lift_pp")
     t = student_t_test(daily_sessions_by_arm(sessions), alpha=alpha).select(F.col("p_value").alias("t_p_value"))
-    z = proportion_z_test(sessions, at, alpha).select(F.col("p_value").alias("z_p_value"))
-    pre = proportion_precheck(sessions, at).select("precheck_ok")
-    report = split.crossJoin(overlap).crossJoin(days).crossJoin(lift).crossJoin(t).crossJoin(z).crossJoin(pre)
+    tests = arm_counts(sessions, at).select(
+        "test_days",
+        _lift_pp().alias("lift_pp"),
+        normal_cdf(_z_stat()).alias("z_p_value"),
+        _precheck_ok(10).alias("precheck_ok"),
+    )
+    report = split.crossJoin(overlap).crossJoin(tests).crossJoin(t).select(
+        "users_a", "users_b", "gap_pct", "overlap_users", "test_days", "lift_pp", "t_p_value", "z_p_value", "precheck_ok"
+    )
     decision = (
         F.when(F.col("z_p_value") <= F.lit(alpha), F.lit("B wins"))
         .when(F.col("z_p_value") > F.lit(alpha), F.lit("no difference"))
