@@ -151,7 +151,9 @@ def clean_flats(flats: DataFrame, bounds: TrimBounds | None = None) -> DataFrame
             | ceiling.isNull()
         )
     )
-    return flats.where(F.coalesce(keep, F.lit(False)))
+    # A NULL outcome (from a missing bound) drops the row, as in SQL; the
+    # predicate is left bare so Parquet can use it to skip row groups.
+    return flats.where(keep)
 
 
 def region_of(city_id: str | Column = "city_id", metro_id: str = METRO_CITY_ID) -> Column:

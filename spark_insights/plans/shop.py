@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -78,9 +79,14 @@ def _strict(parsed, raw, what: str):
     return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(F.lit(f"cannot parse {what}"))).otherwise(parsed)
 
 
+def _observation(name: str) -> Observation:
+    # Metric names must be unique within a plan, and cleaned tables may be cleaned again.
+    return Observation(f"{name}_{uuid.uuid4().hex[:12]}")
+
+
 def _dedupe(df: DataFrame, name: str) -> tuple[DataFrame, dict[str, Observation]]:
-    seen_in = Observation(f"{name}_in")
-    seen_out = Observation(f"{name}_out")
+    seen_in = _observation(f"{name}_in")
+    seen_out = _observation(f"{name}_out")
     counted = df.observe(seen_in, F.count(F.lit(1)).alias("rows_in"))
     distinct = counted.dropDuplicates().observe(seen_out, F.count(F.lit(1)).alias("rows_out"))
     return distinct, {"in": seen_in, "out": seen_out}
@@ -101,7 +107,7 @@ def clean_shop_products(products: DataFrame) -> Cleaned:
     The number of repaired prices is counted after de-duplication.
     """
     distinct, obs = _dedupe(products, "products")
-    repaired = Observation("products_repaired")
+    repaired = _observation("products_repaired")
     price = F.col("price")
     distinct = distinct.observe(repaired, F.count_if(price < 0).alias("negative_prices_repaired"))
     table = distinct.select(
@@ -205,7 +211,7 @@ def export_orders_window(
     order schema.
     """
     spark = cleaned_orders.sparkSession
-    written = Observation("export_rows")
+    written = _observation("export_rows")
     window = orders_in_period(cleaned_orders, start, end).observe(written, F.count(F.lit(1)).alias("rows"))
     (
         window.write.mode("overwrite")

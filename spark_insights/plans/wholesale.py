@@ -71,7 +71,8 @@ class SalesSlice:
             ("category", self.categories),
         ):
             if values is not None:
-                cond = cond & F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+                # A NULL value makes the predicate NULL, which ``where`` drops.
+                cond = cond & F.col(column).isin(list(values))
         return cond
 
 
