@@ -586,6 +586,69 @@ FROM (SELECT count(*) FILTER (WHERE test_group = 'A') AS trials_a,
 """
 
 
+# DuckDB has no normal or Student-t distribution function: the reference SQL
+# integrates the densities with Simpson's rule over 2,000 intervals.
+_SIMPSON_WEIGHT = "CASE WHEN i = 0 OR i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
+
+STUDENT_T_TEST_SQL = f"""
+WITH d AS ({DAILY_SESSIONS_BY_ARM_SQL}),
+s AS (
+    SELECT count(*) FILTER (WHERE test_group = 'A') AS n_a, count(*) FILTER (WHERE test_group = 'B') AS n_b,
+           avg(sessions) FILTER (WHERE test_group = 'A') AS mean_a, avg(sessions) FILTER (WHERE test_group = 'B') AS mean_b,
+           var_samp(sessions) FILTER (WHERE test_group = 'A') AS var_a,
+           var_samp(sessions) FILTER (WHERE test_group = 'B') AS var_b
+    FROM d
+),
+t AS (
+    SELECT n_a, n_b, mean_a, mean_b, n_a + n_b - 2 AS df,
+           (mean_a - mean_b) / sqrt(((n_a - 1) * var_a + (n_b - 1) * var_b) / (n_a + n_b - 2)
+                                    * (1.0 / n_a + 1.0 / n_b)) AS t_stat
+    FROM s
+),
+q AS (SELECT t.*, r.range AS i FROM t, range(2001) r)
+SELECT n_a, n_b, mean_a, mean_b, t_stat, df, p_value, p_value <= 0.05 AS significant
+FROM (
+    SELECT n_a, n_b, mean_a, mean_b, t_stat, df,
+           1 - 2 * (abs(t_stat) / 2000) / 3 * sum({_SIMPSON_WEIGHT}
+               * exp(lgamma((df + 1) / 2.0) - lgamma(df / 2.0)) / sqrt(df * pi())
+               * pow(1 + (i * abs(t_stat) / 2000) * (i * abs(t_stat) / 2000) / df, -(df + 1) / 2.0)) AS p_value
+    FROM q GROUP BY n_a, n_b, mean_a, mean_b, t_stat, df
+)
+"""
+
+_Z_SQL = """
+    SELECT p_a, p_b,
+           (p_a - p_b) / sqrt(pooled * (1 - pooled) * (1.0 / trials_a + 1.0 / trials_b)) AS z_stat
+    FROM (SELECT trials_a, trials_b, successes_a / trials_a AS p_a, successes_b / trials_b AS p_b,
+                 (successes_a + successes_b) / (trials_a + trials_b) AS pooled
+          FROM ({precheck}))
+""".format(precheck=PROPORTION_PRECHECK_SQL)
+
+PROPORTION_Z_TEST_SQL = f"""
+WITH z AS ({_Z_SQL}),
+q AS (SELECT z.*, r.range AS i FROM z, range(2001) r)
+SELECT p_a, p_b, z_stat, p_value, p_value <= 0.05 AS significant
+FROM (
+    SELECT p_a, p_b, z_stat,
+           0.5 + sign(z_stat) * (abs(z_stat) / 2000) / 3
+               * sum({_SIMPSON_WEIGHT} * exp(-0.5 * (i * abs(z_stat) / 2000) * (i * abs(z_stat) / 2000)))
+               / sqrt(2 * pi()) AS p_value
+    FROM q GROUP BY p_a, p_b, z_stat
+)
+"""
+
+EXPERIMENT_REPORT_SQL = f"""
+SELECT s.users_a, s.users_b, s.gap_pct,
+       (SELECT count(*) FROM (SELECT user_id FROM app_sessions WHERE test_group IS NOT NULL GROUP BY user_id
+                              HAVING bool_or(test_group = 'A') AND bool_or(test_group = 'B'))) AS overlap_users,
+       (SELECT count(DISTINCT session_date) FROM app_sessions WHERE test_group IS NOT NULL) AS test_days,
+       l.lift_pp, t.p_value AS t_p_value, z.p_value AS z_p_value, pc.precheck_ok,
+       CASE WHEN z.p_value <= 0.05 THEN 'B wins' WHEN z.p_value > 0.05 THEN 'no difference' END AS decision
+FROM ({SPLIT_BALANCE_SQL}) s, ({CONVERSION_LIFT_SQL}) l, ({STUDENT_T_TEST_SQL}) t,
+     ({PROPORTION_Z_TEST_SQL}) z, ({PROPORTION_PRECHECK_SQL}) pc
+"""
+
+
 # -- jobs over a folder of input tables --------------------------------------------------------
 
 

@@ -78,6 +78,9 @@ CASES = {
     "product_ranking": (wholesale.product_ranking_job, wholesale.PRODUCT_RANKING_SQL),
     "supplier_channel_deltas": (wholesale.supplier_channel_deltas_job, wholesale.SUPPLIER_CHANNEL_DELTAS_SQL),
     "growth_drivers": (wholesale.growth_drivers_job, wholesale.GROWTH_DRIVERS_SQL),
+    "student_t_test": (experiments.student_t_test_job, experiments.STUDENT_T_TEST_SQL),
+    "proportion_z_test": (experiments.proportion_z_test_job, experiments.PROPORTION_Z_TEST_SQL),
+    "experiment_report": (experiments.experiment_report_job, experiments.EXPERIMENT_REPORT_SQL),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
