@@ -3,6 +3,7 @@
 from spark_insights.functions.columns import (
     array_has,
     array_len,
+    clamp_negative,
     contains_ci,
     equals_ci,
     exact_sum,
@@ -24,6 +25,7 @@ from spark_insights.functions.stats import (
 __all__ = [
     "array_has",
     "array_len",
+    "clamp_negative",
     "contains_ci",
     "equals_ci",
     "exact_sum",

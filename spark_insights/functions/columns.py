@@ -59,6 +59,12 @@ def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
+def clamp_negative(c: str | Column) -> Column:
+    """Negative values become 0; NULL and NaN pass unchanged (``greatest`` would turn NULL into 0)."""
+    c = _col(c)
+    return F.when(c < 0, F.lit(0).cast("double")).otherwise(c)
+
+
 def nan_to_null(c: str | Column) -> Column:
     """Turn NaN into NULL; other values pass unchanged."""
     c = _col(c)

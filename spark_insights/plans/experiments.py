@@ -25,11 +25,12 @@ from collections.abc import Sequence
 from statistics import NormalDist
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_insights.functions.columns import round_half_even, safe_ratio, threshold_flag
 from spark_insights.functions.stats import normal_cdf, normal_quantile, student_t_two_sided_p
+from spark_insights.operators.metrics import share_of_total
 from spark_insights.sources.tables import read_table
 
 #: First day of the experiment.
@@ -294,11 +295,7 @@ def covariate_balance(sessions: DataFrame, dimension: str, day: dt.date = FIRST_
     agg = first_day(sessions, day).groupBy("test_group", dimension).agg(
         F.count_distinct("user_id").cast("bigint").alias("users")
     )
-    # One row per arm and value: the per-arm total is a window over those few rows.
-    arm_total = F.sum("users").over(Window.partitionBy("test_group"))
-    return agg.select(
-        "test_group", dimension, "users", F.try_divide(F.lit(100.0) * F.col("users"), arm_total).alias("share_pct")
-    )
+    return share_of_total(agg, "users", "share_pct", within=["test_group"], scale=100.0)
 
 
 def device_balance(sessions: DataFrame, day: dt.date = FIRST_TEST_DAY) -> DataFrame:

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from spark_insights.functions.columns import range_bucket, round_half_even, round_half_up, safe_ratio
 from spark_insights.operators.joins import bounded_broadcast
+from spark_insights.operators.metrics import share_of_total
 from spark_insights.operators.percentiles import exact_percentiles, exact_percentiles_cached
 from spark_insights.operators.profiling import describe_values
 from spark_insights.sources.tables import read_table
@@ -212,13 +213,12 @@ def liquidity_segments(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY balcony)").alias("med_balcony"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY floor)").alias("med_floor"),
     )
-    # The aggregate has at most a dozen rows, so the grand total is a window over all of them.
-    total = F.sum("listings").over(Window.partitionBy())
+    agg = share_of_total(agg, "listings", "share")
     return agg.select(
         "region",
         "bucket",
         F.col("listings").cast("bigint").alias("listings"),
-        round_half_up(safe_ratio(F.col("listings"), total), 2).alias("listing_share"),
+        round_half_up("share", 2).alias("listing_share"),
         round_half_up("ppm", 2).alias("avg_price_m2"),
         round_half_up("area", 2).alias("avg_total_area"),
         round_half_up("ceiling", 2).alias("avg_ceiling_height"),
@@ -368,13 +368,10 @@ def exposure_stats(ads: DataFrame) -> DataFrame:
 
 def region_split(flats: DataFrame, metro_id: str = METRO_CITY_ID) -> DataFrame:
     """Flats in the metro city against the province (and unknown cities), with shares."""
-    agg = flats.groupBy(region_of("city_id", metro_id).alias("region")).agg(F.count(F.lit(1)).alias("listings"))
-    # At most three rows: the grand total is a window over all of them.
-    return agg.select(
-        "region",
-        F.col("listings").cast("bigint").alias("listings"),
-        safe_ratio(F.col("listings"), F.sum("listings").over(Window.partitionBy())).alias("listing_share"),
+    agg = flats.groupBy(region_of("city_id", metro_id).alias("region")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("listings")
     )
+    return share_of_total(agg, "listings", "listing_share")
 
 
 def price_per_area_stats(ads: DataFrame, flats: DataFrame) -> DataFrame:

@@ -19,12 +19,13 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spark_insights.functions.columns import nan_to_null, safe_ratio
+from spark_insights.functions.columns import clamp_negative, nan_to_null, safe_ratio
 from spark_insights.operators import profiling
+from spark_insights.operators.metrics import period_growth, share_of_total
 from spark_insights.sources.io import dataset_tag, output_dir, replace_table
 from spark_insights.sources.tables import (
     SHOP_ORDERS_SCHEMA,
@@ -114,7 +115,7 @@ def clean_shop_products(products: DataFrame) -> Cleaned:
         "product_id",
         "product_name",
         "category",
-        F.when(price < 0, F.lit(0.0)).otherwise(price).alias("price"),
+        clamp_negative(price).alias("price"),
         "stock_quantity",
     )
     obs["repaired"] = repaired
@@ -261,29 +262,16 @@ def monthly_order_trend(window: DataFrame) -> DataFrame:
     Growth is NULL for the first month and after a month without orders.
     """
     month = F.trunc("order_date", "month").alias("month")
-    agg = window.groupBy(month).agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
-    # One row per month: the previous month is a window over those few rows.
-    w = Window.orderBy("month")
-    prev_month = F.lag("month").over(w)
-    prev_orders = F.lag("orders").over(w)
-    growth = F.when(prev_month == F.add_months(F.col("month"), -1), safe_ratio("orders", prev_orders) - F.lit(1.0))
-    return agg.select(
-        "month",
-        F.col("orders").cast("bigint").alias("orders"),
-        F.col("revenue").cast("double").alias("revenue"),
-        growth.alias("order_growth"),
+    agg = window.groupBy(month).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"), F.sum("total_amount").cast("double").alias("revenue")
     )
+    return period_growth(agg, "month", "orders", "order_growth", grain="month")
 
 
 def status_distribution(window: DataFrame) -> DataFrame:
     """Orders per status and each status's share."""
-    agg = window.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
-    # A handful of statuses: the grand total is a window over the aggregated rows.
-    return agg.select(
-        "status",
-        F.col("orders").cast("bigint").alias("orders"),
-        safe_ratio(F.col("orders"), F.sum("orders").over(Window.partitionBy())).alias("share"),
-    )
+    agg = window.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
+    return share_of_total(agg, "orders", "share")
 
 
 def monthly_status_matrix(window: DataFrame, statuses: Sequence[str] = tuple(STATUSES)) -> DataFrame:

@@ -17,10 +17,10 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_insights.functions.columns import safe_ratio
+from spark_insights.operators.metrics import ranked_top_k
 from spark_insights.sources.tables import read_table
 
 CURRENT_YEAR = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
@@ -146,10 +146,8 @@ def product_ranking(sales: DataFrame, k: int = 10) -> DataFrame:
     agg = sales.groupBy("product_name").agg(
         F.sum("total_sale_amount").cast("double").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
-    top = agg.orderBy(F.desc("revenue"), F.asc("product_name")).limit(k)
-    # Ranks are numbered over the k kept rows only.
-    rank = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("product_name")))
-    return top.select(rank.cast("int").alias("rank"), "product_name", "revenue", "units")
+    top = ranked_top_k(agg, k, [F.desc("revenue"), F.asc("product_name")])
+    return top.select("rank", "product_name", "revenue", "units")
 
 
 def supplier_channel_deltas(
@@ -178,22 +176,12 @@ def growth_drivers(
     """
     changes = period_comparison(sales, (dimension,), current, previous).select(dimension, "revenue_change")
     change = F.col("revenue_change")
-    gains = changes.where(change > 0).orderBy(F.desc("revenue_change"), F.asc(dimension)).limit(k)
-    losses = changes.where(change < 0).orderBy(F.asc("revenue_change"), F.asc(dimension)).limit(k)
-    # Ranks are numbered over the at most k kept rows per direction.
-    gains = gains.select(
-        F.lit("gain").alias("direction"),
-        F.row_number().over(Window.orderBy(F.desc("revenue_change"), F.asc(dimension))).cast("int").alias("rank"),
-        dimension,
-        "revenue_change",
+    gains = ranked_top_k(changes.where(change > 0), k, [F.desc("revenue_change"), F.asc(dimension)])
+    losses = ranked_top_k(changes.where(change < 0), k, [F.asc("revenue_change"), F.asc(dimension)])
+    columns = ["direction", "rank", dimension, "revenue_change"]
+    return gains.withColumn("direction", F.lit("gain")).select(*columns).unionByName(
+        losses.withColumn("direction", F.lit("loss")).select(*columns)
     )
-    losses = losses.select(
-        F.lit("loss").alias("direction"),
-        F.row_number().over(Window.orderBy(F.asc("revenue_change"), F.asc(dimension))).cast("int").alias("rank"),
-        dimension,
-        "revenue_change",
-    )
-    return gains.unionByName(losses)
 
 
 # -- reference SQL over table wholesale_orders ----------------------------------------------------
