@@ -228,9 +228,13 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     if n == 0:
         return spark.createDataFrame([], KDE_SCHEMA)
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    grid = spark.range(points).select(
-        F.col("id").cast("int").alias("point"),
-        (F.lit(lo) + F.col("id").cast("double") * F.lit(step)).alias("value"),
+
+    def grid_value(point: Column) -> Column:
+        # Equally spaced from the minimum, with the last point exactly the maximum.
+        return F.when(point == points - 1, F.lit(hi)).otherwise(F.lit(lo) + point.cast("double") * F.lit(step))
+
+    grid = spark.range(points).select(F.col("id").cast("int").alias("point")).withColumn(
+        "value", grid_value(F.col("point"))
     )
     if n < 2 or s is None or s == 0:
         return grid.select("point", "value", F.lit(None).cast("double").alias("density"))
@@ -242,8 +246,7 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
         last = F.least(F.floor((v + F.lit(reach) - F.lit(lo)) / F.lit(step)), F.lit(points - 1)).cast("int")
     else:
         first, last = F.lit(0), F.lit(points - 1)
-    g = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
-    z = (g - v) / F.lit(bw)
+    z = (grid_value(F.col("point")) - v) / F.lit(bw)
     sums = (
         narrow.where(first <= last)
         .select(v, F.explode(F.sequence(first, last)).alias("point"))

@@ -449,7 +449,8 @@ SELECT 0, lo, hi, n FROM s WHERE hi = lo
 PRICE_KERNEL_DENSITY_SQL = f"""
 WITH v AS (SELECT price AS x FROM ({_CLEAN_VALUES_SQL}) WHERE price IS NOT NULL),
 s AS (SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM v),
-g AS (SELECT CAST(r.range AS INTEGER) AS point, s.lo + r.range * ((s.hi - s.lo) / 199) AS value,
+g AS (SELECT CAST(r.range AS INTEGER) AS point,
+             CASE WHEN r.range = 199 THEN s.hi ELSE s.lo + r.range * ((s.hi - s.lo) / 199) END AS value,
              s.n, s.sd * pow(s.n, -0.2) AS bw, s.sd
       FROM s, range(200) r WHERE s.n > 0)
 SELECT g.point, g.value,
