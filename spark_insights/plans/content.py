@@ -308,6 +308,41 @@ def latest_version_adoption(log: DataFrame) -> DataFrame:
     )
 
 
+def numeric_version_key(c: str | Column = "app_version") -> Column:
+    """A version's dot-separated parts as integers, so ``'5.10'`` sorts above ``'5.9'``.
+
+    A part that is not a number becomes NULL, which sorts first.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.transform(F.split(col, r"\."), lambda part: part.try_cast("int"))
+
+
+def latest_version_adoption_numeric(log: DataFrame) -> DataFrame:
+    """:func:`latest_version_adoption` with versions compared as numbers part by part.
+
+    Equal numeric versions written differently fall back to text order.
+    """
+    per_user = (
+        log.where(mobile_platform() & F.col("app_version").isNotNull())
+        .groupBy(F.col("usage_platform_ru").alias("platform"), "puid")
+        .agg(
+            F.max(F.struct("msk_business_dt_str", numeric_version_key().alias("key"), "app_version")).alias("last")
+        )
+        .select("platform", F.col("last.key").alias("key"), F.col("last.app_version").alias("version"))
+    )
+    per_version = per_user.groupBy("platform", "key", "version").agg(F.count(F.lit(1)).alias("users"))
+    per_platform = per_version.groupBy("platform").agg(
+        F.max(F.struct("key", "version")).alias("top"),
+        F.max_by("users", F.struct("key", "version")).alias("at_max"),
+        F.sum("users").alias("users"),
+    )
+    return per_platform.select(
+        "platform",
+        F.col("top.version").alias("max_version"),
+        round_half_even(F.lit(100.0) * F.col("at_max") / F.col("users"), 2).alias("adoption_pct"),
+    )
+
+
 def update_rate(log: DataFrame) -> DataFrame:
     """Per mobile platform, mean over users of (distinct versions seen - 1), rounded to 2 places."""
     per_user = (
@@ -491,6 +526,27 @@ FROM u JOIN m ON u.platform = m.platform
 GROUP BY u.platform, m.max_version
 """
 
+_NUMERIC_KEY_SQL = "list_transform(string_split(app_version, '.'), lambda x: TRY_CAST(x AS INTEGER))"
+
+LATEST_VERSION_ADOPTION_NUMERIC_SQL = f"""
+WITH r AS (
+    SELECT usage_platform_ru AS platform, puid, app_version, {_NUMERIC_KEY_SQL} AS vkey,
+           row_number() OVER (PARTITION BY usage_platform_ru, puid
+                              ORDER BY msk_business_dt_str DESC, {_NUMERIC_KEY_SQL} DESC, app_version DESC) AS rn
+    FROM listen_log
+    WHERE {_MOBILE_SQL} AND app_version IS NOT NULL
+), u AS (SELECT platform, puid, app_version, vkey FROM r WHERE rn = 1),
+m AS (SELECT platform, app_version AS max_version FROM (
+        SELECT platform, app_version,
+               row_number() OVER (PARTITION BY platform ORDER BY vkey DESC, app_version DESC) AS rn
+        FROM u) WHERE rn = 1)
+SELECT u.platform, m.max_version,
+       round_even(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
+                  / count(*) * 100, 0) / 100 AS adoption_pct
+FROM u JOIN m ON u.platform = m.platform
+GROUP BY u.platform, m.max_version
+"""
+
 UPDATE_RATE_SQL = f"""
 WITH u AS (
     SELECT usage_platform_ru AS platform, puid, count(DISTINCT app_version) - 1 AS updates
@@ -595,3 +651,7 @@ def tags_per_item_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_variable_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_variable_segment(_log(spark, data_dir))
+
+
+def latest_version_adoption_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_version_adoption_numeric(_log(spark, data_dir))

@@ -184,6 +184,31 @@ def growth_drivers(
     )
 
 
+def product_unit_drivers(
+    sales: DataFrame,
+    k: int = 5,
+    current: tuple[dt.date, dt.date] = CURRENT_YEAR,
+    previous: tuple[dt.date, dt.date] = PREVIOUS_YEAR,
+) -> DataFrame:
+    """Products with the largest gains and losses in units sold between two periods.
+
+    Per product (exact text): units in each period (0 without rows), the
+    change and the percent change (NULL from 0). The ``k`` largest gains and
+    the ``k`` largest losses, ties to the smaller name, ranked within their
+    direction.
+    """
+    changes = period_comparison(sales, ("product_name",), current, previous).select(
+        "product_name", "units_cur", "units_prev", "units_change", "units_change_pct"
+    )
+    change = F.col("units_change")
+    gains = ranked_top_k(changes.where(change > 0), k, [F.desc("units_change"), F.asc("product_name")])
+    losses = ranked_top_k(changes.where(change < 0), k, [F.asc("units_change"), F.asc("product_name")])
+    columns = ["direction", "rank", "product_name", "units_cur", "units_prev", "units_change", "units_change_pct"]
+    return gains.withColumn("direction", F.lit("gain")).select(*columns).unionByName(
+        losses.withColumn("direction", F.lit("loss")).select(*columns)
+    )
+
+
 # -- reference SQL over table wholesale_orders ----------------------------------------------------
 
 _METRICS_SQL = """sum(total_sale_amount) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
@@ -258,6 +283,21 @@ SELECT * FROM g WHERE rank <= 5 UNION ALL SELECT * FROM l WHERE rank <= 5
 """
 
 
+PRODUCT_UNIT_DRIVERS_SQL = f"""
+WITH c AS (SELECT product_name, units_cur, units_prev, units_change, units_change_pct
+           FROM ({_comparison_sql("product_name")})),
+g AS (SELECT 'gain' AS direction,
+             CAST(row_number() OVER (ORDER BY units_change DESC, product_name ASC) AS INTEGER) AS rank, *
+      FROM c WHERE units_change > 0),
+l AS (SELECT 'loss' AS direction,
+             CAST(row_number() OVER (ORDER BY units_change ASC, product_name ASC) AS INTEGER) AS rank, *
+      FROM c WHERE units_change < 0)
+SELECT direction, rank, product_name, units_cur, units_prev, units_change, units_change_pct FROM g WHERE rank <= 5
+UNION ALL
+SELECT direction, rank, product_name, units_cur, units_prev, units_change, units_change_pct FROM l WHERE rank <= 5
+"""
+
+
 # -- jobs over a folder of input tables ---------------------------------------------------------
 
 
@@ -305,3 +345,7 @@ def supplier_channel_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def growth_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_drivers(_sales(spark, data_dir))
+
+
+def product_unit_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_unit_drivers(_sales(spark, data_dir))

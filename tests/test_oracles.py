@@ -81,6 +81,11 @@ CASES = {
     "student_t_test": (experiments.student_t_test_job, experiments.STUDENT_T_TEST_SQL),
     "proportion_z_test": (experiments.proportion_z_test_job, experiments.PROPORTION_Z_TEST_SQL),
     "experiment_report": (experiments.experiment_report_job, experiments.EXPERIMENT_REPORT_SQL),
+    "product_unit_drivers": (wholesale.product_unit_drivers_job, wholesale.PRODUCT_UNIT_DRIVERS_SQL),
+    "latest_version_adoption_numeric": (
+        content.latest_version_adoption_numeric_job,
+        content.LATEST_VERSION_ADOPTION_NUMERIC_SQL,
+    ),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
