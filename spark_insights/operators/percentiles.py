@@ -51,6 +51,8 @@ class ColumnSummary:
     count: int
     minimum: float | None
     maximum: float | None
+    mean: float | None = None
+    std: float | None = None  # sample standard deviation, NULL below two values
     percentiles: dict[float, float | None] = field(default_factory=dict)
 
 
@@ -179,7 +181,13 @@ def _summaries(
     aggs = []
     for i, (column, shares) in enumerate(wanted.items()):
         v = _value(df, column)
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}")]
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.min(v).alias(f"mn{i}"),
+            F.max(v).alias(f"mx{i}"),
+            F.avg(v).alias(f"avg{i}"),
+            F.stddev_samp(v).alias(f"sd{i}"),
+        ]
         ends = []
         for p in shares:
             ends += [max(0.0, p - delta), min(1.0, p + delta)]
@@ -188,7 +196,7 @@ def _summaries(
     row = df.agg(*aggs).first()
     out = {}
     for i, (column, shares) in enumerate(wanted.items()):
-        s = ColumnSummary(row[f"n{i}"], row[f"mn{i}"], row[f"mx{i}"])
+        s = ColumnSummary(row[f"n{i}"], row[f"mn{i}"], row[f"mx{i}"], row[f"avg{i}"], row[f"sd{i}"])
         approx = row[f"a{i}"] if shares else None
         for j, p in enumerate(shares):
             if approx is None or s.count == 0:
@@ -210,8 +218,9 @@ def exact_percentiles(
 
     ``requests`` lists ``(column, share)`` pairs; ``method`` is ``"discrete"``
     or ``"linear"``. Returns one :class:`ColumnSummary` per column with its
-    count, minimum, maximum and the requested percentiles (NULL for a column
-    without values).
+    count, minimum, maximum, mean, sample deviation and the requested
+    percentiles (NULL for a column without values). The moments come from
+    the same first pass as the approximate brackets.
     """
     if method not in ("discrete", "linear"):
         raise ValueError("method must be 'discrete' or 'linear'")

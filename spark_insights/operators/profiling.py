@@ -61,22 +61,18 @@ def describe_values(df: DataFrame, columns: Sequence[str], cache: bool = True) -
     below two values. Quartiles interpolate linearly at ``q * (n - 1)``.
     """
     narrow = df.select(*[_value(df, c).alias(c) for c in columns])
-    moments = narrow.agg(
-        *[F.avg(c).alias(f"mean_{i}") for i, c in enumerate(columns)],
-        *[F.stddev_samp(c).alias(f"std_{i}") for i, c in enumerate(columns)],
-    ).first()
     requests = [(c, q) for c in columns for q in (0.25, 0.5, 0.75)]
     select = exact_percentiles_cached if cache else exact_percentiles
     summaries = select(narrow, requests, "linear")
     out = []
-    for i, c in enumerate(columns):
+    for c in columns:
         s = summaries[c]
         out.append(
             {
                 "column_name": c,
                 "count": int(s.count),
-                "mean": moments[f"mean_{i}"],
-                "std": moments[f"std_{i}"],
+                "mean": s.mean,
+                "std": s.std,
                 "min": s.minimum,
                 "p25": s.percentiles[0.25],
                 "p50": s.percentiles[0.5],
