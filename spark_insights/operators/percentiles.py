@@ -15,7 +15,7 @@ selects exact order statistics in a few distributed passes instead:
    rank, and narrows the bracket to that bucket's smallest and largest value.
 3. A bracket whose smallest and largest value agree is the answer.
 
-Every pass reads only bucket counts on the driver (bounded by ``buckets``),
+Every pass brings only bucket counts to the Spark driver (bounded by ``buckets``),
 and a wrong approximate bracket is detected and widened to the full range, so
 the answer is exact whatever the data.
 

@@ -400,7 +400,7 @@ def most_variable_segment(log: DataFrame, k: int = 1) -> DataFrame:
     ).limit(k)
 
 
-# -- reference SQL over tables listen_log and books ---------------------------------------
+# -- the same results in SQL, for checking with DuckDB, over tables listen_log and books ---------------------------------------
 
 _MOBILE_SQL = (
     "(contains(lower(usage_platform_ru), 'листок ios') OR contains(lower(usage_platform_ru), 'листок android'))"

@@ -12,7 +12,7 @@ functions run in the JVM (see :mod:`spark_insights.functions.stats`). The
 sizing and testing functions accept ``by`` columns, so one job can size or
 test many segments at once.
 
-Caveat kept from the analysis being reproduced: the z-test treats sessions as
+Caveat: the z-test treats sessions as
 independent trials although users, not sessions, were randomised, which can
 overstate significance when users have many sessions.
 """
@@ -462,7 +462,7 @@ def experiment_report(
     return report.withColumn("decision", decision)
 
 
-# -- reference SQL over table app_sessions --------------------------------------------------------
+# -- the same results in SQL, for checking with DuckDB, over table app_sessions --------------------------------------------------------
 
 _Z_SUM = normal_quantile(1.0 - ALPHA / 2.0) + normal_quantile(POWER)
 _SUCCESS_SQL = "CASE WHEN page_counter >= 4 THEN 1.0 ELSE 0.0 END"
@@ -583,7 +583,7 @@ FROM (SELECT count(*) FILTER (WHERE test_group = 'A') AS trials_a,
 """
 
 
-# DuckDB has no normal or Student-t distribution function: the reference SQL
+# DuckDB has no normal or Student-t distribution function: the SQL below
 # integrates the densities with Simpson's rule over 2,000 intervals.
 _SIMPSON_WEIGHT = "CASE WHEN i = 0 OR i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
 

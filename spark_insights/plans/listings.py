@@ -414,7 +414,7 @@ def listing_outlier_profile(flats: DataFrame) -> DataFrame:
     return flats.sparkSession.createDataFrame(rows, _PROFILE_SCHEMA)
 
 
-# -- reference SQL over tables flats, advertisement, city and settlement_type -------------------
+# -- the same results in SQL, for checking with DuckDB, over tables flats, advertisement, city and settlement_type -------------------
 
 
 def _pdisc(column: str, p: str) -> str:

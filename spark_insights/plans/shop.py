@@ -289,7 +289,7 @@ def order_detail(
     return orders_in_period(window, start, end).where(F.col("status").isin(list(statuses)))
 
 
-# -- reference SQL over tables shop_orders, shop_products and shop_reviews ---------------------------
+# -- the same results in SQL, for checking with DuckDB, over tables shop_orders, shop_products and shop_reviews ---------------------------
 
 CLEAN_SHOP_ORDERS_SQL = """
 SELECT order_id, buyer_id, strptime(order_date, '%Y-%m-%d %H:%M:%S') AS order_date, status, total_amount

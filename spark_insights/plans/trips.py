@@ -26,7 +26,7 @@ from spark_insights.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_p
 
 PAYMENT_MART_TABLE = "payment_mart"
 
-#: Reference SQL for the payment summary over table ``taxi_trips``.
+#: The payment summary in SQL over table ``taxi_trips``, for checking with DuckDB.
 PAYMENT_SUMMARY_SQL = """
 SELECT payment_type,
        count(*)        AS trip_count,
@@ -37,7 +37,7 @@ FROM taxi_trips
 GROUP BY payment_type
 """
 
-#: Reference SQL for the per-delivery-day mart over table ``taxi_trips``.
+#: The per-delivery-day mart in SQL over table ``taxi_trips``, for checking with DuckDB.
 DAILY_PAYMENT_MART_SQL = """
 SELECT batch_date, payment_type,
        count(*)        AS trip_count,

@@ -209,7 +209,7 @@ def product_unit_drivers(
     )
 
 
-# -- reference SQL over table wholesale_orders ----------------------------------------------------
+# -- the same results in SQL, for checking with DuckDB, over table wholesale_orders ----------------------------------------------------
 
 _METRICS_SQL = """sum(total_sale_amount) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
        avg(sale_price) AS avg_ticket, count(DISTINCT region_name) AS regions"""

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables the jobs read."""
+"""Run SQL statements of job results in DuckDB over the same Parquet tables the jobs read."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL must return the same rows as DuckDB over the same tables."""
+"""Every job with an SQL statement of its result must return the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -93,7 +93,7 @@ DATASETS = ["sf0.001", "sf0.01", "odd"]
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, dataset):
+def test_job_matches_sql_in_duckdb(spark, name, dataset):
     data_dir = os.path.join(data_root(), dataset)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{dataset} not available")
