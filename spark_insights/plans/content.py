@@ -34,7 +34,12 @@ from spark_insights.functions.columns import (
     is_weekend,
     round_half_even,
 )
-from spark_insights.operators.joins import bounded_broadcast, fits_broadcast
+from spark_insights.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    bounded_broadcast,
+    fits_broadcast,
+    skew_split_join,
+)
 from spark_insights.sources.io import replace_table
 from spark_insights.sources.tables import read_table
 
@@ -188,7 +193,10 @@ def top_authors(log: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
 
 
 def user_preference_labels(
-    log: DataFrame, books: DataFrame, threshold: float = PREFERENCE_THRESHOLD
+    log: DataFrame,
+    books: DataFrame,
+    threshold: float = PREFERENCE_THRESHOLD,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per mobile user: main platform, text and audio hours, and preference segment.
 
@@ -198,6 +206,10 @@ def user_preference_labels(
     segment. Users without any text or audio hours drop out. Segment:
     ``listener`` when audio is at least ``threshold`` of text + audio, else
     ``reader`` when text is, else ``both``.
+
+    A catalogue of at most ``broadcast_rows`` rows is broadcast to the log;
+    a larger one is joined with hot editions split off (see
+    :func:`~spark_insights.operators.joins.skew_split_join`).
     """
     is_text = F.col("main_content_type") == TEXT_TYPE
     is_audio = F.col("main_content_type") == AUDIO_TYPE
@@ -205,14 +217,14 @@ def user_preference_labels(
         "puid", "usage_platform_ru", "main_content_id", F.col("hours").cast("decimal(38,12)").alias("h")
     )
     cat = books.select("main_content_id", "main_content_type")
-    if fits_broadcast(cat):
+    if fits_broadcast(cat, broadcast_rows):
         # The catalogue goes to every task: rows join where they are read.
         joined = mobile.join(F.broadcast(cat), "main_content_id")
     else:
-        # Collapse repeated user-edition rows before the shuffle join, so a
-        # best-selling edition arrives as one row per user and platform.
+        # Collapse repeated user-edition rows first, then keep a best-selling
+        # edition out of a single join task by joining hot editions apart.
         per_edition = mobile.groupBy("puid", "usage_platform_ru", "main_content_id").agg(F.sum("h").alias("h"))
-        joined = per_edition.join(cat, "main_content_id")
+        joined = skew_split_join(per_edition, cat, ["main_content_id"], max_broadcast_rows=broadcast_rows)
     zero = F.lit(0).cast("decimal(38,12)")
     per_platform = (
         joined
