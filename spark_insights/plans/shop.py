@@ -486,9 +486,18 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in SHOP_TABLES}
 
 
+def write_report(spark: SparkSession, counts: dict[str, int], table: str) -> DataFrame:
+    """Store a job's counts as table ``table`` with one ``(metric, value)`` row each."""
+    rows = [(k, int(v)) for k, v in sorted(counts.items())]
+    report = spark.createDataFrame(rows, "metric string, value bigint")
+    log.info("%s: %s", table, dict(rows))
+    return replace_table(report, table)
+
+
 def _write_cleaned(cleaned: Cleaned, table: str) -> DataFrame:
+    """Write the cleaned table, then its repair counts as ``<table>_report``."""
     stored = replace_table(cleaned.table, table)
-    log.info("cleaned %s: %s", table, cleaned.report())
+    write_report(stored.sparkSession, cleaned.report(), f"{table}_report")
     return stored
 
 
@@ -548,7 +557,9 @@ def export_orders_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard export of ``data_dir``'s orders and return the rows written."""
     cleaned = clean_shop_orders(read_table(spark, data_dir, "shop_orders")).table
     path = output_dir(spark, "orders_export", dataset_tag(data_dir))
-    return export_orders_window(cleaned, path).table
+    result = export_orders_window(cleaned, path)
+    write_report(spark, {"rows": result.rows, "columns": result.columns}, "orders_export_report")
+    return result.table
 
 
 def order_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:

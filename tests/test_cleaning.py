@@ -148,3 +148,17 @@ def test_shop_profile_counts_nan_as_missing(spark):
     assert prof["stock_quantity"] == (2, 1, "int")
     nulls = {r["column_name"]: r["missing"] for r in shop.shop_null_report({"p": df}).collect()}
     assert nulls == {"product_id": 0, "product_name": 0, "category": 1, "price": 1, "stock_quantity": 1}
+
+
+def test_cleaning_job_stores_its_report(spark):
+    data_dir = os.path.join(os.environ.get("TEST_DATA_DIR", ""), "odd")
+    if not os.path.isdir(data_dir):
+        pytest.skip("TEST_DATA_DIR is not set")
+    cleaned = shop.clean_shop_products_job(spark, data_dir)
+    report = {r["metric"]: r["value"] for r in spark.table("clean_shop_products_report").collect()}
+    raw = spark.read.parquet(os.path.join(data_dir, "shop_products.parquet"))
+    assert report["rows_in"] == raw.count()
+    assert report["rows_out"] == cleaned.count() == raw.dropDuplicates().count()
+    assert report["duplicates_removed"] == report["rows_in"] - report["rows_out"]
+    negatives = raw.dropDuplicates().where("price < 0").count()
+    assert report["negative_prices_repaired"] == negatives
