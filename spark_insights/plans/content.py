@@ -22,7 +22,7 @@ can split if a key is skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_insights.functions.columns import (
@@ -292,32 +292,8 @@ def weekend_vs_weekday(log: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def latest_version_adoption(log: DataFrame) -> DataFrame:
-    """Per mobile platform, percent of users on the newest of the users' latest versions.
-
-    A user's latest version is the version on their latest day (the largest
-    text if that day has several). Versions compare as text, so ``'5.9'``
-    ranks above ``'5.12'``. Computed in two aggregations (users per latest
-    version, then per platform) rather than a window over all users of a
-    platform.
-    """
-    per_user = (
-        log.where(mobile_platform() & F.col("app_version").isNotNull())
-        .groupBy(F.col("usage_platform_ru").alias("platform"), "puid")
-        .agg(F.max(F.struct("msk_business_dt_str", "app_version")).alias("last"))
-        .select("platform", F.col("last.app_version").alias("version"))
-    )
-    per_version = per_user.groupBy("platform", "version").agg(F.count(F.lit(1)).alias("users"))
-    per_platform = per_version.groupBy("platform").agg(
-        F.max("version").alias("max_version"),
-        F.max_by("users", "version").alias("at_max"),
-        F.sum("users").alias("users"),
-    )
-    return per_platform.select(
-        "platform",
-        "max_version",
-        round_half_even(F.lit(100.0) * F.col("at_max") / F.col("users"), 2).alias("adoption_pct"),
-    )
+#: Room for version ranks in the packed (day, version rank) key of a log row.
+_RANK_SPAN = 1 << 21
 
 
 def numeric_version_key(c: str | Column = "app_version") -> Column:
@@ -329,17 +305,48 @@ def numeric_version_key(c: str | Column = "app_version") -> Column:
     return F.transform(F.split(col, r"\."), lambda part: part.try_cast("int"))
 
 
-def latest_version_adoption_numeric(log: DataFrame) -> DataFrame:
-    """:func:`latest_version_adoption` with versions compared as numbers part by part.
+def _adoption_pct() -> Column:
+    return round_half_even(F.lit(100.0) * F.col("at_max") / F.col("users"), 2).alias("adoption_pct")
 
-    Equal numeric versions written differently fall back to text order.
+
+def _version_adoption(log: DataFrame, order: list[Column], broadcast_rows: int) -> DataFrame:
+    """Adoption of the newest latest version per platform, versions ranked by ``order``.
+
+    The distinct versions (a short list for an app) are read once with a
+    size bound, ranked, and broadcast. Each log row then carries one ``long`` packing
+    its day and version rank, so the latest version per user, the users per
+    version and the newest version per platform are all plain hash
+    aggregations over numbers; nothing sorts the log. Without the size bound
+    the same result comes from aggregations over (day, version) structs.
     """
-    per_user = (
-        log.where(mobile_platform() & F.col("app_version").isNotNull())
-        .groupBy(F.col("usage_platform_ru").alias("platform"), "puid")
-        .agg(
-            F.max(F.struct("msk_business_dt_str", numeric_version_key().alias("key"), "app_version")).alias("last")
+    rows = log.where(mobile_platform() & F.col("app_version").isNotNull())
+    platform = F.col("usage_platform_ru").alias("platform")
+    bound = min(broadcast_rows, _RANK_SPAN - 1)
+    # One job reads the distinct versions, at most ``bound + 1`` of them.
+    found = [r[0] for r in rows.select("app_version").distinct().limit(bound + 1).collect()]
+    if len(found) <= bound:
+        spark = log.sparkSession
+        versions = spark.createDataFrame([(v,) for v in found], "app_version string")
+        # The window ranks the short, local list of versions only.
+        ranked = F.broadcast(versions.withColumn("vrank", F.row_number().over(Window.orderBy(*order))))
+        day = F.unix_date(F.to_date("msk_business_dt_str", "yyyy-MM-dd")).cast("long")
+        keyed = rows.join(ranked, "app_version").select(
+            platform, "puid", (day * F.lit(_RANK_SPAN) + F.col("vrank")).alias("key")
         )
+        per_user = keyed.groupBy("platform", "puid").agg(F.max("key").alias("key"))
+        per_rank = per_user.groupBy("platform", F.pmod("key", F.lit(_RANK_SPAN)).cast("int").alias("vrank")).agg(
+            F.count(F.lit(1)).alias("users")
+        )
+        per_platform = per_rank.groupBy("platform").agg(
+            F.max("vrank").alias("vrank"), F.max_by("users", "vrank").alias("at_max"), F.sum("users").alias("users")
+        )
+        return per_platform.join(ranked, "vrank").select(
+            "platform", F.col("app_version").alias("max_version"), _adoption_pct()
+        )
+    order_key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    per_user = (
+        rows.groupBy(platform, "puid")
+        .agg(F.max(F.struct("msk_business_dt_str", order_key.alias("key"), "app_version")).alias("last"))
         .select("platform", F.col("last.key").alias("key"), F.col("last.app_version").alias("version"))
     )
     per_version = per_user.groupBy("platform", "key", "version").agg(F.count(F.lit(1)).alias("users"))
@@ -348,11 +355,25 @@ def latest_version_adoption_numeric(log: DataFrame) -> DataFrame:
         F.max_by("users", F.struct("key", "version")).alias("at_max"),
         F.sum("users").alias("users"),
     )
-    return per_platform.select(
-        "platform",
-        F.col("top.version").alias("max_version"),
-        round_half_even(F.lit(100.0) * F.col("at_max") / F.col("users"), 2).alias("adoption_pct"),
-    )
+    return per_platform.select("platform", F.col("top.version").alias("max_version"), _adoption_pct())
+
+
+def latest_version_adoption(log: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per mobile platform, percent of users on the newest of the users' latest versions.
+
+    A user's latest version is the version on their latest day (the largest
+    text if that day has several). Versions compare as text, so ``'5.9'``
+    ranks above ``'5.12'``.
+    """
+    return _version_adoption(log, [F.col("app_version")], broadcast_rows)
+
+
+def latest_version_adoption_numeric(log: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """:func:`latest_version_adoption` with versions compared as numbers part by part.
+
+    Equal numeric versions written differently fall back to text order.
+    """
+    return _version_adoption(log, [numeric_version_key(), F.col("app_version")], broadcast_rows)
 
 
 def update_rate(log: DataFrame) -> DataFrame:

@@ -50,3 +50,16 @@ def test_user_labels_same_with_and_without_broadcast(spark):
     broadcast = content.user_preference_labels(log, books)
     shuffled = content.user_preference_labels(log, books, broadcast_rows=0)
     assert normalize_rows(shuffled.collect()) == normalize_rows(broadcast.collect())
+
+
+def test_version_adoption_same_on_both_paths(spark):
+    import os
+
+    from spark_insights.plans import content
+    from tests.conftest import data_root
+
+    log = spark.read.parquet(os.path.join(data_root(), "odd", "listen_log.parquet"))
+    for adoption in (content.latest_version_adoption, content.latest_version_adoption_numeric):
+        packed = adoption(log)
+        structs = adoption(log, broadcast_rows=0)
+        assert normalize_rows(packed.collect()) == normalize_rows(structs.collect())
