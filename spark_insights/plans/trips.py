@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_insights.operators.metrics import share_of_total
 from spark_insights.sources.io import dataset_tag, output_dir, replace_table
 from spark_insights.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_path
 
@@ -109,6 +110,45 @@ def daily_payment_mart(trips: DataFrame, mart_path: str) -> DataFrame:
     return mart.select("batch_date", "payment_type", "trip_count", "avg_fare", "avg_tips", "sum_trip_total")
 
 
+def clean_payment_summary(trips: DataFrame) -> DataFrame:
+    """The payment summary after tidying the input: each trip once, payment types normalised.
+
+    Fully repeated rows count once, and payment types are trimmed and
+    lower-cased so that ``'Cash'``, ``'cash'`` and ``'CASH '`` form one group
+    (NULL stays its own group). Complements :func:`payment_summary`, which
+    reports the data exactly as delivered.
+    """
+    tidy = trips.dropDuplicates().withColumn("payment_type", F.lower(F.trim(F.col("payment_type"))))
+    return payment_summary(tidy)
+
+
+def late_delivery_profile(trips: DataFrame) -> DataFrame:
+    """Trips by the number of days between the trip and the day its file was delivered.
+
+    ``lag_days`` is ``batch_date`` minus the trip's start date; every row
+    counts. ``share`` is the lag's part of all rows, which sizes how much of
+    a day's mart changes when late files arrive.
+    """
+    lag = F.datediff(F.col("batch_date"), F.to_date("trip_start_timestamp")).alias("lag_days")
+    agg = trips.groupBy(lag).agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
+    return share_of_total(agg, "trips", "share")
+
+
+CLEAN_PAYMENT_SUMMARY_SQL = """
+SELECT lower(trim(payment_type)) AS payment_type,
+       count(*) AS trip_count, avg(fare) AS avg_fare, avg(tips) AS avg_tips, sum(trip_total) AS sum_trip_total
+FROM (SELECT DISTINCT * FROM taxi_trips)
+GROUP BY lower(trim(payment_type))
+"""
+
+LATE_DELIVERY_PROFILE_SQL = """
+SELECT CAST(batch_date - CAST(trip_start_timestamp AS DATE) AS INTEGER) AS lag_days, count(*) AS trips,
+       count(*) / sum(count(*)) OVER () AS share
+FROM taxi_trips
+GROUP BY 1
+"""
+
+
 # -- jobs over a folder of input tables ---------------------------------------------
 
 
@@ -126,3 +166,11 @@ def daily_payment_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every delivery day of ``data_dir``'s trips into that source's daily mart."""
     mart_path = output_dir(spark, "daily_payment_mart", dataset_tag(data_dir))
     return daily_payment_mart(read_table(spark, data_dir, "taxi_trips"), mart_path)
+
+
+def clean_payment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_payment_summary(read_table(spark, data_dir, "taxi_trips"))
+
+
+def late_delivery_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_delivery_profile(read_table(spark, data_dir, "taxi_trips"))

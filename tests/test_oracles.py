@@ -86,6 +86,8 @@ CASES = {
         content.latest_version_adoption_numeric_job,
         content.LATEST_VERSION_ADOPTION_NUMERIC_SQL,
     ),
+    "clean_payment_summary": (trips.clean_payment_summary_job, trips.CLEAN_PAYMENT_SUMMARY_SQL),
+    "late_delivery_profile": (trips.late_delivery_profile_job, trips.LATE_DELIVERY_PROFILE_SQL),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
