@@ -48,11 +48,12 @@ _MAX_TIED_VALUES = 100_000
 class ColumnSummary:
     """Count, extremes and requested percentiles of one column's present values."""
 
-    count: int
+    count: int  # present (non-NULL, non-NaN) values
     minimum: float | None
     maximum: float | None
     mean: float | None = None
     std: float | None = None  # sample standard deviation, NULL below two values
+    rows: int | None = None  # all rows of the input, missing values included
     percentiles: dict[float, float | None] = field(default_factory=dict)
 
 
@@ -178,7 +179,7 @@ def _summaries(
     df: DataFrame, wanted: dict[str, list[float]], accuracy: int
 ) -> dict[str, ColumnSummary]:
     delta = 3.0 / accuracy
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, (column, shares) in enumerate(wanted.items()):
         v = _value(df, column)
         aggs += [
@@ -196,7 +197,9 @@ def _summaries(
     row = df.agg(*aggs).first()
     out = {}
     for i, (column, shares) in enumerate(wanted.items()):
-        s = ColumnSummary(row[f"n{i}"], row[f"mn{i}"], row[f"mx{i}"], row[f"avg{i}"], row[f"sd{i}"])
+        s = ColumnSummary(
+            row[f"n{i}"], row[f"mn{i}"], row[f"mx{i}"], row[f"avg{i}"], row[f"sd{i}"], row["__rows"]
+        )
         approx = row[f"a{i}"] if shares else None
         for j, p in enumerate(shares):
             if approx is None or s.count == 0:

@@ -59,6 +59,7 @@ def describe_values(df: DataFrame, columns: Sequence[str], cache: bool = True) -
 
     Values that are NULL or NaN are skipped. The sample deviation is NULL
     below two values. Quartiles interpolate linearly at ``q * (n - 1)``.
+    Each entry also carries ``rows``, the input's row count.
     """
     narrow = df.select(*[_value(df, c).alias(c) for c in columns])
     requests = [(c, q) for c in columns for q in (0.25, 0.5, 0.75)]
@@ -78,6 +79,7 @@ def describe_values(df: DataFrame, columns: Sequence[str], cache: bool = True) -
                 "p50": s.percentiles[0.5],
                 "p75": s.percentiles[0.75],
                 "max": s.maximum,
+                "rows": s.rows,
             }
         )
     return out

@@ -360,8 +360,7 @@ def _stats_row(d: dict) -> tuple:
 def exposure_stats(ads: DataFrame) -> DataFrame:
     """Summary statistics of days on market, and the share of listings already removed."""
     d = describe_values(ads, ["days_exposition"])[0]
-    total = ads.count()
-    share = d["count"] / total if total else None
+    share = d["count"] / d["rows"] if d["rows"] else None
     schema = StructType(_STATS_FIELDS + [StructField("removed_share", DoubleType())])
     return ads.sparkSession.createDataFrame([_stats_row(d) + (share,)], schema)
 
