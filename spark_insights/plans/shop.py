@@ -143,6 +143,18 @@ def clean_shop_reviews(reviews: DataFrame) -> Cleaned:
     return Cleaned(table, obs)
 
 
+CLEANERS = {
+    "shop_orders": clean_shop_orders,
+    "shop_products": clean_shop_products,
+    "shop_reviews": clean_shop_reviews,
+}
+
+
+def clean_shop_tables(tables: dict[str, DataFrame]) -> dict[str, Cleaned]:
+    """Clean every known shop table of ``tables`` with its own rules; others are left out."""
+    return {name: CLEANERS[name](df) for name, df in tables.items() if name in CLEANERS}
+
+
 def shop_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: row count, Spark type and present (non-NULL, non-NaN) values."""
     return profiling.table_profile(tables)

@@ -162,3 +162,15 @@ def test_cleaning_job_stores_its_report(spark):
     assert report["duplicates_removed"] == report["rows_in"] - report["rows_out"]
     negatives = raw.dropDuplicates().where("price < 0").count()
     assert report["negative_prices_repaired"] == negatives
+
+
+def test_clean_shop_tables_applies_each_cleaner(spark):
+    tables = {
+        "shop_orders": spark.createDataFrame([("o1", "b1", "2026-01-01 00:00:00", "paid", 1.0)], SHOP_ORDERS_SCHEMA),
+        "shop_reviews": spark.createDataFrame([(1, 2, "2026-01-01", 4.7)], SHOP_REVIEWS_SCHEMA),
+        "other": spark.createDataFrame([(1,)], "x int"),
+    }
+    cleaned = shop.clean_shop_tables(tables)
+    assert sorted(cleaned) == ["shop_orders", "shop_reviews"]
+    assert cleaned["shop_reviews"].table.first()["rating_category"] == "High"
+    assert cleaned["shop_orders"].table.schema["order_date"].dataType.simpleString() == "timestamp_ntz"
