@@ -11,12 +11,15 @@ as literals, so the comparisons are pushed into the Parquet scan of
 ``flats``. Callers running several analyses can compute
 :func:`trim_bounds` once and pass it to each.
 
-Means and shares are rounded half away from zero to 2 places. Price per
+The analyses take an optional publication ``period`` to restrict listings
+to a study window; by default every listing counts. Means and shares are
+rounded half away from zero to 2 places. Price per
 square metre is the mean of per-listing ratios, not a ratio of sums.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,11 +173,26 @@ def price_per_m2() -> Column:
     return safe_ratio("last_price", "total_area")
 
 
+Period = tuple[dt.date, dt.date]
+
+
+def published_in(ads: DataFrame, period: Period | None) -> DataFrame:
+    """Listings first published within ``period`` (both ends in); all listings when ``None``."""
+    if period is None:
+        return ads
+    return ads.where(F.col("first_day_exposition").between(F.lit(period[0]), F.lit(period[1])))
+
+
 def _town_listings(
-    ads: DataFrame, flats: DataFrame, types: DataFrame, bounds: TrimBounds | None, town_type: str
+    ads: DataFrame,
+    flats: DataFrame,
+    types: DataFrame,
+    bounds: TrimBounds | None,
+    town_type: str,
+    period: Period | None = None,
 ) -> DataFrame:
     towns = bounded_broadcast(types.where(F.col("type") == town_type).select("type_id"))
-    return clean_flats(flats, bounds).join(towns, "type_id").join(ads, "id")
+    return clean_flats(flats, bounds).join(towns, "type_id").join(published_in(ads, period), "id")
 
 
 def liquidity_segments(
@@ -184,6 +202,7 @@ def liquidity_segments(
     bounds: TrimBounds | None = None,
     town_type: str = TOWN_TYPE,
     metro_id: str = METRO_CITY_ID,
+    period: Period | None = None,
 ) -> DataFrame:
     """Removed town listings by region and time on market.
 
@@ -193,7 +212,7 @@ def liquidity_segments(
     ``percentile_disc``, whose per-group state is bounded by the few distinct
     values of these count columns.
     """
-    rows = _town_listings(ads, flats, types, bounds, town_type).where(F.col("days_exposition").isNotNull())
+    rows = _town_listings(ads, flats, types, bounds, town_type, period).where(F.col("days_exposition").isNotNull())
     labelled = rows.select(
         region_of("city_id", metro_id).alias("region"),
         range_bucket("days_exposition", DURATION_BUCKETS, DURATION_DEFAULT).alias("bucket"),
@@ -235,6 +254,7 @@ def listing_seasonality(
     bounds: TrimBounds | None = None,
     town_type: str = TOWN_TYPE,
     all_months: bool = False,
+    period: Period | None = None,
 ) -> DataFrame:
     """Town listings by month of the year: publications and removals with mean price per m² and area.
 
@@ -244,7 +264,7 @@ def listing_seasonality(
     default a month is reported only if some listing was published and
     removed in it; ``all_months=True`` reports every month with activity.
     """
-    rows = _town_listings(ads, flats, types, bounds, town_type)
+    rows = _town_listings(ads, flats, types, bounds, town_type, period)
     pub_month = F.month("first_day_exposition")
     removal_day = F.date_add(
         F.col("first_day_exposition"), round_half_even(F.col("days_exposition")).cast("int")
@@ -292,6 +312,7 @@ def top_localities(
     bounds: TrimBounds | None = None,
     k: int = 15,
     metro_name: str = METRO_CITY_NAME,
+    period: Period | None = None,
 ) -> DataFrame:
     """The ``k`` settlements outside the metro city with the most listings.
 
@@ -300,7 +321,12 @@ def top_localities(
     their share, mean area, price per m² and days listed.
     """
     lookup = bounded_broadcast(cities.select("city_id", "city"))
-    rows = clean_flats(flats, bounds).join(lookup, "city_id").where(F.col("city") != metro_name).join(ads, "id")
+    rows = (
+        clean_flats(flats, bounds)
+        .join(lookup, "city_id")
+        .where(F.col("city") != metro_name)
+        .join(published_in(ads, period), "id")
+    )
     agg = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count("days_exposition").alias("removed"),

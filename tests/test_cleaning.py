@@ -174,3 +174,18 @@ def test_clean_shop_tables_applies_each_cleaner(spark):
     assert sorted(cleaned) == ["shop_orders", "shop_reviews"]
     assert cleaned["shop_reviews"].table.first()["rating_category"] == "High"
     assert cleaned["shop_orders"].table.schema["order_date"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_listing_period_restricts_publications(spark):
+    types = spark.createDataFrame([("T1", "город")], "type_id string, type string")
+    flats = _flats(spark, [50.0, 60.0], [2.7, 2.7])
+    ads = spark.createDataFrame(
+        [(0, dt.date(2026, 1, 10), 0.0, 5e6), (1, dt.date(2027, 1, 10), 0.0, 6e6)],
+        "id bigint, first_day_exposition date, days_exposition double, last_price double",
+    )
+    loose = listings.TrimBounds(1e9, 100, 1e9, 1e9, 0.0)
+    everything = listings.listing_seasonality(ads, flats, types, loose).first()
+    only_2026 = listings.listing_seasonality(
+        ads, flats, types, loose, period=(dt.date(2026, 1, 1), dt.date(2026, 12, 31))
+    ).first()
+    assert (everything["published"], only_2026["published"]) == (2, 1)
