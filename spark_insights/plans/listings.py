@@ -29,7 +29,11 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from spark_insights.functions.columns import range_bucket, round_half_even, round_half_up, safe_ratio
 from spark_insights.operators.joins import bounded_broadcast
 from spark_insights.operators.metrics import share_of_total
-from spark_insights.operators.percentiles import exact_percentiles, exact_percentiles_cached
+from spark_insights.operators.percentiles import (
+    discrete_percentile_agg,
+    exact_percentiles,
+    exact_percentiles_cached,
+)
 from spark_insights.operators.profiling import describe_values
 from spark_insights.sources.tables import read_table
 
@@ -228,9 +232,9 @@ def liquidity_segments(
         F.avg("ppm").alias("ppm"),
         F.avg("total_area").alias("area"),
         F.avg("ceiling_height").alias("ceiling"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rooms)").alias("med_rooms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY balcony)").alias("med_balcony"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY floor)").alias("med_floor"),
+        discrete_percentile_agg("rooms", 0.5).alias("med_rooms"),
+        discrete_percentile_agg("balcony", 0.5).alias("med_balcony"),
+        discrete_percentile_agg("floor", 0.5).alias("med_floor"),
     )
     agg = share_of_total(agg, "listings", "share")
     return agg.select(
