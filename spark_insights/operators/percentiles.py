@@ -8,11 +8,12 @@ selects exact order statistics in a few distributed passes instead:
 1. One aggregate computes, for every requested column, its count, minimum,
    maximum and ``percentile_approx`` values just below and above each wanted
    share. The approximate values bracket the wanted rank.
-2. Each following pass is one aggregate that buckets the values inside every
-   open bracket into equal-width buckets (with map-side partial aggregation,
-   so the shuffle carries only ``buckets`` small rows per partition). The
-   Spark driver reads the bucket counts, finds the bucket holding the wanted
-   rank, and narrows the bracket to that bucket's smallest and largest value.
+2. One aggregate counts the values below each bracket. Each following pass
+   keeps only the rows inside some open bracket and buckets their values
+   into equal-width buckets (with map-side partial aggregation, so the
+   shuffle carries only ``buckets`` small rows per partition). The Spark
+   driver reads the bucket counts, finds the bucket holding the wanted rank,
+   and narrows the bracket to that bucket's smallest and largest value.
 3. A bracket whose smallest and largest value agree is the answer.
 
 Every pass brings only bucket counts to the Spark driver (bounded by ``buckets``),
@@ -82,6 +83,18 @@ class _Target:
     done: bool = False
 
 
+def _count_below(df: DataFrame, targets: list[_Target]) -> None:
+    """Fill in how many values lie below each target's bracket: one aggregate, no row expansion."""
+    probes: dict[tuple[str, float], int] = {}
+    for t in targets:
+        probes.setdefault((t.column, t.lo), len(probes))
+    row = df.agg(
+        *[F.count_if(_value(df, column) < F.lit(lo)).alias(f"b{pid}") for (column, lo), pid in probes.items()]
+    ).first()
+    for t in targets:
+        t.below = int(row[f"b{probes[(t.column, t.lo)]}"])
+
+
 def _select_ranks(
     df: DataFrame,
     targets: list[_Target],
@@ -93,27 +106,33 @@ def _select_ranks(
         active = [t for t in targets if not t.done]
         if not active:
             return
-        probes: dict[tuple[str, float, float, bool], int] = {}
+        uncounted = [t for t in active if t.below is None]
+        if uncounted:
+            _count_below(df, uncounted)
+        probes: dict[tuple[str, float, float], int] = {}
         for t in active:
-            key = (t.column, t.lo, t.hi, t.below is None)
-            probes.setdefault(key, len(probes))
+            probes.setdefault((t.column, t.lo, t.hi), len(probes))
         elements = []
-        for (column, lo, hi, need_below), pid in probes.items():
+        any_inside = F.lit(False)
+        for (column, lo, hi), pid in probes.items():
             v = _value(df, column)
             if hi > lo:
                 width = hi - lo
-                inside = F.least(
+                bucket = F.least(
                     F.floor((v - F.lit(lo)) / F.lit(width) * F.lit(float(buckets))).cast("int"),
                     F.lit(buckets - 1),
                 )
             else:
-                inside = F.lit(0)
-            bucket = F.when(v < F.lit(lo), F.lit(-1)).otherwise(inside)
-            keep = (v <= F.lit(hi)) if need_below else v.between(F.lit(lo), F.lit(hi))
-            elements.append(
-                F.when(keep, F.struct(F.lit(pid).alias("p"), bucket.alias("b"), v.alias("v")))
-            )
-        exploded = df.select(F.explode(F.array(*elements)).alias("e")).where(F.col("e").isNotNull())
+                bucket = F.lit(0)
+            inside = v.between(F.lit(lo), F.lit(hi))
+            any_inside = any_inside | inside
+            elements.append(F.when(inside, F.struct(F.lit(pid).alias("p"), bucket.alias("b"), v.alias("v"))))
+        # Only rows inside some bracket are expanded; they are a small share of the input.
+        exploded = (
+            df.where(any_inside)
+            .select(F.explode(F.array(*elements)).alias("e"))
+            .where(F.col("e").isNotNull())
+        )
         rows = (
             exploded.groupBy(F.col("e.p").alias("p"), F.col("e.b").alias("b"))
             .agg(F.count("*").alias("n"), F.min("e.v").alias("mn"), F.max("e.v").alias("mx"))
@@ -123,17 +142,11 @@ def _select_ranks(
         for r in rows:
             hist.setdefault(r["p"], []).append((r["b"], r["n"], r["mn"], r["mx"]))
         for t in active:
-            pid = probes[(t.column, t.lo, t.hi, t.below is None)]
-            cells = sorted(hist.get(pid, []))
-            below = t.below
-            if below is None:
-                below = sum(n for b, n, _, _ in cells if b == -1)
-            cum = below
+            cells = sorted(hist.get(probes[(t.column, t.lo, t.hi)], []))
+            cum = t.below
             found = None
-            if t.rank > below:
-                for b, n, mn, mx in cells:
-                    if b < 0:
-                        continue
+            if t.rank > cum:
+                for _, n, mn, mx in cells:
                     if cum + n >= t.rank:
                         found = (mn, mx)
                         break
