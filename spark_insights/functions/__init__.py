@@ -7,6 +7,7 @@ from spark_insights.functions.columns import (
     contains_ci,
     equals_ci,
     exact_sum,
+    exact_units,
     is_weekend,
     nan_to_null,
     present,
@@ -15,6 +16,7 @@ from spark_insights.functions.columns import (
     round_half_up,
     safe_ratio,
     threshold_flag,
+    units_to_double,
 )
 from spark_insights.functions.stats import (
     normal_cdf,
@@ -29,6 +31,7 @@ __all__ = [
     "contains_ci",
     "equals_ci",
     "exact_sum",
+    "exact_units",
     "is_weekend",
     "nan_to_null",
     "present",
@@ -37,6 +40,7 @@ __all__ = [
     "round_half_up",
     "safe_ratio",
     "threshold_flag",
+    "units_to_double",
     "normal_cdf",
     "normal_quantile",
     "student_t_two_sided_p",

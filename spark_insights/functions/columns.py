@@ -13,8 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
 
-#: Scale of exact decimal sums: each double is taken to 12 decimal places.
+#: Exact sums count whole units of 10**-12 (each double taken to 12 decimal places).
 EXACT_SUM_SCALE = 12
+#: Low bits summed apart from the high bits, so neither long sum can overflow in practice.
+_LOW_BITS = 24
 
 
 def _col(c: str | Column) -> Column:
@@ -43,15 +45,36 @@ def round_half_up(c: str | Column, places: int = 0) -> Column:
     return F.round(c.cast("double") * scale, 0) / scale + F.lit(0.0)
 
 
+def exact_units(c: str | Column, scale: int = EXACT_SUM_SCALE) -> Column:
+    """``c`` as a whole number of units of ``10**-scale`` (ties to even), as a long.
+
+    Values must stay below ``9.2e18`` units (9.2 million at scale 12); with
+    ANSI mode on a larger value fails the job instead of wrapping.
+    """
+    return F.rint(_col(c) * F.lit(float(10**scale))).cast("long")
+
+
 def exact_sum(c: str | Column, scale: int = EXACT_SUM_SCALE) -> Column:
-    """Sum as ``decimal(38, scale)``.
+    """Exact, order-independent sum of a double column, in units of ``10**-scale``.
 
     Double sums depend on the order in which partitions are combined, so a
-    total close to a rounding tie can round either way from run to run.
-    Summing exact decimals makes the total, and anything rounded from it,
-    independent of partitioning. Cast the result to double when done.
+    total close to a rounding tie can round either way from run to run (and
+    totals of hours, which are seconds / 3600, hit exact ties often). Each
+    value is taken as a whole number of units and the units are summed as two
+    long sums of their high and low bits: integer arithmetic, as fast as a
+    double sum and independent of partitioning. The result is a
+    ``decimal(38,0)`` count of units; sum it again with ``F.sum`` for nested
+    aggregation and convert it with :func:`units_to_double`.
     """
-    return F.sum(_col(c).cast(DecimalType(38, scale)))
+    units = exact_units(c, scale)
+    high = F.sum(F.shiftright(units, _LOW_BITS)).cast("decimal(38,0)")
+    low = F.sum(units.bitwiseAND(F.lit((1 << _LOW_BITS) - 1))).cast("decimal(38,0)")
+    return high * F.lit(1 << _LOW_BITS).cast("decimal(38,0)") + low
+
+
+def units_to_double(c: str | Column, scale: int = EXACT_SUM_SCALE) -> Column:
+    """A count of ``10**-scale`` units (from :func:`exact_sum`) as a double value."""
+    return _col(c).cast("double") / F.lit(float(10**scale))
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:

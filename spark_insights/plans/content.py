@@ -33,6 +33,7 @@ from spark_insights.functions.columns import (
     exact_sum,
     is_weekend,
     round_half_even,
+    units_to_double,
 )
 from spark_insights.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
@@ -108,10 +109,10 @@ def top_cities_by_hours(
     hours = F.col("hours")
 
     def hours_where(cond: Column) -> Column:
-        return round_half_even(exact_sum(F.when(cond, hours).otherwise(0.0)).cast("double"))
+        return round_half_even(units_to_double(exact_sum(F.when(cond, hours).otherwise(0.0))))
 
     agg = rows.groupBy(F.col("usage_geo_id_name").alias("place")).agg(
-        round_half_even(exact_sum(hours).cast("double")).alias("total_hours"),
+        round_half_even(units_to_double(exact_sum(hours))).alias("total_hours"),
         hours_where(contains_ci("usage_platform_ru", "ios")).alias("ios_hours"),
         hours_where(contains_ci("usage_platform_ru", "android")).alias("android_hours"),
     )
@@ -144,9 +145,9 @@ def top_dual_format_titles(log: DataFrame, books: DataFrame, k: int = 5) -> Data
     both = agg.where((F.col("text_n") > 0) & (F.col("audio_n") > 0)).select(
         "main_content_name",
         "main_author_name",
-        round_half_even(F.col("total").cast("double"), 2).alias("total_hours"),
-        round_half_even(F.col("text_h").cast("double") / F.col("text_n"), 2).alias("avg_read_hours"),
-        round_half_even(F.col("audio_h").cast("double") / F.col("audio_n"), 2).alias("avg_listen_hours"),
+        round_half_even(units_to_double("total"), 2).alias("total_hours"),
+        round_half_even(units_to_double("text_h") / F.col("text_n"), 2).alias("avg_read_hours"),
+        round_half_even(units_to_double("audio_h") / F.col("audio_n"), 2).alias("avg_listen_hours"),
     )
     return both.orderBy(
         F.desc("total_hours"), F.asc_nulls_last("main_content_name"), F.asc_nulls_last("main_author_name")
@@ -183,9 +184,9 @@ def top_authors(log: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
     )
     out = agg.where(F.col("audio_n") > 0).select(
         "main_author_name",
-        round_half_even(F.col("total").cast("double"), 2).alias("total_hours"),
+        round_half_even(units_to_double("total"), 2).alias("total_hours"),
         F.col("text_books").cast("bigint").alias("text_books"),
-        round_half_even(F.try_divide(F.col("audio_mob_h").cast("double"), F.col("audio_mob_n").cast("double")), 2).alias(
+        round_half_even(F.try_divide(units_to_double("audio_mob_h"), F.col("audio_mob_n").cast("double")), 2).alias(
             "avg_mobile_audio_hours"
         ),
     )
@@ -213,32 +214,35 @@ def user_preference_labels(
     """
     is_text = F.col("main_content_type") == TEXT_TYPE
     is_audio = F.col("main_content_type") == AUDIO_TYPE
-    mobile = log.where(mobile_platform()).select(
-        "puid", "usage_platform_ru", "main_content_id", F.col("hours").cast("decimal(38,12)").alias("h")
-    )
+    mobile = log.where(mobile_platform()).select("puid", "usage_platform_ru", "main_content_id", "hours")
     cat = books.select("main_content_id", "main_content_type")
+    hours = F.col("hours")
     if fits_broadcast(cat, broadcast_rows):
         # The catalogue goes to every task: rows join where they are read.
-        joined = mobile.join(F.broadcast(cat), "main_content_id")
+        per_platform = (
+            mobile.join(F.broadcast(cat), "main_content_id")
+            .groupBy("puid", "usage_platform_ru")
+            .agg(
+                exact_sum(hours).alias("platform_hours"),
+                exact_sum(F.when(is_text, hours).otherwise(0.0)).alias("text_hours"),
+                exact_sum(F.when(is_audio, hours).otherwise(0.0)).alias("audio_hours"),
+            )
+        )
     else:
         # Collapse repeated user-edition rows first, then keep a best-selling
         # edition out of a single join task by joining hot editions apart.
-        per_edition = mobile.groupBy("puid", "usage_platform_ru", "main_content_id").agg(F.sum("h").alias("h"))
+        per_edition = mobile.groupBy("puid", "usage_platform_ru", "main_content_id").agg(exact_sum(hours).alias("h"))
         joined = skew_split_join(per_edition, cat, ["main_content_id"], max_broadcast_rows=broadcast_rows)
-    zero = F.lit(0).cast("decimal(38,12)")
-    per_platform = (
-        joined
-        .groupBy("puid", "usage_platform_ru")
-        .agg(
+        zero = F.lit(0).cast("decimal(38,0)")
+        per_platform = joined.groupBy("puid", "usage_platform_ru").agg(
             F.sum("h").alias("platform_hours"),
             F.sum(F.when(is_text, F.col("h")).otherwise(zero)).alias("text_hours"),
             F.sum(F.when(is_audio, F.col("h")).otherwise(zero)).alias("audio_hours"),
         )
-    )
     per_user = per_platform.groupBy("puid").agg(
         F.max_by("usage_platform_ru", F.struct("platform_hours", "usage_platform_ru")).alias("top_platform"),
-        F.sum("text_hours").cast("double").alias("text_hours"),
-        F.sum("audio_hours").cast("double").alias("audio_hours"),
+        units_to_double(F.sum("text_hours")).alias("text_hours"),
+        units_to_double(F.sum("audio_hours")).alias("audio_hours"),
     )
     total = F.col("text_hours") + F.col("audio_hours")
     thr = F.lit(float(threshold))
@@ -283,7 +287,7 @@ def weekend_vs_weekday(log: DataFrame, books: DataFrame) -> DataFrame:
     weekend = is_weekend("day")
 
     def mean_daily(cond: Column) -> Column:
-        total = F.sum(F.when(cond, F.col("h"))).cast("double")
+        total = units_to_double(F.sum(F.when(cond, F.col("h"))))
         return round_half_even(F.try_divide(total, F.count(F.when(cond, F.lit(1))).cast("double")))
 
     return daily.groupBy("main_content_type").agg(
@@ -441,11 +445,11 @@ _MOBILE_SQL = (
 
 TOP_CITIES_BY_HOURS_SQL = f"""
 SELECT usage_geo_id_name AS place,
-       round_even(CAST(sum(CAST(hours AS DECIMAL(38, 12))) AS DOUBLE), 0) AS total_hours,
+       round_even(CAST(sum(CAST(round_even(hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12, 0) AS total_hours,
        round_even(CAST(sum(CASE WHEN contains(lower(usage_platform_ru), 'ios')
-                                THEN CAST(hours AS DECIMAL(38, 12)) ELSE 0 END) AS DOUBLE), 0) AS ios_hours,
+                                THEN CAST(round_even(hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS DOUBLE) / 1e12, 0) AS ios_hours,
        round_even(CAST(sum(CASE WHEN contains(lower(usage_platform_ru), 'android')
-                                THEN CAST(hours AS DECIMAL(38, 12)) ELSE 0 END) AS DOUBLE), 0) AS android_hours
+                                THEN CAST(round_even(hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS DOUBLE) / 1e12, 0) AS android_hours
 FROM listen_log
 WHERE {_MOBILE_SQL}
   AND usage_country_name = 'Северия'
@@ -458,12 +462,12 @@ LIMIT 20
 
 TOP_DUAL_FORMAT_TITLES_SQL = f"""
 SELECT b.main_content_name, b.main_author_name,
-       round_even(CAST(sum(CAST(l.hours AS DECIMAL(38, 12))) AS DOUBLE) * 100, 0) / 100 AS total_hours,
-       round_even(CAST(sum(CASE WHEN b.main_content_type = 'Book' THEN CAST(l.hours AS DECIMAL(38, 12)) END)
-                       AS DOUBLE) / count(CASE WHEN b.main_content_type = 'Book' THEN 1 END) * 100, 0) / 100
+       round_even(CAST(sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12 * 100, 0) / 100 AS total_hours,
+       round_even(CAST(sum(CASE WHEN b.main_content_type = 'Book' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END)
+                       AS DOUBLE) / 1e12 / count(CASE WHEN b.main_content_type = 'Book' THEN 1 END) * 100, 0) / 100
            AS avg_read_hours,
-       round_even(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook' THEN CAST(l.hours AS DECIMAL(38, 12)) END)
-                       AS DOUBLE) / count(CASE WHEN b.main_content_type = 'Audiobook' THEN 1 END) * 100, 0) / 100
+       round_even(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END)
+                       AS DOUBLE) / 1e12 / count(CASE WHEN b.main_content_type = 'Audiobook' THEN 1 END) * 100, 0) / 100
            AS avg_listen_hours
 FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
 WHERE {_MOBILE_SQL} AND b.main_content_type IN ('Book', 'Audiobook')
@@ -475,12 +479,12 @@ LIMIT 5
 
 TOP_AUTHORS_SQL = """
 SELECT b.main_author_name,
-       round_even(CAST(sum(CAST(l.hours AS DECIMAL(38, 12))) AS DOUBLE) * 100, 0) / 100 AS total_hours,
+       round_even(CAST(sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12 * 100, 0) / 100 AS total_hours,
        count(DISTINCT CASE WHEN b.main_content_type = 'Book' THEN b.main_content_id END) AS text_books,
        round_even(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook'
                                  AND (contains(lower(l.usage_platform_ru), 'ios')
                                       OR contains(lower(l.usage_platform_ru), 'android'))
-                                THEN CAST(l.hours AS DECIMAL(38, 12)) END) AS DOUBLE)
+                                THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END) AS DOUBLE) / 1e12
                   / NULLIF(count(CASE WHEN b.main_content_type = 'Audiobook'
                                        AND (contains(lower(l.usage_platform_ru), 'ios')
                                             OR contains(lower(l.usage_platform_ru), 'android'))
@@ -496,9 +500,9 @@ LIMIT 10
 USER_PREFERENCE_LABELS_SQL = f"""
 WITH up AS (
     SELECT l.puid, l.usage_platform_ru AS platform,
-           sum(CAST(l.hours AS DECIMAL(38, 12))) AS ph,
-           sum(CASE WHEN b.main_content_type = 'Book' THEN CAST(l.hours AS DECIMAL(38, 12)) ELSE 0 END) AS th,
-           sum(CASE WHEN b.main_content_type = 'Audiobook' THEN CAST(l.hours AS DECIMAL(38, 12)) ELSE 0 END) AS ah
+           sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS ph,
+           sum(CASE WHEN b.main_content_type = 'Book' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS th,
+           sum(CASE WHEN b.main_content_type = 'Audiobook' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS ah
     FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
     WHERE {_MOBILE_SQL}
     GROUP BY l.puid, l.usage_platform_ru
@@ -507,7 +511,7 @@ WITH up AS (
         SELECT puid, platform, row_number() OVER (PARTITION BY puid ORDER BY ph DESC, platform DESC) AS rn
         FROM up) WHERE rn = 1
 ), u AS (
-    SELECT puid, CAST(sum(th) AS DOUBLE) AS text_hours, CAST(sum(ah) AS DOUBLE) AS audio_hours
+    SELECT puid, CAST(sum(th) AS DOUBLE) / 1e12 AS text_hours, CAST(sum(ah) AS DOUBLE) / 1e12 AS audio_hours
     FROM up GROUP BY puid
 )
 SELECT u.puid, top.platform AS top_platform,
@@ -530,15 +534,15 @@ GROUP BY main_platform, segment
 WEEKEND_VS_WEEKDAY_SQL = """
 WITH d AS (
     SELECT b.main_content_type, CAST(l.msk_business_dt_str AS DATE) AS day,
-           sum(CAST(l.hours AS DECIMAL(38, 12))) AS h
+           sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS h
     FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
     WHERE contains(lower(l.usage_platform_ru), 'листок') AND b.main_content_type IN ('Book', 'Audiobook')
     GROUP BY b.main_content_type, CAST(l.msk_business_dt_str AS DATE)
 )
 SELECT main_content_type,
-       round_even(CAST(sum(CASE WHEN dayofweek(day) IN (0, 6) THEN h END) AS DOUBLE)
+       round_even(CAST(sum(CASE WHEN dayofweek(day) IN (0, 6) THEN h END) AS DOUBLE) / 1e12
                   / NULLIF(count(CASE WHEN dayofweek(day) IN (0, 6) THEN 1 END), 0), 0) AS avg_weekend_hours,
-       round_even(CAST(sum(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN h END) AS DOUBLE)
+       round_even(CAST(sum(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN h END) AS DOUBLE) / 1e12
                   / NULLIF(count(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN 1 END), 0), 0) AS avg_work_hours
 FROM d GROUP BY main_content_type
 """
