@@ -1,0 +1,75 @@
+"""Row tests resolved once against a column's distinct values.
+
+Case-insensitive text tests (``lower`` plus ``contains``) are costly per row
+on non-ASCII text, yet columns such as an app platform or a place name hold
+few distinct values however large the table grows. :func:`resolve_tests`
+reads those distinct values once (with a size bound), evaluates each test on
+them in Spark, with the same functions and therefore the same semantics, and
+turns each test into an exact-match set. Rows are then tested by hashing
+(``isin``), and Parquet can use the set to skip row groups.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Most distinct values a column may have for its tests to be resolved as sets.
+DEFAULT_MAX_VALUES = 100_000
+
+
+def distinct_values(df: DataFrame, column: str, max_values: int = DEFAULT_MAX_VALUES) -> list | None:
+    """The distinct non-NULL values of ``column``, or ``None`` when there are more than ``max_values``.
+
+    One job that stops after ``max_values + 1`` distinct values.
+    """
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        return None
+    return [r[0] for r in rows]
+
+
+def passing_values(
+    df: DataFrame,
+    column: str,
+    tests: Mapping[str, Callable[[Column], Column]],
+    max_values: int = DEFAULT_MAX_VALUES,
+) -> dict[str, list] | None:
+    """For each named test, the distinct values of ``column`` that pass it.
+
+    ``None`` when the column has more than ``max_values`` distinct values.
+    The tests run in Spark over the distinct values only.
+    """
+    values = distinct_values(df, column, max_values)
+    if values is None:
+        return None
+    local = df.sparkSession.createDataFrame([(v,) for v in values], df.select(column).schema)
+    checks = [F.coalesce(test(F.col(column)), F.lit(False)).alias(f"t{i}") for i, test in enumerate(tests.values())]
+    flags = local.select(F.col(column), *checks).collect()
+    return {name: [r[0] for r in flags if r[f"t{i}"]] for i, name in enumerate(tests)}
+
+
+def as_set_test(c: Column, values: list) -> Column:
+    """``c.isin(values)``, or a false literal for an empty list."""
+    return c.isin(values) if values else F.lit(False)
+
+
+def resolve_tests(
+    df: DataFrame,
+    column: str,
+    tests: Mapping[str, Callable[[Column], Column]],
+    max_values: int = DEFAULT_MAX_VALUES,
+) -> dict[str, Column]:
+    """For each named test, a Column that selects the same rows of ``df`` as ``test(col(column))``.
+
+    With at most ``max_values`` distinct values, each test becomes
+    ``col.isin(values passing the test)``; otherwise the test is returned as
+    is. A NULL value passes no test, so the result is equivalent wherever
+    NULL and false mean the same: filters and ``when`` conditions.
+    """
+    passing = passing_values(df, column, tests, max_values)
+    if passing is None:
+        return {name: test(F.col(column)) for name, test in tests.items()}
+    return {name: as_set_test(F.col(column), passing[name]) for name in tests}

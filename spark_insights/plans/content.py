@@ -35,6 +35,7 @@ from spark_insights.functions.columns import (
     round_half_even,
     units_to_double,
 )
+from spark_insights.operators.values import as_set_test, passing_values, resolve_tests
 from spark_insights.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
     bounded_broadcast,
@@ -84,6 +85,30 @@ def exact_mobile_platform(c: str | Column = "usage_platform_ru", app: str = APP_
     return equals_ci(c, [f"{app} android", f"{app} ios"])
 
 
+PLATFORM = "usage_platform_ru"
+
+#: The platform tests by name; each takes the platform column.
+PLATFORM_TESTS = {
+    "mobile": mobile_platform,
+    "app": app_platform,
+    "any_mobile": any_mobile_platform,
+    "exact": exact_mobile_platform,
+    "ios": lambda c: contains_ci(c, "ios"),
+    "android": lambda c: contains_ci(c, "android"),
+}
+
+
+def platform_tests(log: DataFrame, *names: str) -> list[Column]:
+    """The named platform tests for rows of ``log``, resolved once against its distinct platforms.
+
+    Platforms are a short list, so the case-insensitive tests run on that list
+    and rows are matched by exact set membership (see
+    :func:`~spark_insights.operators.values.resolve_tests`).
+    """
+    resolved = resolve_tests(log, PLATFORM, {n: PLATFORM_TESTS[n] for n in names})
+    return [resolved[n] for n in names]
+
+
 def _catalogue(books: DataFrame, types: list[str] | None, *columns: str) -> DataFrame:
     cat = books
     if types is not None:
@@ -100,11 +125,12 @@ def top_cities_by_hours(
     rounded half to even to whole hours; the ranking uses the rounded total,
     ties going to the smaller place name.
     """
+    mobile, ios, android = platform_tests(log, "mobile", "ios", "android")
+    (not_district,) = resolve_tests(
+        log, "usage_geo_id_name", {"place": lambda c: ~contains_ci(c, district_marker)}
+    ).values()
     rows = log.where(
-        mobile_platform()
-        & (F.col("usage_country_name") == F.lit(country))
-        & F.col("usage_geo_id_name").isNotNull()
-        & ~contains_ci("usage_geo_id_name", district_marker)
+        mobile & (F.col("usage_country_name") == F.lit(country)) & F.col("usage_geo_id_name").isNotNull() & not_district
     )
     hours = F.col("hours")
 
@@ -113,8 +139,8 @@ def top_cities_by_hours(
 
     agg = rows.groupBy(F.col("usage_geo_id_name").alias("place")).agg(
         round_half_even(units_to_double(exact_sum(hours))).alias("total_hours"),
-        hours_where(contains_ci("usage_platform_ru", "ios")).alias("ios_hours"),
-        hours_where(contains_ci("usage_platform_ru", "android")).alias("android_hours"),
+        hours_where(ios).alias("ios_hours"),
+        hours_where(android).alias("android_hours"),
     )
     return agg.orderBy(F.desc("total_hours"), F.asc("place")).limit(k)
 
@@ -126,10 +152,9 @@ def top_dual_format_titles(log: DataFrame, books: DataFrame, k: int = 5) -> Data
     of a title counts. Returns total hours and mean hours per log row for
     each format, rounded half to even to 2 places.
     """
+    (mobile,) = platform_tests(log, "mobile")
     per_edition = (
-        log.where(mobile_platform())
-        .groupBy("main_content_id")
-        .agg(exact_sum("hours").alias("h"), F.count(F.lit(1)).alias("n"))
+        log.where(mobile).groupBy("main_content_id").agg(exact_sum("hours").alias("h"), F.count(F.lit(1)).alias("n"))
     )
     cat = _catalogue(books, [TEXT_TYPE, AUDIO_TYPE], "main_content_name", "main_author_name", "main_content_type")
     joined = per_edition.join(cat, "main_content_id")
@@ -160,9 +185,9 @@ def top_authors(log: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
     Per author: total hours, distinct text editions read, and mean hours of
     audiobook rows on iOS or Android. Rounded half to even to 2 places.
     """
-    mobile = any_mobile_platform()
+    app, mobile = platform_tests(log, "app", "any_mobile")
     per_edition = (
-        log.where(app_platform())
+        log.where(app)
         .groupBy("main_content_id")
         .agg(
             exact_sum("hours").alias("h"),
@@ -214,7 +239,16 @@ def user_preference_labels(
     """
     is_text = F.col("main_content_type") == TEXT_TYPE
     is_audio = F.col("main_content_type") == AUDIO_TYPE
-    mobile = log.where(mobile_platform()).select("puid", "usage_platform_ru", "main_content_id", "hours")
+    passing = passing_values(log, PLATFORM, {n: PLATFORM_TESTS[n] for n in ("mobile", "android", "ios")})
+    if passing is None:
+        is_mobile, is_android, is_ios = mobile_platform(), contains_ci("top_platform", "android"), contains_ci(
+            "top_platform", "ios"
+        )
+    else:
+        is_mobile = as_set_test(F.col(PLATFORM), passing["mobile"])
+        is_android = as_set_test(F.col("top_platform"), passing["android"])
+        is_ios = as_set_test(F.col("top_platform"), passing["ios"])
+    mobile = log.where(is_mobile).select("puid", "usage_platform_ru", "main_content_id", "hours")
     cat = books.select("main_content_id", "main_content_type")
     hours = F.col("hours")
     if fits_broadcast(cat, broadcast_rows):
@@ -249,8 +283,8 @@ def user_preference_labels(
     return per_user.where(total > 0).select(
         "puid",
         "top_platform",
-        F.when(contains_ci("top_platform", "android"), F.lit("Android"))
-        .when(contains_ci("top_platform", "ios"), F.lit("iOS"))
+        F.when(is_android, F.lit("Android"))
+        .when(is_ios, F.lit("iOS"))
         .otherwise(F.lit("other"))
         .alias("main_platform"),
         "text_hours",
@@ -273,15 +307,16 @@ def weekend_vs_weekday(log: DataFrame, books: DataFrame) -> DataFrame:
     Daily totals per format are averaged over the days that have rows of that
     format; rounded half to even to whole hours, NULL without such days.
     """
+    (app,) = platform_tests(log, "app")
     per_day = (
-        log.where(app_platform())
+        log.where(app)
         .groupBy("main_content_id", "msk_business_dt_str")
         .agg(exact_sum("hours").alias("h"))
     )
     cat = _catalogue(books, [TEXT_TYPE, AUDIO_TYPE], "main_content_type")
     daily = (
         per_day.join(cat, "main_content_id")
-        .groupBy("main_content_type", F.to_date("msk_business_dt_str", "yyyy-MM-dd").alias("day"))
+        .groupBy("main_content_type", F.col("msk_business_dt_str").cast("date").alias("day"))
         .agg(F.sum("h").alias("h"))
     )
     weekend = is_weekend("day")
@@ -323,7 +358,8 @@ def _version_adoption(log: DataFrame, order: list[Column], broadcast_rows: int)
     aggregations over numbers; nothing sorts the log. Without the size bound
     the same result comes from aggregations over (day, version) structs.
     """
-    rows = log.where(mobile_platform() & F.col("app_version").isNotNull())
+    (mobile,) = platform_tests(log, "mobile")
+    rows = log.where(mobile & F.col("app_version").isNotNull())
     platform = F.col("usage_platform_ru").alias("platform")
     bound = min(broadcast_rows, _RANK_SPAN - 1)
     # One job reads the distinct versions, at most ``bound + 1`` of them.
@@ -333,7 +369,7 @@ def _version_adoption(log: DataFrame, order: list[Column], broadcast_rows: int)
         versions = spark.createDataFrame([(v,) for v in found], "app_version string")
         # The window ranks the short, local list of versions only.
         ranked = F.broadcast(versions.withColumn("vrank", F.row_number().over(Window.orderBy(*order))))
-        day = F.unix_date(F.to_date("msk_business_dt_str", "yyyy-MM-dd")).cast("long")
+        day = F.unix_date(F.col("msk_business_dt_str").cast("date")).cast("long")
         keyed = rows.join(ranked, "app_version").select(
             platform, "puid", (day * F.lit(_RANK_SPAN) + F.col("vrank")).alias("key")
         )
@@ -383,7 +419,7 @@ def latest_version_adoption_numeric(log: DataFrame, broadcast_rows: int = DEFAUL
 def update_rate(log: DataFrame) -> DataFrame:
     """Per mobile platform, mean over users of (distinct versions seen - 1), rounded to 2 places."""
     per_user = (
-        log.where(mobile_platform() & F.col("app_version").isNotNull())
+        log.where(platform_tests(log, "mobile")[0] & F.col("app_version").isNotNull())
         .select(F.col("usage_platform_ru").alias("platform"), "puid", "app_version")
         .distinct()
         .groupBy("platform", "puid")
@@ -425,7 +461,7 @@ def most_variable_segment(log: DataFrame, k: int = 1) -> DataFrame:
     then the smaller platform.
     """
     agg = (
-        log.where(exact_mobile_platform())
+        log.where(platform_tests(log, "exact")[0])
         .groupBy("usage_country_name", "usage_platform_ru")
         .agg(F.stddev_pop("hours_sessions_long").alias("sd"), F.avg("hours_sessions_long").alias("mean"))
     )

@@ -1,0 +1,32 @@
+"""Tests resolved against distinct values select exactly the rows the tests themselves select."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from spark_insights.operators.values import distinct_values, resolve_tests
+from spark_insights.plans.content import PLATFORM_TESTS
+from tests.conftest import data_root
+
+
+@pytest.mark.parametrize("max_values", [0, 100_000])
+def test_resolved_platform_tests_select_the_same_rows(spark, max_values):
+    log = spark.read.parquet(os.path.join(data_root(), "odd", "listen_log.parquet"))
+    resolved = resolve_tests(log, "usage_platform_ru", PLATFORM_TESTS, max_values=max_values)
+    for name, test in PLATFORM_TESTS.items():
+        direct = log.where(test(log["usage_platform_ru"])).count()
+        assert log.where(resolved[name]).count() == direct, name
+
+
+def test_distinct_values_respects_the_bound(spark):
+    df = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "v string")
+    assert sorted(distinct_values(df, "v")) == ["a", "b"]
+    assert distinct_values(df, "v", max_values=1) is None
+
+
+def test_no_passing_value_gives_false(spark):
+    df = spark.createDataFrame([("x",), ("y",)], "v string")
+    (none,) = resolve_tests(df, "v", {"z": lambda c: c == "z"}).values()
+    assert df.where(none).count() == 0
