@@ -276,10 +276,13 @@ def box_stats(df: DataFrame, columns: Sequence[str], whis: float = 1.5) -> DataF
 
     Whiskers are the most extreme values within ``whis * IQR`` of the
     quartiles; outliers lie beyond them. Quartiles interpolate linearly.
-    The whiskers and outlier counts of all columns come from one aggregate.
+    The whiskers and outlier counts of all columns come from one aggregate
+    after the quartiles.
     """
     narrow = df.select(*[_value(df, c).alias(c) for c in columns])
     summaries = exact_percentiles_cached(narrow, [(c, q) for c in columns for q in (0.25, 0.5, 0.75)], "linear")
+    # No value lies between a fence and its whisker, so the outliers are the
+    # values beyond the fences: whiskers and outliers come from one pass.
     aggs = []
     for i, c in enumerate(columns):
         s = summaries[c]
@@ -287,20 +290,14 @@ def box_stats(df: DataFrame, columns: Sequence[str], whis: float = 1.5) -> DataF
             continue
         q1, q3 = s.percentiles[0.25], s.percentiles[0.75]
         iqr = q3 - q1
-        lo_fence, hi_fence = q1 - whis * iqr, q3 + whis * iqr
+        lo_fence, hi_fence = F.lit(q1 - whis * iqr), F.lit(q3 + whis * iqr)
         v = F.col(c)
         aggs += [
-            F.min(F.when(v >= F.lit(lo_fence), v)).alias(f"lw_{i}"),
-            F.max(F.when(v <= F.lit(hi_fence), v)).alias(f"uw_{i}"),
+            F.min(F.when(v >= lo_fence, v)).alias(f"lw_{i}"),
+            F.max(F.when(v <= hi_fence, v)).alias(f"uw_{i}"),
+            F.count_if((v < lo_fence) | (v > hi_fence)).alias(f"o_{i}"),
         ]
     row = narrow.agg(*aggs).first() if aggs else None
-    out_aggs = []
-    for i, c in enumerate(columns):
-        if summaries[c].count == 0:
-            continue
-        v = F.col(c)
-        out_aggs.append(F.count_if((v < F.lit(row[f"lw_{i}"])) | (v > F.lit(row[f"uw_{i}"]))).alias(f"o_{i}"))
-    outs = narrow.agg(*out_aggs).first() if out_aggs else None
     result = []
     for i, c in enumerate(columns):
         s = summaries[c]
@@ -308,7 +305,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], whis: float = 1.5) -> DataF
             result.append((c, None, None, None, None, None, None, 0))
             continue
         q1, med, q3 = s.percentiles[0.25], s.percentiles[0.5], s.percentiles[0.75]
-        result.append((c, q1, med, q3, q3 - q1, row[f"lw_{i}"], row[f"uw_{i}"], int(outs[f"o_{i}"])))
+        result.append((c, q1, med, q3, q3 - q1, row[f"lw_{i}"], row[f"uw_{i}"], int(row[f"o_{i}"])))
     return df.sparkSession.createDataFrame(result, BOX_SCHEMA)
 
 
