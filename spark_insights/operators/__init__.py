@@ -8,22 +8,28 @@
   top-k over aggregated rows
 * ``joins``       -- size-checked broadcasts, hot-key detection, the
   skew-split join and NULL-safe joins
+* ``values``      -- costly per-row tests resolved once against a column's
+  distinct values and applied as exact-match sets
 """
 
 from spark_insights.operators.joins import bounded_broadcast, fits_broadcast, hot_keys, join_null_safe, skew_split_join
 from spark_insights.operators.metrics import period_growth, ranked_top_k, share_of_total
 from spark_insights.operators.percentiles import discrete_percentile_agg, exact_percentiles, exact_percentiles_cached
+from spark_insights.operators.values import distinct_values, passing_values, resolve_tests
 
 __all__ = [
     "bounded_broadcast",
     "discrete_percentile_agg",
+    "distinct_values",
     "exact_percentiles",
     "exact_percentiles_cached",
     "fits_broadcast",
     "hot_keys",
     "join_null_safe",
+    "passing_values",
     "period_growth",
     "ranked_top_k",
+    "resolve_tests",
     "share_of_total",
     "skew_split_join",
 ]
