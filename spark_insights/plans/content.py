@@ -86,6 +86,8 @@ def exact_mobile_platform(c: str | Column = "usage_platform_ru", app: str = APP_
 
 
 PLATFORM = "usage_platform_ru"
+#: Room for platform ranks in the packed (hours, platform) key of the top-platform choice.
+_PLATFORM_SPAN = 1024
 
 #: The platform tests by name; each takes the platform column.
 PLATFORM_TESTS = {
@@ -273,8 +275,20 @@ def user_preference_labels(
             F.sum(F.when(is_text, F.col("h")).otherwise(zero)).alias("text_hours"),
             F.sum(F.when(is_audio, F.col("h")).otherwise(zero)).alias("audio_hours"),
         )
+    platforms = sorted(passing["mobile"]) if passing is not None else []
+    if 0 < len(platforms) < _PLATFORM_SPAN:
+        # Rank the few mobile platforms (code-point order is Spark's string
+        # order) and pack (hours, rank) into one decimal: the top platform,
+        # ties to the larger name, is then a hash-aggregated maximum.
+        rank_of = F.create_map(*[x for i, p in enumerate(platforms) for x in (F.lit(p), F.lit(i))])
+        name_of = F.create_map(*[x for i, p in enumerate(platforms) for x in (F.lit(i), F.lit(p))])
+        span = F.lit(_PLATFORM_SPAN).cast("decimal(38,0)")
+        key = F.col("platform_hours") * span + F.element_at(rank_of, F.col(PLATFORM)).cast("decimal(38,0)")
+        top_platform = F.element_at(name_of, F.pmod(F.max(key), span).cast("int"))
+    else:
+        top_platform = F.max_by(PLATFORM, F.struct("platform_hours", PLATFORM))
     per_user = per_platform.groupBy("puid").agg(
-        F.max_by("usage_platform_ru", F.struct("platform_hours", "usage_platform_ru")).alias("top_platform"),
+        top_platform.alias("top_platform"),
         units_to_double(F.sum("text_hours")).alias("text_hours"),
         units_to_double(F.sum("audio_hours")).alias("audio_hours"),
     )

@@ -63,3 +63,18 @@ def test_version_adoption_same_on_both_paths(spark):
         packed = adoption(log)
         structs = adoption(log, broadcast_rows=0)
         assert normalize_rows(packed.collect()) == normalize_rows(structs.collect())
+
+
+def test_top_platform_same_with_packed_key_and_fallback(spark, monkeypatch):
+    import os
+
+    from spark_insights.plans import content
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), "odd")
+    log = spark.read.parquet(os.path.join(data_dir, "listen_log.parquet"))
+    books = spark.read.parquet(os.path.join(data_dir, "books.parquet"))
+    packed = normalize_rows(content.user_preference_labels(log, books).collect())
+    monkeypatch.setattr(content, "_PLATFORM_SPAN", 1)
+    fallback = normalize_rows(content.user_preference_labels(log, books).collect())
+    assert packed == fallback
