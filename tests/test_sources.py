@@ -52,3 +52,15 @@ def test_output_locations_follow_the_session(spark):
     root = shared_dir(spark)
     assert output_dir(spark, "a", "b").startswith(root)
     assert dataset_tag("/data/sf0.01/") == "sf0_01"
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from spark_insights import cli
+
+    jobs = cli.available_jobs()
+    assert "top_cities_by_hours" in jobs and "experiment_report" in jobs
+    assert cli.main(["--list"]) == 0
+    assert "liquidity_segments" in capsys.readouterr().out
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-test-"), "result")
+    assert cli.main(["wholesale_metrics", os.path.join(data_root(), "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 1
