@@ -26,6 +26,7 @@ def test_rating_labels(spark):
 
 
 def test_order_dedupe_parse_and_report(spark):
+    # Orders made up for the test, with repeated rows and the window's edges.
     rows = [
         ("o1", "b1", "2026-06-01 00:00:00", "paid", 10.0),
         ("o1", "b1", "2026-06-01 00:00:00", "paid", 10.0),
@@ -47,6 +48,7 @@ def test_order_dedupe_parse_and_report(spark):
 
 
 def test_unparseable_date_fails_the_job(spark):
+    # A deliberately malformed date, made up for the test.
     rows = [("o1", "b1", "31/12/2026 10:00", "paid", 1.0)]
     cleaned = shop.clean_shop_orders(spark.createDataFrame(rows, SHOP_ORDERS_SCHEMA))
     with pytest.raises(Exception):

@@ -20,6 +20,7 @@ SESSION_COLUMNS = (
 
 
 def _sessions(spark, rows):
+    # Sessions made up for the test; only user, session, day, pages and arm vary.
     day = dt.date(2026, 6, 8)
     full = [
         (u, s, d or day, dt.datetime(2026, 6, 8, 10), day, 1, 0, pages, "North", "PC", arm)

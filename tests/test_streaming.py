@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows
 
 
 def _trips(spark, rows):
+    # Trips made up for the test; only payment columns and delivery day vary.
     full = []
     for i, (ptype, fare, tips, total, day) in enumerate(rows):
         start = dt.datetime(2026, 2, 1, 8, 0)
