@@ -5,20 +5,23 @@ Spark's built-in exact percentiles (``percentile``, ``percentile_disc``,
 Over a whole large table that buffer lives in a single task. This module
 selects exact order statistics in a few distributed passes instead:
 
-1. One aggregate computes, for every requested column, its count, minimum,
-   maximum and ``percentile_approx`` values just below and above each wanted
-   share. The approximate values bracket the wanted rank.
-2. One aggregate counts the values below each bracket. Each following pass
-   keeps only the rows inside some open bracket and buckets their values
-   into equal-width buckets (with map-side partial aggregation, so the
-   shuffle carries only ``buckets`` small rows per partition). The Spark
-   driver reads the bucket counts, finds the bucket holding the wanted rank,
-   and narrows the bracket to that bucket's smallest and largest value.
+1. One plain aggregate computes, for every requested column, its count,
+   minimum, maximum, mean and deviation. Each wanted rank starts with the
+   bracket [minimum, maximum].
+2. Each following pass keeps only the rows inside some open bracket and
+   buckets their values into equal-width buckets (with map-side partial
+   aggregation, so the shuffle carries at most ``buckets`` small rows per
+   partition). The Spark driver reads the bucket counts, finds the bucket
+   holding the wanted rank, and narrows the bracket to that bucket's smallest
+   and largest value, so every pass adapts to where the data lies.
 3. A bracket whose smallest and largest value agree is the answer.
 
-Every pass brings only bucket counts to the Spark driver (bounded by ``buckets``),
-and a wrong approximate bracket is detected and widened to the full range, so
-the answer is exact whatever the data.
+If a pass fails to split a bracket (one bucket keeps most of its rows, as
+when a few extreme outliers stretch the range), the next pass brackets the
+rank with ``percentile_approx`` over that bracket's rows instead, and the
+count of values below the new bracket is checked, so the answer stays exact.
+Every pass brings only bucket counts to the Spark driver (bounded by
+``buckets``).
 
 Two percentile definitions are offered:
 
@@ -43,6 +46,10 @@ DEFAULT_ACCURACY = 10_000
 DEFAULT_BUCKETS = 1_024
 _MAX_PASSES = 200
 _MAX_TIED_VALUES = 100_000
+#: A pass that leaves more than this share of a bracket's rows in one bucket did not split it.
+_POOR_SPLIT = 0.5
+#: Brackets with fewer rows than this are narrowed by buckets alone.
+_SMALL_BRACKET = 10_000
 
 
 @dataclass
@@ -79,6 +86,8 @@ class _Target:
     lo: float
     hi: float
     below: int | None  # values strictly below ``lo``; None until counted
+    inside: int | None = None  # values within [lo, hi], when known
+    use_sketch: bool = False  # bracket the rank with percentile_approx next
     value: float | None = None
     done: bool = False
 
@@ -95,17 +104,43 @@ def _count_below(df: DataFrame, targets: list[_Target]) -> None:
         t.below = int(row[f"b{probes[(t.column, t.lo)]}"])
 
 
+def _sketch_brackets(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
+    """Re-bracket targets with ``percentile_approx`` over the rows of their current bracket.
+
+    The approximate value's rank is within ``inside / accuracy`` of the wanted
+    one, so a bracket of a few such errors around it holds the rank; the
+    values below the new bracket are counted next, and a miss falls back to
+    bucketing the full range.
+    """
+    delta = 3.0 / accuracy
+    aggs = []
+    for i, t in enumerate(targets):
+        v = _value(df, t.column)
+        within = F.when(v.between(F.lit(t.lo), F.lit(t.hi)), v)
+        share = (t.rank - t.below) / t.inside
+        ends = [max(0.0, share - delta), min(1.0, share + delta)]
+        aggs.append(F.percentile_approx(within, F.array(*[F.lit(e) for e in ends]), accuracy).alias(f"a{i}"))
+    row = df.agg(*aggs).first()
+    for i, t in enumerate(targets):
+        lo, hi = row[f"a{i}"]
+        t.lo, t.hi, t.below, t.inside, t.use_sketch = lo, hi, None, None, False
+
+
 def _select_ranks(
     df: DataFrame,
     targets: list[_Target],
     summaries: dict[str, ColumnSummary],
     buckets: int,
+    accuracy: int,
 ) -> None:
     """Narrow every target's bracket until it holds exactly its rank's value."""
     for _ in range(_MAX_PASSES):
         active = [t for t in targets if not t.done]
         if not active:
             return
+        sketch = [t for t in active if t.use_sketch]
+        if sketch:
+            _sketch_brackets(df, sketch, accuracy)
         uncounted = [t for t in active if t.below is None]
         if uncounted:
             _count_below(df, uncounted)
@@ -127,7 +162,7 @@ def _select_ranks(
             inside = v.between(F.lit(lo), F.lit(hi))
             any_inside = any_inside | inside
             elements.append(F.when(inside, F.struct(F.lit(pid).alias("p"), bucket.alias("b"), v.alias("v"))))
-        # Only rows inside some bracket are expanded; they are a small share of the input.
+        # Only rows inside some bracket are expanded; after the first pass they are a small share.
         exploded = (
             df.where(any_inside)
             .select(F.explode(F.array(*elements)).alias("e"))
@@ -143,28 +178,30 @@ def _select_ranks(
             hist.setdefault(r["p"], []).append((r["b"], r["n"], r["mn"], r["mx"]))
         for t in active:
             cells = sorted(hist.get(probes[(t.column, t.lo, t.hi)], []))
+            total_inside = sum(n for _, n, _, _ in cells)
             cum = t.below
             found = None
             if t.rank > cum:
                 for _, n, mn, mx in cells:
                     if cum + n >= t.rank:
-                        found = (mn, mx)
+                        found = (n, mn, mx)
                         break
                     cum += n
             if found is None:
-                # The approximate bracket missed the rank: search the full range.
+                # A sketch bracket missed the rank: search the full range.
                 s = summaries[t.column]
-                t.lo, t.hi, t.below = s.minimum, s.maximum, 0
+                t.lo, t.hi, t.below, t.inside = s.minimum, s.maximum, 0, s.count
                 continue
-            mn, mx = found
+            n, mn, mx = found
             if mn == mx:
                 t.value, t.done = mn, True
-            elif (mn, mx) == (t.lo, t.hi):
+            elif (mn, mx) == (t.lo, t.hi) and n == total_inside and n <= _SMALL_BRACKET:
                 # Bucket widths fell below double precision: the few values
                 # left are resolved by their exact counts.
                 t.value, t.done = _resolve_by_value_counts(df, t.column, mn, mx, t.rank - cum), True
             else:
-                t.lo, t.hi, t.below = mn, mx, cum
+                t.use_sketch = n > _SMALL_BRACKET and n > _POOR_SPLIT * total_inside
+                t.lo, t.hi, t.below, t.inside = mn, mx, cum, n
     raise RuntimeError("percentile selection did not converge")
 
 
@@ -188,12 +225,9 @@ def _resolve_by_value_counts(df: DataFrame, column: str, lo: float, hi: float, r
     raise RuntimeError("rank outside the counted values")
 
 
-def _summaries(
-    df: DataFrame, wanted: dict[str, list[float]], accuracy: int
-) -> dict[str, ColumnSummary]:
-    delta = 3.0 / accuracy
+def _summaries(df: DataFrame, columns: list[str]) -> dict[str, ColumnSummary]:
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, (column, shares) in enumerate(wanted.items()):
+    for i, column in enumerate(columns):
         v = _value(df, column)
         aggs += [
             F.count(v).alias(f"n{i}"),
@@ -202,25 +236,13 @@ def _summaries(
             F.avg(v).alias(f"avg{i}"),
             F.stddev_samp(v).alias(f"sd{i}"),
         ]
-        ends = []
-        for p in shares:
-            ends += [max(0.0, p - delta), min(1.0, p + delta)]
-        if ends:
-            aggs.append(F.percentile_approx(v, F.array(*[F.lit(e) for e in ends]), accuracy).alias(f"a{i}"))
     row = df.agg(*aggs).first()
-    out = {}
-    for i, (column, shares) in enumerate(wanted.items()):
-        s = ColumnSummary(
+    return {
+        column: ColumnSummary(
             row[f"n{i}"], row[f"mn{i}"], row[f"mx{i}"], row[f"avg{i}"], row[f"sd{i}"], row["__rows"]
         )
-        approx = row[f"a{i}"] if shares else None
-        for j, p in enumerate(shares):
-            if approx is None or s.count == 0:
-                s.percentiles[p] = None
-            else:
-                s.percentiles[p] = (approx[2 * j], approx[2 * j + 1])  # bracket, replaced below
-        out[column] = s
-    return out
+        for i, column in enumerate(columns)
+    }
 
 
 def exact_percentiles(
@@ -234,9 +256,9 @@ def exact_percentiles(
 
     ``requests`` lists ``(column, share)`` pairs; ``method`` is ``"discrete"``
     or ``"linear"``. Returns one :class:`ColumnSummary` per column with its
-    count, minimum, maximum, mean, sample deviation and the requested
-    percentiles (NULL for a column without values). The moments come from
-    the same first pass as the approximate brackets.
+    count, minimum, maximum, mean, sample deviation, the input's row count
+    and the requested percentiles (NULL for a column without values).
+    ``accuracy`` applies to the fallback sketch, ``buckets`` to each pass.
     """
     if method not in ("discrete", "linear"):
         raise ValueError("method must be 'discrete' or 'linear'")
@@ -247,17 +269,16 @@ def exact_percentiles(
         shares = wanted.setdefault(column, [])
         if p not in shares:
             shares.append(p)
-    summaries = _summaries(df, wanted, accuracy)
+    summaries = _summaries(df, list(wanted))
 
     targets: list[_Target] = []
     plans: list[tuple[str, float, list[_Target], float]] = []
     for column, shares in wanted.items():
         s = summaries[column]
         for p in shares:
-            bracket = s.percentiles[p]
-            if bracket is None:
+            s.percentiles[p] = None
+            if s.count == 0:
                 continue
-            lo, hi = bracket
             if method == "discrete":
                 ranks, frac = [discrete_rank(p, s.count)], 0.0
             else:
@@ -265,14 +286,11 @@ def exact_percentiles(
                 base = math.floor(pos)
                 frac = float(pos - base)
                 ranks = [base + 1] + ([base + 2] if frac > 0 else [])
-            ts = [_Target(column, r, lo, hi, None) for r in ranks]
+            ts = [_Target(column, r, s.minimum, s.maximum, 0, s.count) for r in ranks]
             targets += ts
             plans.append((column, p, ts, frac))
     if targets:
-        _select_ranks(df, targets, summaries, buckets)
-    for column, shares in wanted.items():
-        for p in shares:
-            summaries[column].percentiles[p] = None
+        _select_ranks(df, targets, summaries, buckets, accuracy)
     for column, p, ts, frac in plans:
         if len(ts) == 1:
             value = ts[0].value

@@ -97,3 +97,20 @@ def test_approximate_bounds_within_rank_tolerance(spark, dataset):
         ranks = [i + 1 for i, x in enumerate(xs) if x == v]
         assert ranks, f"{out} is not a column value"
         assert min(abs(r - target) for r in ranks) <= 0.001 * n, out
+
+
+def test_outlier_stretched_range_uses_the_sketch_and_stays_exact(spark):
+    rng = random.Random(3)
+    # Made-up values: 30,000 clustered values and two extreme outliers.
+    values = [rng.random() for _ in range(30_000)] + [1e300, -1e300]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    s = exact_percentiles(df, [("x", 0.5), ("x", 0.99), ("x", 0.001)], "discrete")["x"]
+    for p in (0.5, 0.99, 0.001):
+        assert s.percentiles[p] == brute_discrete(values, p)
+
+
+def test_geometric_values(spark):
+    values = [float(2**k) for k in range(0, 1000, 3)] * 40
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    s = exact_percentiles(df, [("x", 0.5), ("x", 0.9)], "discrete")["x"]
+    assert (s.percentiles[0.5], s.percentiles[0.9]) == (brute_discrete(values, 0.5), brute_discrete(values, 0.9))
