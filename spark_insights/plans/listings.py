@@ -120,11 +120,13 @@ def flat_trim_bounds(flats: DataFrame, bounds: TrimBounds | None = None) -> Data
     return flats.sparkSession.createDataFrame([row], _BOUNDS_SCHEMA)
 
 
-def flat_trim_bounds_approx(flats: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def flat_trim_bounds_approx(flats: DataFrame, accuracy: int = 2_500) -> DataFrame:
     """Approximate trim bounds in one pass, for very large flat tables.
 
     ``percentile_approx`` returns an actual column value whose rank is within
-    ``n / accuracy`` of the exact one; the default keeps that below 0.001 n.
+    ``n / accuracy`` of the exact one; the default keeps that at 0.0004 n,
+    inside a tolerance of 0.001 n with room to spare, while keeping the
+    sketch small.
     """
     up = float(UPPER_SHARE)
     low = float(LOWER_SHARE)
