@@ -96,6 +96,11 @@ def wholesale_by_region(sales: DataFrame) -> DataFrame:
     return sales_metrics(sales, by=["region_name"]).drop("regions")
 
 
+def wholesale_by_client_type(sales: DataFrame) -> DataFrame:
+    """Headline metrics per client type (exact text; NULL its own row)."""
+    return sales_metrics(sales, by=["client_type"])
+
+
 def _in(period: tuple[dt.date, dt.date]) -> Column:
     return F.col("sale_date").between(F.lit(period[0]), F.lit(period[1]))
 
@@ -233,6 +238,11 @@ SELECT region_name, sum(total_sale_amount) AS revenue, CAST(sum(quantity) AS BIG
 FROM wholesale_orders GROUP BY region_name
 """
 
+WHOLESALE_BY_CLIENT_TYPE_SQL = f"""
+SELECT client_type, {_METRICS_SQL}
+FROM wholesale_orders GROUP BY client_type
+"""
+
 _CUR = "sale_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'"
 _PREV = "sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"
 
@@ -349,3 +359,7 @@ def growth_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_unit_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_unit_drivers(_sales(spark, data_dir))
+
+
+def wholesale_by_client_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wholesale_by_client_type(_sales(spark, data_dir))

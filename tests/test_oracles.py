@@ -88,6 +88,7 @@ CASES = {
     ),
     "clean_payment_summary": (trips.clean_payment_summary_job, trips.CLEAN_PAYMENT_SUMMARY_SQL),
     "late_delivery_profile": (trips.late_delivery_profile_job, trips.LATE_DELIVERY_PROFILE_SQL),
+    "wholesale_by_client_type": (wholesale.wholesale_by_client_type_job, wholesale.WHOLESALE_BY_CLIENT_TYPE_SQL),
 }
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
