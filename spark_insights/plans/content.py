@@ -11,13 +11,18 @@ partner and TV apps. Four platform filters are used, all ignoring case:
 * *exact*: the platform equals ``'<app> android'`` or ``'<app> ios'``.
 
 Scale notes. The log is the largest table and one best-selling edition can
-hold a large share of its rows. Every analysis that needs catalogue fields
-first aggregates the log down to the grain it needs (per edition, per edition
-and day, per user and platform and edition), so the hot edition collapses to
-a few rows per partition before anything is shuffled, and only then joins the
-catalogue. The catalogue side is broadcast only after its row count is
-checked; beyond the bound the join is a shuffle join that adaptive execution
-can split if a key is skewed.
+hold a large share of its rows.
+
+* Platform and place tests ignore case, and lower-casing Cyrillic text row
+  by row is costly. The tests run once on the column's distinct values (a
+  short list) and rows are matched by exact set membership.
+* Analyses that need catalogue fields first aggregate the log down to the
+  grain they need (per edition, or per edition and day), so the hot edition
+  collapses to a few rows per partition before anything is shuffled.
+* The catalogue is broadcast only after its row count is checked; a larger
+  catalogue is joined with hot editions split off and broadcast apart.
+* Hours are summed exactly (integer units), so rounded totals do not depend
+  on partitioning, and every aggregation over the log is a hash aggregation.
 """
 
 from __future__ import annotations
