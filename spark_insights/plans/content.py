@@ -47,7 +47,7 @@ from spark_insights.operators.joins import (
     fits_broadcast,
     skew_split_join,
 )
-from spark_insights.sources.io import replace_table
+from spark_insights.sources.io import replace_table, table_location
 from spark_insights.sources.tables import read_table
 
 #: Name of the service's own app as it appears in platform names.
@@ -714,7 +714,7 @@ def preference_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_preference_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-user labels as table ``user_preference_labels`` and return it."""
     labels = user_preference_labels(_log(spark, data_dir), _books(spark, data_dir))
-    return replace_table(labels, USER_LABELS_TABLE)
+    return replace_table(labels, USER_LABELS_TABLE, table_location(spark, data_dir, USER_LABELS_TABLE))
 
 
 def weekend_vs_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:

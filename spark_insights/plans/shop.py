@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from spark_insights.functions.columns import clamp_negative, nan_to_null, safe_ratio
 from spark_insights.operators import profiling
 from spark_insights.operators.metrics import period_growth, share_of_total
-from spark_insights.sources.io import dataset_tag, output_dir, replace_table
+from spark_insights.sources.io import dataset_tag, output_dir, replace_table, table_location
 from spark_insights.sources.tables import (
     SHOP_ORDERS_SCHEMA,
     SHOP_PRODUCTS_SCHEMA,
@@ -498,18 +498,20 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in SHOP_TABLES}
 
 
-def write_report(spark: SparkSession, counts: dict[str, int], table: str) -> DataFrame:
+def write_report(spark: SparkSession, counts: dict[str, int], table: str, location: str | None = None) -> DataFrame:
     """Store a job's counts as table ``table`` with one ``(metric, value)`` row each."""
     rows = [(k, int(v)) for k, v in sorted(counts.items())]
     report = spark.createDataFrame(rows, "metric string, value bigint")
     log.info("%s: %s", table, dict(rows))
-    return replace_table(report, table)
+    return replace_table(report, table, location)
 
 
-def _write_cleaned(cleaned: Cleaned, table: str) -> DataFrame:
+def _write_cleaned(cleaned: Cleaned, table: str, data_dir: str) -> DataFrame:
     """Write the cleaned table, then its repair counts as ``<table>_report``."""
-    stored = replace_table(cleaned.table, table)
-    write_report(stored.sparkSession, cleaned.report(), f"{table}_report")
+    spark = cleaned.table.sparkSession
+    stored = replace_table(cleaned.table, table, table_location(spark, data_dir, table))
+    report = f"{table}_report"
+    write_report(spark, cleaned.report(), report, table_location(spark, data_dir, report))
     return stored
 
 
@@ -527,17 +529,17 @@ def shop_null_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_shop_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the orders and write them as table ``clean_shop_orders``."""
-    return _write_cleaned(clean_shop_orders(read_table(spark, data_dir, "shop_orders")), "clean_shop_orders")
+    return _write_cleaned(clean_shop_orders(read_table(spark, data_dir, "shop_orders")), "clean_shop_orders", data_dir)
 
 
 def clean_shop_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the products and write them as table ``clean_shop_products``."""
-    return _write_cleaned(clean_shop_products(read_table(spark, data_dir, "shop_products")), "clean_shop_products")
+    return _write_cleaned(clean_shop_products(read_table(spark, data_dir, "shop_products")), "clean_shop_products", data_dir)
 
 
 def clean_shop_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the reviews and write them as table ``clean_shop_reviews``."""
-    return _write_cleaned(clean_shop_reviews(read_table(spark, data_dir, "shop_reviews")), "clean_shop_reviews")
+    return _write_cleaned(clean_shop_reviews(read_table(spark, data_dir, "shop_reviews")), "clean_shop_reviews", data_dir)
 
 
 def price_stock_describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -570,7 +572,8 @@ def export_orders_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean_shop_orders(read_table(spark, data_dir, "shop_orders")).table
     path = output_dir(spark, "orders_export", dataset_tag(data_dir))
     result = export_orders_window(cleaned, path)
-    write_report(spark, {"rows": result.rows, "columns": result.columns}, "orders_export_report")
+    report = "orders_export_report"
+    write_report(spark, {"rows": result.rows, "columns": result.columns}, report, table_location(spark, data_dir, report))
     return result.table
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_insights.operators.metrics import share_of_total
-from spark_insights.sources.io import dataset_tag, output_dir, replace_table
+from spark_insights.sources.io import dataset_tag, output_dir, replace_table, table_location
 from spark_insights.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_path
 
 PAYMENT_MART_TABLE = "payment_mart"
@@ -74,16 +74,18 @@ def daily_payment_summary(trips: DataFrame) -> DataFrame:
     )
 
 
-def refresh_payment_mart(spark: SparkSession, snapshot_path: str, target_table: str) -> DataFrame:
+def refresh_payment_mart(
+    spark: SparkSession, snapshot_path: str, target_table: str, location: str | None = None
+) -> DataFrame:
     """Recompute the payment summary from one Parquet snapshot and replace ``target_table``.
 
     The snapshot is read with the declared trip schema (no inference). The
     whole table is overwritten, so nothing from an earlier run survives and a
     rerun on the same snapshot yields the same table. Returns the table as
-    stored.
+    stored (at ``location`` when given).
     """
     trips = spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(snapshot_path)
-    return replace_table(payment_summary(trips), target_table)
+    return replace_table(payment_summary(trips), target_table, location)
 
 
 def daily_payment_mart(trips: DataFrame, mart_path: str) -> DataFrame:
@@ -159,7 +161,8 @@ def payment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_payment_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ``payment_mart`` table from the trip snapshot in ``data_dir``."""
-    return refresh_payment_mart(spark, table_path(data_dir, "taxi_trips"), PAYMENT_MART_TABLE)
+    location = table_location(spark, data_dir, PAYMENT_MART_TABLE)
+    return refresh_payment_mart(spark, table_path(data_dir, "taxi_trips"), PAYMENT_MART_TABLE, location)
 
 
 def daily_payment_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from spark_insights.sources.io import (
     shared_dir,
     sink_csv,
     sink_jdbc,
+    table_location,
 )
 from spark_insights.sources.tables import SCHEMAS, read_table, read_tables, table_path
 
@@ -30,5 +31,6 @@ __all__ = [
     "shared_dir",
     "sink_csv",
     "sink_jdbc",
+    "table_location",
     "table_path",
 ]

@@ -134,6 +134,11 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return output_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def table_location(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a job over the tables of ``data_dir`` keeps its output table ``table``."""
+    return output_dir(spark, "tables", dataset_tag(data_dir), table)
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short name for a source folder, used to keep marts of different sources apart."""
     base = os.path.basename(data_dir.rstrip("/")) or "data"

@@ -30,11 +30,13 @@ def refresh_on_arrival(
     mart_table: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    mart_location: str | None = None,
 ) -> StreamingQuery:
     """Start the incremental mart refresh; returns the running query.
 
     With ``available_now`` the query stops by itself once every landed file
-    is processed; call ``awaitTermination()`` on it to wait.
+    is processed; call ``awaitTermination()`` on it to wait. The mart is
+    stored at ``mart_location`` when given.
     """
     reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA)
     if max_files_per_trigger:
@@ -42,7 +44,7 @@ def refresh_on_arrival(
     trips = reader.parquet(landing_dir)
 
     def _replace_mart(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, mart_table)
+        replace_table(batch, mart_table, mart_location)
 
     writer = (
         payment_summary(trips)
@@ -55,9 +57,13 @@ def refresh_on_arrival(
     return writer.start()
 
 
-def refresh_until_caught_up(spark: SparkSession, landing_dir: str, checkpoint_dir: str, mart_table: str) -> DataFrame:
+def refresh_until_caught_up(
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, mart_table: str, mart_location: str | None = None
+) -> DataFrame:
     """Process every file landed so far, then return the mart table."""
-    query = refresh_on_arrival(spark, landing_dir, checkpoint_dir, mart_table, available_now=True)
+    query = refresh_on_arrival(
+        spark, landing_dir, checkpoint_dir, mart_table, available_now=True, mart_location=mart_location
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
