@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,7 +74,7 @@ class Cleaned:
         return out
 
 
-def _strict(parsed, raw, what: str):
+def _strict(parsed: Column, raw: Column, what: str) -> Column:
     # With ANSI mode on the parser raises by itself; this also fails the job
     # when ANSI mode is off instead of passing NULL on.
     return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(F.lit(f"cannot parse {what}"))).otherwise(parsed)
@@ -122,7 +122,7 @@ def clean_shop_products(products: DataFrame) -> Cleaned:
     return Cleaned(table, obs)
 
 
-def rating_category(rating) -> F.Column:
+def rating_category(rating: Column) -> Column:
     """``'High'`` from 4.5, ``'Medium'`` from 4, else ``'Low'``; a missing rating is ``'Low'``."""
     return (
         F.when(rating >= F.lit(HIGH_RATING), F.lit("High"))
