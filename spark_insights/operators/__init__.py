@@ -14,7 +14,13 @@
 
 from spark_insights.operators.joins import bounded_broadcast, fits_broadcast, hot_keys, join_null_safe, skew_split_join
 from spark_insights.operators.metrics import period_growth, ranked_top_k, share_of_total
-from spark_insights.operators.percentiles import discrete_percentile_agg, exact_percentiles, exact_percentiles_cached
+from spark_insights.operators.percentiles import (
+    discrete_percentile_agg,
+    exact_percentiles,
+    exact_percentiles_cached,
+    percentile_bounds,
+    percentile_trim,
+)
 from spark_insights.operators.values import distinct_values, passing_values, resolve_tests
 
 __all__ = [
@@ -27,6 +33,8 @@ __all__ = [
     "hot_keys",
     "join_null_safe",
     "passing_values",
+    "percentile_bounds",
+    "percentile_trim",
     "period_growth",
     "ranked_top_k",
     "resolve_tests",

@@ -301,6 +301,55 @@ def exact_percentiles(
     return summaries
 
 
+def percentile_bounds(
+    df: DataFrame,
+    upper: dict[str, float] | None = None,
+    lower: dict[str, float] | None = None,
+) -> dict[str, tuple[float | None, float | None]]:
+    """Exact discrete percentile bounds per column: ``{column: (lower, upper)}``.
+
+    ``upper`` and ``lower`` map columns to shares; a column without a share on
+    one side has ``None`` there.
+    """
+    upper, lower = upper or {}, lower or {}
+    requests = [(c, p) for c, p in upper.items()] + [(c, p) for c, p in lower.items()]
+    s = exact_percentiles_cached(df, requests, "discrete")
+    columns = list(dict.fromkeys([*upper, *lower]))
+    return {
+        c: (
+            s[c].percentiles[lower[c]] if c in lower else None,
+            s[c].percentiles[upper[c]] if c in upper else None,
+        )
+        for c in columns
+    }
+
+
+def percentile_trim(
+    df: DataFrame,
+    bounds: dict[str, tuple[float | None, float | None]],
+    keep_null: Sequence[str] = (),
+) -> DataFrame:
+    """Rows whose values lie strictly inside their columns' bounds.
+
+    ``bounds`` maps a column to ``(lower, upper)``; ``None`` leaves that side
+    open. A NULL value is kept only for columns in ``keep_null``. The bounds
+    enter the plan as literals, so the comparisons reach the Parquet scan.
+    """
+    keep = F.lit(True)
+    for column, (lo, hi) in bounds.items():
+        c = F.col(column)
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (c > F.lit(lo))
+        if hi is not None:
+            cond = cond & (c < F.lit(hi))
+        if lo is None and hi is None:
+            cond = c.isNotNull()
+        keep = keep & ((cond | c.isNull()) if column in keep_null else cond)
+    # A NULL outcome drops the row, as in SQL; the predicate stays bare for pushdown.
+    return df.where(keep)
+
+
 def exact_percentiles_cached(
     df: DataFrame,
     requests: Sequence[tuple[str, float]],

@@ -152,14 +152,18 @@ def required_sample_size(
     power: float = POWER,
     ratio: float = 1.0,
     at: int = SUCCESS_PAGES,
+    baseline: float | None = None,
 ) -> DataFrame:
     """Sessions needed per arm to detect a relative lift of the history success share.
 
-    The baseline is measured from the history (per ``by`` segment when given).
+    The baseline is measured from the history (per ``by`` segment when given)
+    unless ``baseline`` fixes it. ``ratio`` is the size of arm B over arm A.
     Returns ``baseline``, ``effect_size``, ``sample_size`` (unrounded) and
     ``sample_size_int`` (truncated); with ``by``, also the segment's sessions.
     """
     base = _baseline(sessions, by, at)
+    if baseline is not None:
+        base = base.withColumn("baseline", F.lit(float(baseline)))
     h = effect_size(F.col("baseline"), relative_lift)
     n = closed_form_size(F.col("effect_size"), alpha, power, ratio)
     out = base.withColumn("effect_size", h).withColumn("sample_size", n)
@@ -417,15 +421,29 @@ def proportion_precheck(sessions: DataFrame, at: int = SUCCESS_PAGES, minimum: i
     )
 
 
-def proportion_z_test(sessions: DataFrame, at: int = SUCCESS_PAGES, alpha: float = ALPHA) -> DataFrame:
-    """One-sided pooled two-proportion z-test that arm A's success share is smaller than B's.
+def z_test_p_value(z: Column, alternative: str = "smaller") -> Column:
+    """P-value of a z statistic: ``"smaller"`` (A below B), ``"larger"`` or ``"two-sided"``."""
+    if alternative == "smaller":
+        return normal_cdf(z)
+    if alternative == "larger":
+        return normal_cdf(-z)
+    if alternative == "two-sided":
+        return F.lit(2.0) * normal_cdf(-F.abs(z))
+    raise ValueError(f"unknown alternative {alternative}")
 
-    ``p_value = Phi(z)``; runs whether or not the precheck passes.
+
+def proportion_z_test(
+    sessions: DataFrame, at: int = SUCCESS_PAGES, alpha: float = ALPHA, alternative: str = "smaller"
+) -> DataFrame:
+    """Pooled two-proportion z-test of arm A's success share against B's.
+
+    By default one-sided, that A is smaller (``p_value = Phi(z)``); runs
+    whether or not the precheck passes.
     """
     out = arm_counts(sessions, at).select(
         _share("a").alias("p_a"), _share("b").alias("p_b"), _z_stat().alias("z_stat")
     )
-    return out.withColumn("p_value", normal_cdf(F.col("z_stat"))).withColumn(
+    return out.withColumn("p_value", z_test_p_value(F.col("z_stat"), alternative)).withColumn(
         "significant", F.col("p_value") <= F.lit(alpha)
     )
 

@@ -32,7 +32,8 @@ from spark_insights.operators.metrics import share_of_total
 from spark_insights.operators.percentiles import (
     discrete_percentile_agg,
     exact_percentiles,
-    exact_percentiles_cached,
+    percentile_bounds,
+    percentile_trim,
 )
 from spark_insights.operators.profiling import describe_values
 from spark_insights.sources.tables import read_table
@@ -96,20 +97,14 @@ def _int_or_none(v: float | None) -> int | None:
 
 def trim_bounds(flats: DataFrame) -> TrimBounds:
     """Exact discrete percentile bounds over all flats, NULLs ignored."""
-    requests = [
-        ("total_area", UPPER_SHARE),
-        ("rooms", UPPER_SHARE),
-        ("balcony", UPPER_SHARE),
-        ("ceiling_height", UPPER_SHARE),
-        ("ceiling_height", LOWER_SHARE),
-    ]
-    s = exact_percentiles_cached(flats, requests, "discrete")
+    upper = {c: UPPER_SHARE for c in ("total_area", "rooms", "balcony", "ceiling_height")}
+    b = percentile_bounds(flats, upper=upper, lower={"ceiling_height": LOWER_SHARE})
     return TrimBounds(
-        area_p99=s["total_area"].percentiles[UPPER_SHARE],
-        rooms_p99=_int_or_none(s["rooms"].percentiles[UPPER_SHARE]),
-        balcony_p99=s["balcony"].percentiles[UPPER_SHARE],
-        ceiling_p99=s["ceiling_height"].percentiles[UPPER_SHARE],
-        ceiling_p01=s["ceiling_height"].percentiles[LOWER_SHARE],
+        area_p99=b["total_area"][1],
+        rooms_p99=_int_or_none(b["rooms"][1]),
+        balcony_p99=b["balcony"][1],
+        ceiling_p99=b["ceiling_height"][1],
+        ceiling_p01=b["ceiling_height"][0],
     )
 
 
@@ -139,10 +134,6 @@ def flat_trim_bounds_approx(flats: DataFrame, accuracy: int = 2_500) -> DataFram
     )
 
 
-def _lit(v, dtype: str) -> Column:
-    return F.lit(v).cast(dtype)
-
-
 def clean_flats(flats: DataFrame, bounds: TrimBounds | None = None) -> DataFrame:
     """Flats strictly inside the trim bounds.
 
@@ -151,19 +142,13 @@ def clean_flats(flats: DataFrame, bounds: TrimBounds | None = None) -> DataFrame
     bounds or NULL. Rows equal to a bound go. Columns are unchanged.
     """
     b = bounds or trim_bounds(flats)
-    area, rooms, balcony, ceiling = (F.col(c) for c in ("total_area", "rooms", "balcony", "ceiling_height"))
-    keep = (
-        (area < _lit(b.area_p99, "double"))
-        & ((rooms < _lit(b.rooms_p99, "int")) | rooms.isNull())
-        & ((balcony < _lit(b.balcony_p99, "double")) | balcony.isNull())
-        & (
-            ((ceiling < _lit(b.ceiling_p99, "double")) & (ceiling > _lit(b.ceiling_p01, "double")))
-            | ceiling.isNull()
-        )
-    )
-    # A NULL outcome (from a missing bound) drops the row, as in SQL; the
-    # predicate is left bare so Parquet can use it to skip row groups.
-    return flats.where(keep)
+    limits = {
+        "total_area": (None, b.area_p99),
+        "rooms": (None, b.rooms_p99),
+        "balcony": (None, b.balcony_p99),
+        "ceiling_height": (b.ceiling_p01, b.ceiling_p99),
+    }
+    return percentile_trim(flats, limits, keep_null=("rooms", "balcony", "ceiling_height"))
 
 
 def region_of(city_id: str | Column = "city_id", metro_id: str = METRO_CITY_ID) -> Column:

@@ -146,12 +146,17 @@ def period_comparison(
     )
 
 
-def product_ranking(sales: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products with the highest revenue (ties to the smaller name), ranked 1 to ``k``."""
+def product_ranking(sales: DataFrame, k: int = 10, metric: str = "revenue") -> DataFrame:
+    """The ``k`` products with the highest ``metric`` (``"revenue"`` or ``"units"``), ranked 1 to ``k``.
+
+    Ties go to the smaller product name.
+    """
+    if metric not in ("revenue", "units"):
+        raise ValueError("metric must be 'revenue' or 'units'")
     agg = sales.groupBy("product_name").agg(
         F.sum("total_sale_amount").cast("double").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
-    top = ranked_top_k(agg, k, [F.desc("revenue"), F.asc("product_name")])
+    top = ranked_top_k(agg, k, [F.desc(metric), F.asc("product_name")])
     return top.select("rank", "product_name", "revenue", "units")
 
 

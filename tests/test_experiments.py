@@ -121,3 +121,18 @@ def test_experiment_report_is_one_row(spark):
     assert len(rep) == 1
     assert rep[0]["test_days"] == 3
     assert rep[0]["decision"] in ("B wins", "no difference")
+
+
+def test_given_baseline_and_alternatives(spark):
+    rows = [(f"u{i}", f"s{i}", None, 5 if i % 3 == 0 else 1, None) for i in range(30)]
+    sized = experiments.required_sample_size(_sessions(spark, rows), baseline=0.3).first()
+    assert sized["baseline"] == 0.3 and sized["sample_size_int"] == 41040
+    rows = []
+    for arm, n, wins in (("A", 1000, 300), ("B", 1000, 350)):
+        rows += [(f"{arm}{i}", f"{arm}s{i}", None, 5 if i < wins else 1, arm) for i in range(n)]
+    df = _sessions(spark, rows)
+    smaller = experiments.proportion_z_test(df).first()["p_value"]
+    larger = experiments.proportion_z_test(df, alternative="larger").first()["p_value"]
+    two = experiments.proportion_z_test(df, alternative="two-sided").first()["p_value"]
+    assert smaller + larger == pytest.approx(1.0)
+    assert two == pytest.approx(2 * smaller)

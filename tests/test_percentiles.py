@@ -114,3 +114,18 @@ def test_geometric_values(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     s = exact_percentiles(df, [("x", 0.5), ("x", 0.9)], "discrete")["x"]
     assert (s.percentiles[0.5], s.percentiles[0.9]) == (brute_discrete(values, 0.5), brute_discrete(values, 0.9))
+
+
+def test_percentile_trim_is_strict_and_keeps_chosen_nulls(spark):
+    from spark_insights.operators.percentiles import percentile_bounds, percentile_trim
+
+    rows = [(float(v), float(v) if v % 10 else None) for v in range(1, 101)] + [(None, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    bounds = percentile_bounds(df, upper={"a": 0.99, "b": 0.99}, lower={"a": 0.01})
+    assert bounds["a"] == (1.0, 99.0)
+    kept = percentile_trim(df, bounds, keep_null=["b"]).collect()
+    got_a = sorted(r["a"] for r in kept)
+    assert got_a == [float(v) for v in range(2, 99)]  # 1 and 99 tie with the bounds; NULL a is dropped
+    assert any(r["b"] is None for r in kept)
+    again = percentile_trim(spark.createDataFrame(kept, df.schema), bounds, keep_null=["b"]).count()
+    assert again == len(kept)
