@@ -72,3 +72,20 @@ def test_daily_mart_replaces_only_delivered_days(spark):
     assert got == [(d1, "Cash", 1, 11.0), (d2, "Cash", 1, 7.0), (d3, "Cash", 1, 9.0)]
     again = daily_payment_mart(redelivered, mart).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, out))
+
+
+def test_one_file_per_batch_gives_the_same_mart(spark):
+    from spark_insights.streaming.payment_mart import refresh_on_arrival
+
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    days = [dt.date(2026, 2, d) for d in (1, 2, 3)]
+    waves = [_trips(spark, [("Cash", 10.0 + i, 1.0, 12.0, day), (None, 2.0, None, 3.0, day)]) for i, day in enumerate(days)]
+    for wave in waves:
+        wave.coalesce(1).write.mode("append").parquet(landing)
+    query = refresh_on_arrival(spark, landing, checkpoint, "mart_batches_test", max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.lastProgress is not None
+    spark.catalog.refreshTable("mart_batches_test")
+    everything = waves[0].unionByName(waves[1]).unionByName(waves[2])
+    assert_same_rows(_summary_rows(spark.table("mart_batches_test")), _summary_rows(payment_summary(everything)))
