@@ -88,6 +88,7 @@ class _Target:
     below: int | None  # values strictly below ``lo``; None until counted
     inside: int | None = None  # values within [lo, hi], when known
     use_sketch: bool = False  # bracket the rank with percentile_approx next
+    sketch_missed: bool = False  # a sketch bracket once missed the rank
     value: float | None = None
     done: bool = False
 
@@ -188,9 +189,11 @@ def _select_ranks(
                         break
                     cum += n
             if found is None:
-                # A sketch bracket missed the rank: search the full range.
+                # A sketch bracket missed the rank: search the full range by
+                # buckets alone from now on.
                 s = summaries[t.column]
                 t.lo, t.hi, t.below, t.inside = s.minimum, s.maximum, 0, s.count
+                t.sketch_missed = True
                 continue
             n, mn, mx = found
             if mn == mx:
@@ -200,7 +203,7 @@ def _select_ranks(
                 # left are resolved by their exact counts.
                 t.value, t.done = _resolve_by_value_counts(df, t.column, mn, mx, t.rank - cum), True
             else:
-                t.use_sketch = n > _SMALL_BRACKET and n > _POOR_SPLIT * total_inside
+                t.use_sketch = not t.sketch_missed and n > _SMALL_BRACKET and n > _POOR_SPLIT * total_inside
                 t.lo, t.hi, t.below, t.inside = mn, mx, cum, n
     raise RuntimeError("percentile selection did not converge")
 
