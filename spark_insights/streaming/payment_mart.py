@@ -16,9 +16,10 @@ which suits a scheduler-driven run; ``False`` keeps the query running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spark_insights.plans.trips import payment_summary
+from spark_insights.plans.trips import daily_payment_mart, payment_summary
 from spark_insights.sources.io import replace_table
 from spark_insights.sources.tables import TAXI_TRIPS_SCHEMA
 
@@ -71,3 +72,58 @@ def refresh_until_caught_up(
     # session's cached file listing of it before reading.
     spark.catalog.refreshTable(mart_table)
     return spark.table(mart_table)
+
+
+def refresh_days_on_arrival(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint_dir: str,
+    mart_path: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the per-delivery-day mart current as trip files land.
+
+    Each micro-batch only names the delivery days it touches; those days are
+    recomputed from every file landed for them and their mart partitions are
+    replaced (see :func:`~spark_insights.plans.trips.daily_payment_mart`).
+    The stream keeps no aggregation state, a replayed batch rewrites the same
+    days, and days not touched keep their rows. Reading the landing folder
+    filtered by day prunes partitions when files land under
+    ``batch_date=...`` folders.
+    """
+    reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    arrivals = reader.parquet(landing_dir).select("batch_date")
+
+    def _replace_days(batch: DataFrame, batch_id: int) -> None:
+        # The days of one micro-batch are a short list.
+        days = [r["batch_date"] for r in batch.distinct().collect()]
+        if not days:
+            return
+        landed = batch.sparkSession.read.schema(TAXI_TRIPS_SCHEMA).parquet(landing_dir)
+        daily_payment_mart(landed.where(F.col("batch_date").isin(days)), mart_path)
+
+    writer = (
+        arrivals.writeStream.outputMode("append")
+        .foreachBatch(_replace_days)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def refresh_days_until_caught_up(
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, mart_path: str
+) -> DataFrame:
+    """Process every trip file landed so far into the per-day mart, then return the mart."""
+    query = refresh_days_on_arrival(spark, landing_dir, checkpoint_dir, mart_path, available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    mart = spark.read.schema(
+        "payment_type string, trip_count bigint, avg_fare double, avg_tips double, "
+        "sum_trip_total double, batch_date date"
+    ).parquet(mart_path)
+    return mart.select("batch_date", "payment_type", "trip_count", "avg_fare", "avg_tips", "sum_trip_total")

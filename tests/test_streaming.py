@@ -89,3 +89,21 @@ def test_one_file_per_batch_gives_the_same_mart(spark):
     spark.catalog.refreshTable("mart_batches_test")
     everything = waves[0].unionByName(waves[1]).unionByName(waves[2])
     assert_same_rows(_summary_rows(spark.table("mart_batches_test")), _summary_rows(payment_summary(everything)))
+
+
+def test_days_on_arrival_matches_the_daily_mart(spark):
+    from spark_insights.plans.trips import daily_payment_summary
+    from spark_insights.streaming.payment_mart import refresh_days_until_caught_up
+
+    root = tempfile.mkdtemp(prefix="stream-days-test-")
+    landing, checkpoint, mart = (os.path.join(root, n) for n in ("landing", "checkpoint", "mart"))
+    d1, d2 = dt.date(2026, 2, 1), dt.date(2026, 2, 2)
+    first = _trips(spark, [("Cash", 10.0, 1.0, 11.0, d1), ("Card", 5.0, None, 6.0, d1)])
+    second = _trips(spark, [("Cash", 7.0, 0.0, 7.0, d1), ("Cash", 9.0, 0.5, 9.5, d2)])
+    first.coalesce(1).write.mode("append").parquet(landing)
+    got = refresh_days_until_caught_up(spark, landing, checkpoint, mart).collect()
+    assert_same_rows([tuple(r) for r in got], _summary_rows(daily_payment_summary(first)))
+    # A second file for day 1 and a new day: day 1 is recomputed from both of its files.
+    second.coalesce(1).write.mode("append").parquet(landing)
+    got = refresh_days_until_caught_up(spark, landing, checkpoint, mart).collect()
+    assert_same_rows([tuple(r) for r in got], _summary_rows(daily_payment_summary(first.unionByName(second))))
