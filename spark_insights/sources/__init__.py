@@ -9,6 +9,7 @@ from spark_insights.sources.io import (
     scan_csv,
     scan_jdbc,
     scan_parquet,
+    scan_table,
     shared_dir,
     sink_csv,
     sink_jdbc,
@@ -28,6 +29,7 @@ __all__ = [
     "scan_csv",
     "scan_jdbc",
     "scan_parquet",
+    "scan_table",
     "shared_dir",
     "sink_csv",
     "sink_jdbc",

@@ -64,6 +64,18 @@ def scan_jdbc(
     return spark.read.jdbc(url, table, properties=props)
 
 
+def scan_table(spark: SparkSession, table: str, jdbc: dict | None = None) -> DataFrame:
+    """Read a table from the session catalog, or from a database when ``jdbc`` is given.
+
+    ``jdbc`` holds ``url`` and optionally ``properties``, ``partition_column``,
+    ``lower_bound``, ``upper_bound`` and ``num_partitions`` (see :func:`scan_jdbc`).
+    """
+    if jdbc is None:
+        return spark.table(table)
+    options = dict(jdbc)
+    return scan_jdbc(spark, options.pop("url"), table, **options)
+
+
 def sink_jdbc(
     df: DataFrame,
     url: str,

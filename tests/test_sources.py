@@ -64,3 +64,10 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-test-"), "result")
     assert cli.main(["wholesale_metrics", os.path.join(data_root(), "sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_scan_table_reads_the_catalog(spark):
+    from spark_insights.sources.io import scan_table
+
+    replace_table(spark.createDataFrame([(1,), (2,)], "x int"), "scan_table_test")
+    assert scan_table(spark, "scan_table_test").count() == 2
