@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 #: Exact sums count whole units of 10**-12 (each double taken to 12 decimal places).
 EXACT_SUM_SCALE = 12
