@@ -9,6 +9,8 @@ from spark_insights.functions.columns import (
     exact_sum,
     exact_units,
     is_weekend,
+    money_avg,
+    money_sum,
     nan_to_null,
     present,
     range_bucket,
@@ -33,6 +35,8 @@ __all__ = [
     "exact_sum",
     "exact_units",
     "is_weekend",
+    "money_avg",
+    "money_sum",
     "nan_to_null",
     "present",
     "range_bucket",

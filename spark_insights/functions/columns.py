@@ -77,6 +77,21 @@ def units_to_double(c: str | Column, scale: int = EXACT_SUM_SCALE) -> Column:
     return _col(c).cast("double") / F.lit(float(10**scale))
 
 
+#: Money is summed exactly in millionths (amounts up to 9.2 trillion per row).
+MONEY_SCALE = 6
+
+
+def money_sum(c: str | Column) -> Column:
+    """Exact, order-independent sum of an amount column, as a double; NULL without values."""
+    return units_to_double(exact_sum(c, MONEY_SCALE), MONEY_SCALE)
+
+
+def money_avg(c: str | Column) -> Column:
+    """Mean of the non-NULL amounts from an exact sum; NULL without values."""
+    col = _col(c)
+    return F.try_divide(money_sum(col), F.count(col).cast("double"))
+
+
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """``numerator / denominator`` as double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

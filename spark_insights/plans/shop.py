@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spark_insights.functions.columns import clamp_negative, nan_to_null, safe_ratio
+from spark_insights.functions.columns import clamp_negative, money_avg, money_sum, nan_to_null, safe_ratio
 from spark_insights.operators import profiling
 from spark_insights.operators.metrics import period_growth, share_of_total
 from spark_insights.sources.io import dataset_tag, output_dir, replace_table, table_location
@@ -251,11 +251,11 @@ def order_kpis(window: DataFrame) -> DataFrame:
     agg = window.agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("buyer_id").alias("buyers"),
-        F.sum(F.when(status == "paid", amount)).alias("paid_revenue"),
-        F.avg(F.when(status == "paid", amount)).alias("avg_paid_order"),
+        money_sum(F.when(status == "paid", amount)).alias("paid_revenue"),
+        money_avg(F.when(status == "paid", amount)).alias("avg_paid_order"),
         F.count_if(status == "canceled").alias("canceled"),
         F.count_if(status == "paid").alias("paid"),
-        F.sum(amount).alias("total_revenue"),
+        money_sum(amount).alias("total_revenue"),
     )
     return agg.select(
         F.col("orders").cast("bigint").alias("orders"),
@@ -275,7 +275,7 @@ def monthly_order_trend(window: DataFrame) -> DataFrame:
     """
     month = F.trunc("order_date", "month").alias("month")
     agg = window.groupBy(month).agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"), F.sum("total_amount").cast("double").alias("revenue")
+        F.count(F.lit(1)).cast("bigint").alias("orders"), money_sum("total_amount").alias("revenue")
     )
     return period_growth(agg, "month", "orders", "order_growth", grain="month")
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_insights.functions.columns import money_avg, money_sum
 from spark_insights.operators.metrics import share_of_total
 from spark_insights.sources.io import dataset_tag, output_dir, replace_table, table_location
 from spark_insights.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_path
@@ -50,28 +51,28 @@ GROUP BY batch_date, payment_type
 """
 
 
+def _summary_aggs() -> list:
+    # Amounts are summed exactly, so the mart does not change with partitioning.
+    return [
+        F.count(F.lit(1)).alias("trip_count"),
+        money_avg("fare").alias("avg_fare"),
+        money_avg("tips").alias("avg_tips"),
+        money_sum("trip_total").alias("sum_trip_total"),
+    ]
+
+
 def payment_summary(trips: DataFrame) -> DataFrame:
     """Per payment type: trip count, mean fare, mean tips and total of trip totals.
 
     Every row counts, repeated rows included; means and the sum skip NULL
     amounts and are NULL for a group without any.
     """
-    return trips.groupBy("payment_type").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.avg("fare").cast("double").alias("avg_fare"),
-        F.avg("tips").cast("double").alias("avg_tips"),
-        F.sum("trip_total").cast("double").alias("sum_trip_total"),
-    )
+    return trips.groupBy("payment_type").agg(*_summary_aggs())
 
 
 def daily_payment_summary(trips: DataFrame) -> DataFrame:
     """The payment summary per delivery day (``batch_date``), not per trip day."""
-    return trips.groupBy("batch_date", "payment_type").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.avg("fare").cast("double").alias("avg_fare"),
-        F.avg("tips").cast("double").alias("avg_tips"),
-        F.sum("trip_total").cast("double").alias("sum_trip_total"),
-    )
+    return trips.groupBy("batch_date", "payment_type").agg(*_summary_aggs())
 
 
 def refresh_payment_mart(

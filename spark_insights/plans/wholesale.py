@@ -6,7 +6,9 @@ revenue), units (sum of quantity), the average ticket (plain mean of the unit
 price over lines, not weighted by quantity) and region coverage (distinct
 non-NULL regions).
 
-Period comparisons read both periods in one scan with conditional
+Amounts are summed exactly (in millionths), so totals and means do not
+depend on how partitions are combined. Period comparisons read both periods
+in one scan with conditional
 aggregates: a member seen in only one period keeps its row, with sums of 0
 and a NULL mean for the period without rows; a percent change from 0 is NULL.
 """
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_insights.functions.columns import money_avg, money_sum
 from spark_insights.operators.metrics import ranked_top_k
 from spark_insights.sources.tables import read_table
 
@@ -30,9 +33,9 @@ PREVIOUS_YEAR = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 def sales_metrics_aggs() -> list[Column]:
     """The headline metrics as aggregate expressions."""
     return [
-        F.sum("total_sale_amount").cast("double").alias("revenue"),
+        money_sum("total_sale_amount").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.avg("sale_price").cast("double").alias("avg_ticket"),
+        money_avg("sale_price").alias("avg_ticket"),
         F.count_distinct("region_name").cast("bigint").alias("regions"),
     ]
 
@@ -122,12 +125,12 @@ def period_comparison(
         sales.where(cur | prev)
         .groupBy(*by)
         .agg(
-            F.coalesce(F.sum(F.when(cur, amount)), F.lit(0.0)).alias("revenue_cur"),
-            F.coalesce(F.sum(F.when(prev, amount)), F.lit(0.0)).alias("revenue_prev"),
+            F.coalesce(money_sum(F.when(cur, amount)), F.lit(0.0)).alias("revenue_cur"),
+            F.coalesce(money_sum(F.when(prev, amount)), F.lit(0.0)).alias("revenue_prev"),
             F.coalesce(F.sum(F.when(cur, qty)), F.lit(0)).cast("bigint").alias("units_cur"),
             F.coalesce(F.sum(F.when(prev, qty)), F.lit(0)).cast("bigint").alias("units_prev"),
-            F.avg(F.when(cur, price)).alias("ticket_cur"),
-            F.avg(F.when(prev, price)).alias("ticket_prev"),
+            money_avg(F.when(cur, price)).alias("ticket_cur"),
+            money_avg(F.when(prev, price)).alias("ticket_prev"),
         )
     )
     rc, rp, uc, up = (F.col(c) for c in ("revenue_cur", "revenue_prev", "units_cur", "units_prev"))
@@ -154,7 +157,7 @@ def product_ranking(sales: DataFrame, k: int = 10, metric: str = "revenue") -> D
     if metric not in ("revenue", "units"):
         raise ValueError("metric must be 'revenue' or 'units'")
     agg = sales.groupBy("product_name").agg(
-        F.sum("total_sale_amount").cast("double").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
+        money_sum("total_sale_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
     top = ranked_top_k(agg, k, [F.desc(metric), F.asc("product_name")])
     return top.select("rank", "product_name", "revenue", "units")
