@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from spark_insights.operators.profiling import histogram
-from spark_insights.plans import content, experiments, listings, shop
+from spark_insights.plans import content, experiments, listings, shop, trips, wholesale
 from spark_insights.sources.tables import APP_SESSIONS_SCHEMA, SHOP_ORDERS_SCHEMA
 from tests.conftest import data_root, normalize_rows
 
@@ -60,6 +60,9 @@ def test_swapping_arms_negates_z(spark):
         content.weekend_vs_weekday_job,
         listings.liquidity_segments_job,
         listings.flat_trim_bounds_job,
+        trips.payment_summary_job,
+        shop.order_kpis_job,
+        wholesale.period_comparison_job,
     ],
     ids=lambda j: j.__name__,
 )
