@@ -6,6 +6,7 @@ from spark_insights.functions.columns import (
     clamp_negative,
     contains_ci,
     equals_ci,
+    exact_mean,
     exact_sum,
     exact_units,
     is_weekend,
@@ -32,6 +33,7 @@ __all__ = [
     "clamp_negative",
     "contains_ci",
     "equals_ci",
+    "exact_mean",
     "exact_sum",
     "exact_units",
     "is_weekend",

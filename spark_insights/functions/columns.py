@@ -86,10 +86,18 @@ def money_sum(c: str | Column) -> Column:
     return units_to_double(exact_sum(c, MONEY_SCALE), MONEY_SCALE)
 
 
+def exact_mean(c: str | Column, scale: int = MONEY_SCALE) -> Column:
+    """Mean of the non-NULL values from an exact sum in units of ``10**-scale``; NULL without values.
+
+    Independent of partitioning, so a mean rounded afterwards cannot flip at a tie.
+    """
+    col = _col(c)
+    return F.try_divide(units_to_double(exact_sum(col, scale), scale), F.count(col).cast("double"))
+
+
 def money_avg(c: str | Column) -> Column:
     """Mean of the non-NULL amounts from an exact sum; NULL without values."""
-    col = _col(c)
-    return F.try_divide(money_sum(col), F.count(col).cast("double"))
+    return exact_mean(c, MONEY_SCALE)
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
