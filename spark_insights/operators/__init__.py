@@ -4,8 +4,8 @@
   distributed passes, and grouped discrete percentiles for small domains
 * ``profiling``   -- describe, correlation matrix, histogram, kernel density,
   box-plot numbers, table profile, duplicate and missing-value reports
-* ``metrics``     -- shares of a total, period-over-period growth and ranked
-  top-k over aggregated rows
+* ``metrics``     -- shares of a total, period-over-period growth, ranked
+  top-k over aggregated rows, and one-row results combined without joins
 * ``joins``       -- size-checked broadcasts, hot-key detection, the
   skew-split join and NULL-safe joins
 * ``values``      -- costly per-row tests resolved once against a column's
@@ -13,7 +13,7 @@
 """
 
 from spark_insights.operators.joins import bounded_broadcast, fits_broadcast, hot_keys, join_null_safe, skew_split_join
-from spark_insights.operators.metrics import period_growth, ranked_top_k, share_of_total
+from spark_insights.operators.metrics import combine_single_rows, period_growth, ranked_top_k, share_of_total
 from spark_insights.operators.percentiles import (
     discrete_percentile_agg,
     exact_percentiles,
@@ -25,6 +25,7 @@ from spark_insights.operators.values import distinct_values, passing_values, res
 
 __all__ = [
     "bounded_broadcast",
+    "combine_single_rows",
     "discrete_percentile_agg",
     "distinct_values",
     "exact_percentiles",

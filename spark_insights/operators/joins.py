@@ -44,17 +44,12 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
     """Key values holding at least ``min_share`` of the rows of ``df``.
 
     At most ``1 / min_share`` values can qualify, so the result has a proven
-    size bound and can be broadcast. One aggregate with map-side partial
-    counting; the total comes from the same counts.
+    size bound and can be broadcast. One count of the rows, then one
+    aggregate with map-side partial counting.
     """
+    threshold = float(min_share) * df.count()
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    total = counts.agg(F.sum("__rows").alias("__total"))
-    # The total is one row.
-    return (
-        counts.crossJoin(total)
-        .where(F.col("__rows") >= F.lit(float(min_share)) * F.col("__total"))
-        .select(*keys)
-    )
+    return counts.where(F.col("__rows") >= F.lit(threshold)).select(*keys)
 
 
 def skew_split_join(

@@ -49,3 +49,24 @@ def ranked_top_k(agg: DataFrame, k: int, order: Sequence[Column], rank_alias: st
     """
     top = agg.orderBy(*order).limit(k)
     return top.withColumn(rank_alias, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def combine_single_rows(*frames: DataFrame) -> DataFrame:
+    """Put one-row frames side by side in one row, without joining them.
+
+    Each frame is unpivoted to ``(metric, value)`` rows, the few rows are
+    unioned, and one aggregate pivots them back. Column names must be unique
+    across frames; values travel as doubles and are cast back to their types
+    (exact for counts below 2**53, booleans and doubles).
+    """
+    long = None
+    types = {}
+    for f in frames:
+        types.update({field.name: field.dataType for field in f.schema.fields})
+        part = f.select(*[F.col(c).cast("double").alias(c) for c in f.columns]).unpivot(
+            [], f.columns, "metric", "value"
+        )
+        long = part if long is None else long.unionByName(part)
+    return long.agg(
+        *[F.max(F.when(F.col("metric") == name, F.col("value"))).cast(t).alias(name) for name, t in types.items()]
+    )

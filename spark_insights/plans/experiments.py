@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from spark_insights.functions.columns import round_half_even, safe_ratio, threshold_flag
 from spark_insights.functions.stats import normal_cdf, normal_quantile, student_t_two_sided_p
-from spark_insights.operators.metrics import share_of_total
+from spark_insights.operators.metrics import combine_single_rows, share_of_total
 from spark_insights.sources.tables import read_table
 
 #: First day of the experiment.
@@ -238,13 +238,23 @@ def experiment_duration(
 ) -> DataFrame:
     """Days the test must run: both arms' sessions over the mean daily users of the history.
 
-    Mean daily users are rounded half to even to a whole number.
+    Mean daily users are rounded half to even to a whole number. One nested
+    aggregation gives both inputs: per day the distinct users, sessions and
+    successes; over the days the mean users and the success share (total
+    successes over total sessions, the same baseline as
+    :func:`required_sample_size`).
     """
-    daily = history(sessions).groupBy("session_date").agg(F.count_distinct("user_id").alias("users"))
-    avg_users = daily.agg(round_half_even(F.avg("users")).cast("bigint").alias("avg_daily_users"))
-    size = required_sample_size(sessions, relative_lift=relative_lift, alpha=alpha, power=power)
-    # Both sides are single-row aggregates.
-    return avg_users.crossJoin(size.select("sample_size")).select(
+    daily = history(sessions).groupBy("session_date").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(success()).alias("successes"),
+    )
+    totals = daily.agg(
+        round_half_even(F.avg("users")).cast("bigint").alias("avg_daily_users"),
+        safe_ratio(F.sum("successes"), F.sum("sessions")).alias("baseline"),
+    )
+    n = closed_form_size(effect_size(F.col("baseline"), relative_lift), alpha, power)
+    return totals.select("avg_daily_users", n.alias("sample_size")).select(
         "avg_daily_users",
         "sample_size",
         F.ceil(F.try_divide(F.lit(2.0) * F.col("sample_size"), F.col("avg_daily_users"))).cast("int").alias("test_days"),
@@ -453,9 +463,10 @@ def experiment_report(
 ) -> DataFrame:
     """One-row verdict: split, overlap, duration, lift, both tests and the decision.
 
-    Every part is a one-row aggregate, combined by cross joins of single
-    rows. Test days, lift, z-test and precheck are projections of the same
-    one-row arm counts. The decision follows the z-test: ``'B wins'`` when
+    Every part is a one-row aggregate; the parts are combined without joins
+    (:func:`~spark_insights.operators.metrics.combine_single_rows`). Test
+    days, lift, z-test and precheck are projections of the same one-row arm
+    counts. The decision follows the z-test: ``'B wins'`` when
     its p-value is at most ``alpha``, ``'no difference'`` above, NULL without
     a p-value.
     """
@@ -469,7 +480,7 @@ def experiment_report(
         normal_cdf(_z_stat()).alias("z_p_value"),
         _precheck_ok(10).alias("precheck_ok"),
     )
-    report = split.crossJoin(overlap).crossJoin(tests).crossJoin(t).select(
+    report = combine_single_rows(split, overlap, tests, t).select(
         "users_a", "users_b", "gap_pct", "overlap_users", "test_days", "lift_pp", "t_p_value", "z_p_value", "precheck_ok"
     )
     decision = (
