@@ -68,3 +68,11 @@ def test_slice_filters_reach_the_scan(spark):
     plan = plan_text(wholesale.wholesale_slice_metrics_job(spark, data_dir))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")][0]
     assert "sale_date" in pushed and "client_type" in pushed and "sales_channel" in pushed
+
+
+@pytest.mark.parametrize("module,name,job", list(all_jobs()), ids=lambda x: x if isinstance(x, str) else "")
+def test_no_pair_joins_or_sorting_aggregates(spark, module, name, job):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    plan = plan_text(job(spark, data_dir))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "SortAggregate"):
+        assert node not in plan, f"{name}: {node}"
