@@ -357,16 +357,26 @@ def exact_percentiles_cached(
     df: DataFrame,
     requests: Sequence[tuple[str, float]],
     method: str = "discrete",
+    materialize: str = "persist",
     **kwargs,
 ) -> dict[str, ColumnSummary]:
-    """:func:`exact_percentiles` over a persisted projection of the needed columns.
-
-    The selection reads its input several times; persisting only the wanted
-    columns (memory, spilling to disk) keeps upstream joins from being redone.
-    Lost cached blocks are rebuilt from lineage.
+    """:func:`exact_percentiles` over a materialised projection of the needed columns.
+
+    The selection reads its input several times. ``materialize="persist"``
+    keeps only the wanted columns in executor memory, spilling to disk, so
+    upstream joins are not redone; lost blocks are rebuilt from lineage.
+    ``"checkpoint"`` writes them once to the session's checkpoint folder
+    (``spark.checkpoint.dir``, shared by the cluster), which cuts the lineage:
+    an expensive upstream plan is never recomputed, even when executors are
+    lost between passes.
     """
     columns = sorted({c for c, _ in requests})
-    narrow = df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = df.select(*columns)
+    if materialize == "checkpoint":
+        return exact_percentiles(narrow.checkpoint(eager=True), requests, method, **kwargs)
+    if materialize != "persist":
+        raise ValueError("materialize must be 'persist' or 'checkpoint'")
+    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return exact_percentiles(narrow, requests, method, **kwargs)
     finally:

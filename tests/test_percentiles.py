@@ -129,3 +129,14 @@ def test_percentile_trim_is_strict_and_keeps_chosen_nulls(spark):
     assert any(r["b"] is None for r in kept)
     again = percentile_trim(spark.createDataFrame(kept, df.schema), bounds, keep_null=["b"]).count()
     assert again == len(kept)
+
+
+def test_checkpointed_selection_matches(spark):
+    from spark_insights.operators.percentiles import exact_percentiles_cached
+
+    rng = random.Random(9)
+    values = [rng.gauss(0, 1) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    persisted = exact_percentiles_cached(df, [("x", 0.9)], "discrete")["x"].percentiles[0.9]
+    checkpointed = exact_percentiles_cached(df, [("x", 0.9)], "discrete", materialize="checkpoint")["x"]
+    assert checkpointed.percentiles[0.9] == persisted == brute_discrete(values, 0.9)
