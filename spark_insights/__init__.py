@@ -12,9 +12,11 @@ Subpackages:
 * ``functions`` -- Column helpers: rounding, safe ratios, text and array tests,
                    normal and Student-t distribution functions
 * ``operators`` -- reusable relational operators: exact distributed
-                   percentiles, profiling, trimming, shares and growth, top-k
+                   percentiles and trimming, profiling, shares and growth,
+                   top-k, checked and skew-split joins, value-set tests
 * ``plans``     -- the analyses, one module per business area
-* ``streaming`` -- incremental refresh of the payment mart as files land
+* ``streaming`` -- incremental refresh of the payment marts as files land
+* ``cli``       -- run any analysis from the command line or ``spark-submit``
 """
 
 __version__ = "0.1.0"
