@@ -339,6 +339,26 @@ def top_localities(
     return out.orderBy(F.desc("listings"), F.asc("city")).limit(k)
 
 
+def listing_report(
+    ads: DataFrame,
+    flats: DataFrame,
+    types: DataFrame,
+    cities: DataFrame,
+    period: Period | None = None,
+) -> dict[str, DataFrame]:
+    """Liquidity, seasonality and top localities over one shared set of trim bounds.
+
+    The exact bounds are computed once (a few passes over ``flats``) and
+    enter each analysis as literals, instead of once per analysis.
+    """
+    bounds = trim_bounds(flats)
+    return {
+        "liquidity_segments": liquidity_segments(ads, flats, types, bounds, period=period),
+        "listing_seasonality": listing_seasonality(ads, flats, types, bounds, period=period),
+        "top_localities": top_localities(ads, flats, cities, bounds, period=period),
+    }
+
+
 def listing_date_range(ads: DataFrame) -> DataFrame:
     """First and last publication date over all listings."""
     return ads.agg(

@@ -191,3 +191,17 @@ def test_listing_period_restricts_publications(spark):
         ads, flats, types, loose, period=(dt.date(2026, 1, 1), dt.date(2026, 12, 31))
     ).first()
     assert (everything["published"], only_2026["published"]) == (2, 1)
+
+
+def test_listing_report_shares_bounds_and_matches_the_jobs(spark):
+    data_dir = os.path.join(os.environ.get("TEST_DATA_DIR", ""), "sf0.01")
+    if not os.path.isdir(data_dir):
+        pytest.skip("TEST_DATA_DIR is not set")
+
+    def read(name):
+        return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+    report = listings.listing_report(read("advertisement"), read("flats"), read("settlement_type"), read("city"))
+    for name, frame in report.items():
+        job = getattr(listings, f"{name}_job")
+        assert normalize_rows(frame.collect()) == normalize_rows(job(spark, data_dir).collect()), name
