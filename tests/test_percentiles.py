@@ -140,3 +140,28 @@ def test_checkpointed_selection_matches(spark):
     persisted = exact_percentiles_cached(df, [("x", 0.9)], "discrete")["x"].percentiles[0.9]
     checkpointed = exact_percentiles_cached(df, [("x", 0.9)], "discrete", materialize="checkpoint")["x"]
     assert checkpointed.percentiles[0.9] == persisted == brute_discrete(values, 0.9)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.floats(-1e9, 1e9, allow_nan=False) | st.none(),
+            st.integers(-3, 3) | st.none(),
+        ),
+        min_size=1,
+        max_size=70,
+    ),
+    q=st.sampled_from([0.0, 0.25, 0.5, 0.75, 0.9, 1.0]),
+)
+def test_linear_and_discrete_on_two_columns_match_brute_force(spark, rows, q):
+    df = spark.createDataFrame([(a, None if b is None else float(b)) for a, b in rows], "a double, b double")
+    xs = [a for a, _ in rows]
+    ys = [None if b is None else float(b) for _, b in rows]
+    lin = exact_percentiles(df, [("a", q), ("b", q)], "linear", accuracy=100, buckets=4)
+    disc = exact_percentiles(df, [("a", q), ("b", q)], "discrete", accuracy=100, buckets=4)
+    for column, values in (("a", xs), ("b", ys)):
+        want = brute_linear(values, q)
+        got = lin[column].percentiles[q]
+        assert (got is None and want is None) or got == pytest.approx(want, rel=1e-12, abs=1e-6)
+        assert disc[column].percentiles[q] == brute_discrete(values, q)
