@@ -492,7 +492,7 @@ def most_variable_segment(log: DataFrame, k: int = 1) -> DataFrame:
     ).limit(k)
 
 
-# -- the same results in SQL, for checking with DuckDB, over tables listen_log and books ---------------------------------------
+# -- the same results in SQL, for checking with DuckDB, over tables listen_log and books -----------
 
 _MOBILE_SQL = (
     "(contains(lower(usage_platform_ru), 'листок ios') OR contains(lower(usage_platform_ru), 'листок android'))"
@@ -684,7 +684,7 @@ LIMIT 1
 """
 
 
-# -- jobs over a folder of input tables ----------------------------------------------------
+# -- jobs over a folder of input tables ------------------------------------------------------------
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def success(at: int = SUCCESS_PAGES) -> Column:
     return threshold_flag("page_counter", at)
 
 
-# -- exploration of the history -------------------------------------------------------------
+# -- exploration of the history --------------------------------------------------------------------
 
 
 def sessions_per_user(sessions: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def daily_success_rate(sessions: DataFrame, at: int = SUCCESS_PAGES) -> DataFram
     )
 
 
-# -- sizing --------------------------------------------------------------------------------
+# -- sizing ----------------------------------------------------------------------------------------
 
 
 def effect_size(p1: Column, relative_lift: float = RELATIVE_LIFT) -> Column:
@@ -261,7 +261,7 @@ def experiment_duration(
     )
 
 
-# -- split checks -------------------------------------------------------------------------------
+# -- split checks ----------------------------------------------------------------------------------
 
 
 def split_balance(sessions: DataFrame, day: dt.date = FIRST_TEST_DAY) -> DataFrame:
@@ -320,7 +320,7 @@ def region_balance(sessions: DataFrame, day: dt.date = FIRST_TEST_DAY) -> DataFr
     return covariate_balance(sessions, "region", day)
 
 
-# -- tests ---------------------------------------------------------------------------------------
+# -- tests -----------------------------------------------------------------------------------------
 
 
 def daily_sessions_by_arm(sessions: DataFrame) -> DataFrame:
@@ -360,9 +360,10 @@ def student_t_test(
     pooled = F.try_divide(
         (F.col("n_a") - 1) * F.col("var_a") + (F.col("n_b") - 1) * F.col("var_b"), df.cast("double")
     )
-    scale = F.sqrt(
-        pooled * (F.try_divide(F.lit(1.0), F.col("n_a").cast("double")) + F.try_divide(F.lit(1.0), F.col("n_b").cast("double")))
+    inverse_sizes = F.try_divide(F.lit(1.0), F.col("n_a").cast("double")) + F.try_divide(
+        F.lit(1.0), F.col("n_b").cast("double")
     )
+    scale = F.sqrt(pooled * inverse_sizes)
     t = F.try_divide(F.col("mean_a") - F.col("mean_b"), scale)
     out = stats.select(
         *by,
@@ -491,7 +492,7 @@ def experiment_report(
     return report.withColumn("decision", decision)
 
 
-# -- the same results in SQL, for checking with DuckDB, over table app_sessions --------------------------------------------------------
+# -- the same results in SQL, for checking with DuckDB, over table app_sessions --------------------
 
 _Z_SUM = normal_quantile(1.0 - ALPHA / 2.0) + normal_quantile(POWER)
 _SUCCESS_SQL = "CASE WHEN page_counter >= 4 THEN 1.0 ELSE 0.0 END"
@@ -675,7 +676,7 @@ FROM ({SPLIT_BALANCE_SQL}) s, ({CONVERSION_LIFT_SQL}) l, ({STUDENT_T_TEST_SQL})
 """
 
 
-# -- jobs over a folder of input tables --------------------------------------------------------
+# -- jobs over a folder of input tables ------------------------------------------------------------
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,7 +269,13 @@ def listing_seasonality(
     events = base.select(
         F.explode(
             F.array(
-                F.struct(F.lit("p").alias("role"), F.col("pm").alias("month"), (F.col("pm") == F.col("rm")).alias("same"), "ppm", "area"),
+                F.struct(
+                    F.lit("p").alias("role"),
+                    F.col("pm").alias("month"),
+                    (F.col("pm") == F.col("rm")).alias("same"),
+                    "ppm",
+                    "area",
+                ),
                 F.struct(F.lit("r").alias("role"), F.col("rm").alias("month"), F.lit(False).alias("same"), "ppm", "area"),
             )
         ).alias("e")
@@ -452,7 +458,7 @@ def listing_outlier_profile(flats: DataFrame) -> DataFrame:
     return flats.sparkSession.createDataFrame(rows, _PROFILE_SCHEMA)
 
 
-# -- the same results in SQL, for checking with DuckDB, over tables flats, advertisement, city and settlement_type -------------------
+# -- the same results in SQL, for checking with DuckDB, over tables flats, advertisement, city and settlement_type ---
 
 
 def _pdisc(column: str, p: str) -> str:
@@ -601,7 +607,7 @@ LISTING_OUTLIER_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-# -- jobs over a folder of input tables ------------------------------------------------------
+# -- jobs over a folder of input tables ------------------------------------------------------------
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -138,7 +138,11 @@ def clean_shop_reviews(reviews: DataFrame) -> Cleaned:
     parsed = _strict(F.to_date(raw, REVIEW_DATE_FORMAT), raw, "review_date")
     rating = nan_to_null("rating")
     table = distinct.select(
-        "review_id", "product_id", parsed.alias("review_date"), rating.alias("rating"), rating_category(rating).alias("rating_category")
+        "review_id",
+        "product_id",
+        parsed.alias("review_date"),
+        rating.alias("rating"),
+        rating_category(rating).alias("rating_category"),
     )
     return Cleaned(table, obs)
 
@@ -195,7 +199,7 @@ def price_stock_box_stats(products: DataFrame) -> DataFrame:
     return profiling.box_stats(clean_shop_products(products).table, ["price", "stock_quantity"])
 
 
-# -- export and dashboard ----------------------------------------------------------------------
+# -- export and dashboard --------------------------------------------------------------------------
 
 
 def orders_in_period(orders: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -301,7 +305,7 @@ def order_detail(
     return orders_in_period(window, start, end).where(F.col("status").isin(list(statuses)))
 
 
-# -- the same results in SQL, for checking with DuckDB, over tables shop_orders, shop_products and shop_reviews ---------------------------
+# -- the same results in SQL, for checking with DuckDB, over tables shop_orders, shop_products and shop_reviews ---
 
 CLEAN_SHOP_ORDERS_SQL = """
 SELECT order_id, buyer_id, strptime(order_date, '%Y-%m-%d %H:%M:%S') AS order_date, status, total_amount
@@ -491,7 +495,7 @@ PRICE_STOCK_BOX_STATS_SQL = (
 )
 
 
-# -- jobs over a folder of input tables ------------------------------------------------------
+# -- jobs over a folder of input tables ------------------------------------------------------------
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

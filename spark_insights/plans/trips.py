@@ -152,7 +152,7 @@ GROUP BY 1
 """
 
 
-# -- jobs over a folder of input tables ---------------------------------------------
+# -- jobs over a folder of input tables ------------------------------------------------------------
 
 
 def payment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

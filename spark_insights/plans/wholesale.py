@@ -222,7 +222,7 @@ def product_unit_drivers(
     )
 
 
-# -- the same results in SQL, for checking with DuckDB, over table wholesale_orders ----------------------------------------------------
+# -- the same results in SQL, for checking with DuckDB, over table wholesale_orders ----------------
 
 _METRICS_SQL = """sum(total_sale_amount) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
        avg(sale_price) AS avg_ticket, count(DISTINCT region_name) AS regions"""
@@ -316,7 +316,7 @@ SELECT direction, rank, product_name, units_cur, units_prev, units_change, units
 """
 
 
-# -- jobs over a folder of input tables ---------------------------------------------------------
+# -- jobs over a folder of input tables ------------------------------------------------------------
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
