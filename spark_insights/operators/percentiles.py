@@ -198,9 +198,10 @@ def _select_ranks(
             n, mn, mx = found
             if mn == mx:
                 t.value, t.done = mn, True
-            elif (mn, mx) == (t.lo, t.hi) and n == total_inside and n <= _SMALL_BRACKET:
-                # Bucket widths fell below double precision: the few values
-                # left are resolved by their exact counts.
+            elif (mn, mx) == (t.lo, t.hi) and n == total_inside and (n <= _SMALL_BRACKET or t.sketch_missed):
+                # Bucket widths fell below double precision: the values left
+                # (few distinct ones, within a few units of the last place)
+                # are resolved by their exact counts.
                 t.value, t.done = _resolve_by_value_counts(df, t.column, mn, mx, t.rank - cum), True
             else:
                 t.use_sketch = not t.sketch_missed and n > _SMALL_BRACKET and n > _POOR_SPLIT * total_inside
