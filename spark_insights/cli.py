@@ -21,16 +21,28 @@ from spark_insights.plans import content, experiments, listings, shop, trips, wh
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+MODULES = (trips, content, listings, experiments, shop, wholesale)
+
+
 def available_jobs() -> dict[str, Job]:
     """Every ``*_job`` function of the analysis modules, by analysis name."""
     jobs: dict[str, Job] = {}
-    for module in (trips, content, listings, experiments, shop, wholesale):
+    for module in MODULES:
         for attr in dir(module):
             if attr.endswith("_job"):
                 jobs[attr[: -len("_job")]] = getattr(module, attr)
     return dict(sorted(jobs.items()))
 
 
+def describe_job(name: str) -> str:
+    """First line of the job's docstring, or of the analysis function it runs."""
+    for module in MODULES:
+        for candidate in (getattr(module, f"{name}_job", None), getattr(module, name, None)):
+            if candidate is not None and candidate.__doc__:
+                return candidate.__doc__.strip().splitlines()[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run one analysis over a folder of Parquet tables.")
     parser.add_argument("job", nargs="?", help="analysis name")
@@ -42,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list:
-        print("\n".join(jobs))
+        width = max(len(name) for name in jobs)
+        print("\n".join(f"{name:<{width}}  {describe_job(name)}" for name in jobs))
         return 0
     if not args.job or not args.data_dir or args.job not in jobs:
         parser.error(f"give one of: {', '.join(jobs)} and a data folder")

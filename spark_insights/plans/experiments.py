@@ -317,10 +317,12 @@ def covariate_balance(sessions: DataFrame, dimension: str, day: dt.date = FIRST_
 
 
 def device_balance(sessions: DataFrame, day: dt.date = FIRST_TEST_DAY) -> DataFrame:
+    """Per arm and device on ``day``: distinct users and their percent share within the arm."""
     return covariate_balance(sessions, "device", day)
 
 
 def region_balance(sessions: DataFrame, day: dt.date = FIRST_TEST_DAY) -> DataFrame:
+    """Per arm and region on ``day``: distinct users and their percent share within the arm."""
     return covariate_balance(sessions, "region", day)
 
 

@@ -334,6 +334,7 @@ MARKETPLACE_2025 = SalesSlice(
 
 
 def wholesale_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units, average ticket and regions covered over all sales lines."""
     return sales_metrics(_sales(spark, data_dir))
 
 
