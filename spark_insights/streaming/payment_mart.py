@@ -1,4 +1,4 @@
-"""Keep the payment mart current as trip files land in a folder.
+"""Keep the payment marts current as trip files land in a folder.
 
 Trip files arrive append-only in a landing folder. A Structured Streaming
 query reads each new file once (the file source records processed paths in
@@ -11,6 +11,10 @@ mart sums over all time and its state holds one row per payment type.
 
 ``available_now=True`` processes everything that has landed and then stops,
 which suits a scheduler-driven run; ``False`` keeps the query running.
+
+:func:`refresh_days_on_arrival` keeps the per-delivery-day mart instead: each
+micro-batch names the days it touches and those days are recomputed from all
+their landed files and replaced, so the stream needs no aggregation state.
 """
 
 from __future__ import annotations
