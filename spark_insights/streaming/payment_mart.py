@@ -36,13 +36,21 @@ def refresh_on_arrival(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     mart_location: str | None = None,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Start the incremental mart refresh; returns the running query.
 
     With ``available_now`` the query stops by itself once every landed file
     is processed; call ``awaitTermination()`` on it to wait. The mart is
     stored at ``mart_location`` when given.
+
+    The running state holds one row per payment type, so it is kept in
+    ``state_partitions`` partitions; the query runs in a clone of the session
+    with that setting, leaving the caller's session unchanged. A restart
+    keeps the partitioning recorded in the checkpoint.
     """
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
