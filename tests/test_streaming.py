@@ -107,3 +107,12 @@ def test_days_on_arrival_matches_the_daily_mart(spark):
     second.coalesce(1).write.mode("append").parquet(landing)
     got = refresh_days_until_caught_up(spark, landing, checkpoint, mart).collect()
     assert_same_rows([tuple(r) for r in got], _summary_rows(daily_payment_summary(first.unionByName(second))))
+
+
+def test_stream_leaves_the_callers_session_settings_alone(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    _trips(spark, [("Cash", 1.0, 0.0, 1.0, dt.date(2026, 2, 1))]).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    refresh_until_caught_up(spark, landing, checkpoint, "mart_conf_test")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
