@@ -12,8 +12,11 @@ in". Three ways to keep it fresh are offered:
 
 Payment types are grouped as exact text: ``'Cash'``, ``'cash'`` and
 ``'CREDIT CARD '`` stay apart and NULL forms its own group, so the mart shows
-the data as delivered. The aggregation is partial on the map side, so the
-shuffle carries one row per payment type and partition.
+the data as delivered; :func:`clean_payment_summary` is the tidied view, and
+:func:`late_delivery_profile` shows how late trips arrive. The aggregation is
+partial on the map side, so the shuffle carries one row per payment type and
+partition, and amounts are summed exactly so the mart does not change with
+partitioning.
 """
 
 from __future__ import annotations
