@@ -23,7 +23,9 @@ DEFAULT_MAX_VALUES = 100_000
 def distinct_values(df: DataFrame, column: str, max_values: int = DEFAULT_MAX_VALUES) -> list | None:
     """The distinct non-NULL values of ``column``, or ``None`` when there are more than ``max_values``.
 
-    One job that stops after ``max_values + 1`` distinct values.
+    One distinct aggregation over the column (partial on the map side); at
+    most ``max_values + 1`` values reach the Spark driver. Meant for columns
+    with a short list of values, such as platform or place names.
     """
     rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()
     if len(rows) > max_values:
