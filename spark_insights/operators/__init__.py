@@ -21,7 +21,7 @@ from spark_insights.operators.percentiles import (
     percentile_bounds,
     percentile_trim,
 )
-from spark_insights.operators.values import distinct_values, passing_values, resolve_tests
+from spark_insights.operators.values import distinct_values, passing_values, resolve_tests, resolve_tests_by_column
 
 __all__ = [
     "bounded_broadcast",
@@ -39,6 +39,7 @@ __all__ = [
     "period_growth",
     "ranked_top_k",
     "resolve_tests",
+    "resolve_tests_by_column",
     "share_of_total",
     "skew_split_join",
 ]

@@ -75,3 +75,32 @@ def resolve_tests(
     if passing is None:
         return {name: test(F.col(column)) for name, test in tests.items()}
     return {name: as_set_test(F.col(column), passing[name]) for name in tests}
+
+
+def resolve_tests_by_column(
+    df: DataFrame,
+    tests: Mapping[str, Mapping[str, Callable[[Column], Column]]],
+    max_values: int = DEFAULT_MAX_VALUES,
+) -> dict[str, dict[str, Column]]:
+    """:func:`resolve_tests` for several columns with one distinct job over their combinations.
+
+    ``tests`` maps a column to its named tests. The distinct combinations of
+    the columns are read once (at most ``max_values + 1`` of them); beyond
+    the bound every test is applied per row.
+    """
+    columns = list(tests)
+    rows = df.select(*columns).distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        return {c: {name: test(F.col(c)) for name, test in tests[c].items()} for c in columns}
+    spark = df.sparkSession
+    out: dict[str, dict[str, Column]] = {}
+    for i, column in enumerate(columns):
+        values = sorted({r[i] for r in rows if r[i] is not None}, key=repr)
+        local = spark.createDataFrame([(v,) for v in values], df.select(column).schema)
+        named = tests[column]
+        checks = [F.coalesce(t(F.col(column)), F.lit(False)).alias(f"t{j}") for j, t in enumerate(named.values())]
+        flags = local.select(F.col(column), *checks).collect()
+        out[column] = {
+            name: as_set_test(F.col(column), [r[0] for r in flags if r[f"t{j}"]]) for j, name in enumerate(named)
+        }
+    return out

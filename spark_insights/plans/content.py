@@ -40,7 +40,7 @@ from spark_insights.functions.columns import (
     round_half_even,
     units_to_double,
 )
-from spark_insights.operators.values import as_set_test, passing_values, resolve_tests
+from spark_insights.operators.values import as_set_test, passing_values, resolve_tests, resolve_tests_by_column
 from spark_insights.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
     bounded_broadcast,
@@ -132,10 +132,15 @@ def top_cities_by_hours(
     rounded half to even to whole hours; the ranking uses the rounded total,
     ties going to the smaller place name.
     """
-    mobile, ios, android = platform_tests(log, "mobile", "ios", "android")
-    (not_district,) = resolve_tests(
-        log, "usage_geo_id_name", {"place": lambda c: ~contains_ci(c, district_marker)}
-    ).values()
+    resolved = resolve_tests_by_column(
+        log,
+        {
+            PLATFORM: {n: PLATFORM_TESTS[n] for n in ("mobile", "ios", "android")},
+            "usage_geo_id_name": {"place": lambda c: ~contains_ci(c, district_marker)},
+        },
+    )
+    mobile, ios, android = (resolved[PLATFORM][n] for n in ("mobile", "ios", "android"))
+    not_district = resolved["usage_geo_id_name"]["place"]
     rows = log.where(
         mobile & (F.col("usage_country_name") == F.lit(country)) & F.col("usage_geo_id_name").isNotNull() & not_district
     )

@@ -30,3 +30,19 @@ def test_no_passing_value_gives_false(spark):
     df = spark.createDataFrame([("x",), ("y",)], "v string")
     (none,) = resolve_tests(df, "v", {"z": lambda c: c == "z"}).values()
     assert df.where(none).count() == 0
+
+
+@pytest.mark.parametrize("max_values", [0, 100_000])
+def test_resolving_two_columns_at_once_selects_the_same_rows(spark, max_values):
+    from spark_insights.functions.columns import contains_ci
+    from spark_insights.operators.values import resolve_tests_by_column
+
+    log = spark.read.parquet(os.path.join(data_root(), "odd", "listen_log.parquet"))
+    tests = {
+        "usage_platform_ru": {"mobile": PLATFORM_TESTS["mobile"]},
+        "usage_geo_id_name": {"place": lambda c: ~contains_ci(c, "федеральный округ")},
+    }
+    resolved = resolve_tests_by_column(log, tests, max_values=max_values)
+    for column, named in tests.items():
+        for name, test in named.items():
+            assert log.where(resolved[column][name]).count() == log.where(test(log[column])).count()
