@@ -136,3 +136,18 @@ def test_given_baseline_and_alternatives(spark):
     two = experiments.proportion_z_test(df, alternative="two-sided").first()["p_value"]
     assert smaller + larger == pytest.approx(1.0)
     assert two == pytest.approx(2 * smaller)
+
+
+def test_t_test_per_segment(spark):
+    obs = [("s1", "A", float(v)) for v in range(1, 6)] + [("s1", "B", float(v)) for v in range(3, 8)]
+    obs += [("s2", "A", 1.0), ("s2", "A", 2.0), ("s2", "B", 1.0), ("s2", "B", 2.0)]
+    df = spark.createDataFrame(obs, "segment string, test_group string, sessions double")
+    got = {r["segment"]: r for r in experiments.student_t_test(df, by=["segment"]).collect()}
+    assert got["s1"]["t_stat"] == pytest.approx(-2.0)
+    assert got["s2"]["t_stat"] == pytest.approx(0.0) and got["s2"]["p_value"] == pytest.approx(1.0)
+
+
+def test_sample_size_by_segment_is_null_without_effect(spark):
+    rows = [(f"u{i}", f"s{i}", None, 1, None) for i in range(10)]  # no success at all: baseline 0
+    out = experiments.sample_size_by_segment(_sessions(spark, rows)).first()
+    assert out["baseline"] == 0.0 and out["effect_size"] == 0.0 and out["sample_size"] is None
