@@ -62,3 +62,36 @@ def test_product_ranking_by_units(spark):
     assert (by_revenue, by_units) == ("big ticket", "many units")
     with pytest.raises(ValueError):
         wholesale.product_ranking(sales, metric="margin")
+
+
+def _sales(spark, rows):
+    # Sales lines made up for the test: (id, day, region, category, amount, quantity, price).
+    full = [
+        (i, day, region, "Опт", "Маркетплейс", "S", cat, f"p{i}", qty, price, amount)
+        for i, (day, region, cat, amount, qty, price) in enumerate(rows)
+    ]
+    return spark.createDataFrame(full, WHOLESALE_ORDERS_SCHEMA)
+
+
+def test_empty_slice_gives_null_sums_and_zero_regions(spark):
+    sales = _sales(spark, [(dt.date(2024, 5, 1), "R1", "A", 10.0, 1, 10.0)])
+    row = wholesale.wholesale_slice_metrics(sales, wholesale.MARKETPLACE_2025).first()
+    assert (row["revenue"], row["units"], row["avg_ticket"], row["regions"]) == (None, None, None, 0)
+
+
+def test_member_in_one_period_keeps_its_row(spark):
+    sales = _sales(
+        spark,
+        [
+            (dt.date(2024, 3, 1), "R1", "old", 100.0, 2, 50.0),
+            (dt.date(2025, 3, 1), "R1", "new", 40.0, 4, 10.0),
+            (dt.date(2025, 6, 1), None, "new", -10.0, -1, 10.0),
+        ],
+    )
+    got = {r["category"]: r for r in wholesale.period_comparison(sales).collect()}
+    old, new = got["old"], got["new"]
+    assert (old["revenue_cur"], old["revenue_prev"], old["revenue_change_pct"]) == (0.0, 100.0, -100.0)
+    assert (new["revenue_prev"], new["revenue_change_pct"], new["ticket_prev"]) == (0.0, None, None)
+    assert (new["revenue_cur"], new["units_cur"], new["units_change_pct"]) == (30.0, 3, None)
+    drivers = {(r["direction"], r["category"]) for r in wholesale.growth_drivers(sales).collect()}
+    assert drivers == {("gain", "new"), ("loss", "old")}
