@@ -205,3 +205,23 @@ def test_listing_report_shares_bounds_and_matches_the_jobs(spark):
     for name, frame in report.items():
         job = getattr(listings, f"{name}_job")
         assert normalize_rows(frame.collect()) == normalize_rows(job(spark, data_dir).collect()), name
+
+
+def test_dashboard_metrics_edge_cases(spark):
+    # Orders made up for the test: a month with no orders between January and March.
+    rows = [
+        ("o1", "b1", "2026-01-05 10:00:00", "new", 5.0),
+        ("o2", "b1", "2026-01-06 10:00:00", "canceled", None),
+        ("o3", "b2", "2026-03-01 00:00:00", "returned", 7.5),
+        ("o4", "b3", "2026-03-02 00:00:00", "shipped", 2.5),
+    ]
+    window = shop.clean_shop_orders(spark.createDataFrame(rows, SHOP_ORDERS_SCHEMA)).table
+    trend = {r["month"]: r for r in shop.monthly_order_trend(window).collect()}
+    assert trend[dt.date(2026, 1, 1)]["order_growth"] is None
+    assert trend[dt.date(2026, 3, 1)]["order_growth"] is None  # February has no orders
+    kpis = shop.order_kpis(window).first()
+    assert (kpis["orders"], kpis["buyers"], kpis["paid_revenue"], kpis["avg_paid_order"]) == (4, 3, None, None)
+    assert kpis["total_revenue"] == 15.0 and kpis["canceled_share"] == 0.25
+    matrix = {r["month"]: r for r in shop.monthly_status_matrix(window).collect()}
+    march = matrix[dt.date(2026, 3, 1)]
+    assert (march["new"], march["shipped"], march["paid"], march["canceled"]) == (0, 1, 0, 0)  # 'returned' counts nowhere
