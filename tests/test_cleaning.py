@@ -225,3 +225,19 @@ def test_dashboard_metrics_edge_cases(spark):
     matrix = {r["month"]: r for r in shop.monthly_status_matrix(window).collect()}
     march = matrix[dt.date(2026, 3, 1)]
     assert (march["new"], march["shipped"], march["paid"], march["canceled"]) == (0, 1, 0, 0)  # 'returned' counts nowhere
+
+
+def test_localities_group_by_name_and_skip_the_metro_city(spark):
+    # Made-up settlements: two ids share the name "Горки"; Q7NR is the metro city.
+    cities = spark.createDataFrame([("A1", "Горки"), ("A2", "Горки"), ("Q7NR", "Северогорск")], "city_id string, city string")
+    rows = []
+    for i, cid in enumerate(["A1", "A2", "A2", "Q7NR", None]):
+        rows.append((i, cid, "T1", 40.0 + i, None, None, 5, None, 1, None, 0, None, None, None, None))
+    flats = spark.createDataFrame(rows, FLATS_SCHEMA)
+    ads = spark.createDataFrame(
+        [(i, dt.date(2025, 1, 1), 10.0 if i % 2 else None, 4e6) for i in range(5)],
+        "id bigint, first_day_exposition date, days_exposition double, last_price double",
+    )
+    loose = listings.TrimBounds(1e9, 100, 1e9, 1e9, 0.0)
+    got = [tuple(r) for r in listings.top_localities(ads, flats, cities, loose).collect()]
+    assert [(r[0], r[1], r[2]) for r in got] == [("Горки", 3, 1)]
