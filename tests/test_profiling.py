@@ -94,3 +94,12 @@ def test_describe_brute_force(spark):
     assert (r["p25"], r["p50"], r["p75"]) == (1.75, 2.5, 3.25)
     one = profiling.describe(_values(spark, [7.0]), ["x"]).first()
     assert one["std"] is None and one["p50"] == 7.0
+
+
+def test_auto_bin_rule():
+    # Sturges alone when the quartiles agree; otherwise the narrower of the two widths.
+    assert profiling.auto_bin_count(100, 0.0, 10.0, 5.0, 5.0) == math.ceil(10.0 / (10.0 / (math.log2(100) + 1)))
+    n, lo, hi, q1, q3 = 1000, 0.0, 100.0, 40.0, 60.0
+    width = min((hi - lo) / (math.log2(n) + 1), 2 * (q3 - q1) * n ** (-1 / 3))
+    assert profiling.auto_bin_count(n, lo, hi, q1, q3) == math.ceil((hi - lo) / width)
+    assert profiling.auto_bin_count(5, 3.0, 3.0, 3.0, 3.0) == 1
