@@ -71,3 +71,12 @@ def test_scan_table_reads_the_catalog(spark):
 
     replace_table(spark.createDataFrame([(1,), (2,)], "x int"), "scan_table_test")
     assert scan_table(spark, "scan_table_test").count() == 2
+
+
+def test_command_line_writes_csv(spark):
+    from spark_insights import cli
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-csv-test-"), "result")
+    assert cli.main(["region_split", os.path.join(data_root(), "sf0.001"), "--output", out, "--format", "csv"]) == 0
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == ["region", "listings", "listing_share"] and back.count() >= 1
