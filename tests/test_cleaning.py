@@ -80,7 +80,7 @@ def test_products_repair_counted_after_dedupe(spark):
 def _flats(spark, areas, ceilings):
     rows = []
     for i, (a, c) in enumerate(zip(areas, ceilings)):
-        rows.append((i, "C1", "T1", a, None, c, 5, None, 1, None, 0, None, None, None, None))
+        rows.append((i, "C1", "TY1", a, None, c, 5, None, 1, None, 0, None, None, None, None))
     return spark.createDataFrame(rows, FLATS_SCHEMA)
 
 
@@ -112,7 +112,7 @@ def test_trim_is_idempotent_with_same_bounds(spark):
 
 
 def test_seasonality_needs_a_same_month_listing(spark):
-    types = spark.createDataFrame([("T1", "город")], "type_id string, type string")
+    types = spark.createDataFrame([("TY1", "город")], "type_id string, type string")
     flats = _flats(spark, [50.0, 60.0], [2.7, 2.7])
     ads = spark.createDataFrame(
         [(0, dt.date(2026, 1, 10), 30.0, 5e6), (1, dt.date(2026, 2, 10), 30.0, 6e6)],
@@ -179,7 +179,7 @@ def test_clean_shop_tables_applies_each_cleaner(spark):
 
 
 def test_listing_period_restricts_publications(spark):
-    types = spark.createDataFrame([("T1", "город")], "type_id string, type string")
+    types = spark.createDataFrame([("TY1", "город")], "type_id string, type string")
     flats = _flats(spark, [50.0, 60.0], [2.7, 2.7])
     ads = spark.createDataFrame(
         [(0, dt.date(2026, 1, 10), 0.0, 5e6), (1, dt.date(2027, 1, 10), 0.0, 6e6)],
@@ -232,7 +232,7 @@ def test_localities_group_by_name_and_skip_the_metro_city(spark):
     cities = spark.createDataFrame([("A1", "Горки"), ("A2", "Горки"), ("Q7NR", "Северогорск")], "city_id string, city string")
     rows = []
     for i, cid in enumerate(["A1", "A2", "A2", "Q7NR", None]):
-        rows.append((i, cid, "T1", 40.0 + i, None, None, 5, None, 1, None, 0, None, None, None, None))
+        rows.append((i, cid, "TY1", 40.0 + i, None, None, 5, None, 1, None, 0, None, None, None, None))
     flats = spark.createDataFrame(rows, FLATS_SCHEMA)
     ads = spark.createDataFrame(
         [(i, dt.date(2025, 1, 1), 10.0 if i % 2 else None, 4e6) for i in range(5)],
