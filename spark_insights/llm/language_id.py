@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from spark_insights.llm.folds import held_out
-from spark_insights.llm.pieces import PieceIndex, gathered, load_pieces, vocabulary_path
+from spark_insights.llm.pieces import PieceIndex, Segmentations, gathered, load_pieces, vocabulary_path
 from spark_insights.llm.text_arrays import LOWER, SpanHasher, append_columns, text_blocks, word_spans
 
 FIT_TEXTS = 1500
@@ -32,8 +32,6 @@ UNDETERMINED = "und"
 #: Longest pieces in bytes, and the probability of a character that no piece covers.
 _PIECE_BYTES = 12
 _UNSEEN = 1e-7
-#: Keeps sums of a word's segmentations near 1; the same for all languages.
-_BYTE_SCALE = 12.0
 _KNOWN_WORDS = 1_000_000
 
 _LETTERS = np.zeros(256, bool)
@@ -42,47 +40,6 @@ _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
 _FIELDS = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
 
-class Segmentations:
-    """All ways to cut words into pieces, as edges ordered by where they end in their word."""
-
-    def __init__(self, index: PieceIndex, data: np.ndarray, first: np.ndarray):
-        sizes = np.diff(first)
-        begins = np.repeat(first[:-1], sizes)
-        starts, ends, pieces = index.edges(data, np.repeat(first[1:], sizes))
-        # any single character may stand for itself, so every word has a segmentation
-        letters = np.flatnonzero((data & 0xC0) != 0x80)
-        letter_ends = np.minimum(np.append(letters[1:], len(data)), np.repeat(first[1:], sizes)[letters])
-        starts, ends = np.append(starts, letters), np.append(ends, letter_ends)
-        pieces = np.append(pieces, np.full(len(letters), len(index.sizes)))
-        # node k of a word of n bytes is its first k bytes; a word has n + 1 nodes
-        word = np.repeat(np.arange(len(sizes)), sizes)[starts]
-        order = np.lexsort((ends, ends - begins[starts]))
-        self.starts, self.ends, self.pieces = (starts + word)[order], (ends + word)[order], pieces[order]
-        self.steps = np.flatnonzero(np.diff((ends - begins[starts])[order], prepend=-1, append=-1))
-        self.heads, self.tails = first[:-1] + np.arange(len(sizes)), first[1:] + np.arange(len(sizes))
-        self.scales = _BYTE_SCALE ** (self.ends - self.starts)
-
-    def sums(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
-        """Summed probability of all ways from the word's start to each node, or from there to its end."""
-        totals = np.zeros((int(self.tails[-1]) + 1, weights.shape[1]))
-        totals[self.tails if backward else self.heads] = 1
-        values = weights[self.pieces] * self.scales[:, None]
-        if backward:
-            # by where edges start, from the back of the words
-            begins = np.repeat(self.heads, np.diff(np.append(self.heads, len(totals))))
-            order = np.lexsort((self.starts, -(self.starts - begins[self.starts])))
-            sources, targets = self.ends[order], self.starts[order]
-            steps = np.flatnonzero(np.diff(targets - begins[targets], prepend=-1, append=-1))
-            values = values[order]
-        else:
-            sources, targets, steps = self.starts, self.ends, self.steps
-        for a, b in zip(steps[:-1], steps[1:]):
-            into = targets[a:b]
-            groups = np.flatnonzero(np.diff(into, prepend=-1))
-            totals[into[groups]] += np.add.reduceat(values[a:b] * totals[sources[a:b]], groups)
-        return totals
-
-
 class LanguageModel:
     """Piece probabilities of several languages; remembers the scores of words it has met."""
 

@@ -12,6 +12,8 @@ from spark_insights.llm.text_arrays import SpanHasher
 VOCABULARY = "piece_bpe_32k.model"
 #: Stands for a space in a vocabulary's pieces.
 SPACE_MARK = "▁"
+#: Keeps sums of a word's segmentations near 1; the same for all models.
+_BYTE_SCALE = 12.0
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -68,3 +70,51 @@ def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     sizes = ends - starts
     first = np.concatenate([[0], np.cumsum(sizes)])
     return data[np.arange(first[-1]) + np.repeat(starts - first[:-1], sizes)], first
+
+
+class Segmentations:
+    """All ways to cut words into pieces, as edges ordered by where they end in their word."""
+
+    def __init__(self, index: PieceIndex, data: np.ndarray, first: np.ndarray, every_character: bool = True):
+        """The words lie end to end in ``data``. A character may always stand for itself, as one
+        piece more than ``index`` has, or else only where no piece of its own covers it."""
+        sizes = np.diff(first)
+        begins = np.repeat(first[:-1], sizes)
+        starts, ends, pieces = index.edges(data, np.repeat(first[1:], sizes))
+        letters = np.flatnonzero((data & 0xC0) != 0x80)
+        letter_ends = np.minimum(np.append(letters[1:], len(data)), np.repeat(first[1:], sizes)[letters])
+        if not every_character:
+            end_of = np.zeros(len(data), np.int64)
+            end_of[letters] = letter_ends
+            covered = np.zeros(len(data), bool)
+            covered[starts[end_of[starts] == ends]] = True
+            letters, letter_ends = letters[~covered[letters]], letter_ends[~covered[letters]]
+        starts, ends = np.append(starts, letters), np.append(ends, letter_ends)
+        pieces = np.append(pieces, np.full(len(letters), len(index.sizes)))
+        # node k of a word of n bytes is its first k bytes; a word has n + 1 nodes
+        word = np.repeat(np.arange(len(sizes)), sizes)[starts]
+        order = np.argsort(((ends - begins[starts]) << 40) | ends)
+        self.starts, self.ends, self.pieces = (starts + word)[order], (ends + word)[order], pieces[order]
+        self.steps = np.flatnonzero(np.diff((ends - begins[starts])[order], prepend=-1, append=-1))
+        self.heads, self.tails = first[:-1] + np.arange(len(sizes)), first[1:] + np.arange(len(sizes))
+        self.scales = _BYTE_SCALE ** (self.ends - self.starts)
+
+    def sums(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
+        """Summed probability of all ways from the word's start to each node, or from there to its end."""
+        totals = np.zeros((int(self.tails[-1]) + 1, weights.shape[1]))
+        totals[self.tails if backward else self.heads] = 1
+        values = weights[self.pieces] * self.scales[:, None]
+        if backward:
+            # by where edges start, from the back of the words
+            begins = np.repeat(self.heads, np.diff(np.append(self.heads, len(totals))))
+            order = np.lexsort((self.starts, -(self.starts - begins[self.starts])))
+            sources, targets = self.ends[order], self.starts[order]
+            steps = np.flatnonzero(np.diff(targets - begins[targets], prepend=-1, append=-1))
+            values = values[order]
+        else:
+            sources, targets, steps = self.starts, self.ends, self.steps
+        for a, b in zip(steps[:-1], steps[1:]):
+            into = targets[a:b]
+            groups = np.flatnonzero(np.diff(into, prepend=-1))
+            totals[into[groups]] += np.add.reduceat(values[a:b] * totals[sources[a:b]], groups)
+        return totals
