@@ -106,7 +106,7 @@ class Codec:
         pieces = last[at]
         spelled = pieces == len(self.pieces)
         sizes = np.where(spelled, at - came[at], 1)
-        tokens = np.repeat(np.append(self.ids, 0)[pieces], sizes)
+        tokens = np.repeat(np.append(self.ids, np.int32(0))[pieces], sizes)
         fallback = np.repeat(spelled, sizes)
         begins = np.repeat(came[at] - words, sizes) + np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         tokens[fallback] = self.byte_ids[data[begins[fallback]]]
@@ -152,7 +152,7 @@ class Codec:
             total = np.concatenate([[0], np.cumsum(counts)])
             tokens.append(self._tokens[np.arange(total[-1]) + np.repeat(self._first[at] - total[:-1], counts)])
             sizes.append(np.diff(total[np.searchsorted(bounds, offsets)]))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(tokens)))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(tokens), pa.int32()))
 
     def decode(self, column: pa.Array) -> pa.Array:
         """The text of each list of token ids."""
