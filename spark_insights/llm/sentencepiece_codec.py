@@ -14,15 +14,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from spark_insights.llm.pieces import PieceIndex, Segmentations, gathered, load_pieces, vocabulary_path
 from spark_insights.llm.text_arrays import SpanHasher, append_columns, text_blocks
 
-_KNOWN_WORDS = 2_000_000
+#: Most words and pairs of pieces that a worker remembers: about 100 MB.
+_KNOWN_WORDS = 600_000
+_KNOWN_PAIRS = 600_000
 _SPACE = 32
 
 
@@ -117,6 +120,8 @@ class Codec:
         hashes, sample, inverse = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
         if len(self._words) > _KNOWN_WORDS:
             self._forget()
+        if len(self._fits) > _KNOWN_PAIRS:
+            self._fits.clear()
         fresh = ~np.isin(hashes, self._words, assume_unique=True)
         if fresh.any():
             tokens, counts = self._encode_words(*gathered(data, starts[sample[fresh]], ends[sample[fresh]]))
@@ -164,11 +169,19 @@ class Codec:
         return pa.array(texts, pa.string())
 
 
-def encode_texts(docs: DataFrame, codec: Codec) -> DataFrame:
-    """``docs`` with the token ids of ``text`` as ``tokens``; a column of that name is replaced."""
+def encode_texts(docs: DataFrame, codec: Codec, verified: bool = False) -> DataFrame:
+    """``docs`` with the token ids of ``text`` as ``tokens``; a column of that name is replaced.
+
+    With ``verified``, ``round_trip`` tells whether the tokens decode to the text they came from.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    added = StructType([StructField("tokens", ArrayType(IntegerType()))])
-    return append_columns(docs, "text", added, lambda column: [shared.value.encode(column)])
+    added = [StructField("tokens", ArrayType(IntegerType())), StructField("round_trip", BooleanType())]
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        tokens = shared.value.encode(column)
+        return [tokens, pc.equal(shared.value.decode(tokens), pc.fill_null(column, ""))] if verified else [tokens]
+
+    return append_columns(docs, "text", StructType(added[: 1 + verified]), compute)
 
 
 def decode_tokens(docs: DataFrame, codec: Codec) -> DataFrame:
@@ -181,7 +194,5 @@ def decode_tokens(docs: DataFrame, codec: Codec) -> DataFrame:
 def sentencepiece_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they decode to the text they came from."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    codec = Codec(vocabulary_path())
-    coded = decode_tokens(encode_texts(docs, codec), codec)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), same.alias("round_trip"))
+    coded = encode_texts(docs, Codec(vocabulary_path()), verified=True)
+    return coded.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), "round_trip")
