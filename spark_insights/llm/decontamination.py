@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -111,16 +111,17 @@ class BenchmarkBlock:
     """One block of items: their vocabulary and automaton."""
 
     def __init__(self, items: list[tuple[str, np.ndarray]], window: int):
-        self.vocabulary = np.unique(np.concatenate([w for _, w in items]))
+        self.vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(w for _, w in items)]))
         numbered = [(name, np.searchsorted(self.vocabulary, w).tolist()) for name, w in items]
         self.automaton = PassageAutomaton(numbered, window)
-        self.shortest = min(len(w) for _, w in items)
-        self.least = min(window, self.shortest)
+        self.least = min([window, *(len(w) for _, w in items)])
 
     def find(self, column: pa.Array) -> list[pa.Array]:
-        places, names = [], []
+        """Number of words, positions of hit words and names of their items, for each text."""
+        places, names, counts = [], [], [np.zeros(0, np.int64)]
         for data, offsets in text_blocks(column):
             hashes, first = _hashed_words(data, offsets)
+            counts.append(np.diff(first))
             near = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
             known = self.vocabulary[near] == hashes
             found = [(set(), set()) for _ in range(len(offsets) - 1)]
@@ -131,7 +132,8 @@ class BenchmarkBlock:
                     items |= of
             places += [sorted(int(p) for p in hit) for hit, _ in found]
             names += [sorted(items) for _, items in found]
-        return [pa.array(places, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string()))]
+        hits = [pa.array(places, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string()))]
+        return [pa.array(np.concatenate(counts)), *hits]
 
 
 def _hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +156,8 @@ def _runs(known: np.ndarray, first: np.ndarray, least: int) -> Iterator[tuple[in
 
 
 def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW_WORDS) -> Iterator[BenchmarkBlock]:
-    """The items of ``benchmark`` (``item_id``, ``text``) in blocks; those without words or id have no windows."""
-    block, size = [], 0
+    """The items of ``benchmark`` (``item_id``, ``text``) in blocks, one at least; those without words or id have no windows."""
+    block, size, built = [], 0, False
     for row in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null").toLocalIterator():
         column = pa.array([row["text"]], pa.string())
         words = np.concatenate([np.zeros(0, np.uint64), *(_hashed_words(*b)[0] for b in text_blocks(column))])
@@ -164,25 +166,21 @@ def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW_WORDS) -> Iterat
             size += len(words)
         if size >= BLOCK_WORDS:
             yield BenchmarkBlock(block, window)
-            block, size = [], 0
-    if block:
+            block, size, built = [], 0, True
+    if block or not built:
         yield BenchmarkBlock(block, window)
 
 
-def _count_words(column: pa.Array) -> list[pa.Array]:
-    counts = [np.diff(word_spans(data, offsets, ALPHANUMERIC).first) for data, offsets in text_blocks(column)]
-    return [pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())]
-
-
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` (positions, from 0) and ``hit_items`` (sorted ids as text).
 
     Columns of those names are replaced.
     """
     spark = docs.sparkSession
-    found = append_columns(docs, "text", StructType([StructField("n_words", LongType())]), _count_words)
-    found = found.withColumn("hit_words", F.array().cast(_PLACES)).withColumn("hit_items", F.array().cast(_ITEMS))
-    added = StructType([StructField("_block_words", _PLACES), StructField("_block_items", _ITEMS)])
+    found = docs.withColumn("hit_words", F.array().cast(_PLACES)).withColumn("hit_items", F.array().cast(_ITEMS))
+    added = StructType(
+        [StructField("n_words", LongType()), StructField("_block_words", _PLACES), StructField("_block_items", _ITEMS)]
+    )
     for block in benchmark_blocks(benchmark, window):
         shared = spark.sparkContext.broadcast(block)
         found = (
@@ -194,37 +192,20 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     return found
 
 
-def _cut(text: str, hits: list[int]) -> str:
-    """``text`` without the hit words and what parts them; one space stands for each gap inside it."""
-    raw = np.frombuffer(text.encode(), np.uint8)
-    words = word_spans(raw, np.array([0, len(raw)]), ALPHANUMERIC)
-    hit = np.array(sorted(hits))
-    opens = hit[np.diff(hit, prepend=-2) > 1]
-    closes = hit[np.diff(hit, append=hit[-1] + 2) > 1]
-    parts, at = [], 0
-    for a, b in zip(words.starts[opens], words.ends[closes]):
-        parts.append(raw[at:a].tobytes().decode())
-        at = b
-    parts.append(raw[at:].tobytes().decode().lstrip(".,;:!?)\"'"))
-    return " ".join(p.strip(" ") for p in parts if p.strip()).strip()
+def _without_hits(text: Column, hits: Column) -> Column:
+    """``text`` without its hit words and what follows each up to the next word."""
+    word = r"0-9A-Za-z\x{80}-\x{10FFFF}"
+    opening = F.regexp_extract(text, f"^[^{word}]*", 0)
+    words = F.regexp_extract_all(text, F.lit(f"[{word}]+[^{word}]*"), F.lit(0))
+    return F.rtrim(F.concat(opening, F.array_join(F.filter(words, lambda _, k: ~F.array_contains(hits, k)), "")))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = MAX_HIT_SHARE) -> DataFrame:
     """``docs``, same columns, without benchmark passages and without documents that are mostly such passages."""
-    names = docs.columns
     found = find_benchmark_words(docs, benchmark)
     found = found.where(F.size("hit_words") <= max_hit_share * F.col("n_words"))
-    place, hits = found.columns.index("text"), found.columns.index("hit_words")
-
-    def run(batches):
-        for batch in batches:
-            texts = [
-                _cut(text, places) if places else text
-                for text, places in zip(batch.column(place).to_pylist(), batch.column(hits).to_pylist())
-            ]
-            yield batch.set_column(place, batch.schema.names[place], pa.array(texts, pa.string()))
-
-    return found.mapInArrow(run, found.schema).select(*names)
+    cut = F.when(F.size("hit_words") > 0, _without_hits(F.col("text"), F.col("hit_words"))).otherwise(F.col("text"))
+    return found.withColumn("text", cut).select(*docs.columns)
 
 
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from spark_insights.llm.folds import held_out
 from spark_insights.llm.pieces import PieceIndex, Segmentations, gathered, load_pieces, vocabulary_path
 from spark_insights.llm.text_arrays import LOWER, SpanHasher, append_columns, text_blocks, word_spans
 
-FIT_TEXTS = 1500
+FIT_TEXTS = 400
 FIT_ROUNDS = 3
 MAX_WORD_BYTES = 64
 UNDETERMINED = "und"
@@ -32,7 +32,7 @@ UNDETERMINED = "und"
 #: Longest pieces in bytes, and the probability of a character that no piece covers.
 _PIECE_BYTES = 12
 _UNSEEN = 1e-7
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 500_000
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 import numpy as np
 import sentencepiece
@@ -94,10 +95,13 @@ class Segmentations:
         # node k of a word of n bytes is its first k bytes; a word has n + 1 nodes
         word = np.repeat(np.arange(len(sizes)), sizes)[starts]
         order = np.argsort(((ends - begins[starts]) << 40) | ends)
-        self.starts, self.ends, self.pieces = (starts + word)[order], (ends + word)[order], pieces[order]
+        self.starts, self.ends, self.pieces = (v[order].astype(np.int32) for v in (starts + word, ends + word, pieces))
         self.steps = np.flatnonzero(np.diff((ends - begins[starts])[order], prepend=-1, append=-1))
         self.heads, self.tails = first[:-1] + np.arange(len(sizes)), first[1:] + np.arange(len(sizes))
-        self.scales = _BYTE_SCALE ** (self.ends - self.starts)
+
+    @cached_property
+    def scales(self) -> np.ndarray:
+        return _BYTE_SCALE ** (self.ends - self.starts)
 
     def sums(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
         """Summed probability of all ways from the word's start to each node, or from there to its end."""

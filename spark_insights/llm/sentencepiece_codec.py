@@ -23,9 +23,11 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from spark_insights.llm.pieces import PieceIndex, Segmentations, gathered, load_pieces, vocabulary_path
 from spark_insights.llm.text_arrays import SpanHasher, append_columns, text_blocks
 
-#: Most words and pairs of pieces that a worker remembers: about 100 MB.
-_KNOWN_WORDS = 600_000
-_KNOWN_PAIRS = 600_000
+#: Most words and pairs of pieces that a worker remembers: about 80 MB.
+_KNOWN_WORDS = 300_000
+_KNOWN_PAIRS = 300_000
+#: Bytes of new words whose edges are held at once.
+_PART_BYTES = 150_000
 _SPACE = 32
 
 
@@ -124,7 +126,13 @@ class Codec:
             self._fits.clear()
         fresh = ~np.isin(hashes, self._words, assume_unique=True)
         if fresh.any():
-            tokens, counts = self._encode_words(*gathered(data, starts[sample[fresh]], ends[sample[fresh]]))
+            words = sample[fresh]
+            parts = np.cumsum(ends[words] - starts[words]) // _PART_BYTES
+            cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
+            coded = [
+                self._encode_words(*gathered(data, starts[words[a:b]], ends[words[a:b]])) for a, b in zip(cuts[:-1], cuts[1:])
+            ]
+            tokens, counts = (np.concatenate(p) for p in zip(*coded))
             places = len(self._tokens) + np.cumsum(counts) - counts
             self._tokens = np.concatenate([self._tokens, tokens])
             merged = np.concatenate([self._words, hashes[fresh]])

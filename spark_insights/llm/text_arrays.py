@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
+#: Rows of which results are held at once, which keeps workers small.
+BATCH_ROWS = 2000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -151,6 +153,9 @@ def append_columns(
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in places] + compute(batch.column(place)), names)
+            for row in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(row, BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in places] + compute(part.column(place)), names)
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, StructType(kept + added.fields))
