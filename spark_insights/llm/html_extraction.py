@@ -70,7 +70,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, tuple[tuple[str, ...], ...]]]
                 if depth is not None:
                     del open_elements[depth:]
             elif tag not in _VOID:
-                if tag in _SELF_CLOSING and depth is not None and depth >= len(open_elements) - 3:
+                if tag in _SELF_CLOSING and depth is not None and all(t in _INLINE for t, _ in open_elements[depth + 1 :]):
                     del open_elements[depth:]
                 given = " ".join("".join(m) for m in _NAMES.findall(found["attributes"])) if tag != "body" else ""
                 names = _NAME_PARTS.findall(given.lower())
