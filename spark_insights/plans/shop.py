@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from spark_insights.functions.columns import clamp_negative, money_avg, money_sum, nan_to_null, safe_ratio
 from spark_insights.operators import profiling
 from spark_insights.operators.metrics import period_growth, share_of_total
-from spark_insights.sources.io import dataset_tag, output_dir, replace_table, table_location
+from spark_insights.sources.io import LOSSLESS_CSV, dataset_tag, output_dir, replace_table, table_location
 from spark_insights.sources.tables import (
     SHOP_ORDERS_SCHEMA,
     SHOP_PRODUCTS_SCHEMA,
@@ -232,13 +232,15 @@ def export_orders_window(
     window = orders_in_period(cleaned_orders, start, end).observe(written, F.count(F.lit(1)).alias("rows"))
     (
         window.write.mode("overwrite")
+        .options(**LOSSLESS_CSV)
         .option("header", True)
         .option("timestampNTZFormat", ORDER_TIME_FORMAT)
         .csv(path)
     )
     rows = int(written.get["rows"])
     table = (
-        spark.read.option("header", True)
+        spark.read.options(**LOSSLESS_CSV)
+        .option("header", True)
         .option("timestampNTZFormat", ORDER_TIME_FORMAT)
         .schema(CLEAN_ORDERS_SCHEMA)
         .csv(path)

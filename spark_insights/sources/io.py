@@ -7,6 +7,7 @@ Nothing here falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -32,11 +33,11 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, *
 
 
 def load_csv_tables(
-    spark: SparkSession, folder: str, names: list[str], schemas: dict[str, StructType] | None = None
+    spark: SparkSession, folder: str, names: list[str], schemas: dict[str, StructType] | None = None, **options
 ) -> dict[str, DataFrame]:
     """Read a named set of ``<folder>/<name>.csv`` tables, one lazy scan each."""
     schemas = schemas or {}
-    return {n: scan_csv(spark, f"{folder.rstrip('/')}/{n}.csv", schemas.get(n)) for n in names}
+    return {n: scan_csv(spark, f"{folder.rstrip('/')}/{n}.csv", schemas.get(n), **options) for n in names}
 
 
 def scan_jdbc(
@@ -96,9 +97,23 @@ def sink_jdbc(
     writer.jdbc(url, table, properties=dict(properties or {}))
 
 
+#: Options of CSV writers and readers under which every text survives.
+LOSSLESS_CSV = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": True,
+}
+
+
 def sink_csv(df: DataFrame, path: str, **options) -> None:
-    """Write ``df`` as a headed CSV folder, replacing what was there."""
-    writer = df.write.mode("overwrite").option("header", True)
+    """Write ``df`` as a headed CSV folder, replacing what was there.
+
+    Read with :data:`LOSSLESS_CSV` it gives back the same text: padding, empty
+    values, quotes, backslashes and line breaks. NULL is written as ``\\N``.
+    """
+    writer = df.write.mode("overwrite").options(**LOSSLESS_CSV).option("header", True)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.csv(path)
@@ -152,6 +167,7 @@ def table_location(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """Short name for a source folder, used to keep marts of different sources apart."""
-    base = os.path.basename(data_dir.rstrip("/")) or "data"
-    return re.sub(r"[^A-Za-z0-9_]+", "_", base)
+    """Short name for a source folder, unlike that of any other path, to keep marts of different sources apart."""
+    path = data_dir.rstrip("/")
+    base = re.sub(r"[^A-Za-z0-9_]+", "_", os.path.basename(path)) or "data"
+    return f"{base}_{hashlib.sha256(path.encode()).hexdigest()[:10]}"

@@ -28,6 +28,11 @@ from spark_insights.sources.io import replace_table
 from spark_insights.sources.tables import TAXI_TRIPS_SCHEMA
 
 
+#: Beyond the age of any file. By default the file source leaves out files dated a week before the
+#: newest one and forgets that it has read them, so late files would be lost and touched ones counted twice.
+MAX_FILE_AGE = "36500d"
+
+
 def refresh_on_arrival(
     spark: SparkSession,
     landing_dir: str,
@@ -51,7 +56,7 @@ def refresh_on_arrival(
     """
     spark = spark.newSession()
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA)
+    reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     trips = reader.parquet(landing_dir)
@@ -104,7 +109,7 @@ def refresh_days_on_arrival(
     filtered by day prunes partitions when files land under
     ``batch_date=...`` folders.
     """
-    reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA)
+    reader = spark.readStream.schema(TAXI_TRIPS_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     arrivals = reader.parquet(landing_dir).select("batch_date")

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from spark_insights.sources.io import (
+    LOSSLESS_CSV,
     dataset_tag,
     load_csv_tables,
     output_dir,
@@ -25,9 +26,9 @@ def test_csv_round_trip_with_declared_schema(spark):
     df = spark.createDataFrame([(1, "a, with comma", 1.5), (2, None, None)], schema)
     sink_csv(df, os.path.join(folder, "items.csv"))
     sink_csv(df, os.path.join(folder, "items.csv"))  # replaces, does not append
-    back = scan_csv(spark, os.path.join(folder, "items.csv"), schema)
+    back = scan_csv(spark, os.path.join(folder, "items.csv"), schema, **LOSSLESS_CSV)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
-    tables = load_csv_tables(spark, folder, ["items"], {"items": schema})
+    tables = load_csv_tables(spark, folder, ["items"], {"items": schema}, **LOSSLESS_CSV)
     assert tables["items"].count() == 2
     inferred = scan_csv(spark, os.path.join(folder, "items.csv"))
     assert dict(inferred.dtypes)["k"] in ("int", "bigint")
@@ -51,7 +52,9 @@ def test_replace_table_overwrites(spark):
 def test_output_locations_follow_the_session(spark):
     root = shared_dir(spark)
     assert output_dir(spark, "a", "b").startswith(root)
-    assert dataset_tag("/data/sf0.01/") == "sf0_01"
+    assert dataset_tag("/data/sf0.01/").startswith("sf0_01_")
+    assert dataset_tag("/data/sf0.01/") == dataset_tag("/data/sf0.01")
+    assert dataset_tag("/x/data") != dataset_tag("/y/data")
 
 
 def test_command_line_lists_and_runs_jobs(spark, capsys):
@@ -80,3 +83,12 @@ def test_command_line_writes_csv(spark):
     assert cli.main(["region_split", os.path.join(data_root(), "sf0.001"), "--output", out, "--format", "csv"]) == 0
     back = spark.read.option("header", True).csv(out)
     assert back.columns == ["region", "listings", "listing_share"] and back.count() >= 1
+
+
+def test_csv_keeps_every_text(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "texts.csv")
+    schema = schema_of("k bigint, text string")
+    texts = [" paid ", "", None, 'say "hi"', "back\\slash", "two\nlines", "a,b", "\\"]
+    sink_csv(spark.createDataFrame(list(enumerate(texts)), schema), path)
+    back = scan_csv(spark, path, schema, **LOSSLESS_CSV).orderBy("k").collect()
+    assert [r["text"] for r in back] == texts

@@ -116,3 +116,25 @@ def test_stream_leaves_the_callers_session_settings_alone(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     refresh_until_caught_up(spark, landing, checkpoint, "mart_conf_test")
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_each_file_counts_once_whatever_its_date(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    day = dt.date(2026, 2, 1)
+
+    def land(amount, age_days):
+        known = set(os.listdir(landing)) if os.path.isdir(landing) else set()
+        _trips(spark, [("Cash", amount, 0.0, amount, day)]).coalesce(1).write.mode("append").parquet(landing)
+        (name,) = (n for n in set(os.listdir(landing)) - known if n.endswith(".parquet"))
+        then = dt.datetime.now().timestamp() - 86400 * age_days
+        os.utime(os.path.join(landing, name), (then, then))
+        return os.path.join(landing, name)
+
+    land(1.0, 0)
+    old = land(2.0, 10)
+    refresh_until_caught_up(spark, landing, checkpoint, "mart_age_test")
+    land(4.0, 8)  # landed after the first run, but dated a week before its newest file
+    os.utime(old)  # touched after it was counted
+    (row,) = refresh_until_caught_up(spark, landing, checkpoint, "mart_age_test").collect()
+    assert (row[1], row[-1]) == (3, 7.0)
