@@ -33,7 +33,8 @@ def round_half_even(c: str | Column, places: int = 0) -> Column:
     if places == 0:
         return F.rint(c) + F.lit(0.0)
     scale = float(10**places)
-    return F.rint(c * scale) / scale + F.lit(0.0)
+    # a sum of doubles may lie a hair beside the tie that it stands for
+    return F.rint(F.round(c * scale, 4)) / scale + F.lit(0.0)
 
 
 def round_half_up(c: str | Column, places: int = 0) -> Column:

@@ -505,11 +505,11 @@ _MOBILE_SQL = (
 
 TOP_CITIES_BY_HOURS_SQL = f"""
 SELECT usage_geo_id_name AS place,
-       round_even(CAST(sum(CAST(round_even(hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12, 0) AS total_hours,
-       round_even(CAST(sum(CASE WHEN contains(lower(usage_platform_ru), 'ios')
-                                THEN CAST(round_even(hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS DOUBLE) / 1e12, 0) AS ios_hours,
-       round_even(CAST(sum(CASE WHEN contains(lower(usage_platform_ru), 'android')
-                                THEN CAST(round_even(hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS DOUBLE) / 1e12, 0) AS android_hours
+       round_even(round(CAST(sum(CAST(round_even(hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12, 4), 0) AS total_hours,
+       round_even(round(CAST(sum(CASE WHEN contains(lower(usage_platform_ru), 'ios')
+                                THEN CAST(round_even(hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS DOUBLE) / 1e12, 4), 0) AS ios_hours,
+       round_even(round(CAST(sum(CASE WHEN contains(lower(usage_platform_ru), 'android')
+                                THEN CAST(round_even(hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS DOUBLE) / 1e12, 4), 0) AS android_hours
 FROM listen_log
 WHERE {_MOBILE_SQL}
   AND usage_country_name = 'Северия'
@@ -522,12 +522,12 @@ LIMIT 20
 
 TOP_DUAL_FORMAT_TITLES_SQL = f"""
 SELECT b.main_content_name, b.main_author_name,
-       round_even(CAST(sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12 * 100, 0) / 100 AS total_hours,
-       round_even(CAST(sum(CASE WHEN b.main_content_type = 'Book' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END)
-                       AS DOUBLE) / 1e12 / count(CASE WHEN b.main_content_type = 'Book' THEN 1 END) * 100, 0) / 100
+       round_even(round(CAST(sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12 * 100, 4), 0) / 100 AS total_hours,
+       round_even(round(CAST(sum(CASE WHEN b.main_content_type = 'Book' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END)
+                       AS DOUBLE) / 1e12 / count(CASE WHEN b.main_content_type = 'Book' THEN 1 END) * 100, 4), 0) / 100
            AS avg_read_hours,
-       round_even(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END)
-                       AS DOUBLE) / 1e12 / count(CASE WHEN b.main_content_type = 'Audiobook' THEN 1 END) * 100, 0) / 100
+       round_even(round(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END)
+                       AS DOUBLE) / 1e12 / count(CASE WHEN b.main_content_type = 'Audiobook' THEN 1 END) * 100, 4), 0) / 100
            AS avg_listen_hours
 FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
 WHERE {_MOBILE_SQL} AND b.main_content_type IN ('Book', 'Audiobook')
@@ -539,16 +539,16 @@ LIMIT 5
 
 TOP_AUTHORS_SQL = """
 SELECT b.main_author_name,
-       round_even(CAST(sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12 * 100, 0) / 100 AS total_hours,
+       round_even(round(CAST(sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12 * 100, 4), 0) / 100 AS total_hours,
        count(DISTINCT CASE WHEN b.main_content_type = 'Book' THEN b.main_content_id END) AS text_books,
-       round_even(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook'
+       round_even(round(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook'
                                  AND (contains(lower(l.usage_platform_ru), 'ios')
                                       OR contains(lower(l.usage_platform_ru), 'android'))
                                 THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END) AS DOUBLE) / 1e12
                   / NULLIF(count(CASE WHEN b.main_content_type = 'Audiobook'
                                        AND (contains(lower(l.usage_platform_ru), 'ios')
                                             OR contains(lower(l.usage_platform_ru), 'android'))
-                                      THEN 1 END), 0) * 100, 0) / 100 AS avg_mobile_audio_hours
+                                      THEN 1 END), 0) * 100, 4), 0) / 100 AS avg_mobile_audio_hours
 FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
 WHERE contains(lower(l.usage_platform_ru), 'листок') AND b.main_content_type IN ('Book', 'Audiobook')
 GROUP BY b.main_author_name
@@ -600,10 +600,10 @@ WITH d AS (
     GROUP BY b.main_content_type, CAST(l.msk_business_dt_str AS DATE)
 )
 SELECT main_content_type,
-       round_even(CAST(sum(CASE WHEN dayofweek(day) IN (0, 6) THEN h END) AS DOUBLE) / 1e12
-                  / NULLIF(count(CASE WHEN dayofweek(day) IN (0, 6) THEN 1 END), 0), 0) AS avg_weekend_hours,
-       round_even(CAST(sum(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN h END) AS DOUBLE) / 1e12
-                  / NULLIF(count(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN 1 END), 0), 0) AS avg_work_hours
+       round_even(round(CAST(sum(CASE WHEN dayofweek(day) IN (0, 6) THEN h END) AS DOUBLE) / 1e12
+                  / NULLIF(count(CASE WHEN dayofweek(day) IN (0, 6) THEN 1 END), 0), 4), 0) AS avg_weekend_hours,
+       round_even(round(CAST(sum(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN h END) AS DOUBLE) / 1e12
+                  / NULLIF(count(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN 1 END), 0), 4), 0) AS avg_work_hours
 FROM d GROUP BY main_content_type
 """
 
@@ -618,7 +618,7 @@ WITH r AS (
 m AS (SELECT platform, max(app_version) AS max_version FROM u GROUP BY platform)
 SELECT u.platform, m.max_version,
        round_even(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
-                  / count(*) * 100, 0) / 100 AS adoption_pct
+                  / count(*) * 100, 4), 0) / 100 AS adoption_pct
 FROM u JOIN m ON u.platform = m.platform
 GROUP BY u.platform, m.max_version
 """
@@ -639,7 +639,7 @@ m AS (SELECT platform, app_version AS max_version FROM (
         FROM u) WHERE rn = 1)
 SELECT u.platform, m.max_version,
        round_even(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
-                  / count(*) * 100, 0) / 100 AS adoption_pct
+                  / count(*) * 100, 4), 0) / 100 AS adoption_pct
 FROM u JOIN m ON u.platform = m.platform
 GROUP BY u.platform, m.max_version
 """
@@ -651,7 +651,7 @@ WITH u AS (
     WHERE {_MOBILE_SQL} AND app_version IS NOT NULL
     GROUP BY usage_platform_ru, puid
 )
-SELECT platform, round_even(avg(updates) * 100, 0) / 100 AS update_rate FROM u GROUP BY platform
+SELECT platform, round_even(avg(updates) * 100, 4), 0) / 100 AS update_rate FROM u GROUP BY platform
 """
 
 TAGGED_ITEM_COUNT_SQL = """
@@ -670,9 +670,9 @@ FROM books
 """
 
 TAGS_PER_ITEM_SQL = """
-SELECT round_even(avg(coalesce(len(published_topic_title_list), 0)) * 100, 0) / 100 AS avg_tags_all,
+SELECT round_even(avg(coalesce(len(published_topic_title_list), 0)) * 100, 4), 0) / 100 AS avg_tags_all,
        round_even(avg(CASE WHEN coalesce(list_contains(published_topic_title_list, 'Магия'), false)
-                           THEN coalesce(len(published_topic_title_list), 0) END) * 100, 0) / 100
+                           THEN coalesce(len(published_topic_title_list), 0) END) * 100, 4), 0) / 100
            AS avg_tags_tagged
 FROM books
 """

@@ -96,3 +96,12 @@ def test_exact_sum_handles_negatives_nulls_and_large_totals(spark):
     want = sum(round(v * 10**12) for v in values if v is not None)
     assert int(got) == want
     assert spark.createDataFrame([(None,)], "x double").agg(exact_sum("x")).first()[0] is None
+
+
+def test_rounding_sees_ties_behind_double_noise(spark):
+    seconds = spark.range(18).select((F.lit(3.0) / 3600).alias("hours"), (F.col("id") < 6).alias("few"))
+    total = seconds.agg(
+        round_half_even(F.sum("hours"), 2).alias("all"),
+        round_half_even(F.sum(F.when(F.col("few"), F.col("hours"))), 2).alias("few"),
+    ).first()
+    assert tuple(total) == (0.02, 0.0)  # 0.015 and 0.005 hours
