@@ -309,6 +309,55 @@ def order_detail(
 
 # -- the same results in SQL, for checking with DuckDB, over tables shop_orders, shop_products and shop_reviews ---
 
+def buyer_cohorts(cleaned_orders: DataFrame) -> DataFrame:
+    """Buyers by the month of their first order, and how many of them order again in each month.
+
+    One row per cohort and month with orders; ``retention`` is the ordering share of the cohort.
+    """
+    monthly = cleaned_orders.groupBy("buyer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+    first = monthly.groupBy("buyer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_buyers"))
+    active = (
+        monthly.join(first, "buyer_id")
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("buyers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "month",
+        "cohort_buyers",
+        "buyers",
+        (F.col("buyers") / F.col("cohort_buyers")).alias("retention"),
+        "orders",
+        "revenue",
+    )
+
+
+def review_ratings(cleaned_reviews: DataFrame, cleaned_products: DataFrame) -> DataFrame:
+    """Reviews, mean rating and rating labels per product and per category.
+
+    Reviews of unknown products stay, under a NULL name and category.
+    """
+    labels = {label.lower(): F.count_if(F.col("rating_category") == label) for label in ("High", "Medium", "Low")}
+    by_product = cleaned_reviews.groupBy("product_id").agg(
+        F.count("*").alias("reviews"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("total"),
+        *(count.alias(name) for name, count in labels.items()),
+    )
+    by_product = by_product.join(cleaned_products.select("product_id", "product_name", "category"), "product_id", "left")
+    measures = ["reviews", "rated", "total", *labels]
+    by_category = by_product.groupBy("category").agg(*(F.sum(m).alias(m) for m in measures))
+    by_category = by_category.select(
+        "category", F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("string").alias("product_name"), *measures
+    )
+    both = by_product.withColumn("level", F.lit("product")).unionByName(by_category.withColumn("level", F.lit("category")))
+    average = F.try_divide("total", F.col("rated").cast("double")).alias("avg_rating")
+    return both.select("level", "category", "product_id", "product_name", "reviews", "rated", average, *labels)
+
+
 CLEAN_SHOP_ORDERS_SQL = """
 SELECT order_id, buyer_id, strptime(order_date, '%Y-%m-%d %H:%M:%S') AS order_date, status, total_amount
 FROM (SELECT DISTINCT * FROM shop_orders)
@@ -604,3 +653,16 @@ def order_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_detail(
         _window(spark, data_dir), dt.datetime(2026, 3, 1, 0, 0, 0), dt.datetime(2026, 3, 31, 23, 59, 59), ["paid", "canceled"]
     )
+
+
+def buyer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts over all cleaned orders."""
+    return buyer_cohorts(clean_shop_orders(read_table(spark, data_dir, "shop_orders")).table)
+
+
+def review_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings over all cleaned reviews and products."""
+    return review_ratings(
+        clean_shop_reviews(read_table(spark, data_dir, "shop_reviews")).table,
+        clean_shop_products(read_table(spark, data_dir, "shop_products")).table,
+    )

@@ -241,3 +241,36 @@ def test_localities_group_by_name_and_skip_the_metro_city(spark):
     loose = listings.TrimBounds(1e9, 100, 1e9, 1e9, 0.0)
     got = [tuple(r) for r in listings.top_localities(ads, flats, cities, loose).collect()]
     assert [(r[0], r[1], r[2]) for r in got] == [("Горки", 3, 1)]
+
+
+def test_buyer_cohorts(spark):
+    rows = [
+        ("o1", "ann", "2026-01-05 10:00:00", "paid", 10.0),
+        ("o1", "ann", "2026-01-05 10:00:00", "paid", 10.0),  # a repeated row counts once
+        ("o2", "ann", "2026-03-01 00:00:00", "new", None),
+        ("o3", "bob", "2026-01-31 23:59:59", "canceled", 5.0),
+        ("o4", "cyd", "2026-03-02 08:00:00", "paid", 7.0),
+    ]
+    cohorts = shop.buyer_cohorts(shop.clean_shop_orders(spark.createDataFrame(rows, SHOP_ORDERS_SCHEMA)).table)
+    january, march = dt.date(2026, 1, 1), dt.date(2026, 3, 1)
+    assert sorted(tuple(r) for r in cohorts.collect()) == [
+        (january, january, 2, 2, 1.0, 2, 15.0),
+        (january, march, 2, 1, 0.5, 1, None),
+        (march, march, 1, 1, 1.0, 1, 7.0),
+    ]
+
+
+def test_review_ratings(spark):
+    reviews = [(1, 10, "2026-01-01", 5.0), (1, 10, "2026-01-01", 5.0), (2, 10, "2026-01-02", 4.0), (3, 11, "2026-01-02", float("nan")), (4, 99, "2026-01-03", 1.0)]
+    products = [(10, "Cup", "Kitchen", 3.0, 1), (11, "Pan", "Kitchen", 9.0, 1), (12, "Hat", None, 5.0, 1)]
+    found = shop.review_ratings(
+        shop.clean_shop_reviews(spark.createDataFrame(reviews, SHOP_REVIEWS_SCHEMA)).table,
+        shop.clean_shop_products(spark.createDataFrame(products, SHOP_PRODUCTS_SCHEMA)).table,
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("product", "Kitchen", 10, "Cup", 2, 2, 4.5, 1, 1, 0),
+        ("product", "Kitchen", 11, "Pan", 1, 0, None, 0, 0, 1),
+        ("product", None, 99, None, 1, 1, 1.0, 0, 0, 1),
+        ("category", "Kitchen", None, None, 3, 2, 4.5, 1, 1, 1),
+        ("category", None, None, None, 1, 1, 1.0, 0, 0, 1),
+    }
