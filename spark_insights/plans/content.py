@@ -617,7 +617,7 @@ WITH r AS (
 ), u AS (SELECT platform, puid, app_version FROM r WHERE rn = 1),
 m AS (SELECT platform, max(app_version) AS max_version FROM u GROUP BY platform)
 SELECT u.platform, m.max_version,
-       round_even(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
+       round_even(round(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
                   / count(*) * 100, 4), 0) / 100 AS adoption_pct
 FROM u JOIN m ON u.platform = m.platform
 GROUP BY u.platform, m.max_version
@@ -638,7 +638,7 @@ m AS (SELECT platform, app_version AS max_version FROM (
                row_number() OVER (PARTITION BY platform ORDER BY vkey DESC, app_version DESC) AS rn
         FROM u) WHERE rn = 1)
 SELECT u.platform, m.max_version,
-       round_even(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
+       round_even(round(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
                   / count(*) * 100, 4), 0) / 100 AS adoption_pct
 FROM u JOIN m ON u.platform = m.platform
 GROUP BY u.platform, m.max_version
@@ -651,7 +651,7 @@ WITH u AS (
     WHERE {_MOBILE_SQL} AND app_version IS NOT NULL
     GROUP BY usage_platform_ru, puid
 )
-SELECT platform, round_even(avg(updates) * 100, 4), 0) / 100 AS update_rate FROM u GROUP BY platform
+SELECT platform, round_even(round(avg(updates) * 100, 4), 0) / 100 AS update_rate FROM u GROUP BY platform
 """
 
 TAGGED_ITEM_COUNT_SQL = """
@@ -670,8 +670,8 @@ FROM books
 """
 
 TAGS_PER_ITEM_SQL = """
-SELECT round_even(avg(coalesce(len(published_topic_title_list), 0)) * 100, 4), 0) / 100 AS avg_tags_all,
-       round_even(avg(CASE WHEN coalesce(list_contains(published_topic_title_list, 'Магия'), false)
+SELECT round_even(round(avg(coalesce(len(published_topic_title_list), 0)) * 100, 4), 0) / 100 AS avg_tags_all,
+       round_even(round(avg(CASE WHEN coalesce(list_contains(published_topic_title_list, 'Магия'), false)
                            THEN coalesce(len(published_topic_title_list), 0) END) * 100, 4), 0) / 100
            AS avg_tags_tagged
 FROM books
