@@ -18,6 +18,7 @@ from spark_insights.llm.line_dedup import remove_repeated_lines
 from spark_insights.llm.near_duplicates import link_near_duplicates
 from spark_insights.llm.pieces import vocabulary_path
 from spark_insights.llm.sentencepiece_codec import Codec, encode_texts
+from spark_insights.llm.text_arrays import put_back, set_apart
 
 #: Least share of the best language among all for a document to count as written in it.
 MIN_LANGUAGE_SHARE = 0.5
@@ -31,20 +32,20 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose text is in none of the corpus's languages, such as those without letters."""
     model = fit_language_model(docs.where(~held_out()), vocabulary_path())
-    texts = docs.withColumn("_languages", F.struct(*docs.columns)).select("_languages", "text")
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return identify_languages(texts, model).where(known).select("_languages.*")
+    return put_back(identify_languages(set_apart(docs), model).where(known), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has, and drops documents of which nothing is left."""
-    cut = remove_repeated_lines(docs)
-    return _recounted(cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns))
+    cut = remove_repeated_lines(set_apart(docs, "doc_id"))
+    left = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    return _recounted(put_back(left, docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    return docs.join(link_near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(link_near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

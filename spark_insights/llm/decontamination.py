@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from spark_insights.llm.text_arrays import ALPHANUMERIC, LOWER, SpanHasher, append_columns, text_blocks, word_spans
+from spark_insights.llm.text_arrays import (
+    ALPHANUMERIC,
+    LOWER,
+    SpanHasher,
+    append_columns,
+    put_back,
+    set_apart,
+    text_blocks,
+    word_spans,
+)
 
 WINDOW_WORDS = 10
 MAX_HIT_SHARE = 0.5
@@ -155,23 +164,36 @@ def _runs(known: np.ndarray, first: np.ndarray, least: int) -> Iterator[tuple[in
     yield from zip(starts[long].tolist(), stops[long].tolist(), texts.tolist())
 
 
-def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW_WORDS) -> Iterator[BenchmarkBlock]:
-    """The items of ``benchmark`` (``item_id``, ``text``) in blocks, one at least; those without words or id have no windows."""
+def _parts(words: np.ndarray, window: int, most: int) -> Iterator[np.ndarray]:
+    """An item's words in parts that each hold up to ``most`` of its windows."""
+    for start in range(0, max(1, len(words) - window + 1), most):
+        yield words[start : start + most + window - 1]
+
+
+def benchmark_blocks(
+    benchmark: DataFrame, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS
+) -> Iterator[BenchmarkBlock]:
+    """The items of ``benchmark`` (``item_id``, ``text``) in blocks, one at least.
+
+    Items without words or id have no windows. A very long item spans several blocks.
+    """
     block, size, built = [], 0, False
     for row in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null").toLocalIterator():
         column = pa.array([row["text"]], pa.string())
         words = np.concatenate([np.zeros(0, np.uint64), *(_hashed_words(*b)[0] for b in text_blocks(column))])
-        if len(words):
-            block.append((row["item_id"], words))
-            size += len(words)
-        if size >= BLOCK_WORDS:
-            yield BenchmarkBlock(block, window)
-            block, size, built = [], 0, True
+        for part in _parts(words, window, block_words) if len(words) else ():
+            block.append((row["item_id"], part))
+            size += len(part)
+            if size >= block_words:
+                yield BenchmarkBlock(block, window)
+                block, size, built = [], 0, True
     if block or not built:
         yield BenchmarkBlock(block, window)
 
 
-def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def find_benchmark_words(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` (positions, from 0) and ``hit_items`` (sorted ids as text).
 
     Columns of those names are replaced.
@@ -181,7 +203,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     added = StructType(
         [StructField("n_words", LongType()), StructField("_block_words", _PLACES), StructField("_block_items", _ITEMS)]
     )
-    for block in benchmark_blocks(benchmark, window):
+    for block in benchmark_blocks(benchmark, window, block_words):
         shared = spark.sparkContext.broadcast(block)
         found = (
             append_columns(found, "text", added, lambda column, shared=shared: shared.value.find(column))
@@ -202,10 +224,10 @@ def _without_hits(text: Column, hits: Column) -> Column:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = MAX_HIT_SHARE) -> DataFrame:
     """``docs``, same columns, without benchmark passages and without documents that are mostly such passages."""
-    found = find_benchmark_words(docs, benchmark)
+    found = find_benchmark_words(set_apart(docs), benchmark)
     found = found.where(F.size("hit_words") <= max_hit_share * F.col("n_words"))
     cut = F.when(F.size("hit_words") > 0, _without_hits(F.col("text"), F.col("hit_words"))).otherwise(F.col("text"))
-    return found.withColumn("text", cut).select(*docs.columns)
+    return put_back(found.withColumn("text", cut), docs.columns)
 
 
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ r"""Removes passages that an earlier document already has, line by line.
 4. Aligned lines that follow each other form a block. Blocks of ``BLOCK_WORDS`` words or more
    are deleted from the later document.
 
-Lines are compared without the white space around them. NULL stays NULL.
+Lines are compared without the white space around them. NULL stays NULL. Rows with the same
+``doc_id`` are one document, and those without one stay as they are.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from spark_insights.llm.text_arrays import SPACED, SpanHasher, line_spans, text_blocks, word_spans
+from spark_insights.llm.text_arrays import SPACED, SpanHasher, line_spans, put_back, set_apart, text_blocks, word_spans
 
 RARE_WORDS = 5
 BLOCK_WORDS = 10
@@ -116,10 +117,12 @@ def without_blocks(text: str, aligned: set[int], block_words: int = BLOCK_WORDS)
 def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with ``text`` less its repeated passages, and ``removed_lines``; a column of that name is replaced.
 
-    Reads ``doc_id`` (unique and not NULL), whose order tells which document is the earlier.
+    The order of ``doc_id`` tells which document is the earlier.
     """
-    docs = docs.drop("removed_lines")
-    lines = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_rare_lines, _LINES)
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    docs = set_apart(docs.select(*columns), "doc_id")
+    numbered = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    lines = numbered.mapInArrow(_rare_lines, _LINES)
     owners = (
         lines.groupBy("line")
         .agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("own"), F.max("doc_id").alias("latest"))
@@ -150,11 +153,11 @@ def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> Da
                     text, count = without_blocks(text, aligned_lines(own.as_py()), block_words)
                 texts.append(text)
                 removed.append(count)
-            columns = [batch.column(k) for k in range(len(schema) - 1)]
-            columns[place] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int32())], schema.names)
+            whole = [batch.column(k) for k in range(len(schema) - 1)]
+            whole[place] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*whole, pa.array(removed, pa.int32())], schema.names)
 
-    return joined.mapInArrow(run, schema)
+    return put_back(joined.mapInArrow(run, schema), columns, "removed_lines")
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

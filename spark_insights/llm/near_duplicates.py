@@ -14,6 +14,8 @@ r"""Near-duplicate documents by b-bit MinHash, confirmed on whole shingle sets.
 Large buckets and clusters are cut into blocks, and each pair of blocks is a piece of work
 of its own, so no task holds a whole hot group. Only the links that join a piece's members
 leave it, never all pairs.
+
+Rows with the same ``doc_id`` are one document. Those without one are linked with nothing and kept.
 """
 
 from __future__ import annotations
@@ -231,14 +233,14 @@ def _in_block_pairs(members: DataFrame, key: str, blocks: F.Column) -> DataFrame
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
-    Reads ``doc_id`` (unique and not NULL) and ``text``. Documents are linked when their
+    Reads ``doc_id`` and ``text``. Documents are linked when their
     shingle sets have at least this Jaccard similarity, which counts to the hundredth.
     """
     percent = round(100 * similarity)
     texts = docs.select("doc_id", "text")
     sets = checkpointed(append_columns(texts, "text", _SETS, _signatures(shingle_words)).drop("text"))
     same_set = ["n_shingles", "set_high", "set_low"]
-    classes = checkpointed(sets.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("rep")))
+    classes = checkpointed(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("rep")))
     reps = sets.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
 
     banded = reps.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("band"))
@@ -277,8 +279,8 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     return (
         sets.select("doc_id", *same_set)
         .join(components.select(*same_set, "component_id"), same_set, "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
@@ -139,6 +140,16 @@ def per_text(values: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(owners, values, texts).astype(np.int64)
 
 
+def set_apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """The ``needed`` columns and ``text`` of ``docs``, and all but ``text`` in ``row``, where no added column can clash."""
+    return docs.select(*needed, "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+
+
+def put_back(docs: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """The original ``columns`` of what :func:`set_apart` made, with ``text`` as it is now, and ``added`` ones."""
+    return docs.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns), *added)
+
+
 def append_columns(
     frame: DataFrame, column: str, added: StructType, compute: Callable[[pa.Array], list[pa.Array]]
 ) -> DataFrame:
