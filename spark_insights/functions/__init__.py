@@ -6,12 +6,7 @@ from spark_insights.functions.columns import (
     clamp_negative,
     contains_ci,
     equals_ci,
-    exact_mean,
-    exact_sum,
-    exact_units,
     is_weekend,
-    money_avg,
-    money_sum,
     nan_to_null,
     present,
     range_bucket,
@@ -19,7 +14,6 @@ from spark_insights.functions.columns import (
     round_half_up,
     safe_ratio,
     threshold_flag,
-    units_to_double,
 )
 from spark_insights.functions.stats import (
     normal_cdf,
@@ -33,12 +27,7 @@ __all__ = [
     "clamp_negative",
     "contains_ci",
     "equals_ci",
-    "exact_mean",
-    "exact_sum",
-    "exact_units",
     "is_weekend",
-    "money_avg",
-    "money_sum",
     "nan_to_null",
     "present",
     "range_bucket",
@@ -46,7 +35,6 @@ __all__ = [
     "round_half_up",
     "safe_ratio",
     "threshold_flag",
-    "units_to_double",
     "normal_cdf",
     "normal_quantile",
     "student_t_two_sided_p",

@@ -13,10 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
-#: Exact sums count whole units of 10**-12 (each double taken to 12 decimal places).
-EXACT_SUM_SCALE = 12
-#: Low bits summed apart from the high bits, so neither long sum can overflow in practice.
-_LOW_BITS = 24
+#: Decimals at which a value counts as the rounding tie that it lies beside: sums of doubles are off by less.
+_TIE_PLACES = 6
 
 
 def _col(c: str | Column) -> Column:
@@ -29,76 +27,14 @@ def round_half_even(c: str | Column, places: int = 0) -> Column:
     Scales, applies ``rint`` and scales back; on doubles this agrees with
     DuckDB's ``round_even`` where ``bround`` does not.
     """
-    c = _col(c)
-    if places == 0:
-        return F.rint(c) + F.lit(0.0)
     scale = float(10**places)
-    # a sum of doubles may lie a hair beside the tie that it stands for
-    return F.rint(F.round(c * scale, 4)) / scale + F.lit(0.0)
+    return F.rint(F.round(_col(c).cast("double") * scale, _TIE_PLACES)) / scale + F.lit(0.0)
 
 
 def round_half_up(c: str | Column, places: int = 0) -> Column:
     """Round to ``places`` decimals, ties away from zero (SQL numeric rounding)."""
-    c = _col(c)
-    if places == 0:
-        return F.round(c.cast("double"), 0) + F.lit(0.0)
     scale = float(10**places)
-    return F.round(c.cast("double") * scale, 0) / scale + F.lit(0.0)
-
-
-def exact_units(c: str | Column, scale: int = EXACT_SUM_SCALE) -> Column:
-    """``c`` as a whole number of units of ``10**-scale`` (ties to even), as a long.
-
-    Values must stay below ``9.2e18`` units (9.2 million at scale 12); with
-    ANSI mode on a larger value fails the job instead of wrapping.
-    """
-    return F.rint(_col(c) * F.lit(float(10**scale))).cast("long")
-
-
-def exact_sum(c: str | Column, scale: int = EXACT_SUM_SCALE) -> Column:
-    """Exact, order-independent sum of a double column, in units of ``10**-scale``.
-
-    Double sums depend on the order in which partitions are combined, so a
-    total close to a rounding tie can round either way from run to run (and
-    totals of hours, which are seconds / 3600, hit exact ties often). Each
-    value is taken as a whole number of units and the units are summed as two
-    long sums of their high and low bits: integer arithmetic, as fast as a
-    double sum and independent of partitioning. The result is a
-    ``decimal(38,0)`` count of units; sum it again with ``F.sum`` for nested
-    aggregation and convert it with :func:`units_to_double`.
-    """
-    units = exact_units(c, scale)
-    high = F.sum(F.shiftright(units, _LOW_BITS)).cast("decimal(38,0)")
-    low = F.sum(units.bitwiseAND(F.lit((1 << _LOW_BITS) - 1))).cast("decimal(38,0)")
-    return high * F.lit(1 << _LOW_BITS).cast("decimal(38,0)") + low
-
-
-def units_to_double(c: str | Column, scale: int = EXACT_SUM_SCALE) -> Column:
-    """A count of ``10**-scale`` units (from :func:`exact_sum`) as a double value."""
-    return _col(c).cast("double") / F.lit(float(10**scale))
-
-
-#: Money is summed exactly in millionths (amounts up to 9.2 trillion per row).
-MONEY_SCALE = 6
-
-
-def money_sum(c: str | Column) -> Column:
-    """Exact, order-independent sum of an amount column, as a double; NULL without values."""
-    return units_to_double(exact_sum(c, MONEY_SCALE), MONEY_SCALE)
-
-
-def exact_mean(c: str | Column, scale: int = MONEY_SCALE) -> Column:
-    """Mean of the non-NULL values from an exact sum in units of ``10**-scale``; NULL without values.
-
-    Independent of partitioning, so a mean rounded afterwards cannot flip at a tie.
-    """
-    col = _col(c)
-    return F.try_divide(units_to_double(exact_sum(col, scale), scale), F.count(col).cast("double"))
-
-
-def money_avg(c: str | Column) -> Column:
-    """Mean of the non-NULL amounts from an exact sum; NULL without values."""
-    return exact_mean(c, MONEY_SCALE)
+    return F.round(F.round(_col(c).cast("double") * scale, _TIE_PLACES), 0) / scale + F.lit(0.0)
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:

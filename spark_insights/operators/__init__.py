@@ -6,13 +6,10 @@
   box-plot numbers, table profile, duplicate and missing-value reports
 * ``metrics``     -- shares of a total, period-over-period growth, ranked
   top-k over aggregated rows, and one-row results combined without joins
-* ``joins``       -- size-checked broadcasts, hot-key detection, the
-  skew-split join and NULL-safe joins
-* ``values``      -- costly per-row tests resolved once against a column's
-  distinct values and applied as exact-match sets
+* ``joins``       -- joins that treat NULL keys as equal
 """
 
-from spark_insights.operators.joins import bounded_broadcast, fits_broadcast, hot_keys, join_null_safe, skew_split_join
+from spark_insights.operators.joins import join_null_safe
 from spark_insights.operators.metrics import combine_single_rows, period_growth, ranked_top_k, share_of_total
 from spark_insights.operators.percentiles import (
     discrete_percentile_agg,
@@ -21,25 +18,16 @@ from spark_insights.operators.percentiles import (
     percentile_bounds,
     percentile_trim,
 )
-from spark_insights.operators.values import distinct_values, passing_values, resolve_tests, resolve_tests_by_column
 
 __all__ = [
-    "bounded_broadcast",
     "combine_single_rows",
     "discrete_percentile_agg",
-    "distinct_values",
     "exact_percentiles",
     "exact_percentiles_cached",
-    "fits_broadcast",
-    "hot_keys",
     "join_null_safe",
-    "passing_values",
     "percentile_bounds",
     "percentile_trim",
     "period_growth",
     "ranked_top_k",
-    "resolve_tests",
-    "resolve_tests_by_column",
     "share_of_total",
-    "skew_split_join",
 ]

@@ -1,4 +1,4 @@
-"""Join helpers that keep the plan safe at scale."""
+"""Joins that treat NULL keys as equal."""
 
 from __future__ import annotations
 
@@ -7,27 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count a lookup may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (one counting job)."""
-    return df.count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    Counting a narrow lookup is cheap (Parquet answers plain counts from the
-    file footers). Beyond the bound the frame is returned unchanged and the
-    join falls back to a shuffle join, which adaptive execution may still turn
-    into a broadcast from runtime statistics.
-    """
-    if fits_broadcast(df, max_rows):
-        return F.broadcast(df)
-    return df
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL; keeps one copy of each key."""
@@ -38,44 +17,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         cond = c if cond is None else cond & c
     joined = left.join(r, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
-    """Key values holding at least ``min_share`` of the rows of ``df``.
-
-    At most ``1 / min_share`` values can qualify, so the result has a proven
-    size bound and can be broadcast. One count of the rows, then one
-    aggregate with map-side partial counting.
-    """
-    threshold = float(min_share) * df.count()
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    return counts.where(F.col("__rows") >= F.lit(threshold)).select(*keys)
-
-
-def skew_split_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    min_share: float = 0.01,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` to ``small`` on ``keys`` without letting a hot key land in one task.
-
-    ``small`` must hold each key at most once (a lookup or a key set). If it
-    fits a broadcast, it is broadcast. Otherwise the keys holding at least
-    ``min_share`` of ``big``'s rows are found first; rows with those keys join
-    the matching lookup rows by broadcast (at most ``1 / min_share`` of them),
-    and all other rows take an ordinary shuffle join. The union is exactly the
-    plain join. ``how`` is ``"inner"``, ``"left"``, ``"left_semi"`` or
-    ``"left_anti"``.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how}")
-    if fits_broadcast(small, max_broadcast_rows):
-        return big.join(F.broadcast(small), list(keys), how)
-    hot = F.broadcast(hot_keys(big, keys, min_share))
-    big_hot = big.join(hot, list(keys), "left_semi")
-    big_cold = big.join(hot, list(keys), "left_anti")
-    small_hot = F.broadcast(small.join(hot, list(keys), "left_semi"))
-    return big_hot.join(small_hot, list(keys), how).unionByName(big_cold.join(small, list(keys), how))

@@ -13,16 +13,14 @@ partner and TV apps. Four platform filters are used, all ignoring case:
 Scale notes. The log is the largest table and one best-selling edition can
 hold a large share of its rows.
 
+* The log is read once and grouped before anything else, so the hot edition
+  collapses to a few rows per partition before a shuffle or a join.
 * Platform and place tests ignore case, and lower-casing Cyrillic text row
-  by row is costly. The tests run once on the column's distinct values (a
-  short list) and rows are matched by exact set membership.
-* Analyses that need catalogue fields first aggregate the log down to the
-  grain they need (per edition, or per edition and day), so the hot edition
-  collapses to a few rows per partition before anything is shuffled.
-* The catalogue is broadcast only after its row count is checked; a larger
-  catalogue is joined with hot editions split off and broadcast apart.
-* Hours are summed exactly (integer units), so rounded totals do not depend
-  on partitioning, and every aggregation over the log is a hash aggregation.
+  by row is costly. They run on the grouped rows, of which there are few.
+* The catalogue is joined plainly: adaptive execution broadcasts it when it
+  is small and splits skewed partitions when it is not.
+* Sums of hours may lie a hair beside a rounding tie; the rounding helpers
+  and comparisons allow for that.
 """
 
 from __future__ import annotations
@@ -35,17 +33,9 @@ from spark_insights.functions.columns import (
     array_len,
     contains_ci,
     equals_ci,
-    exact_sum,
     is_weekend,
     round_half_even,
-    units_to_double,
-)
-from spark_insights.operators.values import as_set_test, passing_values, resolve_tests, resolve_tests_by_column
-from spark_insights.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
-    bounded_broadcast,
-    fits_broadcast,
-    skew_split_join,
+    safe_ratio,
 )
 from spark_insights.sources.io import replace_table, table_location
 from spark_insights.sources.tables import read_table
@@ -90,37 +80,17 @@ def exact_mobile_platform(c: str | Column = "usage_platform_ru", app: str = APP_
     return equals_ci(c, [f"{app} android", f"{app} ios"])
 
 
-PLATFORM = "usage_platform_ru"
-#: Room for platform ranks in the packed (hours, platform) key of the top-platform choice.
-_PLATFORM_SPAN = 1024
-
-#: The platform tests by name; each takes the platform column.
-PLATFORM_TESTS = {
-    "mobile": mobile_platform,
-    "app": app_platform,
-    "any_mobile": any_mobile_platform,
-    "exact": exact_mobile_platform,
-    "ios": lambda c: contains_ci(c, "ios"),
-    "android": lambda c: contains_ci(c, "android"),
-}
-
+def _of_groups(test: Column) -> Column:
+    """``test`` for groups of log rows that are counted in ``n``.
 
-def platform_tests(log: DataFrame, *names: str) -> list[Column]:
-    """The named platform tests for rows of ``log``, resolved once against its distinct platforms.
-
-    Platforms are a short list, so the case-insensitive tests run on that list
-    and rows are matched by exact set membership (see
-    :func:`~spark_insights.operators.values.resolve_tests`).
+    A bare test of a grouping column moves below the grouping, where lower-casing would run on
+    every log row. This one refers to the count as well and stays above it.
     """
-    resolved = resolve_tests(log, PLATFORM, {n: PLATFORM_TESTS[n] for n in names})
-    return [resolved[n] for n in names]
+    return F.when(F.col("n") > 0, test)
 
 
-def _catalogue(books: DataFrame, types: list[str] | None, *columns: str) -> DataFrame:
-    cat = books
-    if types is not None:
-        cat = cat.where(F.col("main_content_type").isin(types))
-    return bounded_broadcast(cat.select("main_content_id", *columns))
+def _catalogue(books: DataFrame, types: list[str], *columns: str) -> DataFrame:
+    return books.where(F.col("main_content_type").isin(types)).select("main_content_id", *columns)
 
 
 def top_cities_by_hours(
@@ -132,27 +102,20 @@ def top_cities_by_hours(
     rounded half to even to whole hours; the ranking uses the rounded total,
     ties going to the smaller place name.
     """
-    resolved = resolve_tests_by_column(
-        log,
-        {
-            PLATFORM: {n: PLATFORM_TESTS[n] for n in ("mobile", "ios", "android")},
-            "usage_geo_id_name": {"place": lambda c: ~contains_ci(c, district_marker)},
-        },
-    )
-    mobile, ios, android = (resolved[PLATFORM][n] for n in ("mobile", "ios", "android"))
-    not_district = resolved["usage_geo_id_name"]["place"]
-    rows = log.where(
-        mobile & (F.col("usage_country_name") == F.lit(country)) & F.col("usage_geo_id_name").isNotNull() & not_district
+    per_platform = (
+        log.where((F.col("usage_country_name") == F.lit(country)) & F.col("usage_geo_id_name").isNotNull())
+        .groupBy(F.col("usage_geo_id_name").alias("place"), "usage_platform_ru")
+        .agg(F.sum("hours").alias("hours"), F.count("*").alias("n"))
+        .where(_of_groups(mobile_platform() & ~contains_ci("place", district_marker)))
     )
-    hours = F.col("hours")
 
-    def hours_where(cond: Column) -> Column:
-        return round_half_even(units_to_double(exact_sum(F.when(cond, hours).otherwise(0.0))))
+    def hours_on(system: str) -> Column:
+        return round_half_even(F.sum(F.when(contains_ci("usage_platform_ru", system), F.col("hours")).otherwise(0.0)))
 
-    agg = rows.groupBy(F.col("usage_geo_id_name").alias("place")).agg(
-        round_half_even(units_to_double(exact_sum(hours))).alias("total_hours"),
-        hours_where(ios).alias("ios_hours"),
-        hours_where(android).alias("android_hours"),
+    agg = per_platform.groupBy("place").agg(
+        round_half_even(F.sum("hours")).alias("total_hours"),
+        hours_on("ios").alias("ios_hours"),
+        hours_on("android").alias("android_hours"),
     )
     return agg.orderBy(F.desc("total_hours"), F.asc("place")).limit(k)
 
@@ -164,9 +127,10 @@ def top_dual_format_titles(log: DataFrame, books: DataFrame, k: int = 5) -> Data
     of a title counts. Returns total hours and mean hours per log row for
     each format, rounded half to even to 2 places.
     """
-    (mobile,) = platform_tests(log, "mobile")
     per_edition = (
-        log.where(mobile).groupBy("main_content_id").agg(exact_sum("hours").alias("h"), F.count(F.lit(1)).alias("n"))
+        log.groupBy("main_content_id", "usage_platform_ru")
+        .agg(F.sum("hours").alias("h"), F.count("*").alias("n"))
+        .where(_of_groups(mobile_platform()))
     )
     cat = _catalogue(books, [TEXT_TYPE, AUDIO_TYPE], "main_content_name", "main_author_name", "main_content_type")
     joined = per_edition.join(cat, "main_content_id")
@@ -182,9 +146,9 @@ def top_dual_format_titles(log: DataFrame, books: DataFrame, k: int = 5) -> Data
     both = agg.where((F.col("text_n") > 0) & (F.col("audio_n") > 0)).select(
         "main_content_name",
         "main_author_name",
-        round_half_even(units_to_double("total"), 2).alias("total_hours"),
-        round_half_even(units_to_double("text_h") / F.col("text_n"), 2).alias("avg_read_hours"),
-        round_half_even(units_to_double("audio_h") / F.col("audio_n"), 2).alias("avg_listen_hours"),
+        round_half_even("total", 2).alias("total_hours"),
+        round_half_even(F.col("text_h") / F.col("text_n"), 2).alias("avg_read_hours"),
+        round_half_even(F.col("audio_h") / F.col("audio_n"), 2).alias("avg_listen_hours"),
     )
     return both.orderBy(
         F.desc("total_hours"), F.asc_nulls_last("main_content_name"), F.asc_nulls_last("main_author_name")
@@ -197,16 +161,10 @@ def top_authors(log: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
     Per author: total hours, distinct text editions read, and mean hours of
     audiobook rows on iOS or Android. Rounded half to even to 2 places.
     """
-    app, mobile = platform_tests(log, "app", "any_mobile")
     per_edition = (
-        log.where(app)
-        .groupBy("main_content_id")
-        .agg(
-            exact_sum("hours").alias("h"),
-            F.count(F.lit(1)).alias("n"),
-            exact_sum(F.when(mobile, F.col("hours"))).alias("mob_h"),
-            F.count(F.when(mobile, F.lit(1))).alias("mob_n"),
-        )
+        log.groupBy("main_content_id", "usage_platform_ru")
+        .agg(F.sum("hours").alias("h"), F.count("*").alias("n"))
+        .where(_of_groups(app_platform()))
     )
     cat = _catalogue(books, [TEXT_TYPE, AUDIO_TYPE], "main_author_name", "main_content_type")
     joined = per_edition.join(cat, "main_content_id")
@@ -216,16 +174,14 @@ def top_authors(log: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
         F.sum("h").alias("total"),
         F.count_distinct(F.when(is_text, F.col("main_content_id"))).alias("text_books"),
         F.sum(F.when(is_audio, F.col("n"))).alias("audio_n"),
-        F.sum(F.when(is_audio, F.col("mob_h"))).alias("audio_mob_h"),
-        F.sum(F.when(is_audio, F.col("mob_n"))).alias("audio_mob_n"),
+        F.sum(F.when(is_audio & any_mobile_platform(), F.col("h"))).alias("audio_mob_h"),
+        F.sum(F.when(is_audio & any_mobile_platform(), F.col("n"))).alias("audio_mob_n"),
     )
     out = agg.where(F.col("audio_n") > 0).select(
         "main_author_name",
-        round_half_even(units_to_double("total"), 2).alias("total_hours"),
+        round_half_even("total", 2).alias("total_hours"),
         F.col("text_books").cast("bigint").alias("text_books"),
-        round_half_even(F.try_divide(units_to_double("audio_mob_h"), F.col("audio_mob_n").cast("double")), 2).alias(
-            "avg_mobile_audio_hours"
-        ),
+        round_half_even(safe_ratio("audio_mob_h", "audio_mob_n"), 2).alias("avg_mobile_audio_hours"),
     )
     return out.orderBy(F.desc("total_hours"), F.asc_nulls_last("main_author_name")).limit(k)
 
@@ -234,7 +190,6 @@ def user_preference_labels(
     log: DataFrame,
     books: DataFrame,
     threshold: float = PREFERENCE_THRESHOLD,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per mobile user: main platform, text and audio hours, and preference segment.
 
@@ -244,77 +199,44 @@ def user_preference_labels(
     segment. Users without any text or audio hours drop out. Segment:
     ``listener`` when audio is at least ``threshold`` of text + audio, else
     ``reader`` when text is, else ``both``.
-
-    A catalogue of at most ``broadcast_rows`` rows is broadcast to the log;
-    a larger one is joined with hot editions split off (see
-    :func:`~spark_insights.operators.joins.skew_split_join`).
     """
     is_text = F.col("main_content_type") == TEXT_TYPE
     is_audio = F.col("main_content_type") == AUDIO_TYPE
-    passing = passing_values(log, PLATFORM, {n: PLATFORM_TESTS[n] for n in ("mobile", "android", "ios")})
-    if passing is None:
-        is_mobile, is_android, is_ios = mobile_platform(), contains_ci("top_platform", "android"), contains_ci(
-            "top_platform", "ios"
-        )
-    else:
-        is_mobile = as_set_test(F.col(PLATFORM), passing["mobile"])
-        is_android = as_set_test(F.col("top_platform"), passing["android"])
-        is_ios = as_set_test(F.col("top_platform"), passing["ios"])
-    mobile = log.where(is_mobile).select("puid", "usage_platform_ru", "main_content_id", "hours")
-    cat = books.select("main_content_id", "main_content_type")
     hours = F.col("hours")
-    if fits_broadcast(cat, broadcast_rows):
-        # The catalogue goes to every task: rows join where they are read.
-        per_platform = (
-            mobile.join(F.broadcast(cat), "main_content_id")
-            .groupBy("puid", "usage_platform_ru")
-            .agg(
-                exact_sum(hours).alias("platform_hours"),
-                exact_sum(F.when(is_text, hours).otherwise(0.0)).alias("text_hours"),
-                exact_sum(F.when(is_audio, hours).otherwise(0.0)).alias("audio_hours"),
-            )
-        )
-    else:
-        # Collapse repeated user-edition rows first, then keep a best-selling
-        # edition out of a single join task by joining hot editions apart.
-        per_edition = mobile.groupBy("puid", "usage_platform_ru", "main_content_id").agg(exact_sum(hours).alias("h"))
-        joined = skew_split_join(per_edition, cat, ["main_content_id"], max_broadcast_rows=broadcast_rows)
-        zero = F.lit(0).cast("decimal(38,0)")
-        per_platform = joined.groupBy("puid", "usage_platform_ru").agg(
-            F.sum("h").alias("platform_hours"),
-            F.sum(F.when(is_text, F.col("h")).otherwise(zero)).alias("text_hours"),
-            F.sum(F.when(is_audio, F.col("h")).otherwise(zero)).alias("audio_hours"),
+    per_platform = (
+        log.join(books.select("main_content_id", "main_content_type"), "main_content_id")
+        .groupBy("puid", "usage_platform_ru")
+        .agg(
+            F.sum(hours).alias("platform_hours"),
+            F.sum(F.when(is_text, hours).otherwise(0.0)).alias("text_hours"),
+            F.sum(F.when(is_audio, hours).otherwise(0.0)).alias("audio_hours"),
+            F.count("*").alias("n"),
         )
-    platforms = sorted(passing["mobile"]) if passing is not None else []
-    if 0 < len(platforms) < _PLATFORM_SPAN:
-        # Rank the few mobile platforms (code-point order is Spark's string
-        # order) and pack (hours, rank) into one decimal: the top platform,
-        # ties to the larger name, is then a hash-aggregated maximum.
-        rank_of = F.create_map(*[x for i, p in enumerate(platforms) for x in (F.lit(p), F.lit(i))])
-        name_of = F.create_map(*[x for i, p in enumerate(platforms) for x in (F.lit(i), F.lit(p))])
-        span = F.lit(_PLATFORM_SPAN).cast("decimal(38,0)")
-        key = F.col("platform_hours") * span + F.element_at(rank_of, F.col(PLATFORM)).cast("decimal(38,0)")
-        top_platform = F.element_at(name_of, F.pmod(F.max(key), span).cast("int"))
-    else:
-        top_platform = F.max_by(PLATFORM, F.struct("platform_hours", PLATFORM))
-    per_user = per_platform.groupBy("puid").agg(
-        top_platform.alias("top_platform"),
-        units_to_double(F.sum("text_hours")).alias("text_hours"),
-        units_to_double(F.sum("audio_hours")).alias("audio_hours"),
+        .where(_of_groups(mobile_platform()))
     )
+    user = Window.partitionBy("puid")
+    # sums of equal hours may differ by a hair, which must not decide a tie
+    most_used = user.orderBy(F.round("platform_hours", 6).desc(), F.desc("usage_platform_ru"))
+    per_user = per_platform.select(
+        "puid",
+        F.col("usage_platform_ru").alias("top_platform"),
+        F.sum("text_hours").over(user).alias("text_hours"),
+        F.sum("audio_hours").over(user).alias("audio_hours"),
+        F.row_number().over(most_used).alias("place"),
+    ).where("place = 1")
     total = F.col("text_hours") + F.col("audio_hours")
     thr = F.lit(float(threshold))
     return per_user.where(total > 0).select(
         "puid",
         "top_platform",
-        F.when(is_android, F.lit("Android"))
-        .when(is_ios, F.lit("iOS"))
+        F.when(contains_ci("top_platform", "android"), F.lit("Android"))
+        .when(contains_ci("top_platform", "ios"), F.lit("iOS"))
         .otherwise(F.lit("other"))
         .alias("main_platform"),
         "text_hours",
         "audio_hours",
-        F.when(F.col("audio_hours") >= thr * total, F.lit("listener"))
-        .when(F.col("text_hours") >= thr * total, F.lit("reader"))
+        F.when(F.round("audio_hours", 6) >= F.round(thr * total, 6), F.lit("listener"))
+        .when(F.round("text_hours", 6) >= F.round(thr * total, 6), F.lit("reader"))
         .otherwise(F.lit("both"))
         .alias("segment"),
     )
@@ -331,11 +253,10 @@ def weekend_vs_weekday(log: DataFrame, books: DataFrame) -> DataFrame:
     Daily totals per format are averaged over the days that have rows of that
     format; rounded half to even to whole hours, NULL without such days.
     """
-    (app,) = platform_tests(log, "app")
     per_day = (
-        log.where(app)
-        .groupBy("main_content_id", "msk_business_dt_str")
-        .agg(exact_sum("hours").alias("h"))
+        log.groupBy("main_content_id", "msk_business_dt_str", "usage_platform_ru")
+        .agg(F.sum("hours").alias("h"), F.count("*").alias("n"))
+        .where(_of_groups(app_platform()))
     )
     cat = _catalogue(books, [TEXT_TYPE, AUDIO_TYPE], "main_content_type")
     daily = (
@@ -346,8 +267,7 @@ def weekend_vs_weekday(log: DataFrame, books: DataFrame) -> DataFrame:
     weekend = is_weekend("day")
 
     def mean_daily(cond: Column) -> Column:
-        total = units_to_double(F.sum(F.when(cond, F.col("h"))))
-        return round_half_even(F.try_divide(total, F.count(F.when(cond, F.lit(1))).cast("double")))
+        return round_half_even(F.avg(F.when(cond, F.col("h"))))
 
     return daily.groupBy("main_content_type").agg(
         mean_daily(weekend).alias("avg_weekend_hours"),
@@ -355,10 +275,6 @@ def weekend_vs_weekday(log: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-#: Room for version ranks in the packed (day, version rank) key of a log row.
-_RANK_SPAN = 1 << 21
-
-
 def numeric_version_key(c: str | Column = "app_version") -> Column:
     """A version's dot-separated parts as integers, so ``'5.10'`` sorts above ``'5.9'``.
 
@@ -372,82 +288,56 @@ def _adoption_pct() -> Column:
     return round_half_even(F.lit(100.0) * F.col("at_max") / F.col("users"), 2).alias("adoption_pct")
 
 
-def _version_adoption(log: DataFrame, order: list[Column], broadcast_rows: int) -> DataFrame:
-    """Adoption of the newest latest version per platform, versions ranked by ``order``.
-
-    The distinct versions (a short list for an app) are read once with a
-    size bound, ranked, and broadcast. Each log row then carries one ``long`` packing
-    its day and version rank, so the latest version per user, the users per
-    version and the newest version per platform are all plain hash
-    aggregations over numbers; nothing sorts the log. Without the size bound
-    the same result comes from aggregations over (day, version) structs.
-    """
-    (mobile,) = platform_tests(log, "mobile")
-    rows = log.where(mobile & F.col("app_version").isNotNull())
-    platform = F.col("usage_platform_ru").alias("platform")
-    bound = min(broadcast_rows, _RANK_SPAN - 1)
-    # One job reads the distinct versions, at most ``bound + 1`` of them.
-    found = [r[0] for r in rows.select("app_version").distinct().limit(bound + 1).collect()]
-    if len(found) <= bound:
-        spark = log.sparkSession
-        versions = spark.createDataFrame([(v,) for v in found], "app_version string")
-        # The window ranks the short, local list of versions only.
-        ranked = F.broadcast(versions.withColumn("vrank", F.row_number().over(Window.orderBy(*order))))
-        day = F.unix_date(F.col("msk_business_dt_str").cast("date")).cast("long")
-        keyed = rows.join(ranked, "app_version").select(
-            platform, "puid", (day * F.lit(_RANK_SPAN) + F.col("vrank")).alias("key")
-        )
-        per_user = keyed.groupBy("platform", "puid").agg(F.max("key").alias("key"))
-        per_rank = per_user.groupBy("platform", F.pmod("key", F.lit(_RANK_SPAN)).cast("int").alias("vrank")).agg(
-            F.count(F.lit(1)).alias("users")
-        )
-        per_platform = per_rank.groupBy("platform").agg(
-            F.max("vrank").alias("vrank"), F.max_by("users", "vrank").alias("at_max"), F.sum("users").alias("users")
-        )
-        return per_platform.join(ranked, "vrank").select(
-            "platform", F.col("app_version").alias("max_version"), _adoption_pct()
-        )
-    order_key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+def _version_adoption(log: DataFrame, order: list[Column]) -> DataFrame:
+    """Adoption of the newest latest version per platform, versions ranked by ``order``."""
     per_user = (
-        rows.groupBy(platform, "puid")
-        .agg(F.max(F.struct("msk_business_dt_str", order_key.alias("key"), "app_version")).alias("last"))
-        .select("platform", F.col("last.key").alias("key"), F.col("last.app_version").alias("version"))
+        log.where(F.col("app_version").isNotNull())
+        .groupBy(F.col("usage_platform_ru").alias("platform"), "puid", "msk_business_dt_str", "app_version")
+        .agg(F.count("*").alias("n"))
+        .where(_of_groups(mobile_platform("platform")))
     )
-    per_version = per_user.groupBy("platform", "key", "version").agg(F.count(F.lit(1)).alias("users"))
-    per_platform = per_version.groupBy("platform").agg(
-        F.max(F.struct("key", "version")).alias("top"),
-        F.max_by("users", F.struct("key", "version")).alias("at_max"),
-        F.sum("users").alias("users"),
+    newest = [c.desc() for c in order]
+    last = Window.partitionBy("platform", "puid").orderBy(F.desc("msk_business_dt_str"), *newest)
+    per_version = (
+        per_user.withColumn("place", F.row_number().over(last))
+        .where("place = 1")
+        .groupBy("platform", "app_version")
+        .agg(F.count("*").alias("at_max"))
+    )
+    platform = Window.partitionBy("platform")
+    return (
+        per_version.withColumn("users", F.sum("at_max").over(platform))
+        .withColumn("place", F.row_number().over(platform.orderBy(*newest)))
+        .where("place = 1")
+        .select("platform", F.col("app_version").alias("max_version"), _adoption_pct())
     )
-    return per_platform.select("platform", F.col("top.version").alias("max_version"), _adoption_pct())
 
 
-def latest_version_adoption(log: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def latest_version_adoption(log: DataFrame) -> DataFrame:
     """Per mobile platform, percent of users on the newest of the users' latest versions.
 
     A user's latest version is the version on their latest day (the largest
     text if that day has several). Versions compare as text, so ``'5.9'``
     ranks above ``'5.12'``.
     """
-    return _version_adoption(log, [F.col("app_version")], broadcast_rows)
+    return _version_adoption(log, [F.col("app_version")])
 
 
-def latest_version_adoption_numeric(log: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def latest_version_adoption_numeric(log: DataFrame) -> DataFrame:
     """:func:`latest_version_adoption` with versions compared as numbers part by part.
 
     Equal numeric versions written differently fall back to text order.
     """
-    return _version_adoption(log, [numeric_version_key(), F.col("app_version")], broadcast_rows)
+    return _version_adoption(log, [numeric_version_key(), F.col("app_version")])
 
 
 def update_rate(log: DataFrame) -> DataFrame:
     """Per mobile platform, mean over users of (distinct versions seen - 1), rounded to 2 places."""
     per_user = (
-        log.where(platform_tests(log, "mobile")[0] & F.col("app_version").isNotNull())
-        .select(F.col("usage_platform_ru").alias("platform"), "puid", "app_version")
-        .distinct()
-        .groupBy("platform", "puid")
-        .agg((F.count(F.lit(1)) - 1).alias("updates"))
+        log.where(F.col("app_version").isNotNull())
+        .groupBy(F.col("usage_platform_ru").alias("platform"), "puid")
+        .agg((F.count_distinct("app_version") - 1).alias("updates"), F.count("*").alias("n"))
+        .where(_of_groups(mobile_platform("platform")))
     )
     return per_user.groupBy("platform").agg(round_half_even(F.avg("updates"), 2).alias("update_rate"))
 
@@ -485,9 +375,13 @@ def most_variable_segment(log: DataFrame, k: int = 1) -> DataFrame:
     then the smaller platform.
     """
     agg = (
-        log.where(platform_tests(log, "exact")[0])
-        .groupBy("usage_country_name", "usage_platform_ru")
-        .agg(F.stddev_pop("hours_sessions_long").alias("sd"), F.avg("hours_sessions_long").alias("mean"))
+        log.groupBy("usage_country_name", "usage_platform_ru")
+        .agg(
+            F.stddev_pop("hours_sessions_long").alias("sd"),
+            F.avg("hours_sessions_long").alias("mean"),
+            F.count("*").alias("n"),
+        )
+        .where(_of_groups(exact_mobile_platform()))
     )
     out = agg.where(F.col("mean") > 0).select(
         "usage_country_name", "usage_platform_ru", (F.col("sd") / F.col("mean")).alias("coef_variation")
@@ -505,11 +399,11 @@ _MOBILE_SQL = (
 
 TOP_CITIES_BY_HOURS_SQL = f"""
 SELECT usage_geo_id_name AS place,
-       round_even(round(CAST(sum(CAST(round_even(hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12, 4), 0) AS total_hours,
-       round_even(round(CAST(sum(CASE WHEN contains(lower(usage_platform_ru), 'ios')
-                                THEN CAST(round_even(hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS DOUBLE) / 1e12, 4), 0) AS ios_hours,
-       round_even(round(CAST(sum(CASE WHEN contains(lower(usage_platform_ru), 'android')
-                                THEN CAST(round_even(hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS DOUBLE) / 1e12, 4), 0) AS android_hours
+       round_even(round(sum(hours), 6), 0) AS total_hours,
+       round_even(round(sum(CASE WHEN contains(lower(usage_platform_ru), 'ios')
+                                THEN hours ELSE 0 END), 6), 0) AS ios_hours,
+       round_even(round(sum(CASE WHEN contains(lower(usage_platform_ru), 'android')
+                                THEN hours ELSE 0 END), 6), 0) AS android_hours
 FROM listen_log
 WHERE {_MOBILE_SQL}
   AND usage_country_name = 'Северия'
@@ -522,12 +416,10 @@ LIMIT 20
 
 TOP_DUAL_FORMAT_TITLES_SQL = f"""
 SELECT b.main_content_name, b.main_author_name,
-       round_even(round(CAST(sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12 * 100, 4), 0) / 100 AS total_hours,
-       round_even(round(CAST(sum(CASE WHEN b.main_content_type = 'Book' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END)
-                       AS DOUBLE) / 1e12 / count(CASE WHEN b.main_content_type = 'Book' THEN 1 END) * 100, 4), 0) / 100
+       round_even(round(sum(l.hours) * 100, 6), 0) / 100 AS total_hours,
+       round_even(round(sum(CASE WHEN b.main_content_type = 'Book' THEN l.hours END) / count(CASE WHEN b.main_content_type = 'Book' THEN 1 END) * 100, 6), 0) / 100
            AS avg_read_hours,
-       round_even(round(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END)
-                       AS DOUBLE) / 1e12 / count(CASE WHEN b.main_content_type = 'Audiobook' THEN 1 END) * 100, 4), 0) / 100
+       round_even(round(sum(CASE WHEN b.main_content_type = 'Audiobook' THEN l.hours END) / count(CASE WHEN b.main_content_type = 'Audiobook' THEN 1 END) * 100, 6), 0) / 100
            AS avg_listen_hours
 FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
 WHERE {_MOBILE_SQL} AND b.main_content_type IN ('Book', 'Audiobook')
@@ -539,16 +431,16 @@ LIMIT 5
 
 TOP_AUTHORS_SQL = """
 SELECT b.main_author_name,
-       round_even(round(CAST(sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS DOUBLE) / 1e12 * 100, 4), 0) / 100 AS total_hours,
+       round_even(round(sum(l.hours) * 100, 6), 0) / 100 AS total_hours,
        count(DISTINCT CASE WHEN b.main_content_type = 'Book' THEN b.main_content_id END) AS text_books,
-       round_even(round(CAST(sum(CASE WHEN b.main_content_type = 'Audiobook'
+       round_even(round(sum(CASE WHEN b.main_content_type = 'Audiobook'
                                  AND (contains(lower(l.usage_platform_ru), 'ios')
                                       OR contains(lower(l.usage_platform_ru), 'android'))
-                                THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) END) AS DOUBLE) / 1e12
+                                THEN l.hours END)
                   / NULLIF(count(CASE WHEN b.main_content_type = 'Audiobook'
                                        AND (contains(lower(l.usage_platform_ru), 'ios')
                                             OR contains(lower(l.usage_platform_ru), 'android'))
-                                      THEN 1 END), 0) * 100, 4), 0) / 100 AS avg_mobile_audio_hours
+                                      THEN 1 END), 0) * 100, 6), 0) / 100 AS avg_mobile_audio_hours
 FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
 WHERE contains(lower(l.usage_platform_ru), 'листок') AND b.main_content_type IN ('Book', 'Audiobook')
 GROUP BY b.main_author_name
@@ -560,26 +452,26 @@ LIMIT 10
 USER_PREFERENCE_LABELS_SQL = f"""
 WITH up AS (
     SELECT l.puid, l.usage_platform_ru AS platform,
-           sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS ph,
-           sum(CASE WHEN b.main_content_type = 'Book' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS th,
-           sum(CASE WHEN b.main_content_type = 'Audiobook' THEN CAST(round_even(l.hours * 1e12, 0) AS BIGINT) ELSE 0 END) AS ah
+           sum(l.hours) AS ph,
+           sum(CASE WHEN b.main_content_type = 'Book' THEN l.hours ELSE 0 END) AS th,
+           sum(CASE WHEN b.main_content_type = 'Audiobook' THEN l.hours ELSE 0 END) AS ah
     FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
     WHERE {_MOBILE_SQL}
     GROUP BY l.puid, l.usage_platform_ru
 ), top AS (
     SELECT puid, platform FROM (
-        SELECT puid, platform, row_number() OVER (PARTITION BY puid ORDER BY ph DESC, platform DESC) AS rn
+        SELECT puid, platform, row_number() OVER (PARTITION BY puid ORDER BY round(ph, 6) DESC, platform DESC) AS rn
         FROM up) WHERE rn = 1
 ), u AS (
-    SELECT puid, CAST(sum(th) AS DOUBLE) / 1e12 AS text_hours, CAST(sum(ah) AS DOUBLE) / 1e12 AS audio_hours
+    SELECT puid, sum(th) AS text_hours, sum(ah) AS audio_hours
     FROM up GROUP BY puid
 )
 SELECT u.puid, top.platform AS top_platform,
        CASE WHEN contains(lower(top.platform), 'android') THEN 'Android'
             WHEN contains(lower(top.platform), 'ios') THEN 'iOS' ELSE 'other' END AS main_platform,
        u.text_hours, u.audio_hours,
-       CASE WHEN u.audio_hours >= 0.7 * (u.text_hours + u.audio_hours) THEN 'listener'
-            WHEN u.text_hours >= 0.7 * (u.text_hours + u.audio_hours) THEN 'reader'
+       CASE WHEN round(u.audio_hours, 6) >= round(0.7 * (u.text_hours + u.audio_hours), 6) THEN 'listener'
+            WHEN round(u.text_hours, 6) >= round(0.7 * (u.text_hours + u.audio_hours), 6) THEN 'reader'
             ELSE 'both' END AS segment
 FROM u JOIN top ON u.puid = top.puid
 WHERE u.text_hours + u.audio_hours > 0
@@ -594,16 +486,16 @@ GROUP BY main_platform, segment
 WEEKEND_VS_WEEKDAY_SQL = """
 WITH d AS (
     SELECT b.main_content_type, CAST(l.msk_business_dt_str AS DATE) AS day,
-           sum(CAST(round_even(l.hours * 1e12, 0) AS BIGINT)) AS h
+           sum(l.hours) AS h
     FROM listen_log l JOIN books b ON l.main_content_id = b.main_content_id
     WHERE contains(lower(l.usage_platform_ru), 'листок') AND b.main_content_type IN ('Book', 'Audiobook')
     GROUP BY b.main_content_type, CAST(l.msk_business_dt_str AS DATE)
 )
 SELECT main_content_type,
-       round_even(round(CAST(sum(CASE WHEN dayofweek(day) IN (0, 6) THEN h END) AS DOUBLE) / 1e12
-                  / NULLIF(count(CASE WHEN dayofweek(day) IN (0, 6) THEN 1 END), 0), 4), 0) AS avg_weekend_hours,
-       round_even(round(CAST(sum(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN h END) AS DOUBLE) / 1e12
-                  / NULLIF(count(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN 1 END), 0), 4), 0) AS avg_work_hours
+       round_even(round(sum(CASE WHEN dayofweek(day) IN (0, 6) THEN h END)
+                  / NULLIF(count(CASE WHEN dayofweek(day) IN (0, 6) THEN 1 END), 0), 6), 0) AS avg_weekend_hours,
+       round_even(round(sum(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN h END)
+                  / NULLIF(count(CASE WHEN dayofweek(day) NOT IN (0, 6) THEN 1 END), 0), 6), 0) AS avg_work_hours
 FROM d GROUP BY main_content_type
 """
 
@@ -618,7 +510,7 @@ WITH r AS (
 m AS (SELECT platform, max(app_version) AS max_version FROM u GROUP BY platform)
 SELECT u.platform, m.max_version,
        round_even(round(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
-                  / count(*) * 100, 4), 0) / 100 AS adoption_pct
+                  / count(*) * 100, 6), 0) / 100 AS adoption_pct
 FROM u JOIN m ON u.platform = m.platform
 GROUP BY u.platform, m.max_version
 """
@@ -639,7 +531,7 @@ m AS (SELECT platform, app_version AS max_version FROM (
         FROM u) WHERE rn = 1)
 SELECT u.platform, m.max_version,
        round_even(round(CAST(100 AS DOUBLE) * count(*) FILTER (WHERE u.app_version = m.max_version)
-                  / count(*) * 100, 4), 0) / 100 AS adoption_pct
+                  / count(*) * 100, 6), 0) / 100 AS adoption_pct
 FROM u JOIN m ON u.platform = m.platform
 GROUP BY u.platform, m.max_version
 """
@@ -651,7 +543,7 @@ WITH u AS (
     WHERE {_MOBILE_SQL} AND app_version IS NOT NULL
     GROUP BY usage_platform_ru, puid
 )
-SELECT platform, round_even(round(avg(updates) * 100, 4), 0) / 100 AS update_rate FROM u GROUP BY platform
+SELECT platform, round_even(round(avg(updates) * 100, 6), 0) / 100 AS update_rate FROM u GROUP BY platform
 """
 
 TAGGED_ITEM_COUNT_SQL = """
@@ -670,9 +562,9 @@ FROM books
 """
 
 TAGS_PER_ITEM_SQL = """
-SELECT round_even(round(avg(coalesce(len(published_topic_title_list), 0)) * 100, 4), 0) / 100 AS avg_tags_all,
+SELECT round_even(round(avg(coalesce(len(published_topic_title_list), 0)) * 100, 6), 0) / 100 AS avg_tags_all,
        round_even(round(avg(CASE WHEN coalesce(list_contains(published_topic_title_list, 'Магия'), false)
-                           THEN coalesce(len(published_topic_title_list), 0) END) * 100, 4), 0) / 100
+                           THEN coalesce(len(published_topic_title_list), 0) END) * 100, 6), 0) / 100
            AS avg_tags_tagged
 FROM books
 """

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from spark_insights.functions.columns import round_half_even, safe_ratio, threshold_flag
 from spark_insights.functions.stats import normal_cdf, normal_quantile, student_t_two_sided_p
-from spark_insights.operators.joins import skew_split_join
 from spark_insights.operators.metrics import combine_single_rows, share_of_total
 from spark_insights.sources.tables import read_table
 
@@ -294,14 +293,11 @@ def arm_overlap(sessions: DataFrame, day: dt.date = FIRST_TEST_DAY) -> DataFrame
 def exclude_overlap(sessions: DataFrame) -> DataFrame:
     """Experiment rows without the users seen in both arms over the whole experiment.
 
-    The overlap is one aggregate per user; the rows are then kept by an
-    anti-join. A small overlap set is broadcast; a large one is joined with
-    heavy users split off (see
-    :func:`~spark_insights.operators.joins.skew_split_join`), so one very
-    active user never lands in a single join task.
+    The overlap is one aggregate per user. Adaptive execution broadcasts it when it is small,
+    and otherwise splits the partition of a very active user.
     """
     test = experiment(sessions)
-    return skew_split_join(test, _overlap_users(test), ["user_id"], "left_anti").select(*sessions.columns)
+    return test.join(_overlap_users(test), "user_id", "left_anti").select(*sessions.columns)
 
 
 def covariate_balance(sessions: DataFrame, dimension: str, day: dt.date = FIRST_TEST_DAY) -> DataFrame:

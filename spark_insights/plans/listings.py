@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from spark_insights.functions.columns import exact_mean, range_bucket, round_half_even, round_half_up, safe_ratio
-from spark_insights.operators.joins import bounded_broadcast
+from spark_insights.functions.columns import range_bucket, round_half_even, round_half_up, safe_ratio
 from spark_insights.operators.metrics import share_of_total
 from spark_insights.operators.percentiles import (
     discrete_percentile_agg,
@@ -184,7 +183,7 @@ def _town_listings(
     town_type: str,
     period: Period | None = None,
 ) -> DataFrame:
-    towns = bounded_broadcast(types.where(F.col("type") == town_type).select("type_id"))
+    towns = types.where(F.col("type") == town_type).select("type_id")
     return clean_flats(flats, bounds).join(towns, "type_id").join(published_in(ads, period), "id")
 
 
@@ -218,9 +217,9 @@ def liquidity_segments(
     )
     agg = labelled.groupBy("region", "bucket").agg(
         F.count(F.lit(1)).alias("listings"),
-        exact_mean("ppm").alias("ppm"),
-        exact_mean("total_area").alias("area"),
-        exact_mean("ceiling_height").alias("ceiling"),
+        F.avg("ppm").alias("ppm"),
+        F.avg("total_area").alias("area"),
+        F.avg("ceiling_height").alias("ceiling"),
         discrete_percentile_agg("rooms", 0.5).alias("med_rooms"),
         discrete_percentile_agg("balcony", 0.5).alias("med_balcony"),
         discrete_percentile_agg("floor", 0.5).alias("med_floor"),
@@ -285,10 +284,10 @@ def listing_seasonality(
     agg = events.groupBy("month").agg(
         F.count_if(is_pub).alias("published"),
         F.count_if(is_rem).alias("removed"),
-        exact_mean(F.when(is_pub, F.col("ppm"))).alias("ppm_p"),
-        exact_mean(F.when(is_pub, F.col("area"))).alias("area_p"),
-        exact_mean(F.when(is_rem, F.col("ppm"))).alias("ppm_r"),
-        exact_mean(F.when(is_rem, F.col("area"))).alias("area_r"),
+        F.avg(F.when(is_pub, F.col("ppm"))).alias("ppm_p"),
+        F.avg(F.when(is_pub, F.col("area"))).alias("area_p"),
+        F.avg(F.when(is_rem, F.col("ppm"))).alias("ppm_r"),
+        F.avg(F.when(is_rem, F.col("area"))).alias("area_r"),
         F.max(F.coalesce(F.col("same"), F.lit(False)).cast("int")).alias("same"),
     )
     if not all_months:
@@ -319,7 +318,7 @@ def top_localities(
     sharing a name form one group. Per name: listings, removed listings and
     their share, mean area, price per m² and days listed.
     """
-    lookup = bounded_broadcast(cities.select("city_id", "city"))
+    lookup = cities.select("city_id", "city")
     rows = (
         clean_flats(flats, bounds)
         .join(lookup, "city_id")
@@ -329,9 +328,9 @@ def top_localities(
     agg = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count("days_exposition").alias("removed"),
-        exact_mean("total_area").alias("area"),
-        exact_mean(price_per_m2()).alias("ppm"),
-        exact_mean("days_exposition").alias("days"),
+        F.avg("total_area").alias("area"),
+        F.avg(price_per_m2()).alias("ppm"),
+        F.avg("days_exposition").alias("days"),
     )
     out = agg.select(
         "city",
@@ -375,7 +374,7 @@ def listing_date_range(ads: DataFrame) -> DataFrame:
 
 def settlement_structure(flats: DataFrame, types: DataFrame) -> DataFrame:
     """Per settlement type: distinct settlements with listings, and listings."""
-    lookup = bounded_broadcast(types.select("type_id", "type"))
+    lookup = types.select("type_id", "type")
     return (
         flats.join(lookup, "type_id")
         .groupBy("type")
@@ -488,9 +487,11 @@ WHERE f.total_area < b.area_p99
 _PPM_SQL = "CASE WHEN total_area = 0 THEN NULL ELSE last_price / total_area END"
 
 
-def _exact_mean(x: str) -> str:
-    """The exact mean of the Spark jobs: values in millionths, summed as integers."""
-    return f"CAST(sum(CAST(round_even(({x}) * 1e6, 0) AS BIGINT)) AS DOUBLE) / 1e6 / NULLIF(count({x}), 0)"
+
+def _half_up(x: str) -> str:
+    """``x`` to 2 places, ties away from zero; a value beside a tie counts as one."""
+    return f"round(round(({x}) * 100, 6)) / 100"
+
 
 LIQUIDITY_SEGMENTS_SQL = f"""
 WITH j AS (
@@ -507,9 +508,9 @@ WITH j AS (
 )
 SELECT region, bucket, count(*) AS listings,
        round(count(*) / sum(count(*)) OVER () * 100) / 100 AS listing_share,
-       round(({_exact_mean(_PPM_SQL)}) * 100) / 100 AS avg_price_m2,
-       round(({_exact_mean("total_area")}) * 100) / 100 AS avg_total_area,
-       round(({_exact_mean("ceiling_height")}) * 100) / 100 AS avg_ceiling_height,
+       {_half_up(f"avg({_PPM_SQL})")} AS avg_price_m2,
+       {_half_up("avg(total_area)")} AS avg_total_area,
+       {_half_up("avg(ceiling_height)")} AS avg_ceiling_height,
        CAST(quantile_disc(rooms, 0.5) AS INTEGER) AS med_rooms,
        CAST(quantile_disc(balcony, 0.5) AS DOUBLE) AS med_balcony,
        CAST(quantile_disc(floor, 0.5) AS INTEGER) AS med_floor
@@ -529,18 +530,18 @@ WITH m AS (
     JOIN settlement_type t ON c.type_id = t.type_id
     WHERE t.type = 'город'
 ), pub AS (
-    SELECT pm AS month, count(*) AS published, {_exact_mean("ppm")} AS ppm_p, {_exact_mean("area")} AS area_p,
+    SELECT pm AS month, count(*) AS published, avg(ppm) AS ppm_p, avg(area) AS area_p,
            bool_or(coalesce(pm = rm, false)) AS same
     FROM m GROUP BY pm
 ), rem AS (
-    SELECT rm AS month, count(*) AS removed, {_exact_mean("ppm")} AS ppm_r, {_exact_mean("area")} AS area_r
+    SELECT rm AS month, count(*) AS removed, avg(ppm) AS ppm_r, avg(area) AS area_r
     FROM m WHERE rm IS NOT NULL GROUP BY rm
 )
 SELECT CAST(pub.month AS INTEGER) AS month, pub.published, rem.removed,
-       round(ppm_p * 100) / 100 AS avg_price_m2_published,
-       round(area_p * 100) / 100 AS avg_area_published,
-       round(ppm_r * 100) / 100 AS avg_price_m2_removed,
-       round(area_r * 100) / 100 AS avg_area_removed
+       {_half_up("ppm_p")} AS avg_price_m2_published,
+       {_half_up("area_p")} AS avg_area_published,
+       {_half_up("ppm_r")} AS avg_price_m2_removed,
+       {_half_up("area_r")} AS avg_area_removed
 FROM pub JOIN rem ON pub.month = rem.month
 WHERE pub.same
 """
@@ -548,10 +549,10 @@ WHERE pub.same
 TOP_LOCALITIES_SQL = f"""
 SELECT ci.city, count(*) AS listings, count(a.days_exposition) AS removed,
        round(count(a.days_exposition) / count(*) * 100) / 100 AS removed_share,
-       round(({_exact_mean("c.total_area")}) * 100) / 100 AS avg_total_area,
-       round(({_exact_mean("CASE WHEN c.total_area = 0 THEN NULL ELSE a.last_price / c.total_area END")}) * 100) / 100
+       {_half_up("avg(c.total_area)")} AS avg_total_area,
+       {_half_up("avg(CASE WHEN c.total_area = 0 THEN NULL ELSE a.last_price / c.total_area END)")}
            AS avg_price_m2,
-       round(({_exact_mean("a.days_exposition")}) * 100) / 100 AS avg_days_listed
+       {_half_up("avg(a.days_exposition)")} AS avg_days_listed
 FROM ({CLEAN_FLATS_SQL}) c
 JOIN city ci ON c.city_id = ci.city_id
 JOIN advertisement a ON c.id = a.id

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spark_insights.functions.columns import clamp_negative, money_avg, money_sum, nan_to_null, safe_ratio
+from spark_insights.functions.columns import clamp_negative, nan_to_null, safe_ratio
 from spark_insights.operators import profiling
 from spark_insights.operators.metrics import period_growth, share_of_total
 from spark_insights.sources.io import LOSSLESS_CSV, dataset_tag, output_dir, replace_table, table_location
@@ -93,12 +93,15 @@ def _dedupe(df: DataFrame, name: str) -> tuple[DataFrame, dict[str, Observation]
     return distinct, {"in": seen_in, "out": seen_out}
 
 
+def _order_time(written: str = "order_date") -> Column:
+    raw = F.col(written)
+    return _strict(F.to_timestamp_ntz(raw, F.lit(ORDER_TIME_FORMAT)), raw, "order_date")
+
+
 def clean_shop_orders(orders: DataFrame) -> Cleaned:
     """Orders without repeated rows, with ``order_date`` parsed to a timestamp without time zone."""
     distinct, obs = _dedupe(orders, "orders")
-    raw = F.col("order_date")
-    parsed = _strict(F.to_timestamp_ntz(raw, F.lit(ORDER_TIME_FORMAT)), raw, "order_date")
-    table = distinct.select("order_id", "buyer_id", parsed.alias("order_date"), "status", "total_amount")
+    table = distinct.select("order_id", "buyer_id", _order_time().alias("order_date"), "status", "total_amount")
     return Cleaned(table, obs)
 
 
@@ -208,6 +211,12 @@ def orders_in_period(orders: DataFrame, start: dt.datetime, end: dt.datetime) ->
     return orders.where(ts.between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
 
 
+def clean_orders_in_period(orders: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The period's rows of :func:`clean_shop_orders`, without its counts: only they are searched for repeats."""
+    placed = orders.withColumnRenamed("order_date", "written").withColumn("order_date", _order_time("written"))
+    return orders_in_period(placed, start, end).dropDuplicates().select(CLEAN_ORDERS_SCHEMA.names)
+
+
 @dataclass
 class ExportResult:
     """What an export wrote: its location, row and column counts, and the rows read back."""
@@ -257,11 +266,11 @@ def order_kpis(window: DataFrame) -> DataFrame:
     agg = window.agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("buyer_id").alias("buyers"),
-        money_sum(F.when(status == "paid", amount)).alias("paid_revenue"),
-        money_avg(F.when(status == "paid", amount)).alias("avg_paid_order"),
+        F.sum(F.when(status == "paid", amount)).alias("paid_revenue"),
+        F.avg(F.when(status == "paid", amount)).alias("avg_paid_order"),
         F.count_if(status == "canceled").alias("canceled"),
         F.count_if(status == "paid").alias("paid"),
-        money_sum(amount).alias("total_revenue"),
+        F.sum(amount).alias("total_revenue"),
     )
     return agg.select(
         F.col("orders").cast("bigint").alias("orders"),
@@ -281,7 +290,7 @@ def monthly_order_trend(window: DataFrame) -> DataFrame:
     """
     month = F.trunc("order_date", "month").alias("month")
     agg = window.groupBy(month).agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"), money_sum("total_amount").alias("revenue")
+        F.count(F.lit(1)).cast("bigint").alias("orders"), F.sum("total_amount").alias("revenue")
     )
     return period_growth(agg, "month", "orders", "order_growth", grain="month")
 
@@ -618,8 +627,7 @@ def price_stock_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_shop_orders(read_table(spark, data_dir, "shop_orders")).table
-    return orders_in_period(cleaned, EXPORT_START, EXPORT_END)
+    return clean_orders_in_period(read_table(spark, data_dir, "shop_orders"), EXPORT_START, EXPORT_END)
 
 
 def export_orders_window_job(spark: SparkSession, data_dir: str) -> DataFrame:

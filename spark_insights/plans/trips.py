@@ -15,8 +15,7 @@ Payment types are grouped as exact text: ``'Cash'``, ``'cash'`` and
 the data as delivered; :func:`clean_payment_summary` is the tidied view, and
 :func:`late_delivery_profile` shows how late trips arrive. The aggregation is
 partial on the map side, so the shuffle carries one row per payment type and
-partition, and amounts are summed exactly so the mart does not change with
-partitioning.
+partition.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_insights.functions.columns import money_avg, money_sum
 from spark_insights.operators.metrics import share_of_total
 from spark_insights.sources.io import dataset_tag, output_dir, replace_table, table_location
 from spark_insights.sources.tables import TAXI_TRIPS_SCHEMA, read_table, table_path
@@ -55,12 +53,11 @@ GROUP BY batch_date, payment_type
 
 
 def _summary_aggs() -> list:
-    # Amounts are summed exactly, so the mart does not change with partitioning.
     return [
         F.count(F.lit(1)).alias("trip_count"),
-        money_avg("fare").alias("avg_fare"),
-        money_avg("tips").alias("avg_tips"),
-        money_sum("trip_total").alias("sum_trip_total"),
+        F.avg("fare").alias("avg_fare"),
+        F.avg("tips").alias("avg_tips"),
+        F.sum("trip_total").alias("sum_trip_total"),
     ]
 
 
@@ -119,12 +116,13 @@ def daily_payment_mart(trips: DataFrame, mart_path: str) -> DataFrame:
 def clean_payment_summary(trips: DataFrame) -> DataFrame:
     """The payment summary after tidying the input: each trip once, payment types normalised.
 
-    Fully repeated rows count once, and payment types are trimmed and
+    Repeated rows of a trip count once, and payment types are trimmed and
     lower-cased so that ``'Cash'``, ``'cash'`` and ``'CASH '`` form one group
     (NULL stays its own group). Complements :func:`payment_summary`, which
     reports the data exactly as delivered.
     """
-    tidy = trips.dropDuplicates().withColumn("payment_type", F.lower(F.trim(F.col("payment_type"))))
+    trips = trips.select("trip_id", "payment_type", "fare", "tips", "trip_total").dropDuplicates()
+    tidy = trips.withColumn("payment_type", F.lower(F.trim(F.col("payment_type"))))
     return payment_summary(tidy)
 
 

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_insights.functions.columns import money_avg, money_sum
 from spark_insights.operators.metrics import ranked_top_k
 from spark_insights.sources.tables import read_table
 
@@ -33,9 +32,9 @@ PREVIOUS_YEAR = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 def sales_metrics_aggs() -> list[Column]:
     """The headline metrics as aggregate expressions."""
     return [
-        money_sum("total_sale_amount").alias("revenue"),
+        F.sum("total_sale_amount").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("units"),
-        money_avg("sale_price").alias("avg_ticket"),
+        F.avg("sale_price").alias("avg_ticket"),
         F.count_distinct("region_name").cast("bigint").alias("regions"),
     ]
 
@@ -125,12 +124,12 @@ def period_comparison(
         sales.where(cur | prev)
         .groupBy(*by)
         .agg(
-            F.coalesce(money_sum(F.when(cur, amount)), F.lit(0.0)).alias("revenue_cur"),
-            F.coalesce(money_sum(F.when(prev, amount)), F.lit(0.0)).alias("revenue_prev"),
+            F.coalesce(F.sum(F.when(cur, amount)), F.lit(0.0)).alias("revenue_cur"),
+            F.coalesce(F.sum(F.when(prev, amount)), F.lit(0.0)).alias("revenue_prev"),
             F.coalesce(F.sum(F.when(cur, qty)), F.lit(0)).cast("bigint").alias("units_cur"),
             F.coalesce(F.sum(F.when(prev, qty)), F.lit(0)).cast("bigint").alias("units_prev"),
-            money_avg(F.when(cur, price)).alias("ticket_cur"),
-            money_avg(F.when(prev, price)).alias("ticket_prev"),
+            F.avg(F.when(cur, price)).alias("ticket_cur"),
+            F.avg(F.when(prev, price)).alias("ticket_prev"),
         )
     )
     rc, rp, uc, up = (F.col(c) for c in ("revenue_cur", "revenue_prev", "units_cur", "units_prev"))
@@ -157,7 +156,7 @@ def product_ranking(sales: DataFrame, k: int = 10, metric: str = "revenue") -> D
     if metric not in ("revenue", "units"):
         raise ValueError("metric must be 'revenue' or 'units'")
     agg = sales.groupBy("product_name").agg(
-        money_sum("total_sale_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
+        F.sum("total_sale_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
     top = ranked_top_k(agg, k, [F.desc(metric), F.asc("product_name")])
     return top.select("rank", "product_name", "revenue", "units")

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from spark_insights.operators.profiling import duplicate_report
 from spark_insights.plans import listings, shop
@@ -274,3 +275,20 @@ def test_review_ratings(spark):
         ("category", "Kitchen", None, None, 3, 2, 4.5, 1, 1, 1),
         ("category", None, None, None, 1, 1, 1.0, 0, 0, 1),
     }
+
+
+def test_dashboard_orders_are_filtered_before_repeats_are_removed(spark):
+    # Made-up orders: two copies of one inside the period, one outside it, one without a date.
+    start, end = dt.datetime(2026, 1, 1), dt.datetime(2026, 6, 1)
+    columns = "order_id long, buyer_id long, order_date string, status string, total_amount double"
+    pattern = shop.ORDER_TIME_FORMAT
+    times = spark.range(1).select(
+        *(F.date_format(F.lit(t).cast("timestamp_ntz"), pattern) for t in ("2026-03-02 10:00:00", "2025-12-31 10:00:00"))
+    ).first()
+    rows = [(1, 7, times[0], "paid", 5.0)] * 2 + [(2, 7, times[1], "paid", 5.0), (3, 7, None, "paid", 5.0)]
+    window = shop.clean_orders_in_period(spark.createDataFrame(rows, columns), start, end)
+    assert [(r["order_id"], r["order_date"]) for r in window.collect()] == [(1, dt.datetime(2026, 3, 2, 10))]
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Filter") > plan.rindex("Exchange")
+    with pytest.raises(Exception, match="(?i)parse"):
+        shop.clean_orders_in_period(spark.createDataFrame([(1, 7, "soon", "paid", 5.0)], columns), start, end).collect()

@@ -124,3 +124,22 @@ def test_update_rate_and_adoption(spark):
     assert (text["max_version"], text["adoption_pct"]) == ("5.9", 50.0)
     numeric = content.latest_version_adoption_numeric(log).first()
     assert (numeric["max_version"], numeric["adoption_pct"]) == ("5.10", 50.0)
+
+
+def test_hours_are_summed_whole_and_rounded_at_ties(spark):
+    seconds = [(1, 2, "Листок iOS", "А", "2026-09-01", "5.9", 3 / 3600)] * 18  # 54 seconds are 0.015 hours
+    title = content.top_authors(_log(spark, seconds), _books(spark)).first()
+    assert (title["total_hours"], title["text_books"], title["avg_mobile_audio_hours"]) == (0.02, 0, 0.0)
+    long = [(1, 1, "Листок iOS", "А", "2026-09-01", "5.9", 1e13), (1, 2, "Листок iOS", "А", "2026-09-01", "5.9", 1.0)]
+    assert content.top_dual_format_titles(_log(spark, long), _books(spark)).first()["total_hours"] == 1e13 + 1
+
+
+def test_building_a_log_query_starts_no_job(spark):
+    log, books = _log(spark, [(1, 1, "Листок iOS", "А", "2026-09-01", "5.9", 1.0)]), _books(spark)
+    spark.sparkContext.setJobGroup("building", "queries are only declared here")
+    for query in (content.top_authors, content.top_dual_format_titles, content.user_preference_labels, content.weekend_vs_weekday):
+        query(log, books)
+    for query in (content.top_cities_by_hours, content.latest_version_adoption, content.update_rate, content.most_variable_segment):
+        query(log)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("", "")

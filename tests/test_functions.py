@@ -9,12 +9,10 @@ from spark_insights.functions.columns import (
     array_has,
     array_len,
     contains_ci,
-    exact_sum,
     range_bucket,
     round_half_even,
     round_half_up,
     threshold_flag,
-    units_to_double,
 )
 from spark_insights.plans.listings import DURATION_BUCKETS, DURATION_DEFAULT, region_of
 
@@ -75,29 +73,11 @@ def test_region_labels(spark):
     assert [r[0] for r in df.select(region_of("city_id")).collect()] == ["metro", "province", None]
 
 
-def test_exact_sum_is_order_independent(spark):
-    values = [0.1, 0.2, 0.3, 1e-9, 396.665 - 0.6] * 50
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    a = df.repartition(7).agg(units_to_double(exact_sum("x"))).first()[0]
-    b = df.coalesce(1).agg(units_to_double(exact_sum("x"))).first()[0]
-    assert a == b
-    assert a == pytest.approx(sum(values))
-
-
 def test_text_version_order_keeps_string_maximum(spark):
     df = spark.createDataFrame([("5.9",), ("5.10",)], "v string")
     assert df.agg(F.max("v")).first()[0] == "5.9"
 
 
-def test_exact_sum_handles_negatives_nulls_and_large_totals(spark):
-    values = [-2.5, 1e6, 3.25, None, -0.000000000001] + [9000.123456789] * 2000
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = df.agg(exact_sum("x").alias("u")).first()["u"]
-    want = sum(round(v * 10**12) for v in values if v is not None)
-    assert int(got) == want
-    assert spark.createDataFrame([(None,)], "x double").agg(exact_sum("x")).first()[0] is None
-
-
 def test_rounding_sees_ties_behind_double_noise(spark):
     seconds = spark.range(18).select((F.lit(3.0) / 3600).alias("hours"), (F.col("id") < 6).alias("few"))
     total = seconds.agg(

@@ -1,34 +1,8 @@
-"""Join operators give exactly the plain join, with and without hot keys."""
+"""Joins on keys that may be NULL."""
 
 from __future__ import annotations
 
-import pytest
-
-from spark_insights.operators.joins import hot_keys, join_null_safe, skew_split_join
-from tests.conftest import normalize_rows
-
-
-@pytest.fixture()
-def skewed(spark):
-    # One key holds about a third of the rows; key 99 has no lookup row.
-    rows = [(1, i) for i in range(300)] + [(k, k) for k in range(2, 600)] + [(99, 0), (None, 5)]
-    big = spark.createDataFrame(rows, "k int, v int")
-    small = spark.createDataFrame([(k, f"name{k}") for k in range(1, 600) if k != 99], "k int, name string")
-    return big, small
-
-
-def test_hot_keys_finds_the_heavy_key(skewed):
-    big, _ = skewed
-    assert [r["k"] for r in hot_keys(big, ["k"], 0.2).collect()] == [1]
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_split_join_equals_plain_join(skewed, how):
-    big, small = skewed
-    plain = big.join(small, ["k"], how)
-    split = skew_split_join(big, small, ["k"], how, min_share=0.05, max_broadcast_rows=10)
-    assert split.columns == plain.columns
-    assert normalize_rows(split.collect()) == normalize_rows(plain.collect())
+from spark_insights.operators.joins import join_null_safe
 
 
 def test_join_null_safe_matches_nulls(spark):
@@ -36,45 +10,3 @@ def test_join_null_safe_matches_nulls(spark):
     right = spark.createDataFrame([(None, "x"), ("a", "y")], "k string, w string")
     got = sorted(map(tuple, join_null_safe(left, right, ["k"]).collect()), key=str)
     assert got == sorted([(None, 1, "x"), ("a", 2, "y")], key=str)
-
-
-def test_user_labels_same_with_and_without_broadcast(spark):
-    import os
-
-    from spark_insights.plans import content
-    from tests.conftest import data_root
-
-    data_dir = os.path.join(data_root(), "odd")
-    log = spark.read.parquet(os.path.join(data_dir, "listen_log.parquet"))
-    books = spark.read.parquet(os.path.join(data_dir, "books.parquet"))
-    broadcast = content.user_preference_labels(log, books)
-    shuffled = content.user_preference_labels(log, books, broadcast_rows=0)
-    assert normalize_rows(shuffled.collect()) == normalize_rows(broadcast.collect())
-
-
-def test_version_adoption_same_on_both_paths(spark):
-    import os
-
-    from spark_insights.plans import content
-    from tests.conftest import data_root
-
-    log = spark.read.parquet(os.path.join(data_root(), "odd", "listen_log.parquet"))
-    for adoption in (content.latest_version_adoption, content.latest_version_adoption_numeric):
-        packed = adoption(log)
-        structs = adoption(log, broadcast_rows=0)
-        assert normalize_rows(packed.collect()) == normalize_rows(structs.collect())
-
-
-def test_top_platform_same_with_packed_key_and_fallback(spark, monkeypatch):
-    import os
-
-    from spark_insights.plans import content
-    from tests.conftest import data_root
-
-    data_dir = os.path.join(data_root(), "odd")
-    log = spark.read.parquet(os.path.join(data_dir, "listen_log.parquet"))
-    books = spark.read.parquet(os.path.join(data_dir, "books.parquet"))
-    packed = normalize_rows(content.user_preference_labels(log, books).collect())
-    monkeypatch.setattr(content, "_PLATFORM_SPAN", 1)
-    fallback = normalize_rows(content.user_preference_labels(log, books).collect())
-    assert packed == fallback
