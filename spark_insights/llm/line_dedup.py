@@ -1,117 +1,93 @@
 r"""Removes passages that an earlier document already has, line by line.
 
-1. Lines of at least ``RARE_WORDS`` words are rare enough that two documents hardly share one
-   by chance. Each is hashed, and the smallest ``doc_id`` that has it becomes its owner.
-2. Every later document is paired with the owners of its lines, so the number of pairs grows
-   with the number of lines, not with the square of a group of copies.
-3. A later document is aligned with each owner by patience: of the lines they share, the
-   longest run in the same order in both is kept as anchors, again and again until none are
-   left. An anchor also claims the lines next to it that stand next to it in the owner.
-4. Aligned lines that follow each other form a block. Blocks of ``BLOCK_WORDS`` words or more
-   are deleted from the later document.
-
-Lines are compared without the white space around them. NULL stays NULL. Rows with the same
-``doc_id`` are one document, and those without one stay as they are.
+A passage is a run of lines with ``BLOCK_WORDS`` words or more in all that follow each other in
+both documents. Lines moved into another order, or taken one by one from several documents,
+are none, however many there are.
+
+1. From each line on, and up to each line, the shortest passage is hashed. Together these
+   cover every longer passage that two documents share, wherever it begins and ends.
+2. The smallest ``doc_id`` that has a passage becomes its owner, so the work grows with the
+   number of lines, not with the square of a group of copies.
+3. Later documents lose the lines of all passages that have an earlier owner.
+
+Lines are compared without the white space around them, and those without words are passed
+over. NULL stays NULL. Rows with the same ``doc_id`` are one document, and those without one
+stay as they are.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from spark_insights.llm.text_arrays import SPACED, SpanHasher, line_spans, put_back, set_apart, text_blocks, word_spans
+from spark_insights.llm.text_arrays import (
+    SPACED,
+    SpanHasher,
+    line_spans,
+    put_back,
+    run_hashes,
+    set_apart,
+    text_blocks,
+    word_spans,
+)
 
-RARE_WORDS = 5
 BLOCK_WORDS = 10
 
-_LINES = StructType(
-    [StructField("line", LongType()), StructField("doc_id", LongType()), StructField("place", IntegerType())]
-    + [StructField("before", LongType()), StructField("after", LongType())]
+_PASSAGES = StructType(
+    [StructField("passage", LongType()), StructField("doc_id", LongType())]
+    + [StructField("first", IntegerType()), StructField("last", IntegerType())]
 )
 
 
-def _rare_lines(batches):
-    """A row for each rare line: its hash, document and place, and the hashes of the filled lines around it."""
-    for batch in batches:
-        ids = batch.column(0).to_numpy()
-        row = 0
-        for data, offsets in text_blocks(batch.column(1)):
-            words, lines = word_spans(data, offsets, SPACED), line_spans(data, offsets)
-            a, b = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
-            filled = np.flatnonzero(b > a)
-            texts = lines.owners()[filled]
-            hashes = SpanHasher(data)(words.starts[a[filled]], words.ends[b[filled] - 1]).view(np.int64)
-            beside = np.zeros(len(filled) + 2, np.int64)
-            beside[1:-1] = hashes
-            same = np.zeros(len(filled) + 1, bool)
-            same[1:-1] = texts[1:] == texts[:-1]
-            rare = (b - a)[filled] >= RARE_WORDS
-            places = np.arange(len(filled)) - np.searchsorted(texts, texts)
-            columns = [hashes, ids[row + texts], places, np.where(same[:-1], beside[:-2], 0), np.where(same[1:], beside[2:], 0)]
-            types = [f.dataType for f in _LINES]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c[rare], pa.int32() if t == IntegerType() else pa.int64()) for c, t in zip(columns, types)],
-                _LINES.names,
-            )
-            row += len(offsets) - 1
-
-
-def _in_order(places: list[int]) -> list[int]:
-    """Positions of the longest increasing run, by patience sorting."""
-    tops, piles, below = [], [], []
-    for k, place in enumerate(places):
-        pile = bisect_left(tops, place)
-        tops[pile : pile + 1] = [place]
-        piles[pile : pile + 1] = [k]
-        below.append(piles[pile - 1] if pile else -1)
-    run, k = [], piles[-1] if piles else -1
-    while k >= 0:
-        run.append(k)
-        k = below[k]
-    return run[::-1]
-
-
-def aligned_lines(shared: list) -> set[int]:
-    """Places of the filled lines of a document that align with earlier documents.
-
-    Each shared line has its ``place``, the ``owner`` and ``owner_place``, and whether the lines
-    next to it match: ``same_before``, ``same_after``.
-    """
-    by_owner: dict[int, list] = {}
-    for line in sorted(shared, key=lambda r: (r["owner"], r["place"])):
-        by_owner.setdefault(line["owner"], []).append(line)
-    aligned = set()
-    for rest in by_owner.values():
-        while rest:
-            anchors = set(_in_order([line["owner_place"] for line in rest]))
-            for k in anchors:
-                place = rest[k]["place"]
-                aligned |= {place, *([place - 1] if rest[k]["same_before"] else []), *([place + 1] if rest[k]["same_after"] else [])}
-            rest = [line for k, line in enumerate(rest) if k not in anchors]
-    return aligned
-
-
-def without_blocks(text: str, aligned: set[int], block_words: int = BLOCK_WORDS) -> tuple[str, int]:
-    """``text`` without its blocks of aligned lines, and the number of lines that went."""
-    lines = text.split("\n")
-    blocks, block, words, place = [], [], 0, -1
-    for k, line in enumerate([*lines, None]):
-        count = len(line.encode().split()) if line is not None else 1
-        place += count > 0
-        if line is not None and (count == 0 and block or count and place in aligned):
-            block.append(k)
-            words += count
-        elif count:
-            if words >= block_words:
-                blocks += block
-            block, words = [], 0
-    gone = set(blocks)
-    return "\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone)
+def shortest_runs(sizes: np.ndarray, texts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of the shortest runs of ``least`` or more in size, from each line on and up to each line."""
+    sums = np.concatenate([[0], np.cumsum(sizes)])
+    lines = np.arange(len(sizes))
+    ends = np.searchsorted(sums, sums[:-1] + least) - 1
+    starts = np.searchsorted(sums, sums[1:] - least, "right") - 1
+    onward, upto = ends < len(sizes), starts >= 0
+    onward[onward] = texts[ends[onward]] == texts[onward]
+    upto[upto] = (texts[starts[upto]] == texts[upto]) & (ends[starts[upto]] != lines[upto])
+    return np.concatenate([lines[onward], starts[upto]]), np.concatenate([ends[onward], lines[upto]])
+
+
+def _passages(block_words: int):
+    """Makes a row for each shortest passage: its hash, its document, and its first and last filled line there."""
+
+    def run(batches):
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            row = 0
+            for data, offsets in text_blocks(batch.column(1)):
+                words, lines = word_spans(data, offsets, SPACED), line_spans(data, offsets)
+                a, b = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
+                filled = np.flatnonzero(b > a)
+                texts = lines.owners()[filled]
+                hashes = SpanHasher(data)(words.starts[a[filled]], words.ends[b[filled] - 1])
+                first, last = shortest_runs((b - a)[filled], texts, block_words)
+                top = np.searchsorted(texts, texts[first])
+                columns = [run_hashes(hashes, first, last + 1).view(np.int64), ids[row + texts[first]], first - top, last - top]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _PASSAGES.names)
+                row += len(offsets) - 1
+
+    return run
+
+
+def without_passages(text: str, passages: list) -> tuple[str, int]:
+    """``text`` without the lines of its ``passages`` and the empty ones after them, and the number of lines that went."""
+    repeated = {place for p in passages for place in range(p["first"], p["last"] + 1)}
+    lines, kept, place, cut = text.split("\n"), [], -1, False
+    for line in lines:
+        if line.encode().split():
+            place += 1
+            cut = place in repeated
+        if not cut:
+            kept.append(line)
+    return "\n".join(kept), len(lines) - len(kept)
 
 
 def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -122,24 +98,15 @@ def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> Da
     columns = [c for c in docs.columns if c != "removed_lines"]
     docs = set_apart(docs.select(*columns), "doc_id")
     numbered = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    lines = numbered.mapInArrow(_rare_lines, _LINES)
+    passages = numbered.mapInArrow(_passages(block_words), _PASSAGES)
     owners = (
-        lines.groupBy("line")
-        .agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("own"), F.max("doc_id").alias("latest"))
-        .where("latest > own.doc_id")
-        .select("line", "own")
+        passages.groupBy("passage")
+        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+        .where("latest > owner")
+        .select("passage", "owner")
     )
-    shared = lines.join(owners, "line").where("doc_id > own.doc_id").select(
-        F.col("doc_id").alias("_doc"),
-        F.struct(
-            "place",
-            F.col("own.doc_id").alias("owner"),
-            F.col("own.place").alias("owner_place"),
-            (F.col("before") == F.col("own.before")).alias("same_before"),
-            (F.col("after") == F.col("own.after")).alias("same_after"),
-        ).alias("_line"),
-    )
-    shared = shared.groupBy("_doc").agg(F.collect_list("_line").alias("_shared"))
+    shared = passages.join(owners, "passage").where("doc_id > owner").groupBy(F.col("doc_id").alias("_doc"))
+    shared = shared.agg(F.collect_list(F.struct("first", "last")).alias("_shared"))
     joined = docs.join(shared, docs["doc_id"] == shared["_doc"], "left").drop("_doc")
     place, lists = joined.columns.index("text"), joined.columns.index("_shared")
     schema = StructType([*docs.schema.fields, StructField("removed_lines", IntegerType())])
@@ -150,7 +117,7 @@ def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> Da
             for text, own in zip(batch.column(place), batch.column(lists)):
                 text, count = text.as_py(), 0
                 if own.is_valid and text:
-                    text, count = without_blocks(text, aligned_lines(own.as_py()), block_words)
+                    text, count = without_passages(text, own.as_py())
                 texts.append(text)
                 removed.append(count)
             whole = [batch.column(k) for k in range(len(schema) - 1)]

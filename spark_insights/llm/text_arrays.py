@@ -116,6 +116,14 @@ class SpanHasher:
         return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of any runs of consecutive values, of any lengths."""
+    up, down = _powers(1 << max(20, int(len(hashes)).bit_length()))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive values, by the run's first position."""
     count = max(0, len(hashes) - size + 1)

@@ -107,6 +107,30 @@ def test_line_dedup_cuts_the_later_copy(spark):
     assert [found[k]["text"] for k in range(5)] == [texts[0], f"{own[1]}\n{own[2]}", texts[2], None, ""]
 
 
+def test_line_dedup_needs_a_passage_of_one_document(spark):
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 6) for _ in range(4))
+    first, second = f"{a}\n{b}\n{c}", f"{d}\n{prose(rng, 9)}"
+    texts = [first, second, f"{c}\n{b}\n{a}", f"{a}\n{d}", f"{d}\n{b}\n \n{c}\n{a}"]
+    found = by_id(remove_repeated_lines(frame(spark, texts)))
+    assert [found[k]["text"] for k in range(5)] == [*texts[:4], f"{d}\n{a}"]
+
+
+def test_line_dedup_matches_brute_force(spark):
+    rng = random.Random(10)
+    stock = [prose(rng, size) for size in (1, 1, 2, 3, 3, 4, 6, 8, 9, 10, 14)]
+    docs = [[rng.choice(stock) for _ in range(rng.randrange(12))] for _ in range(60)]
+    found = by_id(remove_repeated_lines(frame(spark, ["\n".join(lines) for lines in docs])))
+    earlier = set()
+    for k, lines in enumerate(docs):
+        runs = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)]
+        runs = [(i, j) for i, j in runs if len(" ".join(lines[i:j]).split()) >= 10]
+        gone = {p for i, j in runs if tuple(lines[i:j]) in earlier for p in range(i, j)}
+        assert found[k]["text"] == "\n".join(line for p, line in enumerate(lines) if p not in gone)
+        assert found[k]["removed_lines"] == len(gone)
+        earlier |= {tuple(lines[i:j]) for i, j in runs}
+
+
 def test_codec_equals_the_library_and_gives_texts_back():
     rng = random.Random(9)
     letters = "abcdefghij ▁  .,\n\t0aeiouéß你🙂ntrs"
