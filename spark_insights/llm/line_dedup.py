@@ -10,6 +10,9 @@ are none, however many there are.
    number of lines, not with the square of a group of copies.
 3. Later documents lose the lines of all passages that have an earlier owner.
 
+Scripts written without spaces are measured by their characters: two of Chinese or Japanese, or
+four of Thai, Lao, Tibetan, Burmese or Khmer, count as a word.
+
 Lines are compared without the white space around them, and those without words are passed
 over. NULL stays NULL. Rows with the same ``doc_id`` are one document, and those without one
 stay as they are.
@@ -26,6 +29,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from spark_insights.llm.text_arrays import (
     SPACED,
     SpanHasher,
+    Spans,
     line_spans,
     put_back,
     run_hashes,
@@ -36,12 +40,28 @@ from spark_insights.llm.text_arrays import (
 
 BLOCK_WORDS = 10
 
+#: Quarters of a word in a character of a script without spaces, by the first two bytes of its UTF-8 form.
+_QUARTERS = np.zeros((256, 256), np.int64)
+_QUARTERS[0xE0, 0xB8:0xC0] = _QUARTERS[0xE1, 0x80:0x82] = _QUARTERS[0xE1, 0x9E:0xA0] = 1
+_QUARTERS[0xE3, 0x81:0x84] = _QUARTERS[0xE3, 0x90:0xC0] = _QUARTERS[0xE4:0xEA, 0x80:0xC0] = _QUARTERS[0xF0, 0xA0:0xB4] = 2
+
 _PASSAGES = StructType(
     [StructField("passage", LongType()), StructField("doc_id", LongType())]
     + [StructField("first", IntegerType()), StructField("last", IntegerType())]
 )
 
 
+def line_sizes(data: np.ndarray, words: Spans, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Quarters of words in lines that hold the white-space words ``a`` to ``b``: four in each at least."""
+    leads = np.flatnonzero(data >= 0xE0)
+    sums = np.concatenate([[0], np.cumsum(_QUARTERS[data[leads], data[leads + 1]])])
+    if not sums[-1]:
+        return 4 * (b - a)
+    within = sums[np.searchsorted(leads, words.ends)] - sums[np.searchsorted(leads, words.starts)]
+    sizes = np.concatenate([[0], np.cumsum(np.maximum(within, 4))])
+    return sizes[b] - sizes[a]
+
+
 def shortest_runs(sizes: np.ndarray, texts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last line of the shortest runs of ``least`` or more in size, from each line on and up to each line."""
     sums = np.concatenate([[0], np.cumsum(sizes)])
@@ -67,7 +87,7 @@ def _passages(block_words: int):
                 filled = np.flatnonzero(b > a)
                 texts = lines.owners()[filled]
                 hashes = SpanHasher(data)(words.starts[a[filled]], words.ends[b[filled] - 1])
-                first, last = shortest_runs((b - a)[filled], texts, block_words)
+                first, last = shortest_runs(line_sizes(data, words, a[filled], b[filled]), texts, 4 * block_words)
                 top = np.searchsorted(texts, texts[first])
                 columns = [run_hashes(hashes, first, last + 1).view(np.int64), ids[row + texts[first]], first - top, last - top]
                 types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]

@@ -131,6 +131,15 @@ def test_line_dedup_matches_brute_force(spark):
         earlier |= {tuple(lines[i:j]) for i, j in runs}
 
 
+def test_line_dedup_finds_short_lines_and_text_without_spaces(spark):
+    # All texts here are made up for the test.
+    verse = "\n".join(f"{w} {w}n" for w in WORDS[:6])
+    chinese, thai = "河边的小路从老磨坊开始\n沿着水流一直走到桥头那里", "เส้นทางเริ่มต้นที่โรงสีเก่าและเดินตามแม่น้ำไปจนถึงสะพาน"
+    passages = [verse, chinese, thai, "你好\n谢谢", "ขอบคุณ"]
+    found = by_id(remove_repeated_lines(frame(spark, [*passages, *(f"{p}\nown" for p in passages)])))
+    assert [found[5 + k]["text"] for k in range(5)] == ["own"] * 3 + ["你好\n谢谢\nown", "ขอบคุณ\nown"]
+
+
 def test_codec_equals_the_library_and_gives_texts_back():
     rng = random.Random(9)
     letters = "abcdefghij ▁  .,\n\t0aeiouéß你🙂ntrs"
