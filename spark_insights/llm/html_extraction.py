@@ -1,9 +1,10 @@
 r"""Main text of web pages, as the highest-scoring run of words and tags.
 
-A page is read as a row of words and tags. Words add to a score, words in menus, adverts,
-comments and the like take from it, and so do tags. One linear scan finds the run with the
-greatest sum: the article. Its text is kept in blocks, less what stands in a menu, advert or
-form within it. The weights come from labelled pages.
+A page is read as a row of words and tags. Words add to a score, while tags take from it, and
+so do boxes: menus, adverts, comments and the like. One linear scan finds the run with the
+greatest sum: the article. Its text is kept in blocks, less the boxes within it. What a box
+takes does not grow with its length, so a long one cannot part an article from a short lead or
+closing line. The weights come from labelled pages.
 
 Character references are decoded, white space within a block becomes one space, and blocks
 are joined in page order by an empty line. NULL and empty pages, and those without words in
@@ -51,18 +52,21 @@ _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: What a tag takes from the score at least, and how much more if it never stands in main text. A
 #: single word outweighs the tags around it, so that no short paragraph gets lost.
 _TAG_COST, _TAG_RANGE = 0.02, 0.1
-#: Log odds from which an element's names speak against what it holds.
+#: Log odds from which an element's names speak for or against what it holds.
 _TELLING = 1.0
+#: What a box takes from the score at most, in places where articles have boxes and elsewhere.
+_BOX_COST, _BORDER_COST = 0.2, 10.0
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, tuple[tuple[str, ...], ...]]]:
-    """Texts, tags and comments: their kind, what they hold, and for texts the names of each open element."""
+    """Texts, tags and comments: their kind, what they hold, and for texts and tags the names of each open element."""
     open_elements: list[tuple[str, tuple[str, ...]]] = []
+    around: tuple[tuple[str, ...], ...] = ()
     for found in _TOKEN.finditer(page):
         if found["comment"] is not None:
             yield "comment", found["comment"], ()
         elif found["text"]:
-            yield "text", found["text"], tuple(names for _, names in open_elements if names)
+            yield "text", found["text"], around
         elif found["tag"]:
             tag = found["tag"].lower()
             depth = next((k for k in range(len(open_elements) - 1, -1, -1) if open_elements[k][0] == tag), None)
@@ -75,11 +79,12 @@ def _tokens(page: str) -> Iterator[tuple[str, str, tuple[tuple[str, ...], ...]]]
                 given = " ".join("".join(m) for m in _NAMES.findall(found["attributes"])) if tag != "body" else ""
                 names = _NAME_PARTS.findall(given.lower())
                 open_elements.append((tag, (*([tag] if tag in _REGIONS else []), *names)))
-            yield "close" if found["close"] else "open", tag, ()
+            around = tuple(names for _, names in open_elements if names)
+            yield "close" if found["close"] else "open", tag, around
 
 
 class PageWeights:
-    """Weights of words by the names of the elements around them, and of tags."""
+    """Weights of tags, and of boxes by the names of the elements around them."""
 
     def __init__(self, pages: tuple[str, ...] = LABELLED_PAGES):
         words, tags, main = (Counter(), Counter()), (Counter(), Counter()), False
@@ -95,11 +100,31 @@ class PageWeights:
         odds = {n: math.log((words[1][n] + 0.5) / (words[0][n] + 0.5)) for n in words[0] | words[1]}
         self.places = odds
         self.tags = {t: _TAG_COST + _TAG_RANGE * tags[0][t] / (tags[0][t] + tags[1][t]) for t in tags[0] | tags[1]}
-
-    def word(self, elements: tuple[tuple[str, ...], ...]) -> float:
-        """What a word adds or takes: it takes when the names of any element around it speak against it."""
-        against = any(sum(self.places.get(n, 0.0) for n in names) <= -_TELLING for names in elements)
-        return -1.0 if against else 1.0
+        self.inner = frozenset(n for page in pages for n in self._names_within(page))
+
+    def _names_within(self, page: str) -> set[str]:
+        """Names of boxes that stand between two parts of the page's main text."""
+        found, since, begun = set(), set(), False
+        for kind, value, elements in _tokens(page):
+            if kind == "comment":
+                found |= since if begun and value == "main" else set()
+                since, begun = set(), True
+            elif kind == "text" and value.strip():
+                since |= next(({*names} for names in elements if self._odds(names) <= -_TELLING), set())
+        return found
+
+    def _odds(self, names: tuple[str, ...]) -> float:
+        return sum(self.places.get(n, 0.0) for n in names)
+
+    def box(self, elements: tuple[tuple[str, ...], ...]) -> float:
+        """What the box within these elements takes at most; 0 if none of their names speak against what they hold."""
+        in_article = False
+        for names in elements:
+            odds = self._odds(names)
+            if odds <= -_TELLING:
+                return _BOX_COST if in_article or not self.inner.isdisjoint(names) else _BORDER_COST
+            in_article |= odds >= _TELLING
+        return 0.0
 
     def tag(self, name: str) -> float:
         return -self.tags.get(name, _TAG_COST + _TAG_RANGE)
@@ -107,15 +132,19 @@ class PageWeights:
 
 def main_text(page: str | None, weights: PageWeights) -> str:
     """The page's main text in blocks."""
-    tokens, scores = [], []
+    tokens, scores, taken = [], [], 0.0
     for kind, value, names in _tokens(page or ""):
+        if kind == "comment":
+            continue
         if kind == "text":
             value = html.unescape(value)
-            tokens.append(("text", value))
-            scores.append(weights.word(names) * len(value.split()))
-        elif kind != "comment":
-            tokens.append((kind, value))
-            scores.append(weights.tag(value))
+        score, most = len(value.split()) if kind == "text" else weights.tag(value), weights.box(names)
+        if most:
+            score = -min(abs(score), max(0.0, most - taken))
+            value = "" if kind == "text" else value
+        taken = taken - score if most else 0.0
+        tokens.append((kind, value))
+        scores.append(score)
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for k, score in enumerate(scores):
         if total <= 0:
@@ -124,10 +153,9 @@ def main_text(page: str | None, weights: PageWeights) -> str:
         if total > best:
             best, region = total, (start, k + 1)
     blocks = [[]]
-    for (kind, value), score in zip(tokens[slice(*region)], scores[slice(*region)]):
+    for kind, value in tokens[slice(*region)]:
         if kind == "text":
-            if score >= 0:
-                blocks[-1].append(value)
+            blocks[-1].append(value)
         elif value not in _INLINE:
             blocks.append([])
         elif value == "br":

@@ -1,4 +1,7 @@
-"""Small labelled pages, made up for training: the main text stands between ``<!--main-->`` and ``<!--/main-->``."""
+"""Small labelled pages, made up for training: the main text stands between ``<!--main-->`` and ``<!--/main-->``.
+
+Boxes within an article stand between two such parts.
+"""
 
 LABELLED_PAGES = (
     """<html><head><title>River walk</title><meta charset="utf-8"></head><body><nav class="menu"><ul><li><a>Home</a></li>
@@ -25,4 +28,13 @@ LABELLED_PAGES = (
     <figure><img><figcaption>A bee at the hive</figcaption></figure><dl><dt>Hive</dt><dd>Home of bees</dd></dl><!--/main-->
     </div><div class="pagination pager"><a>1</a><a>2</a></div><div class="widget popup modal">Win a prize today</div>
     <div class="disqus discussion responses">First to write here</div></body>""",
+    """<body><nav>Home</nav><!--main--><h1>Growing peas</h1><p>Sow peas as soon as the soil is warm.</p><!--/main-->
+    <div class="ad ads advert sponsored promo">Seeds for sale</div><!--main--><p>Keep the rows a hand apart.</p><!--/main-->
+    <div class="newsletter subscribe"><form>Garden mail</form></div><!--main--><p>Water them twice a week.</p><!--/main-->
+    <div class="notice popup widget">New shop</div><!--main--><p>Give the plants a net to climb.</p><!--/main-->
+    <aside class="related recommended">Growing beans</aside><!--main--><p>Pick the pods while they are small.</p><!--/main-->
+    <div class="share social">Send</div><!--main--><p>Eat them the same day.</p><!--/main-->
+    <div class="comments comment reply">Mine froze</div><!--main--><p>The roots feed the soil for next year.</p><!--/main-->
+    <form><label>Ask us</label><input></form><!--main--><p>Keep a few pods for seed.</p><!--/main-->
+    <footer>Garden club</footer></body>""",
 )

@@ -200,6 +200,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(page, PageWeights()) == "Tea & toast\n\nBoil the water.\n\nWait."
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+@pytest.mark.parametrize("box", ["div class='newsletter'", "div class='ad'", "form", "div class='notice'", "div class='comments'"])
+def test_long_boxes_do_not_part_an_article(box, around):
+    inside = "<ul>" + "<li><a>Get our best offers every week</a></li>" * 40 + "</ul>"
+    box = f"<{box}>{inside}</{box.split()[0]}>"
+    page = f"<body><nav>Home</nav><{around}><h1>Tea</h1>{box}<p>{'Boil the water. ' * 20}</p>{box}<p>Enjoy.</p></{around}><footer>Us</footer>"
+    assert main_text(page, PageWeights()) == f"Tea\n\n{('Boil the water. ' * 20).strip()}\n\nEnjoy."
+
+
 def test_secrets_need_structure_or_a_pattern():
     # All credentials here are made up for the test.
     part = lambda v: base64.urlsafe_b64encode(json.dumps(v).encode()).decode().rstrip("=")
