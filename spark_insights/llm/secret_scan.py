@@ -5,7 +5,7 @@ Three patterns report on their own: values assigned to names such as ``password`
 lower-case hex digits (32 or more).
 
 Everything else must prove itself by its structure. A candidate in base64 or hex is decoded
-and reported only when its bytes parse:
+and reported only when its bytes parse; line breaks in a key may be written as ``\n``, as in JSON:
 
 - ``token``: a signed token, whose header and claims are JSON objects and whose header
   names an algorithm
@@ -39,9 +39,12 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMES = re.compile(r"passw(?:or)?d|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]{1,40}-----")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-_HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){20,}(?![0-9A-Fa-f])")
+_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----([A-Za-z0-9+/=\\\s]+)-----END [A-Z0-9 ]{1,40}-----")
+#: The shortest assignment, such as token=abcdefgh, has 14 bytes: 19 characters in base64 and 28 in hex.
+_BASE64 = re.compile(r"(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{19,}={0,2})")
+_HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])((?:[0-9A-Fa-f]{2}){14,})(?![0-9A-Fa-f])")
+#: White space, also where it is written as an escape, and the backslashes of other escapes.
+_BREAKS = re.compile(r"\s|\\+[nrt]?")
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "token", "key", "ssh", "text")
@@ -64,7 +67,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _decode_base64(value: str) -> bytes | None:
-    value = re.sub(r"\s", "", value).rstrip("=").translate({45: 43, 95: 47})
+    value = _BREAKS.sub("", value).rstrip("=").translate({45: 43, 95: 47})
     try:
         return base64.b64decode(value + "=" * (-len(value) % 4), validate=True)
     except binascii.Error:
@@ -156,9 +159,9 @@ def confirmed_spans(text: str) -> Iterator[Span]:
     for pattern, decode in ((_BASE64, _decode_base64), (_HEX_ANY, bytes.fromhex)):
         for m in pattern.finditer(text):
             if not any(a <= m.start() < b for a, b in covered):
-                kind = _structure(decode(m[0]))
+                kind = _structure(decode(m[1]))
                 if kind:
-                    yield kind, m.start(), m.end()
+                    yield kind, m.start(1), m.end()
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:

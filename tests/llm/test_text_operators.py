@@ -223,6 +223,23 @@ def test_secrets_need_structure_or_a_pattern():
     assert find_secrets("eyJhbGciOiJub3QganNvbn0.eyJ4.abc " + "Q" * 60) == ([], [])
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\\n", "\\r\\n", "\\\\n"])
+def test_secrets_in_keys_with_written_line_breaks(line_break):
+    # The key is made up for the test: a number of 120 bytes in a sequence.
+    key = base64.b64encode(bytes([0x30, 125, 2, 1, 0, 4, 120]) + bytes(range(120))).decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", *(key[k : k + 64] for k in range(0, len(key), 64)), "-----END PRIVATE KEY-----"]
+    text = f'{{"private_key": "{line_break.join(lines)}{line_break}"}}'
+    assert find_secrets(text) == ([], [("key", text.index("-----BEGIN"), text.rindex("-----") + 5)])
+
+
+@pytest.mark.parametrize("secret", [b"token=abcdefgh", b"password=hunter2hunt"])
+def test_short_encoded_secrets(secret):
+    # The credentials are made up for the test.
+    for encoded in (base64.b64encode(secret).decode(), base64.b64encode(secret).decode().rstrip("="), secret.hex().upper()):
+        assert find_secrets(f"see {encoded} there") == ([], [("text", 4, 4 + len(encoded))])
+        assert find_secrets(f"see\\n{encoded} there") == ([], [("text", 5, 5 + len(encoded))])
+
+
 def test_quality_rules_counts_and_verdicts(spark):
     rng = random.Random(17)
     good = ["\n".join(prose(rng, 30) for _ in range(3)) for _ in range(40)]
