@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
             .unionByName(least.withColumnRenamed("least", "b"))
             .distinct()
-        )
+        )
         before, state = state, _fingerprint(links)
         if before == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

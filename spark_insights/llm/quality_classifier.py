@@ -117,7 +117,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most_texts: int = FIT_
         labels.where("quality is not null and doc_id is not null")
         .groupBy("doc_id").agg(F.max("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id", F.lit("quality")), "doc_id").limit(most_texts)
-    )
+    )
     sparse = StructType(
         [StructField("buckets", ArrayType(IntegerType())), StructField("values", ArrayType(FloatType()))]
     )

@@ -89,7 +89,7 @@ def _measure_block(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         n_words, word_chars, n_symbols, n_dup, n_repeat,
         share(n_symbols, word_chars), share(sums(_CAPITALS[data]), word_chars), share(word_chars, n_words),
         share(n_repeat, n_words), share(n_dup, n_lines),
-    ]
+    ]
 
 
 def _repeated(keys: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ MIN_PRECISION = 0.8
 EXCEPTIONS = (
     "clown fish", "clownfish", "clown car", "class clown", "trash can", "trash bin", "trash bag", "trash collection",
     "scum line", "pond scum", "soap scum", "idiot proof", "idiot light", "sore loser", "pathetic fallacy",
-)
+)
 
 #: Letters of other alphabets that look like Latin ones.
 _LOOKALIKES = dict(zip("аеорсухкмтвніјѕԁɡαορυνικτℓ", "aeopcyxkmtbhijsdgaopuviktl"))
@@ -140,7 +140,7 @@ def fit_toxic_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = FIT_
         labels.where("toxic is not null and doc_id is not null")
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id", F.lit("toxic")), "doc_id").limit(most_texts)
-    )
+    )
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
     # near copies mostly share their least word hash and count once, else their chance words would look telling
     likeness = F.array_min(F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w)))
@@ -171,7 +171,7 @@ def _weigh(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
             main_word[entry[:-1]] = max(main_word[entry[:-1]], n)
     roots = {
         e for e, n in toxic.items() if not e.endswith(" ") and main_word[e] < 0.5 * n and longer[e] < 0.9 * n
-    }
+    }
     covered = lambda e: any(e[:k] in roots for k in range(_SIZES.start + 1, len(e)))
     kept = [e for e in counts if (e in roots or e.endswith(" ")) and not covered(e)]
     odds = lambda e: math.log((counts[e][0] + 0.5) / (counts[e][1] + 0.5)) / math.log(20)

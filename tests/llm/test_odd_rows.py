@@ -24,7 +24,7 @@ OTHER = "quite other words stand here alone"
 ROWS = [
     (1, PASSAGE, "en", "s"), (1, PASSAGE, "en", "s"), (2, PASSAGE, None, "s"), (3, "", "en", None), (4, None, "en", "s"),
     (5, OTHER, "en", "s"), (None, PASSAGE, "en", "s"), (None, None, None, None),
-]
+]
 #: Names that operators give to columns of their own.
 CLASHING = ["kept", "score", "n_words", "hit_words", "removed_lines", "row", "root", "rep", "tokens", "lang_pred", "_shared"]
 
