@@ -20,6 +20,7 @@ Words are told apart by 64-bit hashes of language and word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ UNKNOWN_LANGUAGE = "und"
 LONGEST = 3
 #: Words that one task sorts at a time, about.
 ROUTE_WORDS = 500_000
-#: Bytes of text whose suffixes are counted together before they are sent.
-_COUNTED_BYTES = 1 << 23
+#: Words or suffixes that are counted together before they are sent.
+_COUNTED = 1 << 20
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\v\f\r"]] = True
@@ -48,7 +49,7 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Spans, np.ndarra
     """Block by block: bytes, words, their keys and the row of each."""
     languages = pc.fill_null(batch.column(0), UNKNOWN_LANGUAGE)
     row = 0
-    for data, offsets in text_blocks(batch.column(1), _COUNTED_BYTES):
+    for data, offsets in text_blocks(batch.column(1)):
         names, name_offsets = next(text_blocks(languages.slice(row, len(offsets) - 1), 1 << 62))
         data = LOWER[data]
         words = word_spans(data, offsets, _WORD)
@@ -60,40 +61,63 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Spans, np.ndarra
         row += len(offsets) - 1
 
 
+def _distinct_words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]]:
+    """Block by block: keys, counts, languages and letters of distinct words."""
+    languages = pc.fill_null(batch.column(0), UNKNOWN_LANGUAGE)
+    for data, words, keys, rows in _words(batch):
+        keys, sample, counts = np.unique(keys, return_index=True, return_counts=True)
+        letters, first = gathered(data, words.starts[sample], words.ends[sample])
+        texts = pa.StringArray.from_buffers(len(keys), pa.py_buffer(first.astype(np.int32)), pa.py_buffer(letters))
+        yield keys, counts, languages.take(pa.array(rows[sample])), texts
+
+
+def _gathered(batches: Iterator[Iterator[tuple]]) -> Iterator[list[tuple]]:
+    """Blocks' results in lists of about ``_COUNTED`` entries."""
+    held, size = [], 0
+    for part in chain.from_iterable(batches):
+        held.append(part)
+        size += part[0].shape[-1]
+        if size >= _COUNTED:
+            yield held
+            held, size = [], 0
+            pa.default_memory_pool().release_unused()
+    if size:
+        yield held
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``key``, ``lang``, ``word`` and ``n`` for every word of ``docs`` (``lang``, ``text``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages = pc.fill_null(batch.column(0), UNKNOWN_LANGUAGE)
-            for data, words, keys, rows in _words(batch):
-                keys, sample, counts = np.unique(keys, return_index=True, return_counts=True)
-                letters, first = gathered(data, words.starts[sample], words.ends[sample])
-                texts = pa.StringArray.from_buffers(len(keys), pa.py_buffer(first.astype(np.int32)), pa.py_buffer(letters))
-                columns = [pa.array(keys.view(np.int64)), languages.take(pa.array(rows[sample])), texts, pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "lang", "word", "n"])
+        for parts in _gathered(_distinct_words(batch) for batch in batches):
+            keys, sample, inverse = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
+            counts = np.bincount(inverse, np.concatenate([p[1] for p in parts])).astype(np.int64)
+            names, texts = (pa.concat_arrays([p[k] for p in parts]).take(pa.array(sample)) for k in (2, 3))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), names, texts, pa.array(counts)], ["key", "lang", "word", "n"])
 
     counted = docs.select("lang", "text").mapInArrow(count, "key long, lang string, word string, n long")
     return counted.groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def _suffixes(data: np.ndarray, words: Spans, keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Distinct suffixes of two or three words by their leading pair, as rows: keys of the words, 0 for none, and count."""
+    """Suffixes of two or three words, as rows of their words' keys, 0 for none."""
     breaks = np.concatenate([[0], np.cumsum(_BREAKS[data])])
     joined = np.zeros(len(keys) + 2, bool)
     joined[: max(0, len(keys) - 1)] = (breaks[words.starts[1:]] == breaks[words.ends[:-1]]) & (rows[1:] == rows[:-1])
     at = np.flatnonzero(joined)
-    suffixes = np.zeros((LONGEST + 1, len(at)), np.uint64)
+    suffixes = np.zeros((LONGEST, len(at)), np.uint64)
     suffixes[0], suffixes[1] = keys[at], keys[at + 1]
     long = joined[at + 1]
     suffixes[2, long] = keys[at[long] + 2]
+    return suffixes
+
+
+def _counted(suffixes: np.ndarray) -> np.ndarray:
+    """Distinct suffixes by their leading pair, with counts as a last row."""
     by = _pair_keys(suffixes[0], suffixes[1]) & ~np.uint64(0xFFFFFF) | suffixes[2] >> np.uint64(40)
     suffixes = suffixes[:, np.argsort(by)]
-    first = np.flatnonzero(np.append(True, (suffixes[:, 1:] != suffixes[:, :-1]).any(axis=0))[: len(at)])
-    counts = np.diff(np.append(first, len(at)))
-    suffixes = suffixes[:, first]
-    suffixes[LONGEST] = counts
-    return suffixes
+    first = np.flatnonzero(np.append(True, (suffixes[:, 1:] != suffixes[:, :-1]).any(axis=0))[: len(by)])
+    return np.concatenate([suffixes[:, first], np.diff(np.append(first, len(by)))[None].astype(np.uint64)])
 
 
 def _pair_keys(one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -142,14 +166,13 @@ def count_phrases(docs: DataFrame, routes: int, least: int) -> DataFrame:
     """Phrases of ``docs`` that occur ``least`` times or more: keys of their words as ``one``, ``two``, ``three``, and ``a``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in _words(batch):
-                suffixes = _suffixes(*block)
-                route = (_pair_keys(suffixes[0], suffixes[1]) >> np.uint64(32)) * np.uint64(routes) >> np.uint64(32)
-                cuts = np.flatnonzero(np.diff(route.astype(np.int64), prepend=-1, append=-1))
-                parts = [suffixes[:, a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-                numbers = pa.array(route[cuts[:-1]].astype(np.int32))
-                yield pa.RecordBatch.from_arrays([numbers, pa.array(parts, pa.binary())], ["route", "suffixes"])
+        for parts in _gathered(((_suffixes(*block),) for block in _words(batch)) for batch in batches):
+            suffixes = _counted(np.concatenate([p[0] for p in parts], axis=1))
+            route = (_pair_keys(suffixes[0], suffixes[1]) >> np.uint64(32)) * np.uint64(routes) >> np.uint64(32)
+            cuts = np.flatnonzero(np.diff(route.astype(np.int64), prepend=-1, append=-1))
+            packed = [suffixes[:, a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            numbers = pa.array(route[cuts[:-1]].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([numbers, pa.array(packed, pa.binary())], ["route", "suffixes"])
 
     def sort(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(p.as_buffer(), np.uint64).reshape(LONGEST + 1, -1) for p in table["suffixes"]]
