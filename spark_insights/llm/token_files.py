@@ -44,8 +44,8 @@ from spark_insights.llm.text_arrays import BATCH_ROWS, LOWER, SpanHasher, mixed,
 VOCABULARY = "word_bpe_49k.json"
 #: Follows the ids of every document.
 END_ID = 1
-#: Most distinct words that a worker remembers: about 40 MB.
-_KNOWN_WORDS = 1_000_000
+#: Most distinct words that a worker remembers: about 20 MB.
+_KNOWN_WORDS = 500_000
 #: Ids of documents that are read back at once.
 _READ_IDS = 1 << 21
 
