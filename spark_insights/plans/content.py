@@ -186,6 +186,26 @@ def top_authors(log: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
     return out.orderBy(F.desc("total_hours"), F.asc_nulls_last("main_author_name")).limit(k)
 
 
+def audiobook_candidates(log: DataFrame, books: DataFrame) -> DataFrame:
+    """Titles read as text on mobile that have no audiobook edition, to choose what to record next.
+
+    A title is a name and author; a missing author is a value of its own. Per title: hours read,
+    readers, and how many of the readers also listen to other titles on mobile. An audio edition
+    rules a title out whether or not anybody used it.
+    """
+    is_text, is_audio = F.col("main_content_type") == TEXT_TYPE, F.col("main_content_type") == AUDIO_TYPE
+    title = ["main_content_name", "main_author_name"]
+    recorded = F.max(is_audio).over(Window.partitionBy(*title))
+    cat = _catalogue(books, [TEXT_TYPE, AUDIO_TYPE], "main_content_type", *title).withColumn("recorded", recorded)
+    used = log.where((F.col("hours") > 0) & mobile_platform()).groupBy("main_content_id", "puid").agg(F.sum("hours").alias("h"))
+    listens = F.max(is_audio).over(Window.partitionBy("puid"))
+    read = used.join(cat, "main_content_id").withColumn("listens", listens).where(is_text & ~F.col("recorded"))
+    per_reader = read.groupBy(*title, "puid").agg(F.sum("h").alias("h"), F.max("listens").alias("listens"))
+    return per_reader.groupBy(*title).agg(
+        F.sum("h").alias("text_hours"), F.count("*").alias("readers"), F.count_if("listens").alias("listeners")
+    )
+
+
 def user_preference_labels(
     log: DataFrame,
     books: DataFrame,
@@ -644,3 +664,25 @@ def most_variable_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_version_adoption_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_version_adoption_numeric(_log(spark, data_dir))
+
+
+def audiobook_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audiobook_candidates(read_table(spark, data_dir, "listen_log"), read_table(spark, data_dir, "books"))
+
+
+AUDIOBOOK_CANDIDATES_SQL = """
+WITH used AS (
+    SELECT puid, hours, main_content_name, main_author_name, main_content_type
+    FROM listen_log JOIN books USING (main_content_id)
+    WHERE hours > 0 AND (lower(usage_platform_ru) LIKE '%листок ios%' OR lower(usage_platform_ru) LIKE '%листок android%')
+)
+SELECT main_content_name, main_author_name, sum(hours) AS text_hours, count(DISTINCT puid) AS readers,
+       count(DISTINCT puid) FILTER (puid IN (SELECT puid FROM used WHERE main_content_type = 'Audiobook')) AS listeners
+FROM used
+WHERE main_content_type = 'Book' AND NOT EXISTS (
+    SELECT 1 FROM books AS b
+    WHERE b.main_content_type = 'Audiobook' AND b.main_content_name = used.main_content_name
+      AND b.main_author_name IS NOT DISTINCT FROM used.main_author_name
+)
+GROUP BY main_content_name, main_author_name
+"""

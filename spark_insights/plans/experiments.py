@@ -12,9 +12,9 @@ functions run in the JVM (see :mod:`spark_insights.functions.stats`). The
 sizing and testing functions accept ``by`` columns, so one job can size or
 test many segments at once.
 
-Caveat: the z-test treats sessions as
-independent trials although users, not sessions, were randomised, which can
-overstate significance when users have many sessions.
+The z-test treats sessions as independent trials although users, not
+sessions, were assigned to the arms, which overstates significance when users
+have many sessions. :func:`user_conversion_test` takes users as the units.
 """
 
 from __future__ import annotations
@@ -461,6 +461,78 @@ def proportion_z_test(
     )
 
 
+def arm_users(sessions: DataFrame, at: int = SUCCESS_PAGES, by: Sequence[str] = ()) -> DataFrame:
+    """Users with sessions in one arm only: ``test_group``, their ``sessions`` and how many were a ``success``.
+
+    Copies of a session count once.
+    """
+    per_session = experiment(sessions).groupBy(*by, "user_id", "session_id").agg(
+        F.max((F.col("test_group") == ARM_A).cast("int")).alias("in_a"),
+        F.max((F.col("test_group") == ARM_B).cast("int")).alias("in_b"),
+        F.max(success(at).cast("int")).alias("success"),
+    )
+    per_user = per_session.groupBy(*by, "user_id").agg(
+        F.max("in_a").alias("in_a"),
+        F.max("in_b").alias("in_b"),
+        F.count("*").alias("sessions"),
+        F.sum("success").alias("successes"),
+    )
+    arm = F.when(F.col("in_a") == 1, F.lit(ARM_A)).otherwise(F.lit(ARM_B))
+    one_arm = per_user.where(F.col("in_a") + F.col("in_b") == 1)
+    return one_arm.select(*by, "user_id", arm.alias("test_group"), "sessions", "successes")
+
+
+def ratio_test(
+    units: DataFrame,
+    part: str,
+    whole: str,
+    group: str = "test_group",
+    a: str = ARM_A,
+    b: str = ARM_B,
+    alpha: float = ALPHA,
+    alternative: str = "smaller",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """z-test of the ratio ``sum(part) / sum(whole)`` between groups of independent units.
+
+    A unit's rows may depend on each other, so the variance comes from how far each unit's
+    ``part`` lies from what the group's ratio makes of its ``whole`` (delta method). Both are
+    counts, and the squares are summed as whole numbers, so units that all have the same ratio
+    give a variance of exactly 0. Statistics are NULL for groups of fewer than two units.
+    """
+
+    def of(member: str, suffix: str) -> list[Column]:
+        own = F.col(group) == member
+        part_, whole_ = F.col(part).cast("decimal(12)"), F.col(whole).cast("decimal(12)")
+        sums = {"part": part_, "whole": whole_, "pp": part_ * part_, "pw": part_ * whole_, "ww": whole_ * whole_}
+        return [F.count_if(own).alias(f"users_{suffix}")] + [
+            F.sum(F.when(own, value)).cast("decimal(38)").alias(f"{name}_{suffix}") for name, value in sums.items()
+        ]
+
+    def variance(suffix: str) -> Column:
+        n, part_, whole_, pp, pw, ww = (F.col(f"{c}_{suffix}") for c in ("users", "part", "whole", "pp", "pw", "ww"))
+        squares = whole_ * whole_ * pp - 2 * part_ * whole_ * pw + part_ * part_ * ww
+        return F.when(n > 1, n / (n - 1) * squares.cast("double") / F.pow(whole_.cast("double"), 4))
+
+    out = units.groupBy(*by).agg(*of(a, "a"), *of(b, "b"))
+    p_a, p_b = safe_ratio("part_a", "whole_a"), safe_ratio("part_b", "whole_b")
+    out = out.select(
+        *by,
+        "users_a",
+        "users_b",
+        p_a.alias("p_a"),
+        p_b.alias("p_b"),
+        F.try_divide(p_a - p_b, F.sqrt(variance("a") + variance("b"))).alias("z_stat"),
+    )
+    out = out.withColumn("p_value", z_test_p_value(F.col("z_stat"), alternative))
+    return out.withColumn("significant", F.col("p_value") <= F.lit(alpha))
+
+
+def user_conversion_test(sessions: DataFrame, at: int = SUCCESS_PAGES, alpha: float = ALPHA) -> DataFrame:
+    """One-sided test that arm A's share of successful sessions is below arm B's, with users as the units."""
+    return ratio_test(arm_users(sessions, at), "successes", "sessions", alpha=alpha)
+
+
 def experiment_report(
     sessions: DataFrame, day: dt.date = FIRST_TEST_DAY, at: int = SUCCESS_PAGES, alpha: float = ALPHA
 ) -> DataFrame:
@@ -763,3 +835,38 @@ def proportion_z_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_report(_sessions(spark, data_dir))
+
+
+def user_conversion_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_conversion_test(read_table(spark, data_dir, "app_sessions"))
+
+
+USER_CONVERSION_TEST_SQL = """
+WITH sessions AS (
+    SELECT DISTINCT user_id, session_id, test_group, coalesce(page_counter >= 4, false) AS ok
+    FROM app_sessions WHERE test_group IN ('A', 'B')
+), users AS (
+    SELECT user_id, min(test_group) AS arm, count(*)::DOUBLE AS n, count(*) FILTER (ok)::DOUBLE AS s
+    FROM sessions GROUP BY user_id HAVING min(test_group) = max(test_group)
+), arms AS (
+    SELECT arm, count(*) AS u, sum(s) / sum(n) AS p FROM users GROUP BY arm
+), spread AS (
+    SELECT arm, any_value(u) AS u, any_value(p) AS p,
+           CASE WHEN any_value(u) > 1
+                THEN any_value(u) / (any_value(u) - 1) * sum((s - p * n) ** 2) / sum(n) ** 2 END AS var
+    FROM users JOIN arms USING (arm) GROUP BY arm
+), both_arms AS (
+    SELECT coalesce(max(u) FILTER (arm = 'A'), 0) AS users_a, coalesce(max(u) FILTER (arm = 'B'), 0) AS users_b,
+           max(p) FILTER (arm = 'A') AS p_a, max(p) FILTER (arm = 'B') AS p_b,
+           max(var) FILTER (arm = 'A') + max(var) FILTER (arm = 'B') AS var
+    FROM spread
+), z AS (
+    SELECT *, CASE WHEN var > 0 THEN (p_a - p_b) / sqrt(var) END AS z_stat FROM both_arms
+), tail AS (
+    -- the normal distribution function by Simpson's rule over 2,000 steps from 0 to z
+    SELECT 0.5 + sum((CASE WHEN k IN (0, 2000) THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END)
+                     * exp(-((z_stat * k / 2000) ** 2) / 2)) * z_stat / 2000 / 3 / sqrt(2 * pi()) AS p_value
+    FROM z, range(2001) AS steps(k) GROUP BY z_stat
+)
+SELECT users_a, users_b, p_a, p_b, z_stat, p_value, p_value <= 0.05 AS significant FROM z, tail
+"""

@@ -13,10 +13,9 @@ as literals, so the comparisons are pushed into the Parquet scan of
 
 The analyses take an optional publication ``period`` to restrict listings
 to a study window; by default every listing counts. Means and shares are
-rounded half away from zero to 2 places; means come from exact sums (values
-in millionths), so a mean sitting on a rounding tie rounds the same way
-whatever the partitioning. Price per
-square metre is the mean of per-listing ratios, not a ratio of sums.
+rounded half away from zero to 2 places, and a mean a hair beside a rounding
+tie counts as the tie. Price per square metre is the mean of per-listing
+ratios, not a ratio of sums.
 """
 
 from __future__ import annotations
@@ -37,6 +36,7 @@ from spark_insights.operators.percentiles import (
     percentile_trim,
 )
 from spark_insights.operators.profiling import describe_values
+from spark_insights.operators.survival import survival_curve
 from spark_insights.sources.tables import read_table
 
 #: City id of the metro city, and its name.
@@ -364,6 +364,48 @@ def listing_report(
     }
 
 
+#: The complete calendar years of the listing archive.
+STUDY_WINDOW = (dt.date(2022, 1, 1), dt.date(2024, 12, 31))
+
+
+def stacked_report(report: dict[str, DataFrame]) -> DataFrame:
+    """The results of :func:`listing_report` below each other, told apart by ``analysis``.
+
+    Columns that a result lacks are NULL.
+    """
+    names = {"liquidity_segments": "liquidity", "listing_seasonality": "seasonality", "top_localities": "localities"}
+    parts = [part.select(F.lit(names[name]).alias("analysis"), "*") for name, part in report.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    keys = ["analysis", "region", "bucket", "month", "city"]
+    return stacked.select(*keys, *(c for c in stacked.columns if c not in keys))
+
+
+def time_on_market_curve(
+    ads: DataFrame,
+    flats: DataFrame,
+    types: DataFrame,
+    bounds: TrimBounds | None = None,
+    town_type: str = TOWN_TYPE,
+    metro_id: str = METRO_CITY_ID,
+) -> DataFrame:
+    """Per region, the share of town listings still on the market after each number of days.
+
+    Statistics of removed listings alone make selling look faster than it is, as slow sellers
+    are still open. Here an open listing counts up to the latest publication day of the
+    archive, when it was last known to be on the market.
+    """
+    last_day = F.lit(ads.agg(F.max("first_day_exposition")).first()[0])
+    removed = F.col("days_exposition").isNotNull()
+    days = F.coalesce("days_exposition", F.date_diff(last_day, "first_day_exposition").cast("double"))
+    rows = _town_listings(ads, flats, types, bounds, town_type).select(
+        region_of("city_id", metro_id).alias("region"), days.alias("days"), removed.alias("removed")
+    )
+    known = rows.where((F.col("days") >= 0) & ~F.isnan("days"))
+    return survival_curve(known, "days", F.col("removed"), ["region"]).withColumnRenamed("ended", "removed")
+
+
 def listing_date_range(ads: DataFrame) -> DataFrame:
     """First and last publication date over all listings."""
     return ads.agg(
@@ -666,3 +708,44 @@ def price_per_area_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_outlier_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_outlier_profile(read_table(spark, data_dir, "flats"))
+
+
+def time_on_market_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ads, flats, types = (read_table(spark, data_dir, t) for t in ("advertisement", "flats", "settlement_type"))
+    return time_on_market_curve(ads, flats, types)
+
+
+def listing_period_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Liquidity, seasonality and localities over listings published in the study window."""
+    tables = (read_table(spark, data_dir, t) for t in ("advertisement", "flats", "settlement_type", "city"))
+    return stacked_report(listing_report(*tables, period=STUDY_WINDOW))
+
+
+_KEPT_FLATS_SQL = """
+    SELECT * FROM flats, (
+        SELECT quantile_disc(total_area, 0.99) AS area, quantile_disc(rooms, 0.99) AS most_rooms,
+               quantile_disc(balcony, 0.99) AS balconies, quantile_disc(ceiling_height, 0.99) AS high,
+               quantile_disc(ceiling_height, 0.01) AS low
+        FROM flats
+    )
+    WHERE total_area < area AND (rooms < most_rooms OR rooms IS NULL) AND (balcony < balconies OR balcony IS NULL)
+      AND (ceiling_height < high AND ceiling_height > low OR ceiling_height IS NULL)
+"""
+
+TIME_ON_MARKET_CURVE_SQL = f"""
+WITH kept AS ({_KEPT_FLATS_SQL}), listings AS (
+    SELECT CASE WHEN city_id IS NOT NULL THEN if(city_id = '{METRO_CITY_ID}', 'metro', 'province') END AS region,
+           days_exposition IS NOT NULL AS removed,
+           coalesce(days_exposition, date_diff('day', first_day_exposition, (SELECT max(first_day_exposition) FROM advertisement))) AS days
+    FROM kept JOIN advertisement USING (id) JOIN settlement_type USING (type_id)
+    WHERE type = '{TOWN_TYPE}'
+), counted AS (
+    SELECT region, days, count(*) FILTER (removed) AS removed, sum(count(*)) OVER (PARTITION BY region ORDER BY days DESC) AS at_risk
+    FROM listings WHERE days >= 0 AND NOT isnan(days) GROUP BY region, days
+)
+SELECT region, days, at_risk::BIGINT AS at_risk, removed,
+       CASE WHEN min(at_risk - removed) OVER longer = 0 THEN 0
+            ELSE exp(sum(ln(CASE WHEN at_risk > removed THEN 1 - removed / at_risk ELSE 1 END)) OVER longer) END AS share_left
+FROM counted WHERE removed > 0
+WINDOW longer AS (PARTITION BY region ORDER BY days)
+"""

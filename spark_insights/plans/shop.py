@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -674,3 +674,50 @@ def review_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_shop_reviews(read_table(spark, data_dir, "shop_reviews")).table,
         clean_shop_products(read_table(spark, data_dir, "shop_products")).table,
     )
+
+
+def cancelled_order_recovery(orders: DataFrame, days: int = 7) -> DataFrame:
+    """Per month, how many cancelled orders the buyer soon replaced, and the money lost with the rest.
+
+    ``orders`` are cleaned ones. A cancelled order is recovered if its buyer placed another, not
+    cancelled, later than it and within ``days`` times 24 hours; one order may recover several.
+    Cancelled orders whose time is not over by the latest order are left out. Amounts are NULL
+    where no order has one.
+    """
+    latest = orders.agg(F.max("order_date")).first()[0]
+    over = F.lit(latest and latest.isoformat(" ")).cast("timestamp_ntz")
+    cancelled, wait = F.col("status") == "canceled", F.expr(f"INTERVAL {24 * days} HOURS")
+    # from the latest order back, the last one seen is the next in time; of several at once, cancelled ones come first
+    later = Window.partitionBy("buyer_id").orderBy(F.desc("order_date"), cancelled.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    following = F.last(F.when(~cancelled, F.col("order_date")), ignorenulls=True).over(later)
+    known = orders.withColumn("following", following).where(cancelled & (F.col("order_date") + wait <= over))
+    recovered = F.coalesce(F.col("following") <= F.col("order_date") + wait, F.lit(False))
+    return known.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count("*").alias("cancelled"),
+        F.count_if(recovered).alias("recovered"),
+        (F.count_if(recovered) / F.count("*")).alias("recovery_share"),
+        F.sum("total_amount").alias("cancelled_amount"),
+        F.sum(F.when(~recovered, F.col("total_amount"))).alias("lost_amount"),
+    )
+
+
+def cancelled_order_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancelled_order_recovery(clean_shop_orders(read_table(spark, data_dir, "shop_orders")).table)
+
+
+CANCELLED_ORDER_RECOVERY_SQL = """
+WITH orders AS (
+    SELECT DISTINCT order_id, buyer_id, order_date::TIMESTAMP AS placed, status, total_amount FROM shop_orders
+), cancelled AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM orders AS o
+        WHERE o.buyer_id = c.buyer_id AND o.status <> 'canceled' AND o.placed > c.placed AND o.placed <= c.placed + INTERVAL 168 HOURS
+    ) AS recovered
+    FROM orders AS c
+    WHERE status = 'canceled' AND placed + INTERVAL 168 HOURS <= (SELECT max(placed) FROM orders)
+)
+SELECT date_trunc('month', placed)::DATE AS month, count(*) AS cancelled, count(*) FILTER (recovered) AS recovered,
+       count(*) FILTER (recovered) / count(*) AS recovery_share, sum(total_amount) AS cancelled_amount,
+       sum(total_amount) FILTER (NOT recovered) AS lost_amount
+FROM cancelled GROUP BY month
+"""

@@ -6,8 +6,9 @@ revenue), units (sum of quantity), the average ticket (plain mean of the unit
 price over lines, not weighted by quantity) and region coverage (distinct
 non-NULL regions).
 
-Amounts are summed exactly (in millionths), so totals and means do not
-depend on how partitions are combined. Period comparisons read both periods
+Sums of amounts may differ by a hair with the order in which partitions are
+combined; rankings compare them in millionths, so that equal ones tie. Period
+comparisons read both periods
 in one scan with conditional
 aggregates: a member seen in only one period keeps its row, with sums of 0
 and a NULL mean for the period without rows; a percent change from 0 is NULL.
@@ -27,6 +28,8 @@ from spark_insights.sources.tables import read_table
 
 CURRENT_YEAR = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
 PREVIOUS_YEAR = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+#: Decimals to which sums of amounts are compared.
+_SUM_PLACES = 6
 
 
 def sales_metrics_aggs() -> list[Column]:
@@ -158,7 +161,7 @@ def product_ranking(sales: DataFrame, k: int = 10, metric: str = "revenue") -> D
     agg = sales.groupBy("product_name").agg(
         F.sum("total_sale_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
-    top = ranked_top_k(agg, k, [F.desc(metric), F.asc("product_name")])
+    top = ranked_top_k(agg, k, [F.round(metric, _SUM_PLACES).desc(), F.asc("product_name")])
     return top.select("rank", "product_name", "revenue", "units")
 
 
@@ -187,15 +190,46 @@ def growth_drivers(
     aggregated members, ranked 1 to ``k`` within its direction.
     """
     changes = period_comparison(sales, (dimension,), current, previous).select(dimension, "revenue_change")
-    change = F.col("revenue_change")
-    gains = ranked_top_k(changes.where(change > 0), k, [F.desc("revenue_change"), F.asc(dimension)])
-    losses = ranked_top_k(changes.where(change < 0), k, [F.asc("revenue_change"), F.asc(dimension)])
+    change = F.round("revenue_change", _SUM_PLACES)
+    gains = ranked_top_k(changes.where(change > 0), k, [change.desc(), F.asc(dimension)])
+    losses = ranked_top_k(changes.where(change < 0), k, [change.asc(), F.asc(dimension)])
     columns = ["direction", "rank", dimension, "revenue_change"]
     return gains.withColumn("direction", F.lit("gain")).select(*columns).unionByName(
         losses.withColumn("direction", F.lit("loss")).select(*columns)
     )
 
 
+def revenue_change_effects(
+    sales: DataFrame,
+    by: str = "category",
+    current: tuple[dt.date, dt.date] = CURRENT_YEAR,
+    previous: tuple[dt.date, dt.date] = PREVIOUS_YEAR,
+) -> DataFrame:
+    """What changed each ``by`` group's revenue between two periods: units, prices, new or dropped products.
+
+    A product sold in both periods adds its change in units at the earlier price to
+    ``volume_effect`` and its change in price (revenue per unit) on the later units to
+    ``price_effect``. Other products add their whole change to ``new_products`` if they sold in
+    the current period, else to ``dropped_products``. A product whose returns make up for its
+    sales did not sell. The four effects add up to ``revenue_change``; all are rounded to 2 places.
+    """
+    products = period_comparison(sales, (by, "product_name"), current, previous)
+    units_cur, units_prev, change = F.col("units_cur"), F.col("units_prev"), F.col("revenue_change")
+    sold_cur, sold_prev = units_cur > 0, units_prev > 0
+    price_cur, price_prev = F.try_divide("revenue_cur", units_cur), F.try_divide("revenue_prev", units_prev)
+
+    def total(sold: Column, effect: Column, name: str) -> Column:
+        return F.round(F.sum(F.when(sold, effect).otherwise(0.0)), 2).alias(name)
+
+    return products.groupBy(by).agg(
+        F.round(F.sum(change), 2).alias("revenue_change"),
+        total(sold_cur & sold_prev, (units_cur - units_prev) * price_prev, "volume_effect"),
+        total(sold_cur & sold_prev, (price_cur - price_prev) * units_cur, "price_effect"),
+        total(sold_cur & ~sold_prev, change, "new_products"),
+        total(~sold_cur, change, "dropped_products"),
+    )
+
+
 def product_unit_drivers(
     sales: DataFrame,
     k: int = 5,
@@ -371,3 +405,30 @@ def product_unit_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wholesale_by_client_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wholesale_by_client_type(_sales(spark, data_dir))
+
+
+def revenue_change_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_change_effects(read_table(spark, data_dir, "wholesale_orders"))
+
+
+REVENUE_CHANGE_EFFECTS_SQL = """
+WITH products AS (
+    SELECT category, product_name,
+           coalesce(sum(total_sale_amount) FILTER (year(sale_date) = 2025), 0) AS revenue,
+           coalesce(sum(total_sale_amount) FILTER (year(sale_date) = 2024), 0) AS revenue_before,
+           coalesce(sum(quantity) FILTER (year(sale_date) = 2025), 0) AS units,
+           coalesce(sum(quantity) FILTER (year(sale_date) = 2024), 0) AS units_before
+    FROM wholesale_orders WHERE year(sale_date) IN (2024, 2025) GROUP BY category, product_name
+), effects AS (
+    SELECT category, revenue - revenue_before AS change, units > 0 AND units_before > 0 AS sold_in_both, units,
+           (units - units_before) * revenue_before / nullif(units_before, 0) AS volume,
+           (revenue / nullif(units, 0) - revenue_before / nullif(units_before, 0)) * units AS price
+    FROM products
+)
+SELECT category, round(sum(change), 2) AS revenue_change,
+       round(coalesce(sum(volume) FILTER (sold_in_both), 0), 2) AS volume_effect,
+       round(coalesce(sum(price) FILTER (sold_in_both), 0), 2) AS price_effect,
+       round(coalesce(sum(change) FILTER (units > 0 AND NOT sold_in_both), 0), 2) AS new_products,
+       round(coalesce(sum(change) FILTER (units <= 0), 0), 2) AS dropped_products
+FROM effects GROUP BY category
+"""

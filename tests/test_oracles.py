@@ -86,6 +86,11 @@ CASES = {
         content.latest_version_adoption_numeric_job,
         content.LATEST_VERSION_ADOPTION_NUMERIC_SQL,
     ),
+    "user_conversion_test": (experiments.user_conversion_test_job, experiments.USER_CONVERSION_TEST_SQL),
+    "time_on_market_curve": (listings.time_on_market_curve_job, listings.TIME_ON_MARKET_CURVE_SQL),
+    "audiobook_candidates": (content.audiobook_candidates_job, content.AUDIOBOOK_CANDIDATES_SQL),
+    "revenue_change_effects": (wholesale.revenue_change_effects_job, wholesale.REVENUE_CHANGE_EFFECTS_SQL),
+    "cancelled_order_recovery": (shop.cancelled_order_recovery_job, shop.CANCELLED_ORDER_RECOVERY_SQL),
     "clean_payment_summary": (trips.clean_payment_summary_job, trips.CLEAN_PAYMENT_SUMMARY_SQL),
     "late_delivery_profile": (trips.late_delivery_profile_job, trips.LATE_DELIVERY_PROFILE_SQL),
     "wholesale_by_client_type": (wholesale.wholesale_by_client_type_job, wholesale.WHOLESALE_BY_CLIENT_TYPE_SQL),
