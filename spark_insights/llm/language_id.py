@@ -29,8 +29,7 @@ FIT_ROUNDS = 3
 MAX_WORD_BYTES = 64
 UNDETERMINED = "und"
 
-#: Longest pieces in bytes, and the probability of a character that no piece covers.
-_PIECE_BYTES = 12
+#: Probability of a character that no piece covers.
 _UNSEEN = 1e-7
 _KNOWN_WORDS = 500_000
 
@@ -137,7 +136,7 @@ def fit_language_model(docs: DataFrame, vocabulary: str, texts_per_language: int
     Which texts are taken depends on a hash of ``doc_id`` only. Each language is fitted by a
     task of its own; what comes back is one probability per piece and language.
     """
-    pieces = [p for p in load_pieces(vocabulary) if len(p) <= _PIECE_BYTES and _LETTERS[np.frombuffer(p, np.uint8)].all()]
+    pieces = [p for p in load_pieces(vocabulary) if _LETTERS[np.frombuffer(p, np.uint8)].all()]
     index = PieceIndex(pieces)
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}

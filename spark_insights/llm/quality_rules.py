@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -34,8 +34,8 @@ from spark_insights.llm.text_arrays import (
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A group with fewer texts takes the limits of its language, and a small language those of all.
-MIN_GROUP_ROWS = 200
+#: A group of this many texts weighs as much as its language in its limits, and a language as much as all texts.
+EVEN_ROWS = 50
 #: How many interquartile ranges above the upper quartile a measure may lie.
 SPREADS = 4.0
 
@@ -107,7 +107,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def group_limits(measured: DataFrame) -> DataFrame:
-    """Upper limit of every measure per ``lang`` and ``source``, from merged sketches."""
+    """Upper limit of every measure per ``lang`` and ``source``, from merged sketches.
+
+    A group's own limit counts for more the more texts it has; the rest of the weight goes to
+    the limits of its language and of all texts. One text more or less hardly moves a limit.
+    """
     groups = checkpointed(
         measured.groupBy("lang", "source").agg(
             F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
@@ -125,22 +129,19 @@ def group_limits(measured: DataFrame) -> DataFrame:
         .join(lang, F.col("lang").eqNullSafe(F.col("its_lang")))
         .join(F.broadcast(level(overall, "of_all")))
     )
-    chosen = (
-        F.when(F.col("of_group.rows") >= MIN_GROUP_ROWS, F.col("of_group"))
-        .when(F.col("of_lang.rows") >= MIN_GROUP_ROWS, F.col("of_lang"))
-        .otherwise(F.col("of_all"))
-    )
-    quantile = lambda m, rank: F.kll_sketch_get_quantile_double(F.col(f"chosen.{m}"), F.lit(rank))
-    return joined.withColumn("chosen", chosen).select(
-        F.col("lang").alias("limit_lang"),
-        F.col("source").alias("limit_source"),
-        *(
-            (
-                quantile(m, 0.75) + F.greatest(F.lit(least), SPREADS * (quantile(m, 0.75) - quantile(m, 0.25)))
-            ).alias(f"{m}_limit")
-            for m, least in MEASURES.items()
-        ),
-    )
+
+    def limit(level: str, measure: str) -> Column:
+        quartile = lambda rank: F.kll_sketch_get_quantile_double(F.col(f"{level}.{measure}"), F.lit(rank))
+        return quartile(0.75) + F.greatest(F.lit(MEASURES[measure]), SPREADS * (quartile(0.75) - quartile(0.25)))
+
+    def blended(measure: str) -> Column:
+        value = limit("of_all", measure)
+        for level in ("of_lang", "of_group"):
+            weight = F.col(f"{level}.rows") / (F.col(f"{level}.rows") + EVEN_ROWS)
+            value = weight * limit(level, measure) + (1 - weight) * value
+        return value.alias(f"{measure}_limit")
+
+    return joined.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *map(blended, MEASURES))
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:

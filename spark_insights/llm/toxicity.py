@@ -1,12 +1,14 @@
 r"""Toxicity by a weighted lexicon, matched with an Aho-Corasick automaton.
 
-Texts are folded first: lower case, accents dropped from lookalikes of other alphabets, and
-digits and signs that stand for letters (``1d10t``) read as those letters. The lexicon holds
+Texts are folded first: lower case, lookalikes of other alphabets and full-width, mathematical
+and other forms of letters as plain ones, characters that don't show left out, and digits and
+signs that stand for letters (``1d10t``) read as those letters. The lexicon holds
 beginnings of words with weights: the log odds that a text with such a word is toxic. It is
 learned from at most ``FIT_TEXTS`` labelled texts, so it covers whatever languages they do.
 
-A text's score grows with the weights of its matches, divided by the logarithm of its length
-so that long texts need more than a stray match. Matches inside an exception phrase, such as
+A text's score grows with the weights of its matches and falls with its length, so that long
+texts need more than a stray match, and books many. The weightiest of equal matches counts.
+Repeated rows are scored alike, and learning counts copies of a text once. Matches inside an exception phrase, such as
 "clown fish", don't count. Empty and NULL texts have no matches and score lowest.
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from functools import cached_property
 
@@ -28,6 +31,8 @@ from spark_insights.llm.folds import held_out
 from spark_insights.llm.text_arrays import append_columns
 
 FIT_TEXTS = 20_000
+#: Characters of words by which copies of a text are told.
+LONG_WORD = 8
 #: Most entries of a lexicon, and how many toxic texts must hold an entry.
 MAX_ENTRIES = 5_000
 MIN_TOXIC_TEXTS = 5
@@ -44,25 +49,41 @@ EXCEPTIONS = (
 _LOOKALIKES = dict(zip("аеорсухкмтвніјѕԁɡαορυνικτℓ", "aeopcyxkmtbhijsdgaopuviktl"))
 #: Digits and signs in place of letters.
 _SUBSTITUTES = dict(zip("013457@$", "oieastas"))
-_FOLD = str.maketrans(_LOOKALIKES)
+#: Strokes through letters and characters that don't show, which may stand within a word.
+_UNSEEN = re.compile("[\u00ad\u0334-\u0338\u200b-\u200f\u2060\ufeff]")
 _STAND_INS = str.maketrans(_SUBSTITUTES)
-_LOOKS_LATIN = re.compile(f"[{''.join(_LOOKALIKES)}]")
 _STANDS_IN = re.compile(r"[013457@$]+")
 _WORD = re.compile(r"[^\W\d_]+")
 _SIZES = range(4, 9)
 
 #: A text of few characters is toxic from matches of weight _HALF on; one of the square of
-#: _SHORT_CHARS needs about twice as much. _SLOPE tells how fast the score rises there.
-_SHORT_CHARS, _HALF, _SLOPE = 200, 0.4, 10.0
+#: _SHORT_CHARS needs about twice as much, and books as much more as they are longer than _BOOK_CHARS.
+#: _SLOPE tells how fast the score rises there.
+_SHORT_CHARS, _BOOK_CHARS, _HALF, _SLOPE = 200, 500_000, 0.4, 10.0
+
+
+class _PlainLetters(dict):
+    """Lookalikes, full-width, mathematical and other forms of letters as plain ones, each worked out once.
+
+    Accented letters stay as they are: many languages tell innocent words by them.
+    """
+
+    def __missing__(self, code: int) -> int:
+        kind, *parts = unicodedata.decomposition(chr(code)).split() or [""]
+        self[code] = ord(chr(int(parts[0], 16)).lower()) if kind[:1] == "<" and len(parts) == 1 else code
+        return self[code]
+
+
+_PLAIN = _PlainLetters(str.maketrans(_LOOKALIKES))
 
 
 def fold(text: str) -> str:
-    """``text`` in lower case with lookalikes and stand-ins as plain letters; its length stays the same."""
+    """``text`` in lower case with disguised letters as plain ones; its length stays the same."""
     lowered = text.lower()
     if len(lowered) != len(text):
         lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    if not lowered.isascii() and _LOOKS_LATIN.search(lowered):
-        lowered = lowered.translate(_FOLD)
+    if not lowered.isascii():
+        lowered = lowered.translate(_PLAIN)
     return _STANDS_IN.sub(_as_letters, lowered)
 
 
@@ -102,7 +123,10 @@ class ToxicLexicon:
         """Start, end and weight of each matched word beginning, the weightiest at each start."""
         if not self.weights:
             return []
-        folded = fold(text)
+        shown = range(len(text) + 1)
+        if not text.isascii() and _UNSEEN.search(text):
+            shown = [k for k, c in enumerate(text) if not _UNSEEN.match(c)]
+        folded = fold("".join(map(text.__getitem__, shown)) if isinstance(shown, list) else text)
         found: dict[int, tuple[int, float]] = {}
         exempt = []
         for last, (size, whole, weight) in self._automaton.iter(folded):
@@ -113,19 +137,21 @@ class ToxicLexicon:
                 exempt.append((start, end))
             elif start not in found or found[start][1] < weight:
                 found[start] = (end, weight)
-        return [(a, b, w) for a, (b, w) in sorted(found.items()) if not any(x <= a < y for x, y in exempt)]
+        kept = [(a, b, w) for a, (b, w) in sorted(found.items()) if not any(x <= a < y for x, y in exempt)]
+        return [(shown[a], shown[b - 1] + 1, w) for a, b, w in kept]
 
     def score(self, text: str | None) -> tuple[float, int]:
         """The score, from 0 to 1, and the number of matches."""
         found = self.matches(text or "")
-        density = sum(w for _, _, w in found) / math.log(_SHORT_CHARS + len(text or ""), _SHORT_CHARS)
+        size = len(text or "")
+        density = sum(w for _, _, w in found) / (math.log(_SHORT_CHARS + size, _SHORT_CHARS) + size / _BOOK_CHARS)
         return 1 / (1 + math.exp(_SLOPE * (_HALF - density))), len(found)
 
 
 def _count_openings(frames):
     """In how many toxic and other texts each word beginning of a toxic text occurs, for a share of the rows."""
     for frame in frames:
-        toxic, seen = Counter(), [set().union(*map(_openings, set(_WORD.findall(fold(t))))) for t in frame["text"]]
+        toxic, seen = Counter(), [set().union(*map(_openings, set(_WORD.findall(fold(_UNSEEN.sub("", t)))))) for t in frame["text"]]
         for entries, label in zip(seen, frame["toxic"]):
             if label:
                 toxic.update(entries)
@@ -142,8 +168,11 @@ def fit_toxic_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = FIT_
         .orderBy(F.xxhash64("doc_id", F.lit("toxic")), "doc_id").limit(most_texts)
     )
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
-    # near copies mostly share their least word hash and count once, else their chance words would look telling
-    likeness = F.array_min(F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w)))
+    # near copies mostly share the least hash of their long words and count once, else their chance words would look
+    # telling; unlike texts have few long words in common
+    words = F.split("text", r"\s+")
+    long_words = F.filter(words, lambda w: F.length(w) >= LONG_WORD)
+    likeness = F.array_min(F.transform(F.when(F.size(long_words) > 0, long_words).otherwise(words), lambda w: F.xxhash64(w)))
     texts = texts.groupBy(likeness.alias("likeness"), "toxic").agg(F.min_by("text", "doc_id").alias("text"))
     counts = texts.select("text", "toxic").mapInPandas(_count_openings, "entry string, toxic long, clean long")
     counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
