@@ -8,20 +8,28 @@ Every document word inside a window is hit. Hit passages are cut from the text;
 of which more than ``MAX_HIT_SHARE`` is hit goes altogether.
 
 The items are the query set: they are taken in blocks of bounded size, each with an
-automaton of its own, and all documents stream past each block without a shuffle.
+automaton of its own, which a task builds and writes to the shared folder. All documents
+stream past each block without a shuffle.
 NULL and empty texts have no words and are never hit.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
+import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from spark_insights.llm.job_state import checkpoint_folder, checkpointed
+from spark_insights.llm.shared_files import create_folder, read_file, write_file
 from spark_insights.llm.text_arrays import (
     ALPHANUMERIC,
     LOWER,
@@ -171,24 +179,41 @@ def _parts(words: np.ndarray, window: int, most: int) -> Iterator[np.ndarray]:
 
 
 def benchmark_blocks(
-    benchmark: DataFrame, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS
-) -> Iterator[BenchmarkBlock]:
-    """The items of ``benchmark`` (``item_id``, ``text``) in blocks, one at least.
+    benchmark: DataFrame, folder: str, window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS
+) -> list[str]:
+    """Writes the items of ``benchmark`` (``item_id``, ``text``) to the new ``folder`` in blocks, and returns their files.
 
-    Items without words or id have no windows. A very long item spans several blocks.
+    Tasks build the blocks; the items never pass through Spark's driver. Items without words or
+    id have no windows. A very long item is cut into parts, which may fall into several blocks.
     """
-    block, size, built = [], 0, False
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null").toLocalIterator():
-        column = pa.array([row["text"]], pa.string())
-        words = np.concatenate([np.zeros(0, np.uint64), *(_hashed_words(*b)[0] for b in text_blocks(column))])
-        for part in _parts(words, window, block_words) if len(words) else ():
-            block.append((row["item_id"], part))
-            size += len(part)
-            if size >= block_words:
-                yield BenchmarkBlock(block, window)
-                block, size, built = [], 0, True
-    if block or not built:
-        yield BenchmarkBlock(block, window)
+    create_folder(folder)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = [_hashed_words(*b)[0] for b in text_blocks(pa.array([text.as_py()], pa.string()))]
+                words = np.concatenate([np.zeros(0, np.uint64), *words])
+                for k, part in enumerate(_parts(words, window, block_words) if len(words) else ()):
+                    row = {"item": [name], "part": [k], "words": [part.tobytes()]}
+                    yield pa.RecordBatch.from_pydict(row, pa.schema({"item": pa.string(), "part": pa.int64(), "words": pa.binary()}))
+
+    def build(table: pa.Table) -> pa.Table:
+        items = [(name, np.frombuffer(words, np.uint64)) for name, words in zip(*(table[c].to_pylist() for c in ("item", "words")))]
+        name = f"items-{table['block'][0].as_py()}-{TaskContext.get().taskAttemptId()}"
+        write_file(folder, name, pickle.dumps(BenchmarkBlock(items, window)))
+        return pa.table({"name": [name]})
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null")
+    parts = checkpointed(items.mapInArrow(hashed, "item string, part long, words binary"))
+    n_words = parts.agg(F.sum(F.octet_length("words")) / 8).first()[0] or 0
+    block = F.pmod(F.xxhash64("item", "part"), F.lit(math.ceil(n_words / block_words) or 1))
+    built = parts.withColumn("block", block).groupBy("block").applyInArrow(build, "name string")
+    return sorted(r.name for r in built.collect())
+
+
+@lru_cache(maxsize=1)
+def _load_block(folder: str, name: str) -> BenchmarkBlock:
+    return pickle.loads(read_file(folder, name))
 
 
 def find_benchmark_words(
@@ -198,15 +223,18 @@ def find_benchmark_words(
 
     Columns of those names are replaced.
     """
-    spark = docs.sparkSession
+    folder = f"{checkpoint_folder(docs.sparkSession)}/benchmark-{uuid.uuid4().hex}"
     found = docs.withColumn("hit_words", F.array().cast(_PLACES)).withColumn("hit_items", F.array().cast(_ITEMS))
     added = StructType(
         [StructField("n_words", LongType()), StructField("_block_words", _PLACES), StructField("_block_items", _ITEMS)]
     )
-    for block in benchmark_blocks(benchmark, window, block_words):
-        shared = spark.sparkContext.broadcast(block)
+    for name in benchmark_blocks(benchmark, folder, window, block_words) or [None]:
+
+        def find(column: pa.Array, name: str | None = name) -> list[pa.Array]:
+            return (_load_block(folder, name) if name else BenchmarkBlock([], window)).find(column)
+
         found = (
-            append_columns(found, "text", added, lambda column, shared=shared: shared.value.find(column))
+            append_columns(found, "text", added, find)
             .withColumn("hit_words", F.array_union("hit_words", "_block_words"))
             .withColumn("hit_items", F.array_sort(F.array_union("hit_items", "_block_items")))
             .drop("_block_words", "_block_items")

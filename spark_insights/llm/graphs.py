@@ -8,31 +8,42 @@ from pyspark.sql import functions as F
 from spark_insights.llm.job_state import checkpointed
 
 
+#: Tasks over which one node's links are dealt.
+SHARES = 64
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per node of ``edges`` (``a``, ``b``) that isn't its component's smallest: ``node``, ``root``.
 
     Alternates large-star and small-star steps: each hangs a node's neighbours below
-    the smallest of them, until every component is one star. Minima are aggregated, so
-    no task holds all neighbours of a node, and a few rounds do for any component.
+    the smallest of them, until every component is one star. A few rounds do for any component.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = checkpointed(links)
     state = _fingerprint(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
-        links = checkpointed(
-            small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .unionByName(least.withColumnRenamed("least", "b"))
-            .distinct()
-        )
+        least = F.least("least", "a")
+        large = _with_least(both).where("b > a").select(F.col("b").alias("a"), least.alias("b")).distinct()
+        # each node's link to its least neighbour stays, the others move below that one
+        from_ = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+        links = checkpointed(_with_least(large).select(from_.alias("a"), F.col("least").alias("b")).distinct())
         before, state = state, _fingerprint(links)
         if before == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with the least ``b`` of each ``a``.
+
+    A node may have a large share of all links. They are dealt over ``SHARES`` tasks, which
+    find and get the minimum by shares, so no task reads them all.
+    """
+    dealt = links.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
+    shares = dealt.groupBy("a", "share").agg(F.min("b").alias("least"))
+    least = shares.groupBy("a").agg(F.min("least").alias("least"))
+    return dealt.join(shares.select("a", "share").join(least, "a"), ["a", "share"]).drop("share")
+
+
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1000003)).first())

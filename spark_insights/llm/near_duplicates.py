@@ -11,9 +11,9 @@ r"""Near-duplicate documents by b-bit MinHash, confirmed on whole shingle sets.
 4. Within each cluster, links are confirmed on the whole sets. Linked documents, however
    many steps apart, form a component; its smallest ``doc_id`` is kept.
 
-Large buckets and clusters are cut into blocks, and each pair of blocks is a piece of work
-of its own, so no task holds a whole hot group. Only the links that join a piece's members
-leave it, never all pairs.
+Large buckets and clusters are cut into blocks, so no task holds a whole hot group. Each block
+is first compared with one member of the group; only what that leaves apart meets the other
+blocks. Only the links that join a piece's members leave it, never all pairs.
 
 Rows with the same ``doc_id`` are one document. Those without one are linked with nothing and kept.
 """
@@ -218,16 +218,40 @@ def _by_group(frame: DataFrame, keys: list[str], links: Callable[[pa.RecordBatch
     return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, _LINKS)
 
 
-def _in_block_pairs(members: DataFrame, key: str, blocks: F.Column) -> DataFrame:
-    """``members`` once per pair of blocks they belong to; ``blocks`` is the number of blocks of the key."""
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    pair = lambda other: F.greatest(own, other) * F.col("blocks") + F.least(own, other)
-    return (
-        members.withColumn("blocks", blocks.cast("long"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("piece", pair(F.col("other")))
-        .drop("blocks", "other")
-    )
+def _links_within(members: DataFrame, key: str, sizes: DataFrame, links: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Links that join the ``members`` (``rep``) of each group as the links among all its pairs would.
+
+    ``sizes`` has the ``blocks`` into which each group is cut. Each block is compared within
+    itself and with the group's first member, which joins most members of a group of copies.
+    Only those that are still apart from it then meet all blocks of the group, so the work
+    grows with the group and not with its square.
+    """
+    order = F.xxhash64("rep")
+    dealt = members.join(sizes, key).withColumn("own", F.pmod(order, F.col("blocks")))
+    first = members.groupBy(key).agg(F.min("rep").alias("first"))
+    dealt = checkpointed(dealt.join(first, key))
+    every = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    places = F.when(F.col("rep") == F.col("first"), every(F.col("blocks"))).otherwise(F.array("own"))
+    pieces = dealt.withColumn("piece", F.explode(places)).drop("own", "blocks", "first")
+    found = checkpointed(_by_group(pieces, [key, "piece"], links))
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return found
+
+    joined = connected_components(found)
+    of = lambda node, name: joined.select(F.col("node").alias(node), F.col("root").alias(name))
+    large = large.join(of("rep", "with"), "rep", "left").join(of("first", "first_with"), "first", "left")
+    apart = F.coalesce("with", "rep") != F.coalesce("first_with", "first")
+    large = checkpointed(large.withColumn("apart", apart).drop("own", "with", "first", "first_with"))
+    loose = large.groupBy(key).agg(F.count_if("apart").alias("loose")).where("loose > 0")
+    # blocks of members that are apart come first; theirs are the only pairs of blocks left to compare
+    loose = loose.select(key, F.ceil(F.col("loose") / BLOCK_ROWS).cast("long").alias("loose_blocks"))
+    total = F.col("loose_blocks") + F.col("blocks")
+    own = F.when(F.col("apart"), F.pmod(order, F.col("loose_blocks"))).otherwise(F.col("loose_blocks") + F.pmod(order, F.col("blocks")))
+    other = F.explode(every(F.when(F.col("apart"), total).otherwise(F.col("loose_blocks"))))
+    again = large.join(loose, key).withColumn("own", own).withColumn("other", other)
+    again = again.withColumn("piece", F.greatest("own", "other") * total + F.least("own", "other"))
+    return found.unionAll(_by_group(again.drop("apart", "blocks", "loose_blocks", "own", "other"), [key, "piece"], links))
 
 
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -246,8 +270,8 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     banded = reps.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     banded = checkpointed(banded.join(crowded, "band"))
-    members = banded.join(reps.select(F.col("doc_id").alias("rep"), "sketch"), "rep")
-    pieces = _in_block_pairs(members, "band", F.ceil(F.col("members") / BLOCK_ROWS)).drop("members")
+    members = banded.drop("members").join(reps.select(F.col("doc_id").alias("rep"), "sketch"), "rep")
+    sizes = crowded.select("band", F.ceil(F.col("members") / BLOCK_ROWS).alias("blocks"))
     limit = most_unlike(percent / 100)
 
     def alike(group: pa.Table) -> np.ndarray:
@@ -255,16 +279,15 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
         sketches = lists.flatten().to_numpy().view(np.uint64).reshape(len(group), -1)
         return _unlike(sketches, sketches) <= limit
 
-    clusters = checkpointed(connected_components(_by_group(pieces, ["band", "piece"], alike)))
+    clusters = checkpointed(connected_components(_links_within(members, "band", sizes, alike)))
     roots = clusters.select(F.col("root").alias("node"), "root").distinct()
     clusters = clusters.unionByName(roots).withColumnRenamed("node", "doc_id")
     clustered = checkpointed(texts.join(clusters, "doc_id").withColumnRenamed("doc_id", "rep"))
     sizes = clustered.groupBy("root").agg(
         F.greatest(
             F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.length("text").cast("long")) / BLOCK_CHARS)
-        ).alias("blocks_of")
+        ).alias("blocks")
     )
-    pieces = _in_block_pairs(clustered.join(sizes, "root"), "root", F.col("blocks_of")).drop("blocks_of")
 
     def similar(group: pa.Table) -> np.ndarray:
         parts = [shingle_sets(*block, shingle_words) for block in text_blocks(group.column("text").combine_chunks())]
@@ -273,7 +296,7 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
         shared = _shared_counts(values, np.concatenate([[0], np.cumsum(sizes)]))
         return 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
 
-    found = connected_components(_by_group(pieces, ["root", "piece"], similar))
+    found = connected_components(_links_within(clustered, "root", sizes, similar))
     found = found.select(F.col("node").alias("rep"), F.col("root").alias("component"))
     components = classes.join(found, "rep", "left").withColumn("component_id", F.coalesce("component", "rep"))
     return (

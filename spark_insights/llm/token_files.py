@@ -31,7 +31,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +38,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from tokenizers import Tokenizer
 
 from spark_insights.llm.job_state import checkpoint_folder, checkpointed
+from spark_insights.llm.shared_files import create_folder, opened_folder, read_file, write_file
 from spark_insights.llm.text_arrays import BATCH_ROWS, LOWER, SpanHasher, mixed, text_blocks
 
 VOCABULARY = "word_bpe_49k.json"
@@ -173,26 +173,8 @@ class PerfectHash:
         return found
 
 
-def _opened(folder: str) -> tuple[fs.FileSystem, str]:
-    if "://" in folder or folder.startswith("file:"):
-        return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
-    return fs.LocalFileSystem(), folder
-
-
-def _read(folder: str, name: str) -> bytes:
-    system, path = _opened(folder)
-    with system.open_input_file(f"{path}/{name}") as file:
-        return file.read()
-
-
-def _write(folder: str, name: str, content: bytes) -> None:
-    system, path = _opened(folder)
-    with system.open_output_stream(f"{path}/{name}") as file:
-        file.write(content)
-
-
 def read_manifest(folder: str) -> dict:
-    return json.loads(_read(folder, "manifest.json"))
+    return json.loads(read_file(folder, "manifest.json"))
 
 
 def _key_hashes(key: str, parts: int) -> list[Column]:
@@ -211,7 +193,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: WordEncoder, key: s
     many files there are.
     """
     spark = docs.sparkSession
-    _opened(folder)[0].create_dir(_opened(folder)[1], recursive=True)
+    create_folder(folder)
     shared = spark.sparkContext.broadcast(encoder)
     width = "<u2" if encoder.size <= 1 << 16 else "<u4"
 
@@ -220,7 +202,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: WordEncoder, key: s
         shard, attempt = task.partitionId(), task.taskAttemptId()
         offsets = [np.zeros(1, np.int64)]
         documents = 0
-        system, path = _opened(folder)
+        system, path = opened_folder(folder)
         file = None
         for batch in batches:
             file = file or system.open_output_stream(f"{path}/ids-{shard}-{attempt}")
@@ -236,7 +218,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: WordEncoder, key: s
                 pa.default_memory_pool().release_unused()
         if file:
             file.close()
-            _write(folder, f"offsets-{shard}-{attempt}", np.concatenate(offsets).astype("<i8").tobytes())
+            write_file(folder, f"offsets-{shard}-{attempt}", np.concatenate(offsets).astype("<i8").tobytes())
 
     added = [StructField(name, LongType()) for name in ("place", "n_ids", "attempt")]
     # among documents with one key, and so for any key that many share, their place in the table decides
@@ -269,19 +251,19 @@ def write_token_files(docs: DataFrame, folder: str, encoder: WordEncoder, key: s
             copies=table["copies"].to_numpy()[order],
         )
         part, attempt = table["part"][0].as_py(), TaskContext.get().taskAttemptId()
-        _write(folder, f"index-{part}-{attempt}", content.getvalue())
+        write_file(folder, f"index-{part}-{attempt}", content.getvalue())
         return pa.table({"part": pa.array([part], pa.int32()), "attempt": pa.array([attempt])})
 
     keys = written.groupBy(key).agg(F.min("place").alias("place"), F.count("*").alias("copies"))
     keys = keys.select(*_key_hashes(key, max(1, len(files))), "place", "copies")
     parts = keys.groupBy("part").applyInArrow(index, "part int, attempt long").collect()  # a row for each file
     manifest["index"] = {p.part: f"index-{p.part}-{p.attempt}" for p in parts}
-    _write(folder, "manifest.json", json.dumps(manifest).encode())
+    write_file(folder, "manifest.json", json.dumps(manifest).encode())
     return read_manifest(folder)
 
 
 def _load_index(folder: str, name: str) -> tuple[PerfectHash, dict]:
-    stored = np.load(io.BytesIO(_read(folder, name)))
+    stored = np.load(io.BytesIO(read_file(folder, name)))
     numbers = PerfectHash(np.zeros((0, 2), np.uint64))
     numbers.sizes, numbers.words = stored["sizes"].tolist(), stored["words"]
     counts = np.bitwise_count(numbers.words)
@@ -333,14 +315,14 @@ def read_documents(places: DataFrame, folder: str, key: str = "doc_id") -> DataF
             yield pa.RecordBatch.from_arrays(columns, [key, "file", "document"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _opened(folder)
+        system, path = opened_folder(folder)
         current, file, offsets = -1, None, None
         for batch in batches:
             numbers = batch.column(1).to_numpy()
             for a, b in zip(*_runs(numbers)):
                 if numbers[a] != current:
                     current = int(numbers[a])
-                    offsets = np.frombuffer(_read(folder, f"offsets-{manifest['files'][current]}"), "<i8")
+                    offsets = np.frombuffer(read_file(folder, f"offsets-{manifest['files'][current]}"), "<i8")
                     if file:
                         file.close()
                     file = system.open_input_file(f"{path}/ids-{manifest['files'][current]}")
