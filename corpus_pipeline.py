@@ -22,6 +22,8 @@ from spark_insights.llm.text_arrays import put_back, set_apart
 
 #: Least share of the best language among all for a document to count as written in it.
 MIN_LANGUAGE_SHARE = 0.5
+#: Share of a document's characters in passages of earlier ones from which on it goes altogether.
+MAX_REPEATED_SHARE = 0.8
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -37,9 +39,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has, and drops documents of which nothing is left."""
-    cut = remove_repeated_lines(set_apart(docs, "doc_id"))
-    left = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    """Cuts passages that an earlier document has, and drops documents that mostly consist of them.
+
+    What such passages leave of a near copy is scraps, which no later stage could tell from a document.
+    """
+    cut = remove_repeated_lines(set_apart(docs, "doc_id").withColumn("whole", F.length("text")))
+    left = cut.where((F.col("removed_lines") == 0) | (F.length(F.trim("text")) > (1 - MAX_REPEATED_SHARE) * F.col("whole")))
     return _recounted(put_back(left, docs.columns))
 
 
