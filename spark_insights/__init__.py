@@ -13,7 +13,7 @@ Subpackages:
                    normal and Student-t distribution functions
 * ``operators`` -- reusable relational operators: exact distributed
                    percentiles and trimming, profiling, shares and growth,
-                   top-k, checked and skew-split joins, value-set tests
+                   top-k, survival curves, NULL-safe joins
 * ``plans``     -- the analyses, one module per business area
 * ``streaming`` -- incremental refresh of the payment marts as files land
 * ``cli``       -- run any analysis from the command line or ``spark-submit``
