@@ -37,4 +37,10 @@ LABELLED_PAGES = (
     <div class="comments comment reply">Mine froze</div><!--main--><p>The roots feed the soil for next year.</p><!--/main-->
     <form><label>Ask us</label><input></form><!--main--><p>Keep a few pods for seed.</p><!--/main-->
     <footer>Garden club</footer></body>""",
+    """<body><div id="gdpr" class="consent">We and our partners keep data on this device <button>Agree</button></div>
+    <div class="masthead">The Evening Post</div><div class="body copy"><!--main--><h1>Snow closes the pass</h1><p>The road over
+    the pass is closed until Friday.</p><p>Trains run as usual.</p><!--/main--></div><div class="disclaimer">All views are the
+    author's own</div><div class="outbrain taboola">Ten tricks for a warm house</div><div class="signup">Get our mail
+    <input><button>Join</button></div><div class="feedback">Did this page help you</div><div class="guestbook"><div class="remark">
+    Drove there last year</div></div></body>""",
 )

@@ -13,6 +13,11 @@ and reported only when its bytes parse; line breaks in a key may be written as `
 - ``ssh``: an OpenSSH private key or a public key blob of length-prefixed fields
 - ``text``: encoded text that itself holds a value assigned to a secret's name
 
+Paths, prefixes and other words that base64 characters join to a candidate are no part of it:
+``/data/key-`` before an encoded password is left out. A key wrapped over several lines needs no
+BEGIN and END around it.
+
+The time grows about in line with the text, however long. Equal secrets count wherever they stand.
 Positions are code points, the end exclusive. NULL and empty texts hold nothing.
 """
 
@@ -38,11 +43,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMES = re.compile(r"passw(?:or)?d|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{13,}+)\.eyJ[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]*+")
 _BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----([A-Za-z0-9+/=\\\s]+)-----END [A-Z0-9 ]{1,40}-----")
 #: The shortest assignment, such as token=abcdefgh, has 14 bytes: 19 characters in base64 and 28 in hex.
 _BASE64 = re.compile(r"(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{19,}={0,2})")
+#: Characters of base64 that also join other words to it, as in a path or a prefixed name.
+_JOINTS = re.compile(r"[/_+-]+")
+#: Full lines of a wrapped key, and the rest of it.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/=])((?:[A-Za-z0-9+/]{60,76}+\s{1,9}+)++)([A-Za-z0-9+/]*+={0,2})")
 _HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])((?:[0-9A-Fa-f]{2}){14,})(?![0-9A-Fa-f])")
+_JSON = json.JSONDecoder()
+_FIRST_KEY = re.compile(r'\{"(?:[^"\\]|\\.)*+"\s*:', re.DOTALL)
 #: White space, also where it is written as an escape, and the backslashes of other escapes.
 _BREAKS = re.compile(r"\s|\\+[nrt]?")
 
@@ -143,25 +154,108 @@ def _structure(data: bytes | None) -> str | None:
     return "text" if any(len(m[2]) >= 8 for m in _ASSIGN.finditer(text)) else None
 
 
-def confirmed_spans(text: str) -> Iterator[Span]:
-    """Secrets that their decoded structure confirms."""
-    if "eyJ" in text:
-        for m in _SIGNED.finditer(text):
-            if is_signed_token(m[0]):
-                yield "token", m.start(), m.end()
-    covered = []
+def _starts_within(run: str) -> Iterator[int]:
+    """Where an encoded secret may start in a run of base64 characters: at its start, or after a joint."""
+    yield 0
+    for m in _JOINTS.finditer(run):
+        yield from range(m.start() + 1, m.end() + 1)
+
+
+def _find_in_run(run: str) -> tuple[str, int] | None:
+    """Kind and start of the first secret that reaches up to the end of a run of base64 characters.
+
+    Starts that lie a multiple of four characters apart decode to the same bytes, so the run is
+    decoded four times at most, and each start only looks at what its own bytes begin with.
+    """
+    whole = _structure(_decode_base64(run))
+    if whole:
+        return whole, 0
+    decoded: dict[int, tuple[bytes, int, int]] = {}
+    for start in _starts_within(run):
+        phase = start % 4
+        if phase not in decoded:
+            data = _decode_base64(run[phase:]) or b""
+            # the bytes from ``readable`` on are text, whose last assignment starts at ``last``
+            tail = re.split("[\udc80-\udcff]", data.decode(errors="surrogateescape"))[-1]
+            assigned = [m.start() for m in _ASSIGN.finditer(tail) if len(m[2]) >= 8]
+            readable = len(data) - len(tail.encode())
+            decoded[phase] = data, readable, readable + len(tail[: assigned[-1]].encode()) if assigned else -1
+        data, readable, last = decoded[phase]
+        at = (start - phase) // 4 * 3
+        if readable <= at <= last:
+            return "text", start
+        if data[at : at + 1] == b"0":
+            top = _der_element(data, at, len(data))
+            if top and top[2] == len(data) and is_der_key(data[at:]):
+                return "key", start
+        elif data.startswith((b"openssh-key-v1\0", b"\0\0\0"), at) and is_ssh_key(data[at:]):
+            return "ssh", start
+    return None
+
+
+def _signed_start(header: str) -> int | None:
+    """Where a signed token's header starts in a run of its characters, which may begin with other words."""
+    decoded: dict[int, str] = {}
+    for m in re.finditer("eyJ", header):
+        phase = m.start() % 4
+        if phase not in decoded:
+            # one character a byte, so that places in both agree; JSON's own signs are the same in either
+            decoded[phase] = (_decode_base64(header[phase:]) or b"").decode("latin-1")
+        at = (m.start() - phase) // 4 * 3
+        if not _FIRST_KEY.match(decoded[phase], at):
+            continue
+        try:
+            value, end = _JSON.raw_decode(decoded[phase], at)
+        except (ValueError, RecursionError):
+            continue
+        if end == len(decoded[phase]) and isinstance(value, dict):
+            return m.start()
+    return None
+
+
+def _confirmed_keys(text: str) -> Iterator[Span]:
+    """Keys over several lines: between BEGIN and END, or wrapped without them."""
     if "-----BEGIN" in text:
         for m in _BLOCK.finditer(text):
             kind = _structure(_decode_base64(m[1]))
             if kind:
-                covered.append((m.start(), m.end()))
                 yield kind, m.start(), m.end()
-    for pattern, decode in ((_BASE64, _decode_base64), (_HEX_ANY, bytes.fromhex)):
+    for m in _WRAPPED.finditer(text):
+        # what follows the full lines may be the key's rest or the next word
+        for end in (m.end(), m.start(2)):
+            value = text[m.start() : end].rstrip()
+            kind = _structure(_decode_base64(value))
+            if kind:
+                yield kind, m.start(), m.start() + len(value)
+                break
+
+
+def confirmed_spans(text: str) -> Iterator[Span]:
+    """Secrets that their decoded structure confirms."""
+    if "eyJ" in text:
+        for m in _SIGNED.finditer(text):
+            start = _signed_start(m[1])
+            if start is not None and is_signed_token(m[0][start:]):
+                yield "token", m.start() + start, m.end()
+    covered: list[Span] = []
+    for span in sorted(_confirmed_keys(text), key=lambda s: (s[1], -s[2])):
+        if not covered or span[1] >= covered[-1][2]:
+            covered.append(span)
+    yield from covered
+    for pattern in (_BASE64, _HEX_ANY):
+        before = 0
         for m in pattern.finditer(text):
-            if not any(a <= m.start() < b for a, b in covered):
-                kind = _structure(decode(m[1]))
-                if kind:
-                    yield kind, m.start(1), m.end()
+            while before < len(covered) and covered[before][2] <= m.start():
+                before += 1
+            if before < len(covered) and covered[before][1] <= m.start():
+                continue
+            if pattern is _BASE64:
+                found = _find_in_run(m[1])
+            else:
+                kind = _structure(bytes.fromhex(m[1]))
+                found = (kind, 0) if kind else None
+            if found:
+                yield found[0], m.start(1) + found[1], m.end()
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
