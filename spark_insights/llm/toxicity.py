@@ -23,7 +23,7 @@ from functools import cached_property
 import ahocorasick
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -31,8 +31,8 @@ from spark_insights.llm.folds import held_out
 from spark_insights.llm.text_arrays import append_columns
 
 FIT_TEXTS = 20_000
-#: Characters of words by which copies of a text are told.
-LONG_WORD = 8
+#: Words of the passages by which copies of a text are told.
+COPIED_WORDS = 3
 #: Most entries of a lexicon, and how many toxic texts must hold an entry.
 MAX_ENTRIES = 5_000
 MIN_TOXIC_TEXTS = 5
@@ -160,6 +160,17 @@ def _count_openings(frames):
         yield pd.DataFrame({"entry": entries, "toxic": [toxic[e] for e in entries], "clean": [clean[e] for e in entries]})
 
 
+def _least_passage(text: str) -> Column:
+    """The least hash of the text's passages of ``COPIED_WORDS`` words."""
+
+    def least(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (COPIED_WORDS - 1), F.lit(1)))
+        return F.array_min(F.transform(starts, lambda k: F.xxhash64(F.slice(words, k, COPIED_WORDS))))
+
+    # as an array's only entry, the words are split once and not again for every passage
+    return F.transform(F.array(F.split(F.trim(text), r"\s+")), least)[0]
+
+
 def fit_toxic_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = FIT_TEXTS) -> ToxicLexicon:
     """Learns ``toxic`` (0 or 1) of ``labels`` from the texts of ``docs``, joined on ``doc_id``."""
     drawn = (
@@ -168,12 +179,10 @@ def fit_toxic_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = FIT_
         .orderBy(F.xxhash64("doc_id", F.lit("toxic")), "doc_id").limit(most_texts)
     )
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
-    # near copies mostly share the least hash of their long words and count once, else their chance words would look
-    # telling; unlike texts have few long words in common
-    words = F.split("text", r"\s+")
-    long_words = F.filter(words, lambda w: F.length(w) >= LONG_WORD)
-    likeness = F.array_min(F.transform(F.when(F.size(long_words) > 0, long_words).otherwise(words), lambda w: F.xxhash64(w)))
-    texts = texts.groupBy(likeness.alias("likeness"), "toxic").agg(F.min_by("text", "doc_id").alias("text"))
+    # near copies mostly share the passage of least hash and count once, else their chance words would look telling;
+    # unlike texts share hardly any passage, even if they use the same insults
+    texts = texts.withColumn("likeness", _least_passage("text"))
+    texts = texts.groupBy("likeness", "toxic").agg(F.min_by("text", "doc_id").alias("text"))
     counts = texts.select("text", "toxic").mapInPandas(_count_openings, "entry string, toxic long, clean long")
     counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     telling = counts.where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean"))))
