@@ -1,7 +1,7 @@
 """Reusable relational operators.
 
 * ``percentiles`` -- exact discrete and interpolated percentiles selected in
-  distributed passes, and grouped discrete percentiles for small domains
+  distributed passes, for a whole table or for every group
 * ``profiling``   -- describe, correlation matrix, histogram, kernel density,
   box-plot numbers, table profile, duplicate and missing-value reports
 * ``metrics``     -- shares of a total, period-over-period growth, ranked
@@ -15,6 +15,7 @@ from spark_insights.operators.percentiles import (
     discrete_percentile_agg,
     exact_percentiles,
     exact_percentiles_cached,
+    grouped_discrete_percentile,
     percentile_bounds,
     percentile_trim,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "discrete_percentile_agg",
     "exact_percentiles",
     "exact_percentiles_cached",
+    "grouped_discrete_percentile",
     "join_null_safe",
     "percentile_bounds",
     "percentile_trim",

@@ -39,7 +39,7 @@ from dataclasses import dataclass, field
 from fractions import Fraction
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
@@ -394,3 +394,29 @@ def discrete_percentile_agg(column: str, p: float) -> Column:
     table use :func:`exact_percentiles`.
     """
     return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{column}`)")
+
+
+def grouped_discrete_percentile(df: DataFrame, keys: Sequence[str], column: str, p: float, accuracy: int = 10_000) -> DataFrame:
+    """Exact discrete percentile ``p`` of a continuous ``column`` in every group: ``keys``, ``n`` and ``value``.
+
+    No task holds a group's values. A sketch first brackets the rank within five times its
+    greatest error; then the values below the bracket are only counted, and those inside it,
+    about a thousandth of a large group, are ranked. Groups may be of any size. NULL values
+    don't count, and groups without others, or with a NULL key, are left out.
+    """
+    share, margin = _fraction(p), 5 / accuracy
+    ends = [max(0.0, p - margin), min(1.0, p + margin)]
+    given = df.where(F.col(column).isNotNull()).select(*keys, F.col(column).cast("double").alias("value"))
+    brackets = given.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.percentile_approx("value", ends, accuracy).alias("ends")
+    )
+    below = F.when(F.col("value") < F.col("ends")[0], F.lit(float("-inf"))).otherwise(F.col("value"))
+    counted = (
+        given.join(brackets, list(keys))
+        .where(F.col("value") <= F.col("ends")[1])
+        .groupBy(*keys, "n", below.alias("value"))
+        .agg(F.count("*").alias("rows"))
+    )
+    up_to = F.sum("rows").over(Window.partitionBy(*keys).orderBy("value"))
+    reached = up_to * share.denominator >= F.col("n") * share.numerator
+    return counted.withColumn("reached", reached).where("reached").groupBy(*keys, "n").agg(F.min("value").alias("value"))

@@ -32,6 +32,7 @@ from spark_insights.operators.metrics import share_of_total
 from spark_insights.operators.percentiles import (
     discrete_percentile_agg,
     exact_percentiles,
+    grouped_discrete_percentile,
     percentile_bounds,
     percentile_trim,
 )
@@ -51,6 +52,9 @@ DURATION_DEFAULT = "over_half_year"
 UPPER_SHARE = 0.99
 LOWER_SHARE = 0.01
 
+#: Whole square metres by which the areas of comparable flats may differ.
+COMPARABLE_AREA_RANGE = 5
+
 FLAT_COLUMNS = [
     "id",
     "city_id",
@@ -499,6 +503,47 @@ def listing_outlier_profile(flats: DataFrame) -> DataFrame:
     return flats.sparkSession.createDataFrame(rows, _PROFILE_SCHEMA)
 
 
+def open_listing_valuation(
+    ads: DataFrame, flats: DataFrame, bounds: TrimBounds | None = None, area_range: int = COMPARABLE_AREA_RANGE
+) -> DataFrame:
+    """Flats still on the market, valued by the median price per m² of comparable flats already removed.
+
+    Comparable flats have the same city, type and number of rooms, and an area within ``area_range``
+    whole m². A positive ``price_gap`` means that a flat is offered above its estimate. Listings
+    without comparables stay, with NULL in place of the estimate.
+
+    Open listings of the same kind and whole area share their comparables, so each removed listing
+    goes to the few areas around its own, and the median is worked out once for each kind and area.
+    """
+    def positive(column: str) -> Column:
+        return (F.col(column) > 0) & ~F.isnan(column)
+
+    kind = ["city_id", "type_id", "rooms", "area"]
+    listed = (
+        clean_flats(flats, bounds)
+        .join(ads, "id")
+        .where(positive("total_area") & positive("last_price"))
+        .withColumn("area", F.floor("total_area"))
+    )
+    still_open = listed.where(F.col("days_exposition").isNull()).select("id", *kind, "total_area", "last_price")
+    areas_around = F.explode(F.sequence(F.col("area") - area_range, F.col("area") + area_range))
+    comparable = (
+        listed.where(F.col("days_exposition").isNotNull())
+        .select(*kind[:3], areas_around.alias("area"), price_per_m2().alias("price_m2"))
+        .join(still_open.select(*kind).distinct(), kind, "left_semi")
+    )
+    medians = grouped_discrete_percentile(comparable, kind, "price_m2", 0.5)
+    estimate = F.col("value") * F.col("total_area")
+    return still_open.join(medians, kind, "left").select(
+        "id",
+        F.coalesce("n", F.lit(0)).cast("long").alias("comparables"),
+        F.col("value").alias("median_price_m2"),
+        estimate.alias("estimated_price"),
+        "last_price",
+        (F.col("last_price") / estimate - 1).alias("price_gap"),
+    )
+
+
 # -- the same results in SQL, for checking with DuckDB, over tables flats, advertisement, city and settlement_type ---
 
 
@@ -715,6 +760,10 @@ def time_on_market_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_on_market_curve(ads, flats, types)
 
 
+def open_listing_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_listing_valuation(*(read_table(spark, data_dir, t) for t in ("advertisement", "flats")))
+
+
 def listing_period_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liquidity, seasonality and localities over listings published in the study window."""
     tables = (read_table(spark, data_dir, t) for t in ("advertisement", "flats", "settlement_type", "city"))
@@ -749,3 +798,20 @@ SELECT region, days, at_risk::BIGINT AS at_risk, removed,
 FROM counted WHERE removed > 0
 WINDOW longer AS (PARTITION BY region ORDER BY days)
 """
+
+OPEN_LISTING_VALUATION_SQL = f"""
+WITH listed AS (
+    SELECT k.id, city_id, type_id, rooms, total_area, last_price, days_exposition, floor(total_area) AS area
+    FROM ({_KEPT_FLATS_SQL}) k JOIN advertisement a ON a.id = k.id
+    WHERE total_area > 0 AND last_price > 0 AND NOT isnan(total_area) AND NOT isnan(last_price)
+), ranked AS (
+    SELECT o.id, r.last_price / r.total_area AS price_m2, count(*) OVER (PARTITION BY o.id) AS n,
+           row_number() OVER (PARTITION BY o.id ORDER BY r.last_price / r.total_area) AS place
+    FROM listed o JOIN listed r USING (city_id, type_id, rooms)
+    WHERE o.days_exposition IS NULL AND r.days_exposition IS NOT NULL AND abs(o.area - r.area) <= {COMPARABLE_AREA_RANGE}
+)
+SELECT id, coalesce(n, 0) AS comparables, price_m2 AS median_price_m2, price_m2 * total_area AS estimated_price, last_price,
+       last_price / (price_m2 * total_area) - 1 AS price_gap
+FROM listed LEFT JOIN (SELECT * FROM ranked WHERE place = (n + 1) // 2) USING (id)
+WHERE days_exposition IS NULL
+"""

@@ -225,3 +225,21 @@ def test_revenue_change_effects(spark):
         ("ice", 0.0, 0.0, 0.0, 0.0, 0.0),
         ("tea", 196.0, 50.0, 150.0, 8.0, -12.0),
     ]
+
+
+def test_open_listing_valuation(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [
+        ("x", "t", 50.9, day, None, 5090.0),  # comparable areas are 45 to 55
+        ("x", "t", 45.0, day, 10.0, 45.0 * 80), ("x", "t", 55.9, day, float("nan"), 55.9 * 40), ("x", "t", 50.0, day, 0.0, 50.0 * 50),
+        ("x", "t", 44.9, day, 10.0, 1.0), ("x", "t", 56.0, day, 10.0, 1.0), ("y", "t", 50.0, day, 10.0, 1.0),
+        ("x", "v", 50.0, day, 10.0, 1.0), ("x", "t", 50.0, day, 10.0, 0.0), ("x", "t", 50.0, day, 10.0, float("nan")),
+        (None, "t", 50.0, day, None, 7.0), (None, "t", 50.0, day, 10.0, 7.0),
+    ]
+    ads, flats, _ = flats_and_ads(spark, rows)
+    flats = flats.withColumn("rooms", F.lit(2))
+    valued = {r["id"]: tuple(r)[1:] for r in listings.open_listing_valuation(ads, flats, WIDE).collect()}
+    assert valued == {
+        0: (3, pytest.approx(50.0), pytest.approx(2545.0), 5090.0, pytest.approx(1.0)),
+        10: (0, None, None, 7.0, None),
+    }

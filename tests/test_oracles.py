@@ -87,6 +87,7 @@ CASES = {
         content.LATEST_VERSION_ADOPTION_NUMERIC_SQL,
     ),
     "user_conversion_test": (experiments.user_conversion_test_job, experiments.USER_CONVERSION_TEST_SQL),
+    "open_listing_valuation": (listings.open_listing_valuation_job, listings.OPEN_LISTING_VALUATION_SQL),
     "time_on_market_curve": (listings.time_on_market_curve_job, listings.TIME_ON_MARKET_CURVE_SQL),
     "audiobook_candidates": (content.audiobook_candidates_job, content.AUDIOBOOK_CANDIDATES_SQL),
     "revenue_change_effects": (wholesale.revenue_change_effects_job, wholesale.REVENUE_CHANGE_EFFECTS_SQL),

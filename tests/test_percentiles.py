@@ -10,7 +10,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from spark_insights.operators.percentiles import exact_percentiles
+from spark_insights.operators.percentiles import exact_percentiles, grouped_discrete_percentile
 from spark_insights.plans import listings
 from tests.conftest import data_root
 
@@ -165,3 +165,15 @@ def test_linear_and_discrete_on_two_columns_match_brute_force(spark, rows, q):
         got = lin[column].percentiles[q]
         assert (got is None and want is None) or got == pytest.approx(want, rel=1e-12, abs=1e-6)
         assert disc[column].percentiles[q] == brute_discrete(values, q)
+
+
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+@pytest.mark.parametrize("p", [0.0, 0.1, 0.5, 1.0])
+def test_grouped_discrete_percentile_ranks_every_group(spark, p, accuracy):
+    rng = random.Random(4)
+    groups = {"one": [3.5], "pair": [2.0, 1.0], "ties": [1.0] * 50 + [2.0] * 50, "large": [rng.gauss(0, 9) for _ in range(5000)]}
+    rows = [(g, v) for g, values in groups.items() for v in values] + [("none", None), (None, 1.0), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    found = {r["g"]: (r["n"], r["value"]) for r in grouped_discrete_percentile(df, ["g"], "v", p, accuracy).collect()}
+    expected = {g: (len(v), brute_discrete(v, p)) for g, v in groups.items()}
+    assert found == expected
