op4_secret_scan: try the secret patterns only where a secret can stand

Symptom: Scanning documents for secrets took 325 CPU seconds a GB, 307 of them in Python, though few texts hold anything like a secret.
Evidence: A profile showed nearly all the time in six regular expressions that each stepped through every character of ordinary words.
Fix: One quick search per text finds runs of 19 or more base64 characters and another the names of secrets; the patterns are tried only there. Decoding a run also replaces its URL-safe characters in a cheaper way. Results are the same.
Effect: at 0.6 GB of input CPU 459 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3240 -> 632 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 87 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 252 -> 134 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,7 +17,9 @@ Paths, prefixes and other words that base64 characters join to a candidate are n
 ``/data/key-`` before an encoded password is left out. A key wrapped over several lines needs no
 BEGIN and END around it.
 
-The time grows about in line with the text, however long. Equal secrets count wherever they stand.
+The time grows about in line with the text, however long. Most words can be no secret, so a quick
+search finds the long runs and the names of secrets first, and the patterns are tried only there.
+Equal secrets count wherever they stand.
 Positions are code points, the end exclusive. NULL and empty texts hold nothing.
 """
 
@@ -28,6 +30,7 @@ import binascii
 import hashlib
 import json
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,12 +44,20 @@ _ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 _ASSIGN = re.compile(_ASSIGNED, re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_NAMES = re.compile(r"passw(?:or)?d|secret|token|api_?key", re.ASCII | re.IGNORECASE)
+#: What an assignment starts with, in lower case.
+_NAMES = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{13,}+)\.eyJ[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]*+")
 _BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----([A-Za-z0-9+/=\\\s]+)-----END [A-Z0-9 ]{1,40}-----")
 #: The shortest assignment, such as token=abcdefgh, has 14 bytes: 19 characters in base64 and 28 in hex.
 _BASE64 = re.compile(r"(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{19,}={0,2})")
+#: Turns every character of base64 or hex into an x and all others but the padding into spaces.
+_MARKS = bytes(
+    ord("x" if chr(c) in string.ascii_letters + string.digits + "+/_-" else "=" if chr(c) == "=" else " ")
+    for c in range(256)
+)
+#: Runs of the least length of ``_BASE64``, written out because plain text is found faster than a repeat.
+_LONG_RUN = re.compile(b"x" * 19 + b"x*={0,2}")
 #: Characters of base64 that also join other words to it, as in a path or a prefixed name.
 _JOINTS = re.compile(r"[/_+-]+")
 #: Full lines of a wrapped key, and the rest of it.
@@ -68,17 +79,42 @@ _FIELDS = StructType(
 Span = tuple[str, int, int]
 
 
-def base_spans(text: str) -> list[Span]:
+def _one_byte_each(text: str) -> bytes:
+    """The text with one byte a character, so that places in both agree; only ASCII characters are kept."""
+    return text.encode("ascii", "replace")
+
+
+def _assignments(text: str) -> Iterator[re.Match]:
+    """What ``_ASSIGN`` finds, tried only where a secret's name stands."""
+    lower = _one_byte_each(text).lower()
+    done = 0
+    for at in sorted(m.start() for name in _NAMES if name in lower for m in re.finditer(name, lower)):
+        m = _ASSIGN.match(text, at) if at >= done else None
+        if m:
+            done = m.end()
+            yield m
+
+
+def _long_runs(text: str) -> list[tuple[int, int]]:
+    """Start and end of the runs of base64 characters, padding included, that may hold something encoded."""
+    return [m.span() for m in _LONG_RUN.finditer(_one_byte_each(text).translate(_MARKS))]
+
+
+def _in_runs(pattern: re.Pattern, text: str, runs: list[tuple[int, int]]) -> Iterator[re.Match]:
+    """What a pattern for 19 or more characters of base64 or hex finds in the text."""
+    for start, end in runs:
+        yield from pattern.finditer(text, start, end)
+
+
+def base_spans(text: str, runs: list[tuple[int, int]]) -> list[Span]:
     """Secrets by pattern alone."""
-    found = []
-    if _NAMES.search(text):
-        found += [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
+    found = [("assign", m.start(), m.end()) for m in _assignments(text) if len(m[2]) >= 8]
     found += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text)]
-    return found + [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
+    return found + [("hex", m.start(), m.end()) for m in _in_runs(_HEX, text, runs)]
 
 
 def _decode_base64(value: str) -> bytes | None:
-    value = _BREAKS.sub("", value).rstrip("=").translate({45: 43, 95: 47})
+    value = _BREAKS.sub("", value).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(value + "=" * (-len(value) % 4), validate=True)
     except binascii.Error:
@@ -213,14 +249,15 @@ def _signed_start(header: str) -> int | None:
     return None
 
 
-def _confirmed_keys(text: str) -> Iterator[Span]:
+def _confirmed_keys(text: str, runs: list[tuple[int, int]]) -> Iterator[Span]:
     """Keys over several lines: between BEGIN and END, or wrapped without them."""
     if "-----BEGIN" in text:
         for m in _BLOCK.finditer(text):
             kind = _structure(_decode_base64(m[1]))
             if kind:
                 yield kind, m.start(), m.end()
-    for m in _WRAPPED.finditer(text):
+    first_line = next((start for start, end in runs if end - start >= 60), len(text))
+    for m in _WRAPPED.finditer(text, first_line):
         # what follows the full lines may be the key's rest or the next word
         for end in (m.end(), m.start(2)):
             value = text[m.start() : end].rstrip()
@@ -230,7 +267,7 @@ def _confirmed_keys(text: str) -> Iterator[Span]:
                 break
 
 
-def confirmed_spans(text: str) -> Iterator[Span]:
+def confirmed_spans(text: str, runs: list[tuple[int, int]]) -> Iterator[Span]:
     """Secrets that their decoded structure confirms."""
     if "eyJ" in text:
         for m in _SIGNED.finditer(text):
@@ -238,13 +275,13 @@ def confirmed_spans(text: str) -> Iterator[Span]:
             if start is not None and is_signed_token(m[0][start:]):
                 yield "token", m.start() + start, m.end()
     covered: list[Span] = []
-    for span in sorted(_confirmed_keys(text), key=lambda s: (s[1], -s[2])):
+    for span in sorted(_confirmed_keys(text, runs), key=lambda s: (s[1], -s[2])):
         if not covered or span[1] >= covered[-1][2]:
             covered.append(span)
     yield from covered
     for pattern in (_BASE64, _HEX_ANY):
         before = 0
-        for m in pattern.finditer(text):
+        for m in _in_runs(pattern, text, runs):
             while before < len(covered) and covered[before][2] <= m.start():
                 before += 1
             if before < len(covered) and covered[before][1] <= m.start():
@@ -261,8 +298,9 @@ def confirmed_spans(text: str) -> Iterator[Span]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Spans by pattern alone, and all spans, each by start and then by kind."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
-    base = sorted(base_spans(text), key=order)
-    return base, sorted({*base, *confirmed_spans(text)}, key=order)
+    runs = _long_runs(text)
+    base = sorted(base_spans(text, runs), key=order)
+    return base, sorted({*base, *confirmed_spans(text, runs)}, key=order)
 
 
 def _listed(spans: list[Span]) -> str:

@@ -10,6 +10,7 @@ import time
 
 import pytest
 
+from spark_insights.llm import secret_scan
 from spark_insights.llm.html_extraction import PageWeights, best_run, main_text
 from spark_insights.llm.secret_scan import find_secrets
 
@@ -105,6 +106,26 @@ def test_base_patterns_match_a_plain_reading():
         assert sorted(find_secrets(text)[0]) == sorted(_slow_spans(text)), text
 
 
+def test_patterns_are_not_tried_on_plain_words(monkeypatch):
+    for pattern in ("_ASSIGN", "_HEX", "_BASE64", "_HEX_ANY"):
+        monkeypatch.setattr(secret_scan, pattern, None)
+    assert find_secrets("Boil the water: wait until it is still = ready, then pour it at /srv/tea.") == ([], [])
+
+
+def test_patterns_tried_in_places_find_what_they_find_in_the_whole_text():
+    rng = random.Random(11)
+    # Pieces of credentials and of encoded values, made up for the test.
+    parts = ["password", "toKen", "API_KEY", "passwd", "=", ":", " ", "\n", "\\n", "\\", "-", "_", "/", "==", "A" * 18, "A" * 19, "0f" * 14, "0F" * 8, "f", "é", "ж", "\ud800", "ſecret", "\U0001f600"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 14)))
+        runs = secret_scan._long_runs(text)
+        for pattern in (secret_scan._HEX, secret_scan._BASE64, secret_scan._HEX_ANY):
+            found = [(m.span(), m.span(m.re.groups)) for m in secret_scan._in_runs(pattern, text, runs)]
+            assert found == [(m.span(), m.span(m.re.groups)) for m in pattern.finditer(text)], text
+        assigned = [m.span() for m in secret_scan._assignments(text)]
+        assert assigned == [m.span() for m in secret_scan._ASSIGN.finditer(text)], text
+
+
 @pytest.mark.parametrize("before", ["", "/srv/data/", "key-", "a_", "x/yy/zzz/", "a-b+c_"])
 def test_encoded_secrets_after_a_path_or_prefix(before):
     # A made-up password.
