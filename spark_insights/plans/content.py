latest_version_adoption: pass on one row per user before shuffling

Symptom: The version adoption query shuffled 55 MB for a usage log of 0.03 GB, more than it read.
Evidence: The plan grouped the log by platform, user, day and version, which keeps most rows apart, shuffled those 1.7 million groups, and then shuffled again by user.
Fix: The log is filtered to mobile platforms first and ranked by user and platform directly, so each task passes on only the latest row of every user and one shuffle of users remains. latest_version_adoption_numeric shares this code. Results are the same.
Effect: at 1 GB of input CPU 356 -> 228 s, shuffle 0.60 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1032 -> 640 s, shuffle 4.06 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 308 -> 275 s, shuffle 0.52 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -16,7 +16,8 @@ hold a large share of its rows.
 * The log is read once and grouped before anything else, so the hot edition
   collapses to a few rows per partition before a shuffle or a join.
 * Platform and place tests ignore case, and lower-casing Cyrillic text row
-  by row is costly. They run on the grouped rows, of which there are few.
+  by row is costly. They run on the grouped rows where those are few, and on
+  the log where it is grouped by user.
 * The catalogue is joined plainly: adaptive execution broadcasts it when it
   is small and splits skewed partitions when it is not.
 * Sums of hours may lie a hair beside a rounding tie; the rounding helpers
@@ -309,17 +310,17 @@ def _adoption_pct() -> Column:
 
 
 def _version_adoption(log: DataFrame, order: list[Column]) -> DataFrame:
-    """Adoption of the newest latest version per platform, versions ranked by ``order``."""
-    per_user = (
-        log.where(F.col("app_version").isNotNull())
-        .groupBy(F.col("usage_platform_ru").alias("platform"), "puid", "msk_business_dt_str", "app_version")
-        .agg(F.count("*").alias("n"))
-        .where(_of_groups(mobile_platform("platform")))
-    )
+    """Adoption of the newest latest version per platform, versions ranked by ``order``.
+
+    Most users have many rows. Ranked straight from the log, each task passes on one row per user
+    and platform, so the platform is tested first.
+    """
     newest = [c.desc() for c in order]
-    last = Window.partitionBy("platform", "puid").orderBy(F.desc("msk_business_dt_str"), *newest)
+    last = Window.partitionBy("puid", "platform").orderBy(F.desc("msk_business_dt_str"), *newest)
     per_version = (
-        per_user.withColumn("place", F.row_number().over(last))
+        log.where(F.col("app_version").isNotNull() & mobile_platform())
+        .withColumnRenamed("usage_platform_ru", "platform")
+        .withColumn("place", F.row_number().over(last))
         .where("place = 1")
         .groupBy("platform", "app_version")
         .agg(F.count("*").alias("at_max"))

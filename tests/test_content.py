@@ -126,6 +126,22 @@ def test_update_rate_and_adoption(spark):
     assert (numeric["max_version"], numeric["adoption_pct"]) == ("5.10", 50.0)
 
 
+def test_adoption_with_repeated_rows_and_missing_values(spark):
+    rows = [
+        (1, 1, "Листок iOS", "А", "2026-09-01", "5.9", 1.0),
+        (1, 1, "Листок iOS", "А", "2026-09-01", "5.9", 1.0),
+        (1, 1, "Листок iOS", "А", None, "6.0", 1.0),  # a missing day comes before all others
+        (None, 1, "Листок iOS", "А", None, "5.8", 1.0),  # rows without a user count as one user's
+        (None, 1, "Листок iOS", "А", None, "5.7", 1.0),
+        (2, 1, "ЛИСТОК IOS", "А", "2026-09-01", "", 1.0),
+        (2, 1, None, "А", "2026-09-02", "7.0", 1.0),
+        (3, 1, "Листок Web", "А", "2026-09-02", "7.0", 1.0),
+    ]
+    for query in (content.latest_version_adoption, content.latest_version_adoption_numeric):
+        assert sorted(map(tuple, query(_log(spark, rows)).collect())) == [("ЛИСТОК IOS", "", 100.0), ("Листок iOS", "5.9", 50.0)]
+        assert query(_log(spark, [])).count() == 0
+
+
 def test_hours_are_summed_whole_and_rounded_at_ties(spark):
     seconds = [(1, 2, "Листок iOS", "А", "2026-09-01", "5.9", 3 / 3600)] * 18  # 54 seconds are 0.015 hours
     title = content.top_authors(_log(spark, seconds), _books(spark)).first()

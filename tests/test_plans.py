@@ -63,6 +63,15 @@ def test_catalogue_join_is_broadcast_after_pre_aggregation(spark):
     assert "HashAggregate" in head  # the log side is aggregated per edition before the join
 
 
+@pytest.mark.parametrize("job", [content.latest_version_adoption_job, content.latest_version_adoption_numeric_job])
+def test_version_adoption_shuffles_users_once(spark, job):
+    plan = plan_text(job(spark, os.path.join(data_root(), "sf0.001")))
+    dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(") and "puid" in line]
+    assert len(dealt) == 1 and "app_version" not in dealt[0]
+    # each task ranks its own rows and passes on the first of every user
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange")
+
+
 def test_slice_filters_reach_the_scan(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     plan = plan_text(wholesale.wholesale_slice_metrics_job(spark, data_dir))
